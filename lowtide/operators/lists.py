@@ -22,16 +22,16 @@ def fetch_lists(universe: DataFrame, always_fetched: Sequence[str]) -> DataFrame
     return universe.select("portfolio_id", "ticker").union(added).distinct()
 
 
-def signals_of_runs(signals: DataFrame, listed: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each run, the signals of its portfolio's tickers dated on its ``run_date``. Runs may repeat.
+def rows_of_runs(dated: DataFrame, listed: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each run, the rows of its portfolio's tickers, such as their signals, dated on its ``run_date``.
 
-    A month's run dates travel as one bit mask, so a list is paired with its portfolio's months rather than with
-    twenty times as many days.
+    Runs may repeat. A month's run dates travel as one bit mask, so a list is paired with its portfolio's months
+    rather than with twenty times as many days.
     """
     months = runs.groupBy("portfolio_id", month_start("run_date").alias("period")).agg(
         F.bit_or(day_bit("run_date")).alias("run_days")
     )
-    seen = _signals_of_periods(signals.withColumn("period", month_start("trade_date")), listed, months)
+    seen = _rows_of_periods(dated.withColumn("period", month_start("trade_date")), listed, months)
     on_run_day = seen.where(F.col("run_days").bitwiseAND(day_bit("trade_date")) != 0)
     return on_run_day.drop("period", "run_days").withColumnRenamed("trade_date", "run_date")
 
@@ -47,7 +47,7 @@ def week_to_date_log(signals: DataFrame, listed: DataFrame, runs: DataFrame, tod
         F.collect_set("run_date").alias("run_dates")
     )
     logged = signals.where(is_weekday("trade_date")).withColumn("period", period_of("trade_date"))
-    seen = _signals_of_periods(logged, listed, periods)
+    seen = _rows_of_periods(logged, listed, periods)
     return (
         with_list_rank(seen, listed, ["trade_date", "list_position"], "entry_no", within=["period"])
         .withColumn("run_date", F.explode("run_dates"))
@@ -57,15 +57,16 @@ def week_to_date_log(signals: DataFrame, listed: DataFrame, runs: DataFrame, tod
     )
 
 
-def in_list_order(*fields: Column | str, keep: Column | None = None) -> Column:
-    """Aggregate a portfolio's rows into an array of structs by ``list_position``, for a report that shows them all.
+def in_list_order(value: Column, *first_by: Column) -> Column:
+    """Aggregate the values that are not null into an array, by ``list_position`` after any other sort keys.
 
-    The array is as long as the list, so use this only where the result itself is one record per portfolio.
+    The array is as long as the list, so this is only for reports that are themselves one record per portfolio.
     """
-    entry = F.struct("list_position", *fields)
-    return F.sort_array(F.collect_list(entry if keep is None else F.when(keep, entry)))
+    entry = F.when(value.isNotNull(), F.struct(*first_by, "list_position", value.alias("value")))
+    return F.sort_array(F.collect_list(entry))["value"]
 
 
-def _signals_of_periods(signals: DataFrame, listed: DataFrame, periods: DataFrame) -> DataFrame:
+def _rows_of_periods(dated: DataFrame, listed: DataFrame, periods: DataFrame) -> DataFrame:
     wanted = join_by_portfolio(listed, periods)
-    return spread_join(wanted, signals, ["ticker", "period"], "portfolio_id", hot=hot_keys(listed, ["ticker"]))
+    # Both sides grow with the data. Left alone, Spark would broadcast the dated rows while the price file is small.
+    return spread_join(wanted, dated.hint("merge"), ["ticker", "period"], "portfolio_id", hot=hot_keys(listed, ["ticker"]))

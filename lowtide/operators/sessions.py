@@ -1,7 +1,5 @@
 """The exchange calendar. It has one row per day at most, so it is always safe to broadcast."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,20 +49,17 @@ def missing_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def carried_closes(closes: DataFrame, calendar: DataFrame, through: date) -> DataFrame:
-    """Each ticker's latest close at every session from its first bar through a day, as a gapless series.
+def carried_forward(series: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each ticker's latest values at every ``session_no`` from its first bar to the end of the calendar.
 
-    ``is_stale`` marks a close carried from an earlier day.
+    ``is_stale`` marks values carried from an earlier day.
     """
-    calendar = calendar.where(F.col("session_date") <= through)
-    n_sessions = calendar.agg(F.max("session_no")).scalar()
+    values = [name for name in series.columns if name not in ("ticker", "trade_date")]
     first_no, last_no = F.col("sessions_before") + 1, F.col("last_no")
     return (
-        with_session_counts(closes.where(F.col("trade_date") <= through), calendar)
-        .withColumn("last_no", F.coalesce(later("sessions_before"), n_sessions))
+        with_session_counts(series, calendar)
+        .withColumn("last_no", F.coalesce(later("sessions_before"), calendar.agg(F.max("session_no")).scalar()))
         .where(first_no <= last_no)
         .withColumn("session_no", F.explode(F.sequence(first_no, last_no)))
-        .select(
-            "ticker", "session_no", "close_price", (F.col("session_no") > F.col("sessions_through")).alias("is_stale")
-        )
+        .select("ticker", "session_no", *values, (F.col("session_no") > F.col("sessions_through")).alias("is_stale"))
     )

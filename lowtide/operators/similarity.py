@@ -35,22 +35,21 @@ def unit_vectors(points: DataFrame, length: int, min_points: int) -> DataFrame:
 
     Missing values count as 0. Tickers with too few points, or whose values are all equal, are left out.
     """
-    by_index = F.map_from_entries(F.collect_list(F.struct("index", "value")))
-    series = points.groupBy("ticker").agg(by_index.alias("by_index")).where(F.size("by_index") >= min_points)
+    gathered = points.groupBy("ticker").agg(F.collect_list(F.struct("index", "value")).alias("points"))
+    series = gathered.where(F.size("points") >= min_points).select("ticker", "points.index", "points.value")
 
     def normalise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.zeros((len(batch), length))
-            rows = np.repeat(np.arange(len(batch)), batch["indexes"].value_lengths())
-            values[rows, batch["indexes"].flatten()] = batch["values"].flatten()
+            rows = np.repeat(np.arange(len(batch)), batch["index"].value_lengths())
+            values[rows, batch["index"].flatten()] = batch["value"].flatten()
             usable = np.isfinite(values).all(axis=1) & (values.min(axis=1) < values.max(axis=1))
             centred = values[usable] - values[usable].mean(axis=1, keepdims=True)
             centred /= np.abs(centred).max(axis=1, keepdims=True)
             unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
             yield pa.record_batch({"ticker": batch["ticker"].filter(usable), "vector": _as_lists(unit)})
 
-    unpacked = series.select("ticker", F.map_keys("by_index").alias("indexes"), F.map_values("by_index").alias("values"))
-    return unpacked.mapInArrow(normalise, "ticker string, vector array<double>")
+    return series.mapInArrow(normalise, "ticker string, vector array<double>")
 
 
 def hashing_plan(n_vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:

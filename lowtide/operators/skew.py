@@ -38,12 +38,10 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
-    hot = F.broadcast(hot_keys(many, on) if hot is None else hot)
-    hot_on = [name for name in hot.columns if name != "slices"]
-    slices = F.coalesce("slices", F.lit(1))
-    dealt = many.join(hot, hot_on, "left").withColumn("slice_no", F.pmod(F.hash(spread_by), slices))
-    copied = few.join(hot, hot_on, "left").withColumn("slice_no", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.drop("slices").join(copied.drop("slices"), [*on, "slice_no"], how).drop("slice_no")
+    hot = hot_keys(many, on) if hot is None else hot
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    copied = _with_slices(few, hot).withColumn("slice_no", every_slice).drop("slices")
+    return _dealt(many, hot, spread_by).join(copied, [*on, "slice_no"], how).drop("slice_no")
 
 
 def join_by_ticker(members: DataFrame, per_ticker: DataFrame, how: str = "inner") -> DataFrame:
@@ -54,3 +52,31 @@ def join_by_ticker(members: DataFrame, per_ticker: DataFrame, how: str = "inner"
 def join_by_portfolio(members: DataFrame, per_portfolio: DataFrame, how: str = "inner") -> DataFrame:
     """Give each row of a portfolio and ticker the rows that belong to its portfolio."""
     return spread_join(members, per_portfolio, ["portfolio_id"], "ticker", how)
+
+
+def join_series(members: DataFrame, series: DataFrame) -> DataFrame:
+    """Like ``join_by_ticker`` for a daily series, when the result is to be summed by portfolio and day.
+
+    After a plain join a portfolio's tickers lie in different tasks, so nothing could be summed before the shuffle,
+    which would move one row per position and day. Here each series, which the calendar bounds, travels as arrays to
+    its portfolio's task and is unpacked only there. A vast portfolio is dealt to several tasks.
+    """
+    first, *others = values = [name for name in series.columns if name != "ticker"]
+    gathered = series.repartition("ticker").groupBy("ticker").agg(F.collect_list(F.struct(*values)).alias("days"))
+    packed = gathered.select("ticker", *(F.col("days")[name].alias(name) for name in values))
+    return (
+        _dealt(join_by_ticker(members, packed), hot_keys(members, ["portfolio_id"]), "ticker")
+        .repartition("portfolio_id", "slice_no")
+        .sortWithinPartitions("portfolio_id")
+        .select(*members.columns, *others, F.posexplode(first).alias("day_index", first))
+        .select(*members.columns, first, *(F.get(name, F.col("day_index")).alias(name) for name in others))
+    )
+
+
+def _with_slices(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    keys = [name for name in hot.columns if name != "slices"]
+    return rows.join(F.broadcast(hot), keys, "left").fillna({"slices": 1})
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
+    return _with_slices(rows, hot).withColumn("slice_no", F.pmod(F.hash(spread_by), "slices")).drop("slices")

@@ -20,24 +20,30 @@ RUN = ("portfolio_id", "run_date")
 STATE = ("cash", "last_funded_month", "best")
 
 
-def summarise_runs(runs: DataFrame, run_signals: DataFrame, best_by: str = "price") -> DataFrame:
+def summarise_runs(
+    runs: DataFrame, run_signals: DataFrame, best_by: str = "price", listed: Column | None = None
+) -> DataFrame:
     """One row per distinct run, even without signals, with what it saw.
 
     ``n_watchlist`` counts all its signals and ``n_signals`` the official ones. ``candidate`` is the official signal
-    that is lowest in ``best_by`` (price, rsi or drawdown), ties going to the first on the list. ``watchlist`` holds
-    all of them in list order, and is only gathered when a job selects it.
+    that is lowest in ``best_by`` (price, rsi or drawdown), ties going to the first on the list. For a report that
+    shows every signal, ``listed`` is what to gather of each into the array ``signals``.
     """
-    signal = F.struct(F.col("run_date").alias("date"), *SIGNAL_FIELDS[1:])
-    is_signal, is_official = F.col("ticker").isNotNull(), F.col("is_official")
+    is_official, fields = F.col("is_official"), SIGNAL_FIELDS[1:]
+    lowest = F.min(F.when(is_official, F.struct(F.col(best_by).alias("measure"), "list_position", *fields)))
+    aggregates = [F.count_if(is_official).alias("n_signals"), F.count("*").alias("n_watchlist"), lowest.alias("lowest")]
+    without_signals = {"n_signals": F.lit(0), "n_watchlist": F.lit(0)}
+    if listed is not None:
+        aggregates.append(in_list_order(listed).alias("signals"))
+        without_signals["signals"] = F.array()
+    candidate = F.struct(F.col("run_date").alias("date"), *(F.col("lowest")[name].alias(name) for name in fields))
     return (
-        run_signals.unionByName(runs.select(*RUN), allowMissingColumns=True)
-        .groupBy(*RUN)
-        .agg(
-            F.count_if(is_official).alias("n_signals"),
-            F.count_if(is_signal).alias("n_watchlist"),
-            F.min_by(signal, F.when(is_official, F.struct(best_by, "list_position"))).alias("candidate"),
-            in_list_order("ticker", "price", "rsi", "drawdown", "is_official", keep=is_signal).alias("watchlist"),
-        )
+        runs.select(*RUN)
+        .distinct()
+        .join(run_signals.groupBy(*RUN).agg(*aggregates), list(RUN), "left")
+        .withColumns({name: F.coalesce(name, empty) for name, empty in without_signals.items()})
+        .withColumn("candidate", F.when(F.col("lowest").isNotNull(), candidate))
+        .drop("lowest")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lowtide.operators import bars
 from lowtide.operators.indicators import among_last, with_history
-from lowtide.operators.merging import merge_bars
+from lowtide.operators.merging import merge_bars, quarantine_once
 from lowtide.operators.skew import spread_join
 from lowtide.plans.inputs import Inputs
 from lowtide.sources.store import Store, publish
@@ -48,6 +48,7 @@ def upsert_bars(
     if "bars" not in store:
         merge_bars(store, deliveries.where(~is_new), as_baseline=True)
         store.commit()
+    quarantine_once(store, deliveries)
     merge_bars(store, deliveries.where(is_new))
     store.commit()
     return store.read("bars")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.validity import REQUIRED_VALUES
 from lowtide.operators import bars, sectors
 from lowtide.operators.indicators import SCREEN_COLUMNS, screen_indicators
-from lowtide.operators.merging import merge_bars, repair_indicators
+from lowtide.operators.merging import merge_bars, quarantine_once, repair_indicators
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
 from lowtide.settings import DEFAULT_DAY, LOOKBACK_DAYS, SECTOR_FUND
@@ -78,6 +78,7 @@ def refresh_indicators(
         first_load = screen_indicators(closes).select(*SCREEN_COLUMNS, F.lit(False).alias("is_affected"))
         store.upsert("indicators", first_load, bars.KEY)
         store.commit()
+    quarantine_once(store, deliveries)
     repair_indicators(store, merge_bars(store, deliveries.where(is_new), bars.CLOSE))
     store.commit()
     return store.read("indicators").select(*bars.KEY, "close_price", "drawdown", "rsi", "is_affected")

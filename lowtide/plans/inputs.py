@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.operators import bars, indicators, lists, screening, sessions, strategy, valuation
@@ -77,8 +77,10 @@ class Inputs:
         runs: DataFrame | None = None,
         opening: DataFrame | None = None,
         funding: float = MONTHLY_FUNDING,
+        listed: Column | None = None,
     ) -> DataFrame:
         """Each run with what it saw of ``signals`` and the state after it; by default the whole log of runs."""
         runs = self.table("runs") if runs is None else runs
-        summaries = strategy.summarise_runs(runs, lists.signals_of_runs(signals, self.listings(), runs))
+        seen = lists.rows_of_runs(signals, self.listings(), runs)
+        summaries = strategy.summarise_runs(runs, seen, listed=listed)
         return strategy.apply_runs(summaries, self.sound_states() if opening is None else opening, funding)

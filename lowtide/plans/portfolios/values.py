@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.formulas import in_dip
 from lowtide.operators.bars import histories
-from lowtide.operators.sessions import carried_closes, with_session_counts
-from lowtide.operators.skew import join_by_portfolio, join_by_ticker
+from lowtide.operators.sessions import carried_forward, with_session_counts
+from lowtide.operators.skew import join_by_portfolio, join_by_ticker, join_series
 from lowtide.operators.valuation import position_value
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
@@ -39,7 +39,7 @@ def portfolio_daily_value(spark: SparkSession, data_dir: str, since: date | None
     inputs = Inputs(spark, data_dir, since=since)
     held = inputs.positions()
     return (
-        join_by_ticker(held, inputs.closes())
+        join_series(held, inputs.closes())
         .groupBy("portfolio_id", "trade_date")
         .agg(F.sum(position_value()).alias("total_value"), F.count("*").alias("n_priced"))
         .join(held.groupBy("portfolio_id").agg(F.count("*").alias("n_positions")), "portfolio_id")
@@ -51,7 +51,7 @@ def dip_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     flagged = inputs.indicators().select("ticker", "trade_date", "close_price", in_dip(*OFFICIAL).alias("in_dip"))
     return (
-        join_by_ticker(inputs.positions().where(F.col("shares") > 0), flagged)
+        join_series(inputs.positions().where(F.col("shares") > 0), flagged)
         .groupBy("portfolio_id", "trade_date")
         .agg(
             F.sum(position_value()).alias("long_value"),
@@ -69,12 +69,12 @@ def portfolio_drawdown(spark: SparkSession, data_dir: str, day: date = DEFAULT_D
     missing bar nor a young ticker looks like a change in value.
     """
     inputs = Inputs(spark, data_dir, through=day)
-    closes, calendar = inputs.closes(), inputs.calendar()
+    closes, calendar = inputs.closes(), checkpointed(inputs.calendar().where(F.col("session_date") <= day))
     first_bars = checkpointed(histories(closes).select("ticker", F.col("first_date").alias("trade_date")))
     priced = checkpointed(join_by_ticker(inputs.positions(), with_session_counts(first_bars, calendar)))
     starts = priced.groupBy("portfolio_id").agg((F.max("sessions_before") + 1).alias("first_session_no"))
     values = (
-        join_by_ticker(join_by_portfolio(priced, starts), carried_closes(closes, calendar, day))
+        join_series(join_by_portfolio(priced, starts), carried_forward(closes, calendar))
         .where(F.col("session_no") >= F.col("first_session_no"))
         .groupBy("portfolio_id", "session_no")
         .agg(F.sum(position_value()).alias("carried_value"), F.count_if("is_stale").alias("n_stale"))

@@ -63,14 +63,14 @@ def briefing_messages(spark: SparkSession, data_dir: str, output: str | None = N
 
     inputs = Inputs(spark, data_dir)
     day = F.col("run_date")
-    messages = inputs.replayed_runs(inputs.signals()).select(
+    messages = inputs.replayed_runs(inputs.signals(), listed=F.struct("ticker", "rsi", "drawdown")).select(
         *RUN,
         text.fill(_BRIEFING_SUBJECT, day=text.long_date(day)).alias("subject"),
         text.weekday_and_date(day).alias("day_text"),
         F.when(F.col("is_new_best"), _NEW_BEST).otherwise(_NO_NEWS).alias("status"),
         text.cash(F.col("cash")).alias("cash_text"),
         best_signal_text(F.col("best")).alias("best_text"),
-        text.lines(F.col("watchlist"), watchlist_line).alias("watchlist_text"),
+        text.lines(F.col("signals"), watchlist_line).alias("watchlist_text"),
     )
     return publish(spark, output, messages=messages).read("messages")
 
@@ -95,11 +95,11 @@ def _reports(scorecard: DataFrame, day: date, link_template: str) -> DataFrame:
     verdict = F.when(count > 0, text.fill(_SOME_FOUND, count=count)).otherwise(_NONE_FOUND)
     return (
         scorecard.groupBy("portfolio_id")
-        .agg(F.count_if("is_signal").alias("n_opportunities"), in_list_order(line.alias("line")).alias("table"))
+        .agg(F.count_if("is_signal").alias("n_opportunities"), in_list_order(line).alias("table_lines"))
         .select(
             "portfolio_id",
             count,
             text.fill(_REPORT_SUBJECT, day=F.lit(day), verdict=verdict).alias("subject"),
-            F.col("table.line").alias("table_lines"),
+            "table_lines",
         )
     )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from lowtide.functions import text
 from lowtide.functions.dates import is_friday
-from lowtide.operators.asof import values_as_of
+from lowtide.operators.lists import in_list_order, rows_of_runs
 from lowtide.operators.rewriting import model_reply
-from lowtide.operators.skew import hot_keys, join_by_portfolio, spread_join
+from lowtide.operators.sessions import carried_forward, numbered
 from lowtide.operators.strategy import RUN, best_columns
 from lowtide.operators.valuation import with_recent_change
 from lowtide.plans.inputs import Inputs
 from lowtide.plans.reports.daily import best_signal_text
+from lowtide.session import checkpointed
 from lowtide.sources.store import publish
 
 # Wording of the weekly report.
@@ -106,27 +107,28 @@ def _holders(inputs: Inputs) -> DataFrame:
 
 def _friday_facts(inputs: Inputs) -> DataFrame:
     """Each Friday run of a portfolio with holdings: its state, official ``signals`` and ranked ``performance``."""
-    briefings = inputs.replayed_runs(inputs.official_signals()).where(is_friday("run_date"))
+    reported = F.when(is_friday("run_date"), F.struct("ticker", "price", "rsi"))
     return (
-        briefings.join(_holders(inputs), "portfolio_id", "left_semi")
+        inputs.replayed_runs(inputs.official_signals(), listed=reported)
+        .where(is_friday("run_date"))
+        .join(_holders(inputs), "portfolio_id", "left_semi")
         .join(_performance(inputs), list(RUN), "left")
         .withColumn("performance", F.coalesce("performance", F.array()))
-        .withColumnRenamed("watchlist", "signals")
     )
 
 
 def _performance(inputs: Inputs) -> DataFrame:
     """Per Friday run, its listed tickers by their five-bar change as of that day, best first."""
-    listed = inputs.listings()
-    wanted = join_by_portfolio(listed, _fridays(inputs))
-    changes = with_recent_change(inputs.closes()).select("ticker", F.col("trade_date").alias("run_date"), "change_pct")
-    known = values_as_of(wanted, changes, ["ticker"], "run_date").where(F.col("change_pct").isNotNull())
-    entry = F.struct(-F.col("change_pct"), "list_position", F.struct("ticker", "change_pct").alias("result"))
-    return (
-        spread_join(wanted, known, ["ticker", "run_date"], "portfolio_id", hot=hot_keys(listed, ["ticker"]))
-        .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list(entry))["result"].alias("performance"))
+    listed, fridays = inputs.listings(), _fridays(inputs)
+    report_days = checkpointed(numbered(fridays.select(F.col("run_date").alias("session_date"))))
+    changes = (
+        carried_forward(with_recent_change(inputs.closes()).select("ticker", "trade_date", "change_pct"), report_days)
+        .where(F.col("change_pct").isNotNull())
+        .join(F.broadcast(report_days), "session_no")
+        .select("ticker", F.col("session_date").alias("trade_date"), "change_pct")
     )
+    best_first = in_list_order(F.struct("ticker", "change_pct"), -F.col("change_pct"))
+    return rows_of_runs(changes, listed, fridays).groupBy(*RUN).agg(best_first.alias("performance"))
 
 
 def _draft() -> Column:

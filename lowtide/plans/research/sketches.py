@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.dates import month_start
 from lowtide.functions.formulas import is_screenable
 from lowtide.operators import indicators
-from lowtide.operators.lists import signals_of_runs
+from lowtide.operators.lists import rows_of_runs
 from lowtide.plans.inputs import Inputs
 
 # A percentile's rank is off by at most one part in this many.
@@ -53,7 +53,7 @@ def approx_signal_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), _LOG_SKETCH_ENTRIES))
 
     inputs = Inputs(spark, data_dir)
-    seen = signals_of_runs(inputs.official_signals(), inputs.listings(), inputs.table("runs"))
+    seen = rows_of_runs(inputs.official_signals(), inputs.listings(), inputs.table("runs"))
     return seen.groupBy(month_start("run_date").alias("month_start")).agg(
         F.count("*").alias("n_signals"),
         distinct("portfolio_id").alias("approx_portfolios"),

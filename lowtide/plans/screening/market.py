@@ -7,7 +7,7 @@ from lowtide.functions.formulas import at_most, in_dip, is_screenable
 from lowtide.functions.validity import REQUIRED_VALUES
 from lowtide.operators import indicators, sectors
 from lowtide.operators.bars import KEY
-from lowtide.operators.hindsight import indicators_as_first_known
+from lowtide.operators.hindsight import closes_by_day_known, indicators_as_first_known
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
 from lowtide.settings import OFFICIAL, SECTOR_FUND, WATCHLIST
@@ -62,15 +62,16 @@ def signal_context(spark: SparkSession, data_dir: str, default_fund: str = SECTO
 
 def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the signals that late or corrected prices created or removed after the day to act on them."""
-
-    def verdicts(screened: DataFrame, when: str) -> DataFrame:
-        return screened.select(*KEY, in_dip(*OFFICIAL).alias(f"signal_{when}"), F.col("close_price").alias(f"close_{when}"))
-
-    inputs = Inputs(spark, data_dir)
+    known = closes_by_day_known(Inputs(spark, data_dir).deliveries())
+    final_closes = known.groupBy(*KEY).agg(
+        F.max_by("close_price", "known_on").alias("close_price"),
+        F.max(F.when(F.col("known_on") == F.col("trade_date"), F.col("close_price"))).alias("close_then"),
+    )
+    now = indicators.screen_indicators(final_closes).withColumn("signal_now", in_dip(*OFFICIAL))
+    then = indicators_as_first_known(known).where(in_dip(*OFFICIAL)).select(*KEY, F.lit(True).alias("signal_then"))
     return (
-        verdicts(inputs.indicators(), "now")
-        .join(verdicts(indicators_as_first_known(inputs.deliveries()), "then"), list(KEY), "left")
+        now.join(then, list(KEY), "left")
         .fillna({"signal_then": False})
         .where(F.col("signal_then") != F.col("signal_now"))
-        .select(*KEY, "signal_then", "signal_now", "close_then", "close_now")
+        .select(*KEY, "signal_then", "signal_now", "close_then", F.col("close_price").alias("close_now"))
     )

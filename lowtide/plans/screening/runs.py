@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.formulas import in_dip
-from lowtide.operators.lists import signals_of_runs, week_to_date_log
+from lowtide.operators.lists import rows_of_runs, week_to_date_log
 from lowtide.operators.skew import join_by_portfolio
 from lowtide.operators.strategy import RUN, summarise_runs
 from lowtide.plans.inputs import Inputs
@@ -14,7 +14,7 @@ from lowtide.settings import OFFICIAL
 def run_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every run the signals and watchlist entries of its portfolio's tickers on its own day."""
     inputs = Inputs(spark, data_dir)
-    seen = signals_of_runs(inputs.signals(), inputs.listings(), inputs.table("runs"))
+    seen = rows_of_runs(inputs.signals(), inputs.listings(), inputs.table("runs"))
     return seen.select(*RUN, "ticker", "list_position", "price", "rsi", "drawdown", "is_official")
 
 
@@ -28,7 +28,7 @@ def custom_limit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     limits = {"drawdown_limit": own_or("drawdown_limit", OFFICIAL.drawdown), "rsi_limit": own_or("rsi_limit", OFFICIAL.rsi)}
     owners = inputs.table("portfolios").select("portfolio_id", *limits)
     listed = join_by_portfolio(inputs.listings(), owners, "left").withColumns(limits)
-    seen = signals_of_runs(inputs.indicators(), listed, inputs.table("runs")).where(in_dip(*map(F.col, limits)))
+    seen = rows_of_runs(inputs.indicators(), listed, inputs.table("runs")).where(in_dip(*map(F.col, limits)))
     return seen.select(*RUN, "ticker", F.col("close_price").alias("price"), "rsi", "drawdown", *limits)
 
 
@@ -36,7 +36,7 @@ def best_signal_of_day(spark: SparkSession, data_dir: str, best_by: str = "price
     """Count each run's signals and pick the best official one: the lowest in price, or else in rsi or drawdown."""
     inputs = Inputs(spark, data_dir)
     runs = inputs.table("runs")
-    summaries = summarise_runs(runs, signals_of_runs(inputs.signals(), inputs.listings(), runs), best_by)
+    summaries = summarise_runs(runs, rows_of_runs(inputs.signals(), inputs.listings(), runs), best_by)
     return summaries.select(*RUN, "n_signals", "n_watchlist", "candidate.*").drop("date")
 
 

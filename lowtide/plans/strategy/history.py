@@ -37,8 +37,8 @@ def daily_briefing(
     if "briefings" in store:
         recorded = {"last_funded_month": F.month("run_date"), "best": strategy.best_struct()}
         runs, opening = map(checkpointed, strategy.resume(runs, opening, store.read("briefings").withColumns(recorded)))
-    briefings = inputs.replayed_runs(inputs.signals(), runs, opening, funding).select(
-        *RUN, "cash", "is_new_best", *best_columns(), "n_signals", F.col("watchlist.ticker").alias("watchlist")
+    briefings = inputs.replayed_runs(inputs.signals(), runs, opening, funding, listed=F.col("ticker")).select(
+        *RUN, "cash", "is_new_best", *best_columns(), "n_signals", F.col("signals").alias("watchlist")
     )
     store.upsert("briefings", briefings, RUN)
     store.commit()

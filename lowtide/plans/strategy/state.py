@@ -51,8 +51,10 @@ def daily_strategy_run(
 
     runs = states.where(is_due).select("portfolio_id", F.lit(day).alias("run_date"))
     signals = inputs.signals().where(F.col("trade_date") == day).withColumnRenamed("trade_date", "run_date")
-    applied = apply_runs(summarise_runs(runs, join_by_ticker(inputs.listings(), signals)), states.where(is_due), funding)
-    briefings = store.upsert("briefings", applied.drop("period_no"), RUN)
+    seen = join_by_ticker(inputs.listings(), signals)
+    summaries = summarise_runs(runs, seen, listed=F.struct("ticker", "price", "rsi", "drawdown", "is_official"))
+    applied = apply_runs(summaries, states.where(is_due), funding)
+    briefings = store.upsert("briefings", applied.drop("period_no").withColumnRenamed("signals", "watchlist"), RUN)
 
     _save(store, briefings.withColumnRenamed("run_date", "last_run_date"), untouched=states.where(~is_due))
     return briefings.select(

@@ -10,7 +10,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # A long-running stream checkpoints in every batch. Spark drops those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression doubles the calls to the JVM that a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

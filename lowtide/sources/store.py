@@ -41,7 +41,7 @@ class Store:
         self.location = location or fresh_folder(spark)
         newest = files.last_match(spark, f"{self.location}/_commits/*.json")
         commit = json.loads(files.read_text(spark, newest)) if newest else {}
-        self._version: int = commit.get("version", 0)
+        self.version: int = commit.get("version", 0)
         self._tables: dict[str, dict] = commit.get("tables", {})
         self.marks: dict[str, str | int] = commit.get("marks", {})
         """Small facts that are committed with the tables, such as the last day or batch processed."""
@@ -70,7 +70,7 @@ class Store:
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, returns the written rows read back."""
-        folder = f"{self.location}/{name}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.location}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).save(folder, format=file_format, **FORMAT_OPTIONS[file_format])
         self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [folder]}
         return self.read(name)
@@ -91,9 +91,9 @@ class Store:
 
     def commit(self) -> None:
         """Publish all writes and marks. Raises ``FileExistsError`` if another writer committed meanwhile."""
-        commit = {"version": self._version + 1, "marks": self.marks, "tables": self._tables}
+        commit = {"version": self.version + 1, "marks": self.marks, "tables": self._tables}
         files.create_text(self.spark, f"{self.location}/_commits/{commit['version']:08d}.json", json.dumps(commit))
-        self._version += 1
+        self.version += 1
         log.info("Published %s at %s", ", ".join(self._tables), self.location)
 
     def _load(self, table: dict, folders: list[str]) -> DataFrame:

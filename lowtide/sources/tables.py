@@ -6,6 +6,7 @@ In the text formats a value that does not fit its type becomes null, and validat
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -76,7 +77,7 @@ def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_
     path = f"{data_dir}/{name}.{file_format}"
 
     declared = COLUMNS[name]
-    present = _stored_columns(spark, path, file_format)
+    present = _stored_columns(spark, path, file_format) or list(declared)
     missing = [column for column in declared if column not in present and column not in OPTIONAL_COLUMNS]
     if missing:
         raise MissingColumnsError(f"{path} lacks the required columns {', '.join(missing)}")
@@ -96,7 +97,13 @@ def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_
 
 
 def _stored_columns(spark: SparkSession, path: str, file_format: str) -> list[str]:
+    """The column names found in a table's files; none while nothing has landed."""
     if file_format == "json":
         keys = spark.read.text(path).limit(_JSON_RECORDS_CHECKED).select(F.explode(F.json_object_keys("value")))
         return [key for (key,) in keys.distinct().collect()]
-    return spark.read.load(path, format=file_format, **FORMAT_OPTIONS[file_format]).columns
+    try:
+        return spark.read.load(path, format=file_format, **FORMAT_OPTIONS[file_format]).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.dates import hour_start
 from lowtide.functions.validity import is_late, is_valid_row
+from lowtide.operators.bars import invalid_rows
 from lowtide.operators.merging import load_downloads, merge_bars
 from lowtide.operators.skew import spread_join
 from lowtide.session import checkpointed
@@ -26,7 +27,7 @@ def stream_bar_upserts(
     Invalid rows go to ``quarantine``.
     """
     deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    return run_stream(deliveries, merge_bars, output, poll_seconds).read("bars").drop("outcome")
+    return run_stream(deliveries, _absorb_bars, output, poll_seconds).read("bars").drop("outcome")
 
 
 def stream_feed_files(
@@ -60,6 +61,11 @@ def stream_feed_health(
     return run_stream(deliveries, _absorb_into_hours, output, poll_seconds).read("hours")
 
 
+def _absorb_bars(store: Store, deliveries: DataFrame) -> None:
+    store.append("quarantine", invalid_rows(deliveries))
+    merge_bars(store, deliveries)
+
+
 def _absorb_downloads(store: Store, downloads: DataFrame) -> None:
     loaded = load_downloads(store, checkpointed(inspect_downloads(downloads)))
     files = spread_join(store.read("files"), loaded.select("ticker").distinct(), ["ticker"], "file_id", "left_semi")
