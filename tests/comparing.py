@@ -23,7 +23,7 @@ def defined_result(data_dir: str, name: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as plain tuples in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     return sorted(zip(*(table[name].to_pylist() for name in columns or table.column_names)), key=_sort_key)
 
 
@@ -34,15 +34,19 @@ def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert _is_close(got, wanted), f"{got} != {wanted}"
 
 
-def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_as_defined(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of its SQL definition."""
-    actual, expected = result.toArrow(), defined_result(data_dir, name)
+    actual, expected = _as_arrow(result), defined_result(data_dir, name)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} != {wanted}"
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding cannot reorder rows that have a key."""
     exact = [repr(value) for value in row if not isinstance(value, float | list | dict)]
