@@ -6,5 +6,3 @@
 ``plans``      batch jobs over a folder of input tables
 ``streaming``  incremental jobs over the same folder
 """
-
-__version__ = "0.1.0"

@@ -55,6 +55,13 @@ def clean(deliveries: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     return newest(valid_rows(deliveries), values)
 
 
+def latest_closes(deliveries: DataFrame) -> DataFrame:
+    """The ``trade_date`` and close of each ticker's latest bar. Only one row per ticker and task is shuffled."""
+    bar = F.struct("trade_date", *precedence(CLOSE))
+    latest = valid_rows(deliveries).groupBy("ticker").agg(F.max(bar).alias("bar"))
+    return latest.select("ticker", "bar.trade_date", "bar.close_price")
+
+
 def clean_across_sources(deliveries: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Like ``clean`` for rows tagged with a ``source``. Adds the winner's source and the number of valid ones.
 

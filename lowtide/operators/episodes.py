@@ -44,7 +44,7 @@ def recoveries(indicators: DataFrame, limits: Limits = OFFICIAL) -> DataFrame:
     bar_no, steps, length = F.col("bar_no"), F.col("bars_to_recover"), F.size("closes")
     regained = F.transform(F.slice("closes", bar_no + 1, length), lambda close: close >= F.col("target_price"))
     return (
-        series.select("ticker", F.col("bars.trade_date").alias("dates"), F.col("bars.close_price").alias("closes"), "starts")
+        series.withColumns({"dates": F.col("bars.trade_date"), "closes": F.col("bars.close_price")})
         .select("ticker", "dates", "closes", F.inline("starts"))
         .withColumn("bars_to_recover", F.nullif(F.array_position(regained, True), F.lit(0)))
         .select(

@@ -20,6 +20,8 @@ from lowtide.session import checkpointed
 _KEPT_DIGITS = 6
 _RIDGE = 1e-6
 _SEED = 7
+# K-means stops once no centre moves by more than this many standard deviations.
+_CENTRE_TOLERANCE = 0.005
 _POINTS_PER_PARTITION = 500_000
 
 
@@ -68,7 +70,7 @@ def with_clusters(rows: DataFrame, key: str, features: Sequence[str], clusters:
     settled = rows.repartition(math.ceil(count / _POINTS_PER_PARTITION) + 1, key).sortWithinPartitions(key)
     assembler = VectorAssembler(inputCols=list(standardised), outputCol="features")
     points = assembler.transform(settled.withColumns(standardised))
-    model = KMeans(k=clusters, seed=_SEED, maxIter=200, tol=0.002).fit(points)
+    model = KMeans(k=clusters, seed=_SEED, maxIter=200, tol=_CENTRE_TOLERANCE).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*rows.columns, F.get(numbers, F.col("prediction")).alias("cluster_no"))

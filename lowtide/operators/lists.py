@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.dates import day_bit, is_weekday, month_start, week_start
 from lowtide.operators.ordering import with_list_rank
-from lowtide.operators.skew import hot_keys, join_by_portfolio, spread_join
+from lowtide.operators.skew import hot_keys, is_small, join_by_portfolio, spread_join
 
 
 def listings(universe: DataFrame) -> DataFrame:
@@ -22,6 +22,14 @@ def fetch_lists(universe: DataFrame, always_fetched: Sequence[str]) -> DataFrame
     return universe.select("portfolio_id", "ticker").union(added).distinct()
 
 
+def rows_of_periods(dated: DataFrame, listed: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each portfolio and ``period`` of ``periods``, the rows of ``dated`` with that period and a listed ticker."""
+    if is_small(listed):
+        return dated.join(F.broadcast(listed), "ticker").join(periods, ["portfolio_id", "period"])
+    wanted = join_by_portfolio(listed, periods)
+    return spread_join(wanted, dated, ["ticker", "period"], "portfolio_id", hot=hot_keys(listed, ["ticker"]))
+
+
 def rows_of_runs(dated: DataFrame, listed: DataFrame, runs: DataFrame) -> DataFrame:
     """For each run, the rows of its portfolio's tickers, such as their signals, dated on its ``run_date``.
 
@@ -31,7 +39,7 @@ def rows_of_runs(dated: DataFrame, listed: DataFrame, runs: DataFrame) -> DataFr
     months = runs.groupBy("portfolio_id", month_start("run_date").alias("period")).agg(
         F.bit_or(day_bit("run_date")).alias("run_days")
     )
-    seen = _rows_of_periods(dated.withColumn("period", month_start("trade_date")), listed, months)
+    seen = rows_of_periods(dated.withColumn("period", month_start("trade_date")), listed, months)
     on_run_day = seen.where(F.col("run_days").bitwiseAND(day_bit("trade_date")) != 0)
     return on_run_day.drop("period", "run_days").withColumnRenamed("trade_date", "run_date")
 
@@ -47,7 +55,7 @@ def week_to_date_log(signals: DataFrame, listed: DataFrame, runs: DataFrame, tod
         F.collect_set("run_date").alias("run_dates")
     )
     logged = signals.where(is_weekday("trade_date")).withColumn("period", period_of("trade_date"))
-    seen = _rows_of_periods(logged, listed, periods)
+    seen = rows_of_periods(logged, listed, periods)
     return (
         with_list_rank(seen, listed, ["trade_date", "list_position"], "entry_no", within=["period"])
         .withColumn("run_date", F.explode("run_dates"))
@@ -64,9 +72,3 @@ def in_list_order(value: Column, *first_by: Column) -> Column:
     """
     entry = F.when(value.isNotNull(), F.struct(*first_by, "list_position", value.alias("value")))
     return F.sort_array(F.collect_list(entry))["value"]
-
-
-def _rows_of_periods(dated: DataFrame, listed: DataFrame, periods: DataFrame) -> DataFrame:
-    wanted = join_by_portfolio(listed, periods)
-    # Both sides grow with the data. Left alone, Spark would broadcast the dated rows while the price file is small.
-    return spread_join(wanted, dated.hint("merge"), ["ticker", "period"], "portfolio_id", hot=hot_keys(listed, ["ticker"]))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowtide.operators.skew import hot_keys
+from lowtide.operators.skew import hot_keys, is_small
 from lowtide.session import checkpointed
 
 # A list up to this length is ranked by one task.
@@ -49,7 +49,7 @@ def with_list_rank(
     keys = ["portfolio_id", *within]
     by_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     vast = hot_keys(listings, ["portfolio_id"], LONGEST_LIST_PER_TASK)
-    if vast.isEmpty():
+    if is_small(listings) or vast.isEmpty():
         return rows.withColumn(name, by_window)
     rows = checkpointed(rows)
     usual_rows = rows.join(F.broadcast(vast), "portfolio_id", "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.dates import is_friday, is_weekday, week_start
 from lowtide.operators import bars
 from lowtide.operators.sessions import missing_sessions
+from lowtide.operators.strategy import RUN
 from lowtide.plans.inputs import Inputs
 
 
@@ -25,7 +26,7 @@ def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every logged run what is due: the report on weekdays, the strategy on sessions, more on Fridays."""
     inputs = Inputs(spark, data_dir)
-    runs = inputs.table("runs").groupBy("portfolio_id", "run_date").agg(F.count_distinct("started_at").alias("n_starts"))
+    runs = inputs.table("runs").groupBy(*RUN).agg(F.count_distinct("started_at").alias("n_starts"))
     sessions = F.broadcast(inputs.table("trading_sessions").distinct())
     is_session = F.col("session_date").isNotNull()
     return runs.join(sessions, F.col("run_date") == F.col("session_date"), "left").select(

@@ -1,14 +1,14 @@
 """Whether the tickers that jobs ask for have prices."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.operators.bars import histories
+from lowtide.operators.bars import histories, latest_closes
 from lowtide.operators.lists import fetch_lists
-from lowtide.operators.skew import join_by_portfolio, join_by_ticker
+from lowtide.operators.skew import join_by_portfolio, join_by_ticker, spread_join
+from lowtide.operators.stacking import stacked
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
 from lowtide.settings import ALWAYS_FETCHED, MIN_SCREEN_BARS, SECTOR_FUND
@@ -41,22 +41,20 @@ def missing_tickers(
 ) -> DataFrame:
     """List the tickers that some job asks for but that have no valid price, and how many portfolios that affects."""
     inputs = Inputs(spark, data_dir)
-    nobody = F.lit(None).cast("long").alias("portfolio_id")
-    tracked = F.explode(F.array("ticker", "sector_ticker")).alias("ticker")
-    requests = {
-        "list": inputs.table("universe").select("ticker", "portfolio_id"),
-        "holding": inputs.table("holdings").select("ticker", "portfolio_id"),
-        "tracking": inputs.table("tracked_tickers").select(tracked, nobody),
-        "default": value_grid(spark, ticker=always_needed).select("ticker", nobody),
-    }
-    stacked = reduce(DataFrame.union, (rows.withColumn("origin", F.lit(name)) for name, rows in requests.items()))
+    requests = stacked(
+        "origin",
+        listing=inputs.table("universe").select("ticker", "portfolio_id"),
+        holding=inputs.table("holdings").select("ticker", "portfolio_id"),
+        tracking=inputs.table("tracked_tickers").select(F.explode(F.array("ticker", "sector_ticker")).alias("ticker")),
+        default=value_grid(spark, ticker=always_needed),
+    )
     origin = F.col("origin")
     return (
-        stacked.where(F.col("ticker").isNotNull())
+        requests.where(F.col("ticker").isNotNull())
         .distinct()
         .groupBy("ticker")
         .agg(
-            F.count_if(origin == "list").alias("n_listing"),
+            F.count_if(origin == "listing").alias("n_listing"),
             F.count_if(origin == "holding").alias("n_holding"),
             F.bool_or(origin == "tracking").alias("is_tracked"),
         )
@@ -64,6 +62,22 @@ def missing_tickers(
     )
 
 
+def ticker_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest for each missing ticker the priced one that it probably means, since a typo silently hides its dips.
+
+    Candidates differ from it only in case, spaces or separators. Of several, the one traded last is suggested.
+    """
+    spelling = F.upper(F.regexp_replace("ticker", r"[ \t./_-]", "")).alias("spelling")
+    preference = F.struct(-F.unix_date("trade_date"), "ticker")
+    candidates = (
+        latest_closes(Inputs(spark, data_dir).deliveries())
+        .groupBy(spelling)
+        .agg(F.min_by("ticker", preference).alias("suggested_ticker"), F.count("*").alias("n_candidates"))
+    )
+    matched = spread_join(missing_tickers(spark, data_dir).select("*", spelling), candidates, ["spelling"], "ticker")
+    return matched.select("ticker", "suggested_ticker", "n_candidates", "n_listing", "n_holding", "is_tracked")
+
+
 def market_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -80,10 +94,10 @@ def market_snapshot(
     if force_refresh or "members" not in store:
         inputs = Inputs(spark, data_dir)
         requested = checkpointed(fetch_lists(inputs.table("universe"), always_fetched))
-        withheld = store.replace("withheld", join_by_ticker(requested, _priced_tickers(inputs), "left_anti"))
+        withheld = store.overwrite("withheld", join_by_ticker(requested, _priced_tickers(inputs), "left_anti"))
         incomplete = withheld.select("portfolio_id").distinct()
-        members = store.replace("members", join_by_portfolio(requested, incomplete, "left_anti"))
-        store.replace("bars", inputs.bars().join(members.select("ticker").distinct(), "ticker", "left_semi"))
+        members = store.overwrite("members", join_by_portfolio(requested, incomplete, "left_anti"))
+        store.overwrite("bars", inputs.bars().join(members.select("ticker").distinct(), "ticker", "left_semi"))
         store.commit()
     described = join_by_ticker(store.read("members"), histories(store.read("bars")))
     return described.select("portfolio_id", "ticker", "n_bars", "first_date", "last_date", "last_close")

@@ -1,13 +1,12 @@
 """The other price sources, one-ticker CSV files and wide downloads, and how they combine with the main one."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.operators import bars
 from lowtide.operators.merging import load_downloads
 from lowtide.operators.skew import spread_join
+from lowtide.operators.stacking import stacked
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
 from lowtide.sources.downloads import download_rows, inspect_downloads, is_ok, once_per_file
@@ -60,7 +59,7 @@ def flatten_wide_frames(spark: SparkSession, data_dir: str, output: str | None =
 def merge_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Combine landed rows, parsed files and wide downloads into one bar table that names each bar's source.
 
-    Publishes ``bars``, and every source's invalid rows as ``quarantine``.
+    Publishes ``bars``, and every source's invalid rows, with their file or frame, as ``quarantine``.
     """
     inputs = Inputs(spark, data_dir)
     feeds = {
@@ -68,10 +67,9 @@ def merge_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -
         "file": download_rows(once_per_file(inspect_downloads(inputs.table("feed_files")))),
         "wide": frame_rows(inputs.table("wide_frames")),
     }
-    columns = (*bars.KEY, *bars.VALUES, "fetched_at")
-    stacked = reduce(DataFrame.union, (rows.select(*columns, F.lit(name).alias("source")) for name, rows in feeds.items()))
-    merged = bars.clean_across_sources(stacked, list(feeds))
-    return publish(spark, output, bars=merged, quarantine=bars.invalid_rows(stacked)).read("bars")
+    deliveries = stacked("source", **feeds)
+    merged = bars.clean_across_sources(deliveries, list(feeds))
+    return publish(spark, output, bars=merged, quarantine=bars.invalid_rows(deliveries)).read("bars")
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:

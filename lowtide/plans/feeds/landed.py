@@ -10,6 +10,7 @@ from lowtide.operators.indicators import among_last, with_history
 from lowtide.operators.merging import merge_bars, quarantine_once
 from lowtide.operators.skew import spread_join
 from lowtide.plans.inputs import Inputs
+from lowtide.settings import DEFAULT_MONTH_START
 from lowtide.sources.store import Store, publish
 
 
@@ -36,7 +37,7 @@ def rejected_bars(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def upsert_bars(
-    spark: SparkSession, data_dir: str, output: str | None = None, fetched_from: date = date(2025, 6, 1)
+    spark: SparkSession, data_dir: str, output: str | None = None, fetched_from: date = DEFAULT_MONTH_START
 ) -> DataFrame:
     """Merge the rows fetched from a day onwards, late and corrected ones too, into the stored ``bars`` table.
 

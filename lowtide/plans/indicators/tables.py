@@ -12,7 +12,7 @@ from lowtide.operators.indicators import SCREEN_COLUMNS, screen_indicators
 from lowtide.operators.merging import merge_bars, quarantine_once, repair_indicators
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import DEFAULT_DAY, LOOKBACK_DAYS, SECTOR_FUND
+from lowtide.settings import DEFAULT_DAY, DEFAULT_WEEK_START, LOOKBACK_DAYS, SECTOR_FUND
 from lowtide.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -25,25 +25,27 @@ def daily_metrics_export(
     day: date = DEFAULT_DAY,
     lookback_days: int = LOOKBACK_DAYS,
     sector_fund: str = SECTOR_FUND,
+    keep_without_sector: bool = False,
+    file_format: str = "csv",
 ) -> DataFrame:
     """Export twelve daily metrics of every tracked ticker over the last calendar days to CSV.
 
     Windows and averages start afresh at the first day of the lookback. The CSV table ``metrics`` is ordered by list
     entry and date, and replaces the earlier export unless no row results. ``skipped_tickers`` names the tracked
-    tickers without a row.
+    tickers without a row. A day on which the fund has no price yet is left out, unless ``keep_without_sector``.
     """
     inputs = Inputs(spark, data_dir, since=day - timedelta(days=lookback_days), through=day)
     entries = sectors.tracked_entries(inputs.table("tracked_tickers"), None).select("entry_id", "ticker")
     tracked_bars = inputs.bars(REQUIRED_VALUES).join(entries, "ticker", "left_semi")
-    metrics = sectors.daily_metrics(tracked_bars, inputs.closes(sector_fund))
+    metrics = sectors.daily_metrics(tracked_bars, inputs.closes(sector_fund), require_sector=not keep_without_sector)
     listed = checkpointed(metrics.join(entries, "ticker"))
 
     store = Store(spark, output)
-    store.replace("skipped_tickers", entries.join(listed.select("ticker").distinct(), "ticker", "left_anti"))
+    store.overwrite("skipped_tickers", entries.join(listed.select("ticker").distinct(), "ticker", "left_anti"))
     if listed.isEmpty():
         log.warning("No ticker has complete metrics against %s by %s; the earlier export stays.", sector_fund, day)
     else:
-        store.replace("metrics", listed.orderBy("entry_id", "trade_date").select(*metrics.columns), "csv")
+        store.overwrite("metrics", listed.orderBy("entry_id", "trade_date").select(*metrics.columns), file_format)
     store.commit()
     return listed.select(*metrics.columns)
 
@@ -58,13 +60,13 @@ def metrics_backfill(
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     metrics = sectors.daily_metrics(inputs.bars(REQUIRED_VALUES), inputs.closes(sector_fund), require_sector=False)
     by_date = metrics.withColumn("year", F.year("trade_date")).sortWithinPartitions("year", "trade_date")
-    stored = store.replace("metrics", by_date, partition_by=["year"])
+    stored = store.overwrite("metrics", by_date, partition_by=["year"])
     store.commit()
     return stored.drop("year")
 
 
 def refresh_indicators(
-    spark: SparkSession, data_dir: str, output: str | None = None, fetched_from: date = date(2025, 6, 16)
+    spark: SparkSession, data_dir: str, output: str | None = None, fetched_from: date = DEFAULT_WEEK_START
 ) -> DataFrame:
     """Bring the stored drawdown and RSI up to date with the rows fetched from a day onwards.
 

@@ -30,20 +30,21 @@ def replace_holdings(spark: SparkSession, data_dir: str, output: str | None = No
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     if "holdings" not in store:
-        store.replace("holdings", inputs.positions().withColumn("upload_id", F.lit(None).cast("long")))
+        store.overwrite("holdings", inputs.positions().withColumn("upload_id", F.lit(None).cast("long")))
         store.commit()
 
     uploads = inputs.table("holding_files")
     applied = store.read_or_empty("applied_uploads", _APPLIED_UPLOADS)
     usable = with_problem(uploads).where(F.col("problem").isNull()).select(*_APPLIED_UPLOADS)
-    newest = usable.union(applied).groupBy("portfolio_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("upload"))
+    upload = F.struct("uploaded_at", "upload_id")
+    newest = usable.union(applied).groupBy("portfolio_id").agg(F.max(upload).alias("upload"))
     unapplied = newest.select("portfolio_id", "upload.*").join(applied, list(_APPLIED_UPLOADS), "left_anti")
     due = store.upsert("applied_uploads", unapplied, ["portfolio_id"])
 
     uploaded = positions(upload_rows(uploads.join(due, "upload_id", "left_semi")), "upload_id")
     kept = join_by_portfolio(store.read("holdings"), due.select("portfolio_id"), "left_anti")
-    holdings = store.replace("holdings", kept.unionByName(uploaded))
-    store.replace("unusable_uploads", _unusable(uploads))
+    holdings = store.overwrite("holdings", kept.unionByName(uploaded))
+    store.overwrite("unusable_uploads", _unusable(uploads))
     store.commit()
     return holdings
 

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 TRAIN_THROUGH = date(2025, 2, 28)
 
+_RANGE_FEATURES = ("last_range", "usual_range", "recent_range", "recent_intraday")
+
 
 def ticker_clusters(spark: SparkSession, data_dir: str, clusters: int = 6) -> DataFrame:
     """Cluster tickers by how they usually dip, as a basis for limits per kind of ticker. Cluster 0 dips deepest."""
@@ -74,14 +76,33 @@ def true_range_forecast(
     A linear model blends recent and long-run ranges instead. It learns only from pairs of bars that both lie on or
     before ``train_through``. Publishes the mean squared errors of model and baseline as ``evaluation``.
     """
-    close, alpha = F.col("close_price"), span_alpha(ATR_WINDOW)
     history = indicators.with_history(Inputs(spark, data_dir).bars(("high_price", "low_price", "close_price")))
+    considered = _with_range_features(history).where(is_screenable() & (F.col("close_price") > 0))
+    bars = checkpointed(considered.select(*KEY, "baseline", "actual", "judged_on", "misprint", *_RANGE_FEATURES))
+
+    known = bars.where(F.col("judged_on") <= train_through)
+    examples = known.withColumn("target", clipped(F.col("actual") - F.col("misprint"), 0, 0.5))
+    learned = learning.fit_value(examples, _RANGE_FEATURES, "target", fallback=F.col("recent_range"))
+    forecast = (clipped(learned, 0, 1) + F.col("misprint")).alias("forecast")
+    scored = bars.where(F.col("trade_date") > train_through).select(*KEY, "baseline", "actual", forecast)
+
+    errors = (F.avg((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_mse") for name in ("forecast", "baseline"))
+    publish(spark, output, evaluation=scored.agg(F.count("actual").alias("n_judged"), *errors))
+    return scored
+
+
+def _with_range_features(history: DataFrame) -> DataFrame:
+    """Add the features, the ``baseline`` and the ``actual`` next range, all as fractions of the price."""
+    high, low, close, alpha = F.col("high_price"), F.col("low_price"), F.col("close_price"), span_alpha(ATR_WINDOW)
+    # A close outside its own bar's range is a misprint, and the next true range will include the way back.
+    outside_range = F.greatest(F.least(high, low) - close, close - F.greatest(high, low))
     ranges = (
         history.withColumn("true_range", indicators.true_range())
         .withColumn("last_range", clipped(F.try_divide("true_range", F.greatest(close, "prev_close")), 0, 0.15))
         .withColumns(
             {
                 "usual_range": so_far(F.avg("last_range")),
+                "misprint": clipped(F.try_divide(outside_range, close), 0, 1e12),
                 "actual": F.try_divide(later("true_range"), close),
                 "judged_on": later("trade_date"),
             }
@@ -91,16 +112,6 @@ def true_range_forecast(
         ranges,
         atr=indicators.average_true_range(),
         recent_range=Mean(F.col("last_range"), alpha),
-        recent_intraday=Mean(clipped(F.try_divide(F.col("high_price") - F.col("low_price"), close), 0, 0.3), alpha),
+        recent_intraday=Mean(clipped(F.try_divide(high - low, close), 0, 0.3), alpha),
     )
-    features = ["last_range", "usual_range", "recent_range", "recent_intraday"]
-    considered = smoothed.where(is_screenable() & (close > 0)).withColumn("baseline", F.col("atr") / close)
-    bars = checkpointed(considered.select(*KEY, "baseline", "actual", "judged_on", *features))
-
-    examples = bars.where(F.col("judged_on") <= train_through).withColumn("target", clipped(F.col("actual"), 0, 0.5))
-    forecast = clipped(learning.fit_value(examples, features, "target", fallback=F.col("recent_range")), 0, 1)
-    scored = bars.where(F.col("trade_date") > train_through).select(*KEY, "baseline", "actual", forecast.alias("forecast"))
-
-    errors = (F.avg((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_mse") for name in ("forecast", "baseline"))
-    publish(spark, output, evaluation=scored.agg(F.count("actual").alias("n_judged"), *errors))
-    return scored
+    return smoothed.withColumn("baseline", F.try_divide("atr", close))

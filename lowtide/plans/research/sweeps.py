@@ -40,7 +40,8 @@ def limit_sweep(
     by_ticker = _to_every_pair_met(by_cell, drawdown_limits, rsi_limits).groupBy("ticker", *_PAIR).agg(*_sums(tallies))
     totals = by_ticker.groupBy(*_PAIR).agg(*_sums(tallies), F.count("*").alias("n_tickers"))
     grid = value_grid(spark, drawdown_limit=drawdown_limits, rsi_limit=rsi_limits)
-    return grid.join(totals, list(_PAIR), "left").fillna(0).select(*_PAIR, "n_signals", "n_tickers", *_outcome_summary())
+    every_pair = grid.join(totals, list(_PAIR), "left").fillna(0)
+    return every_pair.select(*_PAIR, "n_signals", "n_tickers", *_outcome_summary())
 
 
 def window_sweep(
@@ -52,16 +53,16 @@ def window_sweep(
     """Try other window lengths for the rolling high and the RSI, at the official limits."""
 
     def meets_drawdown(window: int) -> Column:
-        drawdown = change_from(F.col("close_price"), F.col(f"high_{window}"))
-        return F.struct(F.lit(window).alias("high_window"), at_most(drawdown, OFFICIAL.drawdown).alias("meets_drawdown"))
+        meets = at_most(change_from(F.col("close_price"), F.col(f"high_{window}")), OFFICIAL.drawdown)
+        return F.struct(F.lit(window).alias("high_window"), meets.alias("meets_drawdown"))
 
     def meets_rsi(window: int) -> Column:
-        rsi = wilder_rsi(F.col(f"gain_{window}"), F.col(f"loss_{window}"))
-        return F.struct(F.lit(window).alias("rsi_window"), at_most(rsi, OFFICIAL.rsi).alias("meets_rsi"))
+        meets = at_most(wilder_rsi(F.col(f"gain_{window}"), F.col(f"loss_{window}")), OFFICIAL.rsi)
+        return F.struct(F.lit(window).alias("rsi_window"), meets.alias("meets_rsi"))
 
     highs = {f"high_{window}": rolling_max("close_price", window) for window in high_windows}
-    moves = {"gain": gain(), "loss": loss()}
-    means = {f"{name}_{window}": Mean(move, wilder_alpha(window)) for window in rsi_windows for name, move in moves.items()}
+    moves = [("gain", gain()), ("loss", loss())]
+    means = {f"{name}_{window}": Mean(move, wilder_alpha(window)) for window in rsi_windows for name, move in moves}
     history = with_history(Inputs(spark, data_dir).closes()).withColumns({"outcome": forward_return(), **highs})
 
     pair, is_signal = ["high_window", "rsi_window"], F.col("meets_drawdown") & F.col("meets_rsi")

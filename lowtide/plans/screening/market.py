@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.formulas import at_most, in_dip, is_screenable
 from lowtide.functions.validity import REQUIRED_VALUES
+from lowtide.functions.windows import earlier, over_last, rolling_apply
 from lowtide.operators import indicators, sectors
 from lowtide.operators.bars import KEY
 from lowtide.operators.hindsight import closes_by_day_known, indicators_as_first_known
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import OFFICIAL, SECTOR_FUND, WATCHLIST
+from lowtide.settings import HIGH_WINDOW, OFFICIAL, SECTOR_FUND, WATCHLIST
+from lowtide.sources.tables import value_grid
+
+# Usual numbers of new shares for one old share, and how closely a fall in price must match one of them.
+_SPLIT_RATIOS = (2, 3, 4, 5, 10, 20)
+_SPLIT_TOLERANCE = 0.05
 
 
 def dip_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +59,34 @@ def signal_context(spark: SparkSession, data_dir: str, default_fund: str = SECTO
         .select(*KEY, "drawdown", F.col("rvol").alias("rvol_20"), "depth_in_atr", "sector_ticker")
         .fillna({"sector_ticker": default_fund})
     )
-    fund_history = indicators.with_history(inputs.closes().join(sectors.funds(signals), "ticker", "left_semi"))
+    funds = sectors.funds(entries).union(value_grid(spark, ticker=[default_fund]))
+    fund_history = indicators.with_history(inputs.closes().join(funds, "ticker", "left_semi"))
     fund_drawdowns = indicators.with_drawdown(fund_history).select(*KEY, F.col("drawdown").alias("sector_drawdown"))
-    return sectors.join_own_funds(signals, fund_drawdowns).select(
-        *signals.columns, "sector_drawdown", at_most(F.col("sector_drawdown"), OFFICIAL.drawdown).alias("is_sector_wide")
-    )
+    is_sector_wide = at_most(F.col("sector_drawdown"), OFFICIAL.drawdown).alias("is_sector_wide")
+    return sectors.join_own_funds(signals, fund_drawdowns).select(*signals.columns, "sector_drawdown", is_sector_wide)
+
+
+def suspect_signals(
+    spark: SparkSession, data_dir: str, spike_ratio: float = 1.25, longest_window_days: int = 45
+) -> DataFrame:
+    """List the official signals that may come from the data rather than the market, to be checked before buying.
+
+    Prices are not adjusted, so a split within the window looks like a crash. Likewise a single misprinted close can
+    set the high, a pause in trading can make the high months old, and a price without volume cannot be bought at.
+    """
+    fall = F.try_divide("prev_close", "close_price")
+    looks_like_split = F.least(*(F.abs(fall / ratio - 1) for ratio in _SPLIT_RATIOS)) <= _SPLIT_TOLERANCE
+    second_high = rolling_apply("close_price", HIGH_WINDOW, lambda closes: F.sort_array(closes, asc=False)[1])
+    doubts = {
+        "follows_split": over_last(F.count_if(F.col("looks_like_split")), HIGH_WINDOW - 1) > 0,
+        "high_is_spike": F.col("rolling_high") > second_high * spike_ratio,
+        "spans_pause": F.datediff("trade_date", earlier("trade_date", HIGH_WINDOW - 1)) > longest_window_days,
+        "is_untraded": F.col("volume") == 0,
+    }
+    screened = indicators.screen_indicators(Inputs(spark, data_dir).bars(("close_price", "volume")))
+    checked = screened.withColumn("looks_like_split", looks_like_split).withColumns(doubts)
+    suspects = checked.where(in_dip(*OFFICIAL) & F.greatest(*doubts))
+    return suspects.select(*KEY, F.col("close_price").alias("price"), "drawdown", *doubts)
 
 
 def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:

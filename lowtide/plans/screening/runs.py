@@ -1,6 +1,6 @@
 """The signals that each logged run of a portfolio sees on its list."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.formulas import in_dip
@@ -20,12 +20,9 @@ def run_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_limit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every run with the limits that the portfolio's owner chose, each falling back to the official one."""
-
-    def own_or(name: str, official: float) -> Column:
-        return F.coalesce(F.nanvl(name, F.lit(official)), F.lit(official))
-
     inputs = Inputs(spark, data_dir)
-    limits = {"drawdown_limit": own_or("drawdown_limit", OFFICIAL.drawdown), "rsi_limit": own_or("rsi_limit", OFFICIAL.rsi)}
+    fallbacks = {"drawdown_limit": F.lit(OFFICIAL.drawdown), "rsi_limit": F.lit(OFFICIAL.rsi)}
+    limits = {name: F.coalesce(F.nanvl(name, official), official) for name, official in fallbacks.items()}
     owners = inputs.table("portfolios").select("portfolio_id", *limits)
     listed = join_by_portfolio(inputs.listings(), owners, "left").withColumns(limits)
     seen = rows_of_runs(inputs.indicators(), listed, inputs.table("runs")).where(in_dip(*map(F.col, limits)))

@@ -27,7 +27,9 @@ def todays_signals(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY)
     """List what each portfolio can act on today: unlike the scorecard, a ticker needs a bar of that very day."""
     inputs = Inputs(spark, data_dir, through=day)
     seen = join_by_ticker(inputs.listings(), inputs.signals().where(F.col("trade_date") == day))
-    return seen.select("portfolio_id", "ticker", "list_position", "trade_date", "price", "rsi", "drawdown", "is_official")
+    return seen.select(
+        "portfolio_id", "ticker", "list_position", "trade_date", "price", "rsi", "drawdown", "is_official"
+    )
 
 
 def trailing_indicator_series(

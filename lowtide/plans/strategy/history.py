@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lowtide.operators import strategy
 from lowtide.operators.asof import join_one_series
-from lowtide.operators.bars import histories
+from lowtide.operators.bars import latest_closes
 from lowtide.operators.skew import join_by_ticker
 from lowtide.operators.strategy import RUN, best_columns
 from lowtide.plans.inputs import Inputs
@@ -33,7 +33,7 @@ def daily_briefing(
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     states = checkpointed(inputs.states())
     runs, opening = inputs.table("runs"), states.where(~is_corrupt())
-    store.replace("skipped_runs", strategy.runs_without_state(runs, states))
+    store.overwrite("skipped_runs", strategy.runs_without_state(runs, states))
     if "briefings" in store:
         recorded = {"last_funded_month": F.month("run_date"), "best": strategy.best_struct()}
         runs, opening = map(checkpointed, strategy.resume(runs, opening, store.read("briefings").withColumns(recorded)))
@@ -58,7 +58,36 @@ def monthly_best_outcomes(
     A period's best is known only at its end, so this measures the signals in hindsight, not a tradable result.
     """
     inputs = Inputs(spark, data_dir)
-    entries = checkpointed(_periods(inputs).select("portfolio_id", "best.*").where(F.col("price") > 0))
+    return _staked(inputs, _periods(inputs).select("portfolio_id", "best.*"), benchmark, stake)
+
+
+def first_signal_outcomes(
+    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK, stake: float = MONTHLY_FUNDING
+) -> DataFrame:
+    """Value a stake in the first best signal that each period's runs found, against the same money in the benchmark.
+
+    An owner could really have made these purchases, so this is the tradable counterpart of the monthly best entries.
+    """
+    inputs = Inputs(spark, data_dir)
+    found = inputs.replayed_runs(inputs.official_signals()).where("is_new_best")
+    firsts = found.groupBy("portfolio_id", "period_no").agg(F.min_by("best", "run_date").alias("first"))
+    return _staked(inputs, firsts.select("portfolio_id", "first.*"), benchmark, stake)
+
+
+def _periods(inputs: Inputs) -> DataFrame:
+    by_period = inputs.replayed_runs(inputs.official_signals()).groupBy("portfolio_id", "period_no")
+    return by_period.agg(
+        F.min("run_date").alias("first_run"),
+        F.max("run_date").alias("last_run"),
+        F.count("*").alias("n_runs"),
+        F.count_if("is_new_best").alias("n_new_best"),
+        F.max_by("best", "run_date").alias("best"),
+    )
+
+
+def _staked(inputs: Inputs, signals: DataFrame, benchmark: str, stake: float) -> DataFrame:
+    """Per portfolio, what a stake in each of its signals is worth now, and a stake in the benchmark on the same day."""
+    entries = checkpointed(signals.where(F.col("price") > 0))
     benchmark_closes = inputs.closes(benchmark).select(
         F.col("trade_date").alias("date"),
         F.col("close_price").alias("benchmark_then"),
@@ -66,23 +95,12 @@ def monthly_best_outcomes(
     )
     comparable = join_one_series(entries, benchmark_closes, "date").where(F.col("benchmark_then") > 0)
     return (
-        join_by_ticker(comparable, histories(inputs.closes()))
+        join_by_ticker(comparable, latest_closes(inputs.deliveries()))
         .groupBy("portfolio_id")
         .agg(
             F.count("*").alias("n_entries"),
-            F.sum(stake * F.col("last_close") / F.col("price")).alias("entry_value"),
+            F.sum(stake * F.col("close_price") / F.col("price")).alias("entry_value"),
             F.sum(stake * F.col("benchmark_now") / F.col("benchmark_then")).alias("benchmark_value"),
-            F.count_if(F.col("last_close") > F.col("price")).alias("n_gains"),
+            F.count_if(F.col("close_price") > F.col("price")).alias("n_gains"),
         )
     )
-
-
-def _periods(inputs: Inputs) -> DataFrame:
-    by_period = inputs.replayed_runs(inputs.official_signals()).groupBy("portfolio_id", "period_no")
-    return by_period.agg(
-        F.min("run_date").alias("first_run"),
-        F.max("run_date").alias("last_run"),
-        F.count("*").alias("n_runs"),
-        F.count_if("is_new_best").alias("n_new_best"),
-        F.max_by("best", "run_date").alias("best"),
-    )

@@ -1,7 +1,7 @@
 """Loading, advancing and saving each portfolio's JSON state.
 
-A state store has the table ``state_files`` with ``portfolio_id``, ``last_run_date`` and the JSON ``body``. Corrupt
-bodies stay in it untouched until someone repairs them, and are listed in ``corrupt_states``.
+A state store has the table ``state_files`` with ``portfolio_id``, ``last_run_date`` and the JSON ``body``. Bodies
+that are corrupt, or belong to a closed portfolio, stay in it untouched. ``corrupt_states`` lists the former.
 """
 
 from datetime import date
@@ -42,24 +42,21 @@ def daily_strategy_run(
     for a later day is left as it is.
     """
     inputs, store = Inputs(spark, data_dir, through=day), Store(spark, output)
-    if "state_files" in store:
-        saved = store.read("state_files")
-    else:
-        saved = inputs.table("state_files").withColumn("last_run_date", F.lit(None).cast("date"))
+    saved = store.read("state_files") if "state_files" in store else _before_any_run(inputs)
     states = checkpointed(inputs.states(saved))
-    is_due = ~is_corrupt() & F.coalesce(F.col("last_run_date") <= day, F.lit(True))
+    due = states.where(~is_corrupt() & F.coalesce(F.col("last_run_date") <= day, F.lit(True)))
 
-    runs = states.where(is_due).select("portfolio_id", F.lit(day).alias("run_date"))
+    runs = due.select("portfolio_id", F.lit(day).alias("run_date"))
     signals = inputs.signals().where(F.col("trade_date") == day).withColumnRenamed("trade_date", "run_date")
     seen = join_by_ticker(inputs.listings(), signals)
     summaries = summarise_runs(runs, seen, listed=F.struct("ticker", "price", "rsi", "drawdown", "is_official"))
-    applied = apply_runs(summaries, states.where(is_due), funding)
+    applied = apply_runs(summaries, due, funding)
     briefings = store.upsert("briefings", applied.drop("period_no").withColumnRenamed("signals", "watchlist"), RUN)
 
-    _save(store, briefings.withColumnRenamed("run_date", "last_run_date"), untouched=states.where(~is_due))
-    return briefings.select(
-        "portfolio_id", "was_funded", "cash", "last_funded_month", "n_signals", "n_watchlist", "is_new_best", *best_columns()
-    )
+    untouched = saved.join(due, "portfolio_id", "left_anti")
+    _save(store, briefings.withColumnRenamed("run_date", "last_run_date"), untouched, _corrupt(states))
+    summary = ("was_funded", "cash", "last_funded_month", "n_signals", "n_watchlist", "is_new_best")
+    return briefings.select("portfolio_id", *summary, *best_columns())
 
 
 def save_strategy_state(
@@ -73,17 +70,22 @@ def save_strategy_state(
     states = checkpointed(inputs.states())
     opening = states.where(~is_corrupt())
     applied = inputs.replayed_runs(inputs.official_signals(), opening=opening, funding=funding)
-    corrupt = states.where(is_corrupt()).withColumn("last_run_date", F.lit(None).cast("date"))
-    reloaded = parse_state(_save(store, closing_state(opening, applied), untouched=corrupt)).where(~is_corrupt())
+    untouched = _before_any_run(inputs).join(opening, "portfolio_id", "left_anti")
+    saved = _save(store, closing_state(opening, applied), untouched, _corrupt(states))
+    reloaded = parse_state(saved.join(opening, "portfolio_id", "left_semi"))
     return reloaded.select(
         "portfolio_id", "last_run_date", "cash", "last_funded_month", *best_columns(), F.col("body").alias("state_json")
     )
 
 
-def _save(store: Store, advanced: DataFrame, untouched: DataFrame) -> DataFrame:
+def _before_any_run(inputs: Inputs) -> DataFrame:
+    return inputs.table("state_files").withColumn("last_run_date", F.lit(None).cast("date"))
+
+
+def _save(store: Store, advanced: DataFrame, untouched: DataFrame, corrupt: DataFrame) -> DataFrame:
     rewritten = advanced.select("portfolio_id", "last_run_date", state_text().alias("body"))
-    store.replace("corrupt_states", _corrupt(untouched))
-    saved = store.replace("state_files", rewritten.union(untouched.select(*rewritten.columns)))
+    store.overwrite("corrupt_states", corrupt)
+    saved = store.overwrite("state_files", rewritten.unionByName(untouched))
     store.commit()
     return saved
 

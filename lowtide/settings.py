@@ -1,6 +1,6 @@
 """The numbers and symbols that define the dip strategy. Jobs take them as defaults."""
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 
@@ -40,5 +40,7 @@ BENCHMARK = "BENCH0"
 SECTOR_FUND = "SECTOR0"
 ALWAYS_FETCHED = (BENCHMARK, "MEGA01", "MEGA02")
 
-# No job reads the clock, so that any run can be repeated. Schedulers pass the day; this is the fallback.
+# No job reads the clock, so that any run can be repeated. Schedulers pass the days; these are the fallbacks.
 DEFAULT_DAY = date(2025, 6, 20)
+DEFAULT_MONTH_START = DEFAULT_DAY.replace(day=1)
+DEFAULT_WEEK_START = DEFAULT_DAY - timedelta(days=DEFAULT_DAY.weekday())

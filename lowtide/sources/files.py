@@ -15,11 +15,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, by name, that fits a glob pattern."""
+def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
+    """The sorted names of the files and folders that fit a glob pattern, or only the ``last`` so many."""
     system, path = _resolve(spark, pattern)
-    found = system.globStatus(path)
-    return found[len(found) - 1].getPath().toString() if found else None
+    found = system.globStatus(path) or []
+    return [found[place].getPath().getName() for place in range(len(found))[-(last or 0) :]]
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:

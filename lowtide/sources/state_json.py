@@ -3,12 +3,11 @@
 In typed form the state is ``cash``, ``last_funded_month`` and ``best``, a signal struct that may be null.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions.parsing import iso_date
 from lowtide.functions.validity import is_finite
-from lowtide.sources.tables import read_text_files
 
 # Keys of the saved object, and the fields of a signal.
 CASH_KEY = "cash_on_hand"
@@ -16,32 +15,23 @@ MONTH_KEY = "last_capital_injection_month"
 BEST_KEY = "this_months_best_signal"
 SIGNAL_FIELDS = ("date", "ticker", "price", "rsi", "drawdown")
 
-# Values are read as variants, because typed fields would not tell a wrong type from an absent key. The text is
-# wrapped and followed by an end marker, because the parser would overlook anything after the first object.
+# Values are read as variants, because typed fields would not tell a wrong type from an absent key.
 _SCHEMA = f"state struct<{CASH_KEY}: variant, {MONTH_KEY}: variant, {BEST_KEY}: variant>, is_whole boolean"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_state_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files named ``<portfolio_id>.json`` under a folder as a ``state_files`` table; the newest counts."""
-    return (
-        read_text_files(spark, folder, "json")
-        .groupBy(F.col("name").try_cast("bigint").alias("portfolio_id"))
-        .agg(F.max_by("body", F.struct("modified_at", "file_id")).alias("body"))
-        .where(F.col("portfolio_id").isNotNull())
-    )
-
-
 def parse_state(saved: DataFrame) -> DataFrame:
     """Add the typed state and its ``status`` to rows with a JSON ``body``.
 
     A null body gives the ``default`` state. A body that is not a complete, well-typed state is ``corrupt`` and
     gives nulls: starting such a portfolio from nothing would silently lose its cash.
     """
+    # The parser overlooks anything after the first value. Only a single value fits into both an object and an array.
     wrapped = F.concat(F.lit('{"state":'), "body", F.lit(',"is_whole":true}'))
+    is_one_value = F.col("json.is_whole") & (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
     saved_month, saved_best = F.col(f"json.state.{MONTH_KEY}"), F.col(f"json.state.{BEST_KEY}")
     is_sound = (
-        F.col("json.is_whole")
+        is_one_value
         & F.col("cash").isNotNull()
         & F.col("last_funded_month").isNotNull()
         & (_is_absent(saved_best) | F.col("best").isNotNull())

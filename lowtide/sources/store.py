@@ -4,16 +4,17 @@ Spark writes every change to a new folder, ``<location>/<table>/<id>``. A small
 ``<location>/_commits`` then names the folders that make up each table. Readers follow the newest such file, so
 they never see a half-written result, and a job that stopped midway can simply be run again.
 
-Nothing is ever deleted or changed in place. Folders that the newest commit does not name are left to the
-storage's retention rules.
+Nothing is ever deleted or changed in place. ``unused_folders`` tells a retention job what it may remove.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,67 +25,63 @@ from lowtide.sources.tables import FORMAT_OPTIONS, empty_table
 
 log = logging.getLogger(__name__)
 
-# Upserts are kept beside the table and folded together once there are this many.
-MAX_CHANGE_SETS = 8
-# The table itself is rewritten only when the changes have grown to this share of it.
-REWRITE_SHARE = 0.25
+# When appends or upserts have left a table in this many folders, its small ones are rewritten as one.
+MAX_FOLDERS = 12
 
 
 class Store:
     """The tables at one location. Writes are visible to this object at once, and to others after ``commit``.
 
-    Without a location, the store is a new folder under ``spark.checkpoint.dir``.
+    ``marks`` holds small facts that are committed with the tables, such as the last batch processed. Without a
+    location, the store is a new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = location or fresh_folder(spark)
-        newest = files.last_match(spark, f"{self.location}/_commits/*.json")
-        commit = json.loads(files.read_text(spark, newest)) if newest else {}
+        newest = files.matching_names(spark, f"{self.location}/_commits/*.json", last=1)
+        commit = json.loads(files.read_text(spark, f"{self.location}/_commits/{newest[0]}")) if newest else {}
         self.version: int = commit.get("version", 0)
-        self._tables: dict[str, dict] = commit.get("tables", {})
         self.marks: dict[str, str | int] = commit.get("marks", {})
-        """Small facts that are committed with the tables, such as the last day or batch processed."""
+        self._tables: dict[str, dict] = commit.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def folders(self, name: str) -> list[str]:
-        """Where a table's files are, for readers outside Spark. A replaced table has exactly one folder."""
-        return list(self._tables[name]["folders"])
-
     def read(self, name: str) -> DataFrame:
-        table = self._tables[name]
-        base, *changes = table["folders"]
-        if not (changes and table.get("key")):
-            return self._load(table, table["folders"])
-        changed_keys = self._load(table, changes).select(*table["key"])
-        kept = self._load(table, [base]).join(changed_keys, table["key"], "left_anti")
-        return self._newest_changes(table).unionByName(kept)
+        return self._combine(name, self._tables[name]["folders"])
 
     def read_or_empty(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         """The table, or no rows of the given column types before its first write."""
         return self.read(name) if name in self else empty_table(self.spark, columns)
 
-    def replace(
+    def folders(self, name: str) -> list[str]:
+        """Where a table's files are, for readers outside Spark. An overwritten table has exactly one folder."""
+        return self._paths(name, self._tables[name]["folders"])
+
+    def unused_folders(self, name: str) -> list[str]:
+        """What earlier versions and failed runs left behind of a table. Only ask while no job is writing."""
+        found = files.matching_names(self.spark, f"{self.location}/{name}/*")
+        return self._paths(name, [folder for folder in found if folder not in self._tables[name]["folders"]])
+
+    def overwrite(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, returns the written rows read back."""
-        folder = f"{self.location}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).save(folder, format=file_format, **FORMAT_OPTIONS[file_format])
+        folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
+        writer.save(f"{self.location}/{name}/{folder}")
         self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [folder]}
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        earlier = self.folders(name) if name in self else []
-        written = self.replace(name, rows)
-        self._tables[name]["folders"] = earlier + self.folders(name)
+        earlier = self._compacted_folders(name) if name in self else []
+        written = self.overwrite(name, rows)
+        self._tables[name]["folders"][:0] = earlier
         return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``rows``, which displace stored rows with the same key. Keys must be unique and not null."""
-        if name in self and len(self.folders(name)) > MAX_CHANGE_SETS:
-            self._fold_changes(name)
         written = self.append(name, rows)
         self._tables[name]["key"] = list(key)
         return written
@@ -96,32 +93,44 @@ class Store:
         self.version += 1
         log.info("Published %s at %s", ", ".join(self._tables), self.location)
 
-    def _load(self, table: dict, folders: list[str]) -> DataFrame:
+    def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
+        return [f"{self.location}/{name}/{folder}" for folder in folders]
+
+    def _load(self, name: str, folders: Sequence[str]) -> DataFrame:
+        table = self._tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.load(folders, format=table["format"], **FORMAT_OPTIONS[table["format"]])
-
-    def _newest_changes(self, table: dict) -> DataFrame:
-        change_sets = [
-            self._load(table, [folder]).select(*table["key"], F.struct("*").alias("row"), F.lit(number).alias("set_no"))
-            for number, folder in enumerate(table["folders"][1:])
-        ]
-        newest = reduce(DataFrame.union, change_sets).groupBy(*table["key"]).agg(F.max_by("row", "set_no").alias("row"))
-        return newest.select("row.*")
-
-    def _fold_changes(self, name: str) -> None:
-        base, *changes = self.folders(name)
-        changed_bytes = sum(files.size_in_bytes(self.spark, folder) for folder in changes)
-        if changed_bytes >= REWRITE_SHARE * files.size_in_bytes(self.spark, base):
-            self.replace(name, self.read(name))
-        else:
-            self.replace(name, self._newest_changes(self._tables[name]))
-            self._tables[name]["folders"].insert(0, base)
+        return reader.load(self._paths(name, folders), format=table["format"], **FORMAT_OPTIONS[table["format"]])
+
+    def _combine(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows of the folders; in a table with a key, only each key's row from the latest folder that has one."""
+        key, (base, *changes) = self._tables[name].get("key"), folders
+        if not (key and changes):
+            return self._load(name, folders)
+        numbered = (
+            self._load(name, [folder]).select(*key, F.struct("*").alias("row"), F.lit(number).alias("folder_no"))
+            for number, folder in enumerate(changes)
+        )
+        changed = reduce(DataFrame.union, numbered).groupBy(*key).agg(F.max_by("row", "folder_no").alias("row"))
+        kept = self._load(name, [base]).join(self._load(name, changes), key, "left_anti")
+        return changed.select("row.*").unionByName(kept)
+
+    def _compacted_folders(self, name: str) -> list[str]:
+        """A folder is rewritten only once the later ones have outgrown it, so the bulk of a table rarely is."""
+        folders = self._tables[name]["folders"]
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        sizes = [files.size_in_bytes(self.spark, path) for path in self.folders(name)]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        self.overwrite(name, self._combine(name, folders[first:]))
+        return folders[:first] + self._tables[name]["folders"]
 
 
 def publish(spark: SparkSession, location: str | None, **tables: DataFrame) -> Store:
-    """Replace some tables at a location in one commit."""
+    """Overwrite some tables at a location in one commit. They are written side by side."""
     store = Store(spark, location)
-    for name, rows in tables.items():
-        store.replace(name, rows)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(store.overwrite), *table) for table in tables.items()]
+    for write in writes:
+        write.result()
     store.commit()
     return store

@@ -2,6 +2,10 @@
 
 A table is the file or folder ``<name>.<format>`` in that folder. It is always read with its declared schema.
 In the text formats a value that does not fit its type becomes null, and validation then sets the row aside.
+
+A table of whole files may instead be the folder ``<name>`` with the files themselves, at any depth:
+``feed_files/<ticker>.csv``, ``holding_files/<portfolio_id>.csv`` and, one per portfolio,
+``state_files/<portfolio_id>.json``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,6 +31,13 @@ FORMAT_OPTIONS = {
     },
 }
 
+# For each table of whole files: their extension, and the fact about a file that fills each column.
+_FILE_FOLDERS = {
+    "feed_files": ("csv", {"file_id": "id", "ticker": "name", "fetched_at": "modified", "body": "text"}),
+    "holding_files": ("csv", {"upload_id": "id", "portfolio_id": "name", "uploaded_at": "modified", "body": "text"}),
+    "state_files": ("json", {"portfolio_id": "name", "body": "text"}),
+}
+
 # JSON has no header, so its column names are taken from this many leading records.
 _JSON_RECORDS_CHECKED = 1000
 
@@ -46,17 +57,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return _load(spark, reader, data_dir, name)
 
 
-def read_text_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """One row per file anywhere under a folder: ``file_id``, ``name`` without extension, ``modified_at``, ``body``."""
-    found = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*.{extension}", recursiveFileLookup="true")
-    return found.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.regexp_extract("path", rf"([^/]*)\.{extension}\z", 1).alias("name"),
-        F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
     return spark.range(0).selectExpr(*(f"cast(null as {kind}) as {name}" for name, kind in columns.items())).limit(0)
@@ -72,6 +72,8 @@ def value_grid(spark: SparkSession, **values: Sequence) -> DataFrame:
 
 def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
     file_format = next((kind for kind in FORMAT_OPTIONS if files.exists(spark, f"{data_dir}/{name}.{kind}")), None)
+    if file_format is None and name in _FILE_FOLDERS and files.exists(spark, f"{data_dir}/{name}"):
+        return _load_whole_files(reader, data_dir, name)
     if file_format is None:
         raise FileNotFoundError(f"{data_dir} has no table {name} as any of {', '.join(FORMAT_OPTIONS)}")
     path = f"{data_dir}/{name}.{file_format}"
@@ -96,6 +98,22 @@ def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_
     )
 
 
+def _load_whole_files(reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
+    """One row per file. Where the name has to be a portfolio's number, other files are passed over."""
+    extension, columns = _FILE_FOLDERS[name]
+    facts = {
+        "id": F.xxhash64("path", "modificationTime"),
+        "name": F.regexp_extract("path", rf"([^/]*)\.{extension}\z", 1),
+        "modified": F.to_utc_timestamp("modificationTime", F.current_timezone()),
+        "text": F.col("content"),
+    }
+    options = {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": "true"}
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    found = reader.load(f"{data_dir}/{name}", format="binaryFile", schema=schema, **options)
+    typed = (facts[fact].try_cast(COLUMNS[name][column]).alias(column) for column, fact in columns.items())
+    return found.select(*typed).dropna()
+
+
 def _stored_columns(spark: SparkSession, path: str, file_format: str) -> list[str]:
     """The column names found in a table's files; none while nothing has landed."""
     if file_format == "json":

@@ -42,7 +42,9 @@ def stream_feed_files(
     Each file is loaded once, however often it is delivered, into ``price_rows`` or ``rejected_files``.
     """
     downloads = stream_table(spark, data_dir, "feed_files", files_per_batch).dropDuplicates(["file_id"])
-    return run_stream(downloads, _absorb_downloads, output, poll_seconds).read("status")
+    status = run_stream(downloads, _absorb_downloads, output, poll_seconds).read("status")
+    last_good_file = F.col("last_good.file_id").alias("last_good_file")
+    return status.select("ticker", "n_files", "n_good", "n_rows", last_good_file, "newest_date", "n_bad_since")
 
 
 def stream_feed_health(
@@ -67,24 +69,30 @@ def _absorb_bars(store: Store, deliveries: DataFrame) -> None:
 
 
 def _absorb_downloads(store: Store, downloads: DataFrame) -> None:
+    """A file is the status of a ticker that has only this file, so new files and stored statuses simply add up."""
     loaded = load_downloads(store, checkpointed(inspect_downloads(downloads)))
-    files = spread_join(store.read("files"), loaded.select("ticker").distinct(), ["ticker"], "file_id", "left_semi")
-    totals = files.groupBy("ticker").agg(
-        F.count("*").alias("n_files"),
-        F.count_if(is_ok()).alias("n_good"),
-        F.sum(F.when(is_ok(), F.col("n_lines")).otherwise(0)).alias("n_rows"),
-        F.max(F.when(is_ok(), F.struct("fetched_at", "file_id"))).alias("last_good"),
-        F.max("last_date").alias("newest_date"),
+    per_file = loaded.select(
+        "ticker",
+        F.lit(1).cast("long").alias("n_files"),
+        is_ok().cast("long").alias("n_good"),
+        F.when(is_ok(), F.col("n_lines")).otherwise(0).alias("n_rows"),
+        F.when(is_ok(), F.struct("fetched_at", "file_id")).alias("last_good"),
+        F.col("last_date").alias("newest_date"),
     )
-    totals = checkpointed(totals)
-    failures = (
-        spread_join(store.read("files").where(~is_ok()), totals, ["ticker"], "file_id")
-        .where(F.col("last_good").isNull() | (F.col("fetched_at") > F.col("last_good.fetched_at")))
-        .groupBy("ticker")
-        .agg(F.count("*").alias("n_bad_since"))
-    )
-    status = totals.withColumn("last_good", F.col("last_good.file_id")).withColumnRenamed("last_good", "last_good_file")
-    store.upsert("status", status.join(failures, "ticker", "left").fillna({"n_bad_since": 0}), ["ticker"])
+    stored = store.read_or_empty("status", dict(per_file.dtypes)).select(*per_file.columns)
+    touched = stored.join(loaded.select("ticker").distinct(), "ticker", "left_semi")
+    sums = (F.sum(name).alias(name) for name in ("n_files", "n_good", "n_rows"))
+    latest = (F.max(name).alias(name) for name in ("last_good", "newest_date"))
+    totals = per_file.union(touched).groupBy("ticker").agg(*sums, *latest)
+
+    # The last good file only moves forward, so a failure that it has passed can be forgotten.
+    failures = loaded.where(~is_ok()).select("ticker", "file_id", "fetched_at")
+    failures = failures.union(store.read_or_empty("open_failures", dict(failures.dtypes)))
+    judged = spread_join(failures, totals, ["ticker"], "file_id", "left")
+    still_open = judged.where(F.col("last_good").isNull() | (F.col("fetched_at") > F.col("last_good.fetched_at")))
+    counts = store.overwrite("open_failures", still_open.select(*failures.columns)).groupBy("ticker").count()
+    status = totals.join(counts.toDF("ticker", "n_bad_since"), "ticker", "left").fillna({"n_bad_since": 0})
+    store.upsert("status", status, ["ticker"])
 
 
 def _absorb_into_hours(store: Store, deliveries: DataFrame) -> None:
@@ -96,11 +104,12 @@ def _absorb_into_hours(store: Store, deliveries: DataFrame) -> None:
     key = ["ticker", "trade_date", "fetched_at"]
     counted = {"n_rows": F.lit(True), "n_invalid": ~is_valid_row(), "n_late": is_valid_row() & is_late()}
     sums = [F.sum(name).alias(name) for name in counted]
-    rows = deliveries.where(is_in_order).select(*key, *(flag.cast("long").alias(name) for name, flag in counted.items()))
+    ones = [flag.cast("long").alias(name) for name, flag in counted.items()]
+    rows = deliveries.where(is_in_order).select(*key, *ones)
     by_key = rows.union(store.read_or_empty("open_hour", dict(rows.dtypes))).groupBy(*key).agg(*sums)
     by_ticker = by_key.groupBy(hour, "ticker").agg(*sums, F.count("*").alias("n_keys"))
     hours = by_ticker.groupBy("hour_start").agg(
         *sums, F.count("*").alias("n_tickers"), (F.sum("n_rows") - F.sum("n_keys")).alias("n_repeated")
     )
     store.upsert("hours", hours, ["hour_start"])
-    store.replace("open_hour", by_key.where(F.col("fetched_at") >= hour_start(moment(after))))
+    store.overwrite("open_hour", by_key.where(F.col("fetched_at") >= hour_start(moment(after))))

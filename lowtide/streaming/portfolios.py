@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lowtide.operators import bars, strategy
-from lowtide.operators.skew import hot_keys, join_by_portfolio, join_by_ticker, spread_join
+from lowtide.operators.readiness import count_arrivals, deadline
+from lowtide.operators.skew import join_by_portfolio, join_by_ticker
 from lowtide.operators.strategy import RUN, STATE
 from lowtide.operators.valuation import position_value
 from lowtide.plans.inputs import Inputs
@@ -14,9 +15,6 @@ from lowtide.sources.store import Store
 from lowtide.sources.tables import stream_table
 from lowtide.streaming.runner import advance_clock, moment, run_stream
 
-# A run just missed the bars that arrive within this time after its start.
-JUST_MISSED_HOURS = 24
-
 _START = {"portfolio_id": "bigint", "run_date": "date", "started_at": "timestamp_ntz"}
 
 
@@ -31,23 +29,21 @@ def stream_strategy_state(
     """Carry each portfolio's cash and best signal forward as its runs arrive, starting from the saved state files.
 
     Batches must follow ``started_at``. A run counts only if it is for a later day than all before it, so nothing in
-    ``applied_runs`` is ever revised. Catch-up runs that a later day has overtaken go to ``overtaken_runs``. Prices
-    are screened once, when the job starts.
+    ``applied_runs`` is ever revised. Catch-up runs that a later day has overtaken go to ``skipped_runs``, as do the
+    runs of portfolios without a sound state. Prices are screened once, when the job starts.
     """
     inputs = Inputs(spark, data_dir)
     signals = checkpointed(inputs.official_signals())
+    no_run = F.lit(None).cast("date").alias("last_run_date")
+    from_files = checkpointed(inputs.sound_states().select("portfolio_id", no_run, *STATE))
 
     def absorb(store: Store, starts: DataFrame) -> None:
-        if "state" not in store:
-            no_run = F.lit(None).cast("date").alias("last_run_date")
-            store.upsert("state", inputs.sound_states().select("portfolio_id", no_run, *STATE), ["portfolio_id"])
-        state = store.read("state")
-        runs = checkpointed(_with_day_reached(starts, state))
-        reached = F.col("day_reached")
-        store.append("overtaken_runs", runs.where(F.col("run_date") < reached))
-
-        due = runs.where(reached.isNull() | (F.col("run_date") > reached))
-        replayed = inputs.replayed_runs(signals, due, state, funding)
+        stored = store.read_or_empty("state", dict(from_files.dtypes))
+        state = stored.union(from_files.join(stored, "portfolio_id", "left_anti"))
+        runs = checkpointed(_with_reason_to_skip(starts, state))
+        store.append("skipped_runs", runs.where(F.col("reason") != "repeated"))
+
+        replayed = inputs.replayed_runs(signals, runs.where(F.col("reason").isNull()), state, funding)
         applied = store.append("applied_runs", replayed.select(*RUN, "was_funded", "is_new_best", *STATE))
         advanced = strategy.closing_state(state, applied).where(F.col("last_run_date").isNotNull())
         store.upsert("state", advanced, ["portfolio_id"])
@@ -83,12 +79,7 @@ def stream_portfolio_value(
         )
         store.upsert("values", values.where(F.col("n_priced") > 0), ["portfolio_id"])
 
-    marks = (
-        bars.valid_rows(stream_table(spark, data_dir, "raw_bars", files_per_batch))
-        .groupBy("ticker")
-        .agg(F.max(F.struct("trade_date", *bars.precedence(bars.CLOSE))).alias("mark"))
-        .select("ticker", "mark.*")
-    )
+    marks = bars.latest_closes(stream_table(spark, data_dir, "raw_bars", files_per_batch))
     return run_stream(marks, absorb, output, poll_seconds, output_mode="update").read("values")
 
 
@@ -106,7 +97,6 @@ def stream_run_readiness(
     a day past it.
     """
     listed = checkpointed(Inputs(spark, data_dir).listings())
-    deadline = F.col("started_at") + F.make_dt_interval(hours=F.lit(JUST_MISSED_HOURS))
 
     def absorb(store: Store, events: DataFrame) -> None:
         deliveries, new_starts = events.where(F.isnotnull("fetched_at")), events.where(F.isnotnull("started_at"))
@@ -118,36 +108,27 @@ def stream_run_readiness(
         oldest_day = starts.agg(F.min("run_date")).first()[0]
         recent = store.read("arrivals").where(F.col("run_date") >= F.lit(oldest_day))
         arrivals = recent.groupBy("ticker", "run_date").agg(F.min("arrived_at").alias("arrived_at"))
-        wanted = join_by_portfolio(listed, starts)
-        matched = spread_join(wanted, arrivals, ["ticker", "run_date"], "portfolio_id", "left", hot_keys(listed, ["ticker"]))
-
-        n_listed = F.count("ticker")
-        n_ready, n_arrived = (F.count_if(F.col("arrived_at") <= by) for by in (F.col("started_at"), deadline))
-        readiness = (
-            matched.unionByName(starts, allowMissingColumns=True)
-            .groupBy(*_START)
-            .agg(
-                n_listed.alias("n_listed"),
-                n_ready.alias("n_ready"),
-                (n_arrived - n_ready).alias("n_just_missed"),
-                (n_listed - n_arrived).alias("n_absent"),
-            )
-        )
-        store.upsert("readiness", readiness, list(_START))
-        store.replace("open_starts", starts.where(deadline >= moment(clock)))
+        store.upsert("readiness", count_arrivals(starts, listed, arrivals), list(_START))
+        store.overwrite("open_starts", starts.where(deadline(F.col("started_at")) >= moment(clock)))
 
     deliveries, starts = (stream_table(spark, data_dir, name, files_per_batch) for name in ("raw_bars", "runs"))
     events = deliveries.unionByName(starts, allowMissingColumns=True)
     return run_stream(events, absorb, output, poll_seconds).read("readiness")
 
 
-def _with_day_reached(starts: DataFrame, state: DataFrame) -> DataFrame:
-    """Each run's first start, with the latest day for which its portfolio had been started before: ``day_reached``."""
+def _with_reason_to_skip(starts: DataFrame, state: DataFrame) -> DataFrame:
+    """Each run's first start, with the ``reason`` not to apply it, if any: no_state, overtaken or repeated."""
     before = Window.partitionBy("portfolio_id").orderBy("started_at", "run_date")
-    latest_before = F.max("run_date").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    day_reached = F.greatest(F.max("run_date").over(before.rowsBetween(Window.unboundedPreceding, -1)), "last_run_date")
+    reason = (
+        F.when(F.col("cash").isNull(), "no_state")
+        .when(F.col("run_date") < F.col("day_reached"), "overtaken")
+        .when(F.col("run_date") == F.col("day_reached"), "repeated")
+    )
     return (
         starts.groupBy(*RUN)
         .agg(F.min("started_at").alias("started_at"))
-        .join(state, "portfolio_id")
-        .select(*_START, F.greatest(latest_before, "last_run_date").alias("day_reached"))
+        .join(state, "portfolio_id", "left")
+        .withColumn("day_reached", day_reached)
+        .select(*_START, reason.alias("reason"))
     )

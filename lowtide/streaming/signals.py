@@ -14,7 +14,7 @@ from lowtide.operators.merging import earliest_changes, is_changed, merge_bars
 from lowtide.session import checkpointed
 from lowtide.settings import GRACE_DAYS, OFFICIAL
 from lowtide.sources.store import Store
-from lowtide.sources.tables import stream_table
+from lowtide.sources.tables import empty_table, stream_table
 from lowtide.streaming.runner import advance_clock, moment, run_stream
 
 _WAITING = {"ticker": "string", "trade_date": "date", "close_price": "double", "fetched_at": "timestamp_ntz"}
@@ -41,10 +41,11 @@ def stream_dip_signals(
     store = run_stream(deliveries, _absorb_into_alerts, output, poll_seconds)
     if feed_has_ended:
         _emit_alerts(store, store.read("waiting"))
-        store.replace("waiting", store.read("waiting").limit(0))
+        store.overwrite("waiting", store.read("waiting").limit(0))
         store.marks["feed_has_ended"] = True
         store.commit()
-    pending = screening.signals(continue_screen_indicators(store.read("tails"), store.read("waiting")))
+    waiting = store.read("waiting")
+    pending = screening.signals(continue_screen_indicators(_tails_for(store, waiting), waiting))
     return store.read("alerts").union(pending)
 
 
@@ -79,35 +80,43 @@ def _absorb_into_alerts(store: Store, deliveries: DataFrame) -> None:
     candidates = valid.where(~is_too_late).select(*_WAITING).union(store.read_or_empty("waiting", _WAITING))
     closes = bars.newest(candidates, bars.CLOSE)
     _emit_alerts(store, closes.where(is_final(after)))
-    store.replace("waiting", closes.where(~is_final(after)))
+    store.overwrite("waiting", closes.where(~is_final(after)))
 
 
 def _emit_alerts(store: Store, final_closes: DataFrame) -> None:
-    tails = store.read_or_empty("tails", SCREEN_COLUMNS)
-    screened = checkpointed(continue_screen_indicators(tails, final_closes))
+    screened = checkpointed(continue_screen_indicators(_tails_for(store, final_closes), final_closes))
     store.append("alerts", screening.signals(screened))
-    store.replace("tails", _last_bars(tails.union(screened)))
+    _save_tails(store, _tails_for(store, screened).union(screened))
 
 
 def _absorb_into_board(store: Store, deliveries: DataFrame) -> None:
     store.append("quarantine", bars.invalid_rows(deliveries))
     merged = merge_bars(store, deliveries, bars.CLOSE)
-    tails = store.read_or_empty("tails", SCREEN_COLUMNS)
     changes = earliest_changes(merged)
-    known_through = tails.groupBy("ticker").agg(F.max("trade_date").alias("known_through"))
-    corrected = changes.join(known_through, "ticker").where(F.col("changed_from") <= F.col("known_through"))
+    board = store.read_or_empty("board", {"ticker": "string", "trade_date": "date"})
+    corrected = changes.join(board, "ticker").where(F.col("changed_from") <= F.col("trade_date"))
 
-    sound_tails = tails.join(corrected, "ticker", "left_anti")
+    sound_tails = _tails_for(store, changes.join(corrected, "ticker", "left_anti"))
     newer_closes = merged.where(is_changed()).join(corrected, "ticker", "left_anti")
     whole_histories = store.read("bars").join(corrected, "ticker", "left_semi")
     screened = continue_screen_indicators(sound_tails, newer_closes.unionByName(whole_histories))
-    tails = store.replace("tails", _last_bars(sound_tails.union(screened)))
+    tails = _save_tails(store, sound_tails.union(screened))
 
     n_bars = F.max("bar_no").over(Window.partitionBy("ticker")).cast("long")
-    scores = screening.latest_scores(tails.join(changes, "ticker", "left_semi").withColumn("n_bars", n_bars))
+    scores = screening.latest_scores(tails.withColumn("n_bars", n_bars))
     columns = ("ticker", "n_bars", "trade_date", "close_price", "drawdown", "rsi", "trend")
     store.upsert("board", scores.select(*columns, in_dip(*OFFICIAL).alias("is_signal")), ["ticker"])
 
 
-def _last_bars(screened: DataFrame) -> DataFrame:
-    return bars.with_recency(screened, TAIL_BARS).drop("recency")
+def _tails_for(store: Store, rows: DataFrame) -> DataFrame:
+    """The stored last bars of the tickers that occur in ``rows``."""
+    if "tails" not in store:
+        return empty_table(store.spark, SCREEN_COLUMNS)
+    return store.read("tails").join(rows.select("ticker").distinct(), "ticker", "left_semi").select(F.inline("bars"))
+
+
+def _save_tails(store: Store, screened: DataFrame) -> DataFrame:
+    """Keep the last of each ticker's screened bars in place of its stored ones, and return them."""
+    last_bars = F.collect_list(F.struct(*SCREEN_COLUMNS)).alias("bars")
+    tails = bars.with_recency(screened, TAIL_BARS).groupBy("ticker").agg(last_bars)
+    return store.upsert("tails", tails, ["ticker"]).select(F.inline("bars"))

@@ -1,4 +1,4 @@
-"""A small made-up market that is dense in awkward cases: ties, zeros, gaps, corrections and deliberately broken files."""
+"""A small made-up market that is dense in awkward cases: ties, zeros, gaps, corrections and broken files."""
 
 import math
 import random
@@ -27,8 +27,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for entry_id, ticker in enumerate(tickers[1:] + tickers[3:8])
         ],
         "portfolios": [
-            (portfolio_id, None, chance.choice([None, math.nan, -0.02, 0.0, -0.2]), chance.choice([None, math.nan, 100.0]))
-            for portfolio_id in range(1, 11)
+            (number, None, chance.choice([None, math.nan, -0.02, 0.0, -0.2]), chance.choice([None, math.nan, 100.0]))
+            for number in range(1, 11)
         ],
         "universe": listing(1, *tickers, "TWIN")
         + listing(2, "NOPRICE")
@@ -81,6 +81,7 @@ def _closes(chance: random.Random) -> dict[str, dict[date, float]]:
         "RISING": {day: 10.0 + step for step, day in enumerate(sessions)},
         "BUST": walk(sessions[:100]) | dict.fromkeys(sessions[100:], 0.0),
         "REBORN": dict.fromkeys(sessions[:30], 0.0) | walk(sessions[30:]),
+        "SPLIT": walk(sessions[:90], 400) | {sessions[40]: 900.0, sessions[89]: 400.0} | walk(sessions[90:], 200),
         "ONE": {date(2025, 6, 21): 3.0},
         **{f"BARS{count}": walk(sessions[-3 - count : -3]) for count in (4, 5, 20, 21)},
     }
@@ -101,7 +102,8 @@ def _deliveries(chance: random.Random, closes: dict[str, dict[date, float]]) ->
             variants = [[row], [row, row], [row, faulty], [faulty], [row, tied], [provisional, corrected]]
             rows += chance.choices(variants, [76, 5, 6, 1, 5, 7])[0] if ticker != "FLAT" else [row]
     for refetched_at in (datetime(2024, 11, 3, 1, 30), datetime(2025, 3, 9, 2, 30), datetime(2025, 6, 16)):
-        rows += [delivery("BENCH0", *bar, refetched_at) for bar in closes["BENCH0"].items() if bar[0] < refetched_at.date()]
+        known = [(day, close) for day, close in closes["BENCH0"].items() if day < refetched_at.date()]
+        rows += [delivery("BENCH0", day, close, refetched_at) for day, close in known]
     rows += [delivery("MEGA01", None, 1.0, evening(_LAST_DAY))] * 7 + [delivery("NOPRICE", _LAST_DAY, -1.0)]
     chance.shuffle(rows)
     return rows
@@ -113,7 +115,8 @@ def _feed_files() -> list[tuple]:
 
     good = "2025-06-18,7,8,6,7,1000"
     broken = ["2025-02-30,1,1,1,1,1", "2025-6-18,1,1,1,1,1", "2025-06-18,1,1,1,1", f"{good},0", f"{good} ", f"{good}\r"]
-    broken += [f"2025-06-18,1,1,1,{number},1" for number in ("", "1e3", "+1", ".5", "5.", "NaN", '"1"', "\N{ARABIC-INDIC DIGIT THREE}")]
+    not_plain = ("", "1e3", "+1", ".5", "5.", "NaN", '"1"', "\N{ARABIC-INDIC DIGIT THREE}")
+    broken += [f"2025-06-18,1,1,1,{number},1" for number in not_plain]
     return [
         *[file(1, "FLAT", 0, good, "", "2025-06-17,-1,8.25,6,7.50,0\r", good, "2025-06-16,1,1,1,-2,1", "")] * 3,
         file(2, "FLAT", 0, good),
@@ -151,9 +154,10 @@ def _holdings(chance: random.Random, tickers: list[str]) -> list[tuple]:
 
 
 def _holding_files() -> list[tuple]:
+    untidy = ['Note,"Shares",Ticker,Shares', '"a, ""b""",1.5,A,9', "", ',"2","A"', 'x,"1,200", B ', "x", 'x,-3,""']
     bodies = [
         (1, 0, "Ticker,Shares\nOLD,1"),
-        (1, 1, '\N{BYTE ORDER MARK}Note,"Shares",Ticker,Shares\r\n"a, ""b""",1.5,A,9\r\n\r\n,"2","A"\r\nx,"1,200", B \r\nx\r\nx,-3,""'),
+        (1, 1, "\N{BYTE ORDER MARK}" + "\r\n".join(untidy)),
         (1, 2, "Ticker,Shares"),
         (1, 3, None),
         (2, 0, "Shares,Ticker\n1,FIRST"),
@@ -168,10 +172,12 @@ def _holding_files() -> list[tuple]:
 
 def _runs(chance: random.Random) -> list[tuple]:
     schedules = {1: _days(), 2: [date(2024, 6, 7), date(2025, 6, 6)], 4: _days(date(2025, 6, 1))}
-    schedules |= {number: chance.sample(_days(date(2024, 9, 1), date(2025, 7, 20)), 60) for number in (3, 5, 6, 8, 9, 11)}
+    beyond_prices = _days(date(2024, 9, 1), date(2025, 7, 20))
+    schedules |= {number: chance.sample(beyond_prices, 60) for number in (3, 5, 6, 8, 9, 11)}
     rows = []
     for portfolio_id, days in schedules.items():
         for day in days:
             for _ in range(chance.choice([1, 1, 1, 2, 3])):
-                rows.append((portfolio_id, day, evening(day, chance.choice([0] * 8 + [1, 4]), chance.choice([20, 21, 22]))))
+                days_later, hour = chance.choice([0] * 8 + [1, 4]), chance.choice([20, 21, 22])
+                rows.append((portfolio_id, day, evening(day, days_later, hour)))
     return rows

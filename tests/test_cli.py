@@ -18,7 +18,8 @@ def in_the_test_session(spark, monkeypatch):
 
 def test_a_job_takes_its_options_and_publishes_its_result(spark, tables, output, capsys):
     data_dir = tables(raw_bars=dip("A", date(2025, 7, 4), 5), universe=listing(1, "A"))
-    main(["dip_scorecard", "--data-dir", data_dir, "--output", output, "--day", "2025-07-04", "--drawdown-limit", "-0.6"])
+    options = ["--day", "2025-07-04", "--drawdown-limit", "-0.6"]
+    main(["dip_scorecard", "--data-dir", data_dir, "--output", output, *options])
     assert rows_of(Store(spark, output).read("dip_scorecard"), "drawdown", "is_signal") == [(-0.5, False)]
     assert "Towards Dip" in capsys.readouterr().out
 
@@ -26,7 +27,7 @@ def test_a_job_takes_its_options_and_publishes_its_result(spark, tables, output,
 def test_an_option_can_take_several_values(spark, tables, output):
     options = ["--drawdown-limits", "-0.4", "-0.6", "--rsi-limits", "50"]
     main(["limit_sweep", "--data-dir", tables(raw_bars=dip("A", date(2025, 7, 4), 5)), "--output", output, *options])
-    assert set(rows_of(Store(spark, output).read("limit_sweep"), "drawdown_limit", "n_signals")) == {(-0.4, 1), (-0.6, 0)}
+    assert dict(rows_of(Store(spark, output).read("limit_sweep"), "drawdown_limit", "n_signals")) == {-0.4: 1, -0.6: 0}
 
 
 def test_a_missing_table_ends_with_a_plain_message(tmp_path, capsys):

@@ -35,7 +35,9 @@ def test_merging_feeds_quarantines_by_source(spark, awkward_dir, output):
     assert set(rows_of(Store(spark, output).read("quarantine"), "source")) == {("landed",), ("file",), ("wide",)}
 
 
-@pytest.mark.parametrize("job", [upsert_bars, refresh_indicators, ingest_feed_files, replace_holdings, metrics_backfill])
+@pytest.mark.parametrize(
+    "job", [upsert_bars, refresh_indicators, ingest_feed_files, replace_holdings, metrics_backfill]
+)
 def test_stopping_and_repeating_a_job_loses_and_doubles_nothing(spark, awkward_dir, output, stop_at_commit, job):
     with stop_at_commit(after=True):
         job(spark, awkward_dir, output)
@@ -74,9 +76,10 @@ def test_the_export_is_ordered_replaced_and_never_emptied(spark, tables, output)
         return [row for part in parts for row in part[1:]]
 
     tickers = ["Z", ' A,"1"', "SECTOR0"]
+    tracked = [*tickers[:2], "YOUNG", "ABSENT", "Z"]
     data_dir = tables(
         raw_bars=[row for ticker in tickers for row in history(ticker, range(10, 40))] + history("YOUNG", [1] * 19),
-        tracked_tickers=[(number, ticker, None) for number, ticker in enumerate([*tickers[:2], "YOUNG", "ABSENT", "Z"])],
+        tracked_tickers=[(number, ticker, None) for number, ticker in enumerate(tracked)],
     )
     result = daily_metrics_export(spark, data_dir, output)
     assert len(exported()) == result.count() == 2 * 11
@@ -90,6 +93,9 @@ def test_the_export_is_ordered_replaced_and_never_emptied(spark, tables, output)
     assert daily_metrics_export(spark, data_dir, output, sector_fund="ABSENT").isEmpty()
     assert [row[:2] for row in exported()] == expected
 
+    daily_metrics_export(spark, data_dir, output, sector_fund="ABSENT", keep_without_sector=True)
+    assert [row[-1] for row in exported()] == [""] * 2 * 11
+
 
 def test_the_backfill_keeps_history_without_a_fund_and_is_split_by_year(spark, tables, output):
     stored = metrics_backfill(spark, tables(raw_bars=history("A", range(10, 40), date(2025, 1, 5))), output)
@@ -100,7 +106,8 @@ def test_the_backfill_keeps_history_without_a_fund_and_is_split_by_year(spark, t
 
 def test_a_snapshot_is_withheld_reused_and_refreshed(spark, tables, output):
     def snapshot(**options):
-        return rows_of(market_snapshot(spark, data_dir, output, always_fetched=["A"], **options), "portfolio_id", "ticker")
+        published = market_snapshot(spark, data_dir, output, always_fetched=["A"], **options)
+        return rows_of(published, "portfolio_id", "ticker")
 
     data_dir = tables(raw_bars=history("A", [1]), universe=listing(1, "A") + listing(2, "B"))
     assert snapshot() == [(1, "A")]
@@ -118,8 +125,8 @@ def test_unusable_uploads_are_reported_with_their_problem(spark, awkward_dir, ou
 
 def test_an_older_upload_that_arrives_later_changes_nothing(spark, tables, output):
     def apply(upload_id, days_later, ticker):
-        data_dir = tables(holding_files=[(upload_id, 1, evening(DEFAULT_DAY, days_later), f"Ticker,Shares\n{ticker},1")])
-        return rows_of(replace_holdings(spark, data_dir, output), "portfolio_id", "ticker")
+        upload = (upload_id, 1, evening(DEFAULT_DAY, days_later), f"Ticker,Shares\n{ticker},1")
+        return rows_of(replace_holdings(spark, tables(holding_files=[upload]), output), "portfolio_id", "ticker")
 
     tables(holdings=[(1, "OLD", 1), (2, "KEPT", 1)])
     assert apply(1, 5, "NEW") == apply(2, 4, "STALE") == [(1, "NEW"), (2, "KEPT")]

@@ -59,5 +59,5 @@ def test_hours_ignore_the_sessions_daylight_saving(spark):
 
 
 def test_templates_leave_values_unchanged(spark):
-    filled = evaluate(spark, "string", ["{ticker}%s$1", None], lambda value: text.fill("100% {{{ticker}}}", ticker=value))
-    assert filled == [("100% {{ticker}%s$1}",), (None,)]
+    filled = evaluate(spark, "string", ["{name}%s$1", None], lambda value: text.fill("100% {{{name}}}", name=value))
+    assert filled == [("100% {{name}%s$1}",), (None,)]

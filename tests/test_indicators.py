@@ -73,7 +73,8 @@ def test_a_move_still_counts_after_thousands_of_flat_bars(spark):
 def test_exponential_means_hold_at_extreme_magnitudes(spark, scale):
     closes = random_walk(2000) * scale
     smoothed = with_exponential_means(histories(spark, ODD=closes), mean=Mean(F.col("close_price"), 2 / 15))
-    np.testing.assert_allclose(column(smoothed, "mean"), pd.Series(closes).ewm(span=14, adjust=False).mean(), rtol=1e-12)
+    expected = pd.Series(closes).ewm(span=14, adjust=False).mean()
+    np.testing.assert_allclose(column(smoothed, "mean"), expected, rtol=1e-12)
 
 
 def test_a_window_of_one_bar_is_refused(spark):
@@ -83,8 +84,8 @@ def test_a_window_of_one_bar_is_refused(spark):
 
 def test_tiled_rolling_maxima_equal_plain_ones(spark):
     closes, windows = random_walk(700), (1, 20, 33, 50, 97, 250)
-    highs = histories(spark, A=closes).withColumns({f"high_{size}": rolling_max("close_price", size) for size in windows})
-    highs = highs.orderBy("trade_date").toPandas()
+    maxima = {f"high_{size}": rolling_max("close_price", size) for size in windows}
+    highs = histories(spark, A=closes).withColumns(maxima).orderBy("trade_date").toPandas()
     for size in windows:
         np.testing.assert_array_equal(highs[f"high_{size}"], pd.Series(closes).rolling(size).max())
 

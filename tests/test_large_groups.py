@@ -50,8 +50,8 @@ class TestHotKeys:
             skew.spread_join(many, few, ["key"], "id", "full")
 
     def test_a_vast_portfolio_gets_its_series_in_several_tasks(self, spark):
-        members = spark.range(300).select(F.greatest("id", F.lit(270)).alias("portfolio_id"), F.col("id").alias("ticker"))
-        series = spark.range(1000).select((F.col("id") % 290).alias("ticker"), "id", F.nullif("id", F.lit(7)).alias("value"))
+        members = spark.range(300).selectExpr("greatest(id, 270) AS portfolio_id", "id AS ticker")
+        series = spark.range(1000).selectExpr("id % 290 AS ticker", "id", "nullif(id, 7) AS value")
         joined = skew.join_series(members, series)
         assert rows_of(joined) == rows_of(members.join(series, "ticker"), *joined.columns)
         assert largest_share(joined) < 0.25
@@ -60,7 +60,8 @@ class TestHotKeys:
     def test_running_totals_equal_a_window(self, many, keys):
         rows, order = many.dropna(), [F.desc(F.hash("id")), "id"]
         expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy(*keys).orderBy(*order)))
-        assert rows_of(with_running_total(rows, keys, order, F.col("id"), "total"), *expected.columns) == rows_of(expected)
+        totals = with_running_total(rows, keys, order, F.col("id"), "total")
+        assert rows_of(totals, *expected.columns) == rows_of(expected)
 
     def test_medians_are_exact(self, spark):
         chance = random.Random(5)
@@ -72,9 +73,8 @@ class TestHotKeys:
             "odd": [chance.gauss(0, 3) for _ in range(501)],
             "one bucket": [chance.random() for _ in range(500)],
         }
-        rows = spark.createDataFrame(
-            pa.Table.from_pylist([{"name": name, "value": value} for name, values in groups.items() for value in values])
-        )
+        records = [{"name": name, "value": value} for name, values in groups.items() for value in values]
+        rows = spark.createDataFrame(pa.Table.from_pylist(records))
         medians = exact_medians(rows, ["name"], "value", F.floor("value"))
         assert_rows(rows_of(medians), [(name, statistics.median(values)) for name, values in groups.items()])
 

@@ -125,8 +125,8 @@ def test_reach_estimates_are_within_five_percent(spark, data_dir):
     estimates = rows_of(approx_signal_reach(spark, data_dir))
     assert {row[:2] for row in estimates} == {(month, len(rows)) for month, rows in months.items()}
     for month, _, *counts in estimates:
-        exact = [len(months[month].drop_duplicates(key)) for key in ("portfolio_id", "ticker", ["portfolio_id", "ticker"])]
-        assert counts == pytest.approx(exact, rel=0.05)
+        keys = ("portfolio_id", "ticker", ["portfolio_id", "ticker"])
+        assert counts == pytest.approx([len(months[month].drop_duplicates(key)) for key in keys], rel=0.05)
 
 
 def test_clusters_are_tight_and_independent_of_partitioning(spark, data_dir):
@@ -177,7 +177,8 @@ def test_the_range_forecast_beats_the_average_on_held_out_bars(spark, sample_dir
     result = true_range_forecast(spark, data_dir, output).toArrow()
     bars = defined(data_dir, "screened_bars").merge(defined(data_dir, "average_true_range")).sort_values("trade_date")
     actual = bars.groupby("ticker").true_range.shift(-1) / bars.close_price
-    bars = bars.assign(baseline=bars.atr_14 / bars.close_price, actual=actual.astype(object).where(actual.notna(), None))
+    bars["actual"] = actual.astype(object).where(actual.notna(), None)
+    bars["baseline"] = bars.atr_14 / bars.close_price
     considered = bars[(bars.bar_no >= 21) & (bars.close_price > 0) & (bars.trade_date > TRAIN_THROUGH)]
     expected = considered[["ticker", "trade_date", "baseline", "actual"]]
     assert_rows(rows_of(result, *expected), list(expected.itertuples(index=False, name=None)))

@@ -11,7 +11,8 @@ from lowtide.operators import bars
 from lowtide.session import shared_folder
 from lowtide.sources import downloads, state_json, uploads, wide_frames
 from lowtide.sources.tables import FORMAT_OPTIONS, MissingColumnsError, read_table
-from tests.comparing import assert_rows, rows_of
+from lowtide.streaming.feeds import stream_feed_files
+from tests.comparing import rows_of
 from tests.tables import frame, history, saved_signal, state_body
 
 
@@ -45,22 +46,23 @@ def test_a_word_for_a_number_costs_only_its_row_and_the_open_may_be_absent(spark
 
 def test_folders_of_plain_files_read_like_the_tables(spark, tmp_path):
     files = {
-        "prices/june/^IDX A.B.csv": "day,o,h,l,c,v\n2025-06-20,1,2,0.5,1.5,10\n",
-        "holdings/7.csv": "Shares,Ticker\n3,Å\n",
-        "holdings/notes.csv": "Shares,Ticker\n1,IGNORED\n",
-        "state/7.json": state_body(250, 6),
+        "feed_files/june/^IDX A.B.csv": "day,o,h,l,c,v\n2025-06-20,1,2,0.5,1.5,10\n",
+        "holding_files/7.csv": "Shares,Ticker\n3,Å\n",
+        "holding_files/notes.csv": "Shares,Ticker\n1,IGNORED\n",
+        "state_files/7.json": state_body(250, 6),
     }
     for name, body in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(body, encoding="utf-8")
         os.utime(tmp_path / name, (86_400, 86_400))
 
-    inspected = downloads.inspect_downloads(downloads.read_download_folder(spark, f"{tmp_path}/prices"))
+    inspected = downloads.inspect_downloads(read_table(spark, str(tmp_path), "feed_files"))
     prices = rows_of(downloads.download_rows(inspected), "ticker", "close_price", "fetched_at")
     assert prices == [("^IDX A.B", 1.5, datetime(1970, 1, 2))]
-    held = uploads.upload_rows(uploads.read_upload_folder(spark, f"{tmp_path}/holdings"))
+    assert rows_of(stream_feed_files(spark, str(tmp_path)), "ticker", "n_good") == [("^IDX A.B", 1)]
+    held = uploads.upload_rows(read_table(spark, str(tmp_path), "holding_files"))
     assert rows_of(held, "portfolio_id", "ticker", "shares") == [(7, "Å", 3.0)]
-    state = state_json.parse_state(state_json.read_state_folder(spark, f"{tmp_path}/state"))
+    state = state_json.parse_state(read_table(spark, str(tmp_path), "state_files"))
     assert rows_of(state, "portfolio_id", "cash", "last_funded_month") == [(7, 250.0, 6)]
 
 
@@ -76,12 +78,13 @@ def test_only_complete_and_well_typed_state_loads(spark):
         state_body(1, 13, saved_signal(price=3, note="extra")),
     ]
     # Each of these is damaged on purpose.
-    corrupt = ["", " ", "null", "7", "{}", f"[{state_body()}]", state_body()[:-1], state_body() * 2, f"{state_body()} x"]
-    corrupt += [f"{state_body()}}}", "{'cash_on_hand': 1}", '{"Cash_On_Hand": 1}', '{"cash_on_hand": 1e999}']
+    corrupt = ["", " ", "null", "7", "{}", f"[{state_body()}]", state_body()[:-1]]
+    corrupt += [state_body() + rest for rest in (" x", "}", "]", ', "memo": 1', state_body())]
+    corrupt += ["{'cash_on_hand': 1}", '{"Cash_On_Hand": 1}', '{"cash_on_hand": 1e999}']
     corrupt += [state_body(cash) for cash in (None, "12", True, [1], float("nan"))]
     corrupt += [state_body(month=month) for month in ("6", 6.5, False, 2**40)]
     corrupt += [state_body(best=best) for best in ({}, [], "none", 0)]
-    corrupt += [state_body(best=saved_signal(date=day)) for day in ("2025-02-30", "2025-6-3", "2025-06-03T00:00", 20250603)]
+    corrupt += [state_body(best=saved_signal(date=day)) for day in ("2025-02-30", "2025-6-3", "2025-06-03T00", 3)]
     corrupt += [state_body(best=saved_signal(**change)) for change in ({"ticker": 5}, {"price": "1"}, {"rsi": None})]
 
     parsed = state_json.parse_state(frame(spark, "state_files", enumerate([*sound, *corrupt, None])))

@@ -1,5 +1,7 @@
 """Publishing tables together or not at all."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tests.comparing import rows_of
 def test_writes_stay_invisible_until_the_commit(spark, output):
     publish(spark, output, first=spark.range(1))
     store = Store(spark, output)
-    store.replace("first", spark.range(2))
+    store.overwrite("first", spark.range(2))
     store.append("second", spark.range(3))
     store.marks["day"] = "2025-06-20"
 
@@ -25,7 +27,7 @@ def test_writes_stay_invisible_until_the_commit(spark, output):
 
 def test_the_slower_of_two_writers_fails(spark, output):
     slower = Store(spark, output)
-    slower.replace("numbers", spark.range(1))
+    slower.overwrite("numbers", spark.range(1))
     publish(spark, output, numbers=spark.range(2))
     with pytest.raises(FileExistsError):
         slower.commit()
@@ -33,21 +35,31 @@ def test_the_slower_of_two_writers_fails(spark, output):
 
 
 def test_a_failed_table_withholds_the_others(spark, output):
+    failing = spark.range(1).where(F.raise_error("broken on purpose").isNull())
     with pytest.raises(Exception, match="broken on purpose"):
-        publish(spark, output, good=spark.range(1), bad=spark.range(1).where(F.raise_error("broken on purpose").isNull()))
+        publish(spark, output, good=spark.range(1), bad=failing)
     assert "good" not in Store(spark, output)
 
 
-@pytest.mark.parametrize(("rewrite_share", "keeps_base"), [(1000, True), (0, False)])
-def test_upserts_give_the_newest_row_per_key_and_are_folded(spark, output, monkeypatch, rewrite_share, keeps_base):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
-    store, expected, bases = Store(spark, output), {}, set()
-    for step, (low, high) in enumerate([(0, 10), (2, 6), (4, 12), (0, 0), (5, 7), (1, 3)]):
-        store.upsert("numbers", spark.range(low, high).select(F.lit(step).alias("step"), "id"), ["id"])
-        expected |= dict.fromkeys(range(low, high), step)
-        bases.add(store.folders("numbers")[0])
-        assert len(store.folders("numbers")) <= 3
-    assert store.read("numbers").columns == ["step", "id"]
-    assert sorted(rows_of(store.read("numbers"), "id", "step")) == sorted(expected.items())
-    assert (len(bases) == 1) == keeps_base
+def test_earlier_versions_are_kept_and_listed_and_a_store_can_be_copied(spark, output, tmp_path):
+    earlier = publish(spark, output, numbers=spark.range(1)).folders("numbers")
+    assert publish(spark, output, numbers=spark.range(2)).unused_folders("numbers") == earlier
+    copy = Store(spark, str(shutil.copytree(output, tmp_path / "copy"))).read("numbers")
+    assert copy.count() == 2 and all("/copy/" in path for path in copy.inputFiles())
+
+
+@pytest.mark.parametrize(("first_load", "keeps_first_folder"), [(20_000, True), (1, False)])
+def test_many_small_writes_are_compacted_without_loss(spark, output, monkeypatch, first_load, keeps_first_folder):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    store, written, first_folders = Store(spark, output), [], set()
+    for step, (low, high) in enumerate([(0, first_load), (0, 6), (4, 12), (0, 0), (5, 7), (1, 3)]):
+        rows = spark.range(low, high).select(F.lit(step).alias("step"), "id")
+        store.upsert("newest", rows, ["id"])
+        store.append("all", rows)
+        written += [(number, step) for number in range(low, high)]
+        first_folders.add(store.folders("newest")[0])
+        assert max(len(store.folders("newest")), len(store.folders("all"))) <= 3
+    assert store.read("newest").columns == ["step", "id"]
+    assert sorted(rows_of(store.read("newest"), "id", "step")) == sorted(dict(written).items())
+    assert sorted(rows_of(store.read("all"), "id", "step")) == sorted(written)
+    assert (len(first_folders) == 1) == keeps_first_folder

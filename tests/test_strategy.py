@@ -85,7 +85,7 @@ def test_daily_runs_fund_once_and_keep_corrupt_state(spark, tables, output, stop
         raw_bars=dip("A", DEFAULT_DAY, 5),
         universe=listing(1, "A"),
         portfolios=open_portfolios(1, 2, 3),
-        state_files=[(1, state_body(500, 5)), (3, CUT_STATE)],
+        state_files=[(1, state_body(500, 5)), (3, CUT_STATE), (4, state_body(9))],
     )
     with stop_at_commit():
         run(DEFAULT_DAY)
@@ -96,7 +96,7 @@ def test_daily_runs_fund_once_and_keep_corrupt_state(spark, tables, output, stop
     store = Store(spark, output)
     saved = dict(rows_of(store.read("state_files"), "portfolio_id", "body"))
     assert json.loads(saved[1]) == json.loads(state_body(2500, 7))
-    assert saved[3] == CUT_STATE
+    assert (saved[3], saved[4]) == (CUT_STATE, state_body(9))
     assert rows_of(store.read("corrupt_states")) == [(3, CUT_STATE)]
     assert store.read("briefings").count() == 4
 
