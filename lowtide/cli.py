@@ -10,7 +10,6 @@ from datetime import date
 from lowtide.catalog import jobs
 from lowtide.session import build_session
 from lowtide.sources.store import publish
-from lowtide.sources.tables import MissingColumnsError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = publish(spark, output, **{name: job(spark, **options)}).read(name)
         else:
             result = job(spark, **options)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{name}: {error}\n")
     if preview_rows:
         result.show(preview_rows, truncate=60)
@@ -40,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        layout = {"help": description.splitlines()[0], "formatter_class": argparse.RawDescriptionHelpFormatter}
+        command = commands.add_parser(name, description=description, **layout)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="location of the store to publish to")
         command.add_argument("--show", type=int, default=5, metavar="ROWS", help="rows to preview (default: 5)")
@@ -51,13 +51,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    """How to parse a parameter that is annotated with a plain type, an optional one or a sequence of one."""
+    """How to parse a parameter that is annotated with a plain type, an optional one, a sequence or a choice."""
+    fallback = {"default": parameter.default, "help": "default: %(default)s"}
     if parameter.annotation is bool:
         return {"action": "store_true"}
+    if typing.get_origin(parameter.annotation) is typing.Literal:
+        return {"choices": typing.get_args(parameter.annotation), **fallback}
     kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
     return {
         "type": date.fromisoformat if kind is date else kind,
         "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None,
-        "default": parameter.default,
-        "help": "default: %(default)s",
+        **fallback,
     }

@@ -12,8 +12,10 @@ def fill(template: str, **values: Column) -> Column:
     parts = []
     for literal, name, _, _ in Formatter().parse(template):
         parts.append(F.lit(literal))
-        if name is not None:
+        if name in values:
             parts.append(values[name].cast("string"))
+        elif name is not None:
+            raise ValueError(f"The template {template!r} may only name {', '.join(values)}.")
     return F.concat(*parts)
 
 

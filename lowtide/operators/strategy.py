@@ -8,6 +8,7 @@ dates, which the calendar bounds, so the same code serves one day, a micro-batch
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,15 +20,18 @@ from lowtide.sources.state_json import SIGNAL_FIELDS, is_corrupt
 RUN = ("portfolio_id", "run_date")
 STATE = ("cash", "last_funded_month", "best")
 
+# What the best signal is lowest in.
+Measure = Literal["price", "rsi", "drawdown"]
+
 
 def summarise_runs(
-    runs: DataFrame, run_signals: DataFrame, best_by: str = "price", listed: Column | None = None
+    runs: DataFrame, run_signals: DataFrame, best_by: Measure = "price", listed: Column | None = None
 ) -> DataFrame:
     """One row per distinct run, even without signals, with what it saw.
 
     ``n_watchlist`` counts all its signals and ``n_signals`` the official ones. ``candidate`` is the official signal
-    that is lowest in ``best_by`` (price, rsi or drawdown), ties going to the first on the list. For a report that
-    shows every signal, ``listed`` is what to gather of each into the array ``signals``.
+    that is lowest in ``best_by``, ties going to the first on the list. For a report that shows every signal,
+    ``listed`` is what to gather of each into the array ``signals``.
     """
     is_official, fields = F.col("is_official"), SIGNAL_FIELDS[1:]
     lowest = F.min(F.when(is_official, F.struct(F.col(best_by).alias("measure"), "list_position", *fields)))
@@ -65,7 +69,7 @@ def with_funding(runs: DataFrame, opening: DataFrame, amount: float = MONTHLY_FU
 
 
 def apply_runs(
-    summaries: DataFrame, opening: DataFrame, amount: float = MONTHLY_FUNDING, best_by: str = "price"
+    summaries: DataFrame, opening: DataFrame, amount: float = MONTHLY_FUNDING, best_by: Measure = "price"
 ) -> DataFrame:
     """Add the whole ``STATE`` after each summarised run, and whether the run found a new best signal."""
 

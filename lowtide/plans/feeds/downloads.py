@@ -21,9 +21,8 @@ def ingest_feed_files(spark: SparkSession, data_dir: str, output: str | None = N
     Appends to ``price_rows``, and keeps empty and broken files with their text in ``rejected_files``. Files that the
     store has seen, as listed in ``files``, are skipped.
     """
-    downloads, store = read_table(spark, data_dir, "feed_files"), Store(spark, output)
-    unseen = downloads.join(store.read_or_empty("files", {"file_id": "bigint"}), "file_id", "left_anti")
-    load_downloads(store, checkpointed(once_per_file(inspect_downloads(unseen))))
+    store = Store(spark, output)
+    load_downloads(store, read_table(spark, data_dir, "feed_files"))
     store.commit()
     return store.read("price_rows")
 

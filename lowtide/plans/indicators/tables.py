@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def daily_metrics_export(
     lookback_days: int = LOOKBACK_DAYS,
     sector_fund: str = SECTOR_FUND,
     keep_without_sector: bool = False,
-    file_format: str = "csv",
+    file_format: Literal["csv", "json", "parquet", "orc"] = "csv",
 ) -> DataFrame:
     """Export twelve daily metrics of every tracked ticker over the last calendar days to CSV.
 

@@ -41,7 +41,7 @@ class Store:
         self.location = location or fresh_folder(spark)
         newest = files.matching_names(spark, f"{self.location}/_commits/*.json", last=1)
         commit = json.loads(files.read_text(spark, f"{self.location}/_commits/{newest[0]}")) if newest else {}
-        self.version: int = commit.get("version", 0)
+        self._version: int = commit.get("version", 0)
         self.marks: dict[str, str | int] = commit.get("marks", {})
         self._tables: dict[str, dict] = commit.get("tables", {})
 
@@ -68,7 +68,7 @@ class Store:
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, returns the written rows read back."""
-        folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
         writer.save(f"{self.location}/{name}/{folder}")
         self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [folder]}
@@ -88,9 +88,9 @@ class Store:
 
     def commit(self) -> None:
         """Publish all writes and marks. Raises ``FileExistsError`` if another writer committed meanwhile."""
-        commit = {"version": self.version + 1, "marks": self.marks, "tables": self._tables}
+        commit = {"version": self._version + 1, "marks": self.marks, "tables": self._tables}
         files.create_text(self.spark, f"{self.location}/_commits/{commit['version']:08d}.json", json.dumps(commit))
-        self.version += 1
+        self._version += 1
         log.info("Published %s at %s", ", ".join(self._tables), self.location)
 
     def _paths(self, name: str, folders: Sequence[str]) -> list[str]:

@@ -8,8 +8,7 @@ from lowtide.functions.validity import is_late, is_valid_row
 from lowtide.operators.bars import invalid_rows
 from lowtide.operators.merging import load_downloads, merge_bars
 from lowtide.operators.skew import spread_join
-from lowtide.session import checkpointed
-from lowtide.sources.downloads import inspect_downloads, is_ok
+from lowtide.sources.downloads import is_ok
 from lowtide.sources.store import Store
 from lowtide.sources.tables import stream_table
 from lowtide.streaming.runner import advance_clock, moment, run_stream
@@ -27,7 +26,7 @@ def stream_bar_upserts(
     Invalid rows go to ``quarantine``.
     """
     deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    return run_stream(deliveries, _absorb_bars, output, poll_seconds).read("bars").drop("outcome")
+    return run_stream("bars", deliveries, _absorb_bars, output, poll_seconds).read("bars").drop("outcome")
 
 
 def stream_feed_files(
@@ -41,8 +40,8 @@ def stream_feed_files(
 
     Each file is loaded once, however often it is delivered, into ``price_rows`` or ``rejected_files``.
     """
-    downloads = stream_table(spark, data_dir, "feed_files", files_per_batch).dropDuplicates(["file_id"])
-    status = run_stream(downloads, _absorb_downloads, output, poll_seconds).read("status")
+    downloads = stream_table(spark, data_dir, "feed_files", files_per_batch)
+    status = run_stream("downloads", downloads, _absorb_downloads, output, poll_seconds).read("status")
     last_good_file = F.col("last_good.file_id").alias("last_good_file")
     return status.select("ticker", "n_files", "n_good", "n_rows", last_good_file, "newest_date", "n_bad_since")
 
@@ -60,7 +59,7 @@ def stream_feed_health(
     still open are kept. Rows for an hour already closed go to ``out_of_order``.
     """
     deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    return run_stream(deliveries, _absorb_into_hours, output, poll_seconds).read("hours")
+    return run_stream("feed health", deliveries, _absorb_into_hours, output, poll_seconds).read("hours")
 
 
 def _absorb_bars(store: Store, deliveries: DataFrame) -> None:
@@ -70,7 +69,7 @@ def _absorb_bars(store: Store, deliveries: DataFrame) -> None:
 
 def _absorb_downloads(store: Store, downloads: DataFrame) -> None:
     """A file is the status of a ticker that has only this file, so new files and stored statuses simply add up."""
-    loaded = load_downloads(store, checkpointed(inspect_downloads(downloads)))
+    loaded = load_downloads(store, downloads)
     per_file = loaded.select(
         "ticker",
         F.lit(1).cast("long").alias("n_files"),

@@ -48,7 +48,7 @@ def stream_strategy_state(
         advanced = strategy.closing_state(state, applied).where(F.col("last_run_date").isNotNull())
         store.upsert("state", advanced, ["portfolio_id"])
 
-    store = run_stream(stream_table(spark, data_dir, "runs", files_per_batch), absorb, output, poll_seconds)
+    store = run_stream("strategy", stream_table(spark, data_dir, "runs", files_per_batch), absorb, output, poll_seconds)
     return store.read("applied_runs").select("*", *strategy.best_columns()).drop("best")
 
 
@@ -80,7 +80,7 @@ def stream_portfolio_value(
         store.upsert("values", values.where(F.col("n_priced") > 0), ["portfolio_id"])
 
     marks = bars.latest_closes(stream_table(spark, data_dir, "raw_bars", files_per_batch))
-    return run_stream(marks, absorb, output, poll_seconds, output_mode="update").read("values")
+    return run_stream("values", marks, absorb, output, poll_seconds, output_mode="update").read("values")
 
 
 def stream_run_readiness(
@@ -113,7 +113,7 @@ def stream_run_readiness(
 
     deliveries, starts = (stream_table(spark, data_dir, name, files_per_batch) for name in ("raw_bars", "runs"))
     events = deliveries.unionByName(starts, allowMissingColumns=True)
-    return run_stream(events, absorb, output, poll_seconds).read("readiness")
+    return run_stream("readiness", events, absorb, output, poll_seconds).read("readiness")
 
 
 def _with_reason_to_skip(starts: DataFrame, state: DataFrame) -> DataFrame:

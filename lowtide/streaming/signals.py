@@ -38,7 +38,7 @@ def stream_dip_signals(
     which closes the store to further rows.
     """
     deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    store = run_stream(deliveries, _absorb_into_alerts, output, poll_seconds)
+    store = run_stream("alerts", deliveries, _absorb_into_alerts, output, poll_seconds)
     if feed_has_ended:
         _emit_alerts(store, store.read("waiting"))
         store.overwrite("waiting", store.read("waiting").limit(0))
@@ -62,7 +62,7 @@ def stream_latest_indicators(
     stored ``bars``. The others are not touched.
     """
     deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    return run_stream(deliveries, _absorb_into_board, output, poll_seconds).read("board")
+    return run_stream("board", deliveries, _absorb_into_board, output, poll_seconds).read("board")
 
 
 def _absorb_into_alerts(store: Store, deliveries: DataFrame) -> None:

@@ -36,6 +36,19 @@ def test_a_missing_table_ends_with_a_plain_message(tmp_path, capsys):
     assert "has no table raw_bars" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        (["best_signal_of_day", "--best-by", "depth"], "invalid choice: 'depth'"),
+        (["dip_report", "--link-template", "x/{symbol}"], "may only name ticker"),
+    ],
+)
+def test_a_wrong_option_is_explained(tables, capsys, command, message):
+    with pytest.raises(SystemExit):
+        main([*command, "--data-dir", tables()])
+    assert message in capsys.readouterr().err
+
+
 def test_the_help_names_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["--help"])
