@@ -15,9 +15,16 @@ MONTH_KEY = "last_capital_injection_month"
 BEST_KEY = "this_months_best_signal"
 SIGNAL_FIELDS = ("date", "ticker", "price", "rsi", "drawdown")
 
-# Values are read as variants, because typed fields would not tell a wrong type from an absent key.
-_SCHEMA = f"state struct<{CASH_KEY}: variant, {MONTH_KEY}: variant, {BEST_KEY}: variant>, is_whole boolean"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The ticker is read as a variant, because a string field would take any JSON value as text.
+_SCHEMA = f"""
+    state struct<
+        {CASH_KEY}: double,
+        {MONTH_KEY}: int,
+        {BEST_KEY}: struct<date: string, ticker: variant, price: double, rsi: double, drawdown: double>
+    >,
+    unreadable string
+"""
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
 def parse_state(saved: DataFrame) -> DataFrame:
@@ -27,35 +34,25 @@ def parse_state(saved: DataFrame) -> DataFrame:
     gives nulls: starting such a portfolio from nothing would silently lose its cash.
     """
     # The parser overlooks anything after the first value. Only a single value fits into both an object and an array.
-    wrapped = F.concat(F.lit('{"state":'), "body", F.lit(',"is_whole":true}'))
-    is_one_value = F.col("json.is_whole") & (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
-    saved_month, saved_best = F.col(f"json.state.{MONTH_KEY}"), F.col(f"json.state.{BEST_KEY}")
-    is_sound = (
-        is_one_value
-        & F.col("cash").isNotNull()
-        & F.col("last_funded_month").isNotNull()
-        & (_is_absent(saved_best) | F.col("best").isNotNull())
-    )
+    parsed = F.from_json(F.concat(F.lit('{"state":'), "body", F.lit(',"end":0}')), _SCHEMA, _STRICT)
+    n_values = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]")))
+
+    cash, month, best = (F.col("json.state")[key] for key in (CASH_KEY, MONTH_KEY, BEST_KEY))
+    signal = F.col("signal")
+    is_sound = F.isnull("json.unreadable") & (n_values == 1) & is_finite(cash) & (best.isNull() | signal.isNotNull())
     is_default, is_loaded = F.col("status") == "default", F.col("status") == "loaded"
     return (
-        # As a generator the parse runs once; Spark would copy a plain expression into every filter on its fields.
-        saved.withColumn("json", F.explode(F.array(F.from_json(wrapped, _SCHEMA, _STRICT))))
-        .withColumns(
-            {
-                "cash": _number(F.col(f"json.state.{CASH_KEY}")),
-                "last_funded_month": F.when(_is_absent(saved_month), 0).otherwise(_typed(saved_month, "BIGINT", "int")),
-                "best": _signal(saved_best),
-            }
+        # As a generator the parse runs once and whole; Spark would repeat a plain expression for each field used.
+        saved.withColumn("json", F.explode(F.array(parsed)))
+        .withColumn("signal", _complete_signal(best))
+        .withColumn("status", F.when(F.isnull("body"), "default").when(is_sound, "loaded").otherwise("corrupt"))
+        .select(
+            *saved.columns,
+            "status",
+            F.when(is_default, 0.0).when(is_loaded, cash).alias("cash"),
+            F.when(is_default, 0).when(is_loaded, F.coalesce(month, F.lit(0))).alias("last_funded_month"),
+            F.when(is_loaded, signal).alias("best"),
         )
-        .withColumn("status", F.when(F.col("body").isNull(), "default").when(is_sound, "loaded").otherwise("corrupt"))
-        .withColumns(
-            {
-                "cash": F.when(is_default, 0.0).when(is_loaded, F.col("cash")),
-                "last_funded_month": F.when(is_default, 0).when(is_loaded, F.col("last_funded_month")),
-                "best": F.when(is_loaded, F.col("best")),
-            }
-        )
-        .drop("json")
     )
 
 
@@ -71,21 +68,10 @@ def state_text() -> Column:
     return F.to_json(state, {"ignoreNullFields": "false"})
 
 
-def _is_absent(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
-
-
-def _typed(value: Column, json_types: str, spark_type: str) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(spark_type))
-
-
-def _number(value: Column) -> Column:
-    return F.when(is_finite(value.try_cast("double")), _typed(value, "BIGINT|DECIMAL|DOUBLE", "double"))
-
-
-def _signal(saved: Column) -> Column:
+def _complete_signal(saved: Column) -> Column:
     """The signal struct, or null unless all its fields are there with the right types."""
-    date, ticker, *numbers = (F.try_variant_get(saved, f"$.{name}", "variant") for name in SIGNAL_FIELDS)
-    values = [iso_date(_typed(date, "STRING", "string")), _typed(ticker, "STRING", "string"), *map(_number, numbers)]
-    is_complete = F.least(*(value.isNotNull() for value in values))
-    return F.when(is_complete, F.struct(*(value.alias(name) for name, value in zip(SIGNAL_FIELDS, values))))
+    day, numbers = iso_date(saved.date), [saved[name].alias(name) for name in SIGNAL_FIELDS[2:]]
+    is_complete = day.isNotNull() & (F.schema_of_variant(saved.ticker) == "STRING")
+    for number in numbers:
+        is_complete &= is_finite(number)
+    return F.when(is_complete, F.struct(day.alias("date"), saved.ticker.try_cast("string").alias("ticker"), *numbers))

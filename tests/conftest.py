@@ -20,6 +20,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Lets all sessions share compiled code, which is most of the cost of a job on tiny tables.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC and with daylight saving time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -81,11 +81,12 @@ def test_only_complete_and_well_typed_state_loads(spark):
     corrupt = ["", " ", "null", "7", "{}", f"[{state_body()}]", state_body()[:-1]]
     corrupt += [state_body() + rest for rest in (" x", "}", "]", ', "memo": 1', state_body())]
     corrupt += ["{'cash_on_hand': 1}", '{"Cash_On_Hand": 1}', '{"cash_on_hand": 1e999}']
-    corrupt += [state_body(cash) for cash in (None, "12", True, [1], float("nan"))]
-    corrupt += [state_body(month=month) for month in ("6", 6.5, False, 2**40)]
-    corrupt += [state_body(best=best) for best in ({}, [], "none", 0)]
+    corrupt += [state_body(cash) for cash in (None, "12", "", "NaN", True, [1], float("nan"))]
+    corrupt += [state_body(month=month) for month in ("6", "", 6.5, False, 2**40)]
+    corrupt += [state_body(best=best) for best in ({}, [], [saved_signal()], "", "none", 0)]
     corrupt += [state_body(best=saved_signal(date=day)) for day in ("2025-02-30", "2025-6-3", "2025-06-03T00", 3)]
-    corrupt += [state_body(best=saved_signal(**change)) for change in ({"ticker": 5}, {"price": "1"}, {"rsi": None})]
+    corrupt += [state_body(best=saved_signal(**change)) for change in ({"price": "1"}, {"rsi": None})]
+    corrupt += [state_body(best=saved_signal(ticker=ticker)) for ticker in (5, None, ["A"])]
 
     parsed = state_json.parse_state(frame(spark, "state_files", enumerate([*sound, *corrupt, None])))
     statuses = dict(rows_of(parsed, "body", "status"))
