@@ -1,5 +1,6 @@
 """The input tables of a folder, and the views of them from which most jobs start."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,16 +10,24 @@ from pyspark.sql import functions as F
 from lowtide.operators import bars, indicators, lists, screening, sessions, strategy, valuation
 from lowtide.settings import MONTHLY_FUNDING
 from lowtide.sources.state_json import is_corrupt, parse_state
+from lowtide.sources.store import Store
 from lowtide.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 class Inputs:
-    """Lazy views of one folder. Prices outside ``since`` and ``through`` are cut at the scan, before any window."""
+    """Lazy views of one folder. Prices outside ``since`` and ``through`` are cut at the scan, before any window.
+
+    Bars and signals are worked out from ``raw_bars``, unless the folder also holds a store that keeps them current:
+    ``bars`` from one of the jobs that publish clean bars, or ``indicators`` from ``refresh_indicators``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, since: date | None = None, through: date | None = None):
         self._spark, self._data_dir = spark, data_dir
         self._since, self._through = since, through
         self._tables: dict[str, DataFrame] = {}
+        self._stores: dict[str, Store] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -26,15 +35,15 @@ class Inputs:
         return self._tables[name]
 
     def deliveries(self) -> DataFrame:
-        rows = self.table("raw_bars")
-        if self._since:
-            rows = rows.where(F.col("trade_date") >= self._since)
-        if self._through:
-            rows = rows.where(F.col("trade_date") <= self._through)
-        return rows
+        return self._within_dates(self.table("raw_bars"))
 
     def bars(self, values: Sequence[str] = bars.VALUES) -> DataFrame:
-        return bars.clean(self.deliveries(), values).drop("fetched_at")
+        stored = self._maintained("bars")
+        return (bars.clean(self.deliveries(), values) if stored is None else stored).select(*bars.KEY, *values)
+
+    def latest_closes(self) -> DataFrame:
+        stored = self._maintained("bars")
+        return bars.latest_closes(self.deliveries() if stored is None else stored)
 
     def closes(self, ticker: str | None = None) -> DataFrame:
         closes = self.bars(bars.CLOSE)
@@ -49,7 +58,9 @@ class Inputs:
         return indicators.screen_indicators(self.closes().join(listed, "ticker", "left_semi"))
 
     def signals(self) -> DataFrame:
-        return screening.signals(self.indicators())
+        # Stored averages reach back to the first bar, so they do not serve a history that starts later.
+        stored = None if self._since else self._maintained("indicators")
+        return screening.signals(self.indicators() if stored is None else stored)
 
     def official_signals(self) -> DataFrame:
         return self.signals().where("is_official")
@@ -84,3 +95,17 @@ class Inputs:
         seen = lists.rows_of_runs(signals, self.listings(), runs)
         summaries = strategy.summarise_runs(runs, seen, listed=listed)
         return strategy.apply_runs(summaries, self.sound_states() if opening is None else opening, funding)
+
+    def _maintained(self, name: str) -> DataFrame | None:
+        if name not in self._stores:
+            self._stores[name] = Store(self._spark, f"{self._data_dir}/{name}")
+            if name in self._stores[name]:
+                log.info("Reading the stored %s at %s", name, self._stores[name].location)
+        return self._within_dates(self._stores[name].read(name)) if name in self._stores[name] else None
+
+    def _within_dates(self, rows: DataFrame) -> DataFrame:
+        if self._since:
+            rows = rows.where(F.col("trade_date") >= self._since)
+        if self._through:
+            rows = rows.where(F.col("trade_date") <= self._through)
+        return rows

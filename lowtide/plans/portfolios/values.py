@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.formulas import in_dip
-from lowtide.operators.bars import histories, latest_closes
+from lowtide.operators.bars import histories
 from lowtide.operators.sessions import carried_forward, with_session_counts
 from lowtide.operators.skew import join_by_portfolio, join_by_ticker, join_series
 from lowtide.operators.valuation import position_value
@@ -18,7 +18,7 @@ from lowtide.settings import DEFAULT_DAY, HIGH_WINDOW, OFFICIAL
 def position_values(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Value every position at its latest close, and weigh it against the portfolio's gross value."""
     inputs = Inputs(spark, data_dir, through=day)
-    latest = latest_closes(inputs.deliveries()).withColumnRenamed("trade_date", "price_date")
+    latest = inputs.latest_closes().withColumnRenamed("trade_date", "price_date")
     valued = checkpointed(
         join_by_ticker(inputs.positions(), latest, "left").select(
             "portfolio_id", "ticker", "shares", "price_date", "close_price", position_value().alias("position_value")

@@ -15,7 +15,7 @@ from lowtide.session import checkpointed
 from lowtide.settings import OFFICIAL, WATCHLIST
 
 # Buckets per unit of return in the histogram that narrows down a median. Returns above 100% share the last one.
-_RETURN_BUCKETS = 1024
+_RETURN_BUCKETS = 256
 
 
 def dip_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

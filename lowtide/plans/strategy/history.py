@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lowtide.operators import strategy
 from lowtide.operators.asof import join_one_series
-from lowtide.operators.bars import latest_closes
 from lowtide.operators.skew import join_by_ticker
 from lowtide.operators.strategy import RUN, best_columns
 from lowtide.plans.inputs import Inputs
@@ -95,7 +94,7 @@ def _staked(inputs: Inputs, signals: DataFrame, benchmark: str, stake: float) ->
     )
     comparable = join_one_series(entries, benchmark_closes, "date").where(F.col("benchmark_then") > 0)
     return (
-        join_by_ticker(comparable, latest_closes(inputs.deliveries()))
+        join_by_ticker(comparable, inputs.latest_closes())
         .groupBy("portfolio_id")
         .agg(
             F.count("*").alias("n_entries"),

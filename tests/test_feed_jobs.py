@@ -12,8 +12,11 @@ from lowtide.plans.feeds.downloads import ingest_feed_files, merge_feeds
 from lowtide.plans.feeds.landed import clean_bars, upsert_bars
 from lowtide.plans.indicators.tables import daily_metrics_export, metrics_backfill, refresh_indicators
 from lowtide.plans.portfolios.holdings import read_holding_files, replace_holdings
+from lowtide.plans.portfolios.values import position_values
+from lowtide.plans.strategy.state import daily_strategy_run
 from lowtide.settings import DEFAULT_DAY
 from lowtide.sources.store import Store
+from tests.awkward_market import awkward_tables
 from tests.comparing import assert_as_defined, defined_result, rows_of
 from tests.tables import delivery, evening, history, listing
 
@@ -59,6 +62,15 @@ def test_a_refresh_writes_only_the_affected_rows(spark, tables, output):
     assert rows_of(written, "ticker", "bar_no") == [("A", 38), ("A", 39), ("A", 40)]
 
 
+def test_jobs_read_maintained_stores_in_place_of_the_deliveries(spark, tables, awkward_dir):
+    data_dir = tables(**awkward_tables())
+    upsert_bars(spark, data_dir, f"{data_dir}/bars")
+    refresh_indicators(spark, data_dir, f"{data_dir}/indicators")
+    tables(raw_bars=[])
+    for job in (daily_metrics_export, daily_strategy_run, position_values):
+        assert_as_defined(job(spark, data_dir), awkward_dir, job.__name__)
+
+
 def test_bad_downloads_are_kept_with_their_text(spark, tables, output):
     # The second file is cut off on purpose.
     bodies = ["head\n2025-06-20,1,1,1,1,1", "head\n2025-06-20,1,1,1,1,1\n2025-06-19,1,", "try again later"]
