@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
@@ -66,21 +67,36 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-@pytest.fixture
-def stop_at_commit() -> Callable[..., AbstractContextManager]:
-    """A context in which a job is expected to die just before, or just after, its next commit."""
-
-    @contextmanager
-    def stopping(after: bool = False) -> Iterator[None]:
-        commit = Store.commit
+@pytest.fixture(scope="module")
+def stop_at_commit() -> Iterator[Callable[..., AbstractContextManager]]:
+    """A context in which the job writing to a location is expected to die just before, or after, its next commit."""
+    commit, stops_after = Store.commit, {}
 
-        def fail(store: Store) -> None:
-            if after:
-                commit(store)
+    def commit_or_fail(store: Store) -> None:
+        if stops_after.get(store.location, True):
+            commit(store)
+        if store.location in stops_after:
             raise OSError("stopped by the test")
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Store, "commit", fail)
+    @contextmanager
+    def stopping(location: str, after: bool = False) -> Iterator[None]:
+        stops_after[location] = after
+        with pytest.raises(Exception, match="stopped by the test"):
             yield
+        del stops_after[location]
 
-    return stopping
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "commit", commit_or_fail)
+        yield stopping
+
+
+@pytest.fixture(scope="class")
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[str, Future]]]:
+    """Starts some work for the ``name`` of every selected test of a class, several at a time.
+
+    On small tables a job is mostly planning, which takes a single thread.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -1,8 +1,5 @@
 """Every job against its SQL definition: on the sample tables, on awkward ones, and on empty ones."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from lowtide.catalog import jobs
@@ -17,12 +14,8 @@ UNDEFINED = [name for name in jobs() if not has_definition(name)]
 class AgainstDefinitions:
     @pytest.fixture(scope="class")
     @classmethod
-    def results(cls, request, spark, data_dir) -> Iterator[dict[str, Future]]:
-        """Runs the selected jobs several at a time, since on small tables a job is mostly planning."""
-        names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-        pool = ThreadPoolExecutor(max_workers=6)
-        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs()[name]) for name in names}
-        pool.shutdown(cancel_futures=True)
+    def results(cls, spark, data_dir, side_by_side):
+        return side_by_side(lambda name: jobs()[name](spark, data_dir).toArrow())
 
     @pytest.mark.parametrize("name", DEFINED)
     def test_job_matches_its_definition(self, results, data_dir, name):

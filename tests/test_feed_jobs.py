@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lowtide.catalog import jobs
 from lowtide.plans.feeds.coverage import market_snapshot
 from lowtide.plans.feeds.downloads import ingest_feed_files, merge_feeds
 from lowtide.plans.feeds.landed import clean_bars, upsert_bars
@@ -38,18 +39,30 @@ def test_merging_feeds_quarantines_by_source(spark, awkward_dir, output):
     assert set(rows_of(Store(spark, output).read("quarantine"), "source")) == {("landed",), ("file",), ("wide",)}
 
 
-@pytest.mark.parametrize(
-    "job", [upsert_bars, refresh_indicators, ingest_feed_files, replace_holdings, metrics_backfill]
-)
-def test_stopping_and_repeating_a_job_loses_and_doubles_nothing(spark, awkward_dir, output, stop_at_commit, job):
-    with stop_at_commit(after=True):
-        job(spark, awkward_dir, output)
-    with stop_at_commit():
-        job(spark, awkward_dir, output)
-    job(spark, awkward_dir, output)
-    assert_as_defined(job(spark, awkward_dir, output), awkward_dir, job.__name__)
-    if job in (upsert_bars, refresh_indicators):
-        assert Store(spark, output).read("quarantine").count() == len(defined_result(awkward_dir, "rejected_bars"))
+class TestStoppedAndRepeated:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, awkward_dir, stop_at_commit, side_by_side, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("repeated")
+
+        def stop_twice_and_run_twice(name):
+            job, output = jobs()[name], str(folder / name)
+            for after in (True, False):
+                with stop_at_commit(output, after):
+                    job(spark, awkward_dir, output)
+            job(spark, awkward_dir, output)
+            return job(spark, awkward_dir, output), Store(spark, output)
+
+        return side_by_side(stop_twice_and_run_twice)
+
+    @pytest.mark.parametrize(
+        "name", ["upsert_bars", "refresh_indicators", "ingest_feed_files", "replace_holdings", "metrics_backfill"]
+    )
+    def test_nothing_is_lost_or_doubled(self, outcomes, awkward_dir, name):
+        result, store = outcomes[name].result()
+        assert_as_defined(result, awkward_dir, name)
+        if name in ("upsert_bars", "refresh_indicators"):
+            assert store.read("quarantine").count() == len(defined_result(awkward_dir, "rejected_bars"))
 
 
 def test_a_refresh_writes_only_the_affected_rows(spark, tables, output):

@@ -87,7 +87,7 @@ def test_daily_runs_fund_once_and_keep_corrupt_state(spark, tables, output, stop
         portfolios=open_portfolios(1, 2, 3),
         state_files=[(1, state_body(500, 5)), (3, CUT_STATE), (4, state_body(9))],
     )
-    with stop_at_commit():
+    with stop_at_commit(output):
         run(DEFAULT_DAY)
     assert run(DEFAULT_DAY) == run(DEFAULT_DAY) == [(1, 1500, "A"), (2, 1000, None)]
     assert run(date(2025, 7, 1)) == [(1, 2500, None), (2, 2000, None)]
@@ -126,7 +126,7 @@ def test_briefings_resume_from_the_store_and_take_in_catch_up_runs(spark, tables
     early = [run for run in market["runs"] if run[1] < date(2025, 4, 15) and run[:2] != (1, date(2025, 2, 1))]
     daily_briefing(spark, tables(**market | {"runs": early}), output)
     data_dir = tables(runs=market["runs"])
-    with stop_at_commit():
+    with stop_at_commit(output):
         daily_briefing(spark, data_dir, output)
     assert_as_defined(daily_briefing(spark, data_dir, output), data_dir, "daily_briefing")
 
