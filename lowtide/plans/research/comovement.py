@@ -1,6 +1,6 @@
 """Which tickers move with the market and with each other, so that their dips are really one opportunity."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from lowtide.operators.skew import spread_join
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
 from lowtide.settings import BENCHMARK, DEFAULT_DAY
+from lowtide.sources.tables import read_table
 
 # Tickers are compared over this many sessions, and need a return on this many of them.
 SESSIONS = 120
@@ -88,17 +89,19 @@ def comoving_groups(
 
 def _excess_returns(spark: SparkSession, data_dir: str, day: date, benchmark: str) -> DataFrame:
     """Each ticker's returns less the benchmark's over the last sessions, as a unit vector."""
-    inputs = Inputs(spark, data_dir, through=day)
-    sessions = inputs.table("trading_sessions").where(F.col("session_date") <= day)
-    window = numbered(sessions.distinct().orderBy(F.desc("session_date")).limit(SESSIONS))
+    sessions = read_table(spark, data_dir, "trading_sessions").where(F.col("session_date") <= day)
+    last_sessions = sessions.orderBy(F.desc("session_date")).limit(SESSIONS)
+    first_day = last_sessions.agg(F.min("session_date")).first()[0] or day
+
+    # Of all earlier history only the last close is shuffled, for the first return.
+    before = Inputs(spark, data_dir, through=first_day - timedelta(days=1)).latest_closes()
+    closes = Inputs(spark, data_dir, since=first_day, through=day).closes().unionByName(before)
+    returns = with_returns(with_history(closes))
     market = (
-        with_returns(with_history(inputs.closes(benchmark)))
-        .join(F.broadcast(window), F.col("trade_date") == F.col("session_date"))
+        returns.where(F.col("ticker") == benchmark)
+        .join(F.broadcast(numbered(last_sessions)), F.col("trade_date") == F.col("session_date"))
         .select("trade_date", (F.col("session_no") - 1).alias("index"), F.col("stock_return").alias("market_return"))
     )
-    points = (
-        with_returns(with_history(inputs.closes()))
-        .join(F.broadcast(market), "trade_date")
-        .select("ticker", "index", (F.col("stock_return") - F.col("market_return")).alias("value"))
-    )
+    excess = (F.col("stock_return") - F.col("market_return")).alias("value")
+    points = returns.join(F.broadcast(market), "trade_date").select("ticker", "index", excess)
     return similarity.unit_vectors(points.where(F.col("value").isNotNull()), SESSIONS, MIN_SESSIONS)
