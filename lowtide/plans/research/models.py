@@ -1,6 +1,7 @@
 """Models learned from past bars. Training ends at a cut-off day, and only later rows are scored."""
 
 import logging
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 TRAIN_THROUGH = date(2025, 2, 28)
 
 _RANGE_FEATURES = ("last_range", "usual_range", "recent_range", "recent_intraday")
+# A close that has more than halved is either real, or a bad bar that the next one undoes. Such bars are too rare to
+# learn from, so the forecast allows for this share of the way back.
+_COLLAPSE_HEDGE = 0.2
 
 
 def ticker_clusters(spark: SparkSession, data_dir: str, clusters: int = 6) -> DataFrame:
@@ -78,12 +82,12 @@ def true_range_forecast(
     """
     history = indicators.with_history(Inputs(spark, data_dir).bars(("high_price", "low_price", "close_price")))
     considered = _with_range_features(history).where(is_screenable() & (F.col("close_price") > 0))
-    bars = checkpointed(considered.select(*KEY, "baseline", "actual", "judged_on", "misprint", *_RANGE_FEATURES))
+    bars = checkpointed(considered.select(*KEY, "baseline", "actual", "judged_on", "hedge", *_RANGE_FEATURES))
 
     known = bars.where(F.col("judged_on") <= train_through)
-    examples = known.withColumn("target", clipped(F.col("actual") - F.col("misprint"), 0, 0.5))
+    examples = known.withColumn("target", clipped(F.col("actual"), 0, 0.5))
     learned = learning.fit_value(examples, _RANGE_FEATURES, "target", fallback=F.col("recent_range"))
-    forecast = (clipped(learned, 0, 1) + F.col("misprint")).alias("forecast")
+    forecast = (clipped(learned, 0, 1) + F.col("hedge")).alias("forecast")
     scored = bars.where(F.col("trade_date") > train_through).select(*KEY, "baseline", "actual", forecast)
 
     errors = (F.avg((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_mse") for name in ("forecast", "baseline"))
@@ -94,15 +98,14 @@ def true_range_forecast(
 def _with_range_features(history: DataFrame) -> DataFrame:
     """Add the features, the ``baseline`` and the ``actual`` next range, all as fractions of the price."""
     high, low, close, alpha = F.col("high_price"), F.col("low_price"), F.col("close_price"), span_alpha(ATR_WINDOW)
-    # A close outside its own bar's range is a misprint, and the next true range will include the way back.
-    outside_range = F.greatest(F.least(high, low) - close, close - F.greatest(high, low))
+    way_back = simple_return(F.col("prev_close"), close)
     ranges = (
         history.withColumn("true_range", indicators.true_range())
         .withColumn("last_range", clipped(F.try_divide("true_range", F.greatest(close, "prev_close")), 0, 0.15))
         .withColumns(
             {
                 "usual_range": so_far(F.avg("last_range")),
-                "misprint": clipped(F.try_divide(outside_range, close), 0, 1e12),
+                "hedge": clipped(F.when(way_back > 1, way_back * _COLLAPSE_HEDGE), 0, sys.float_info.max),
                 "actual": F.try_divide(later("true_range"), close),
                 "judged_on": later("trade_date"),
             }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.operators.skew import join_by_ticker
-from lowtide.operators.strategy import RUN, apply_runs, best_columns, closing_state, summarise_runs
+from lowtide.operators.strategy import RUN, Measure, apply_runs, best_columns, closing_state, summarise_runs
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
 from lowtide.settings import DEFAULT_DAY, MONTHLY_FUNDING
@@ -34,6 +34,7 @@ def daily_strategy_run(
     output: str | None = None,
     day: date = DEFAULT_DAY,
     funding: float = MONTHLY_FUNDING,
+    best_by: Measure = "price",
 ) -> DataFrame:
     """Run one day for every portfolio: load its state, fund a new month, screen, update the best signal, and save.
 
@@ -49,8 +50,8 @@ def daily_strategy_run(
     runs = due.select("portfolio_id", F.lit(day).alias("run_date"))
     signals = inputs.signals().where(F.col("trade_date") == day).withColumnRenamed("trade_date", "run_date")
     seen = join_by_ticker(inputs.listings(), signals)
-    summaries = summarise_runs(runs, seen, listed=F.struct("ticker", "price", "rsi", "drawdown", "is_official"))
-    applied = apply_runs(summaries, due, funding)
+    summaries = summarise_runs(runs, seen, best_by, F.struct("ticker", "price", "rsi", "drawdown", "is_official"))
+    applied = apply_runs(summaries, due, funding, best_by)
     briefings = store.upsert("briefings", applied.drop("period_no").withColumnRenamed("signals", "watchlist"), RUN)
 
     untouched = saved.join(due, "portfolio_id", "left_anti")

@@ -18,7 +18,7 @@ from lowtide.plans.research.sketches import approx_indicator_quantiles, approx_s
 from lowtide.sources.store import Store
 from tests.awkward_market import awkward_tables
 from tests.comparing import assert_rows, defined_result, rows_of
-from tests.tables import history
+from tests.tables import delivery, history
 
 
 def defined(data_dir, name):
@@ -203,3 +203,12 @@ def test_models_cope_with_examples_that_all_end_alike(spark, tables, job, score)
     data_dir = tables(raw_bars=history("SINKING", [0.9**step for step in range(200)]))
     scores = [value for (value,) in rows_of(job(spark, data_dir), score)]
     assert len(scores) == 112 and all(0 <= value <= 1 for value in scores)
+
+
+@pytest.mark.parametrize("afterwards", [100, 0.01], ids=["undone", "lasting"])
+def test_the_range_forecast_beats_the_average_around_a_collapse(spark, tables, afterwards):
+    closes = [100 + step % 3 for step in range(150)] + [0.01] + [afterwards] * 40
+    days = [row[1] for row in history("A", closes)]
+    deliveries = [delivery("A", day, close, high_price=close, low_price=close) for day, close in zip(days, closes)]
+    scored = true_range_forecast(spark, tables(raw_bars=deliveries)).toPandas()
+    assert ((scored.forecast - scored.actual) ** 2).mean() < ((scored.baseline - scored.actual) ** 2).mean()

@@ -13,7 +13,7 @@ from lowtide.settings import DEFAULT_DAY
 from lowtide.sources.store import Store
 from tests.awkward_market import awkward_tables
 from tests.comparing import assert_as_defined, rows_of
-from tests.tables import dip, history, listing, open_portfolios, runs_on, state_body
+from tests.tables import dip, history, listing, open_portfolios, runs_on, saved_signal, state_body
 
 # A state file that is cut off on purpose.
 CUT_STATE = '{"cash_on_hand": 70'
@@ -59,7 +59,10 @@ def test_the_best_signal_can_be_chosen_by_depth(spark, tables):
         raw_bars=history("CHEAP", [10] * 20 + [9]) + history("DEEP", [100] * 20 + [50]),
         universe=listing(1, "CHEAP", "DEEP"),
         runs=runs_on(1, DEFAULT_DAY),
+        portfolios=open_portfolios(1),
+        state_files=[(1, state_body(month=6, best=saved_signal(price=1)))],
     )
+    assert rows_of(daily_strategy_run(spark, data_dir, best_by="drawdown"), "best_ticker") == [("DEEP",)]
     assert rows_of(best_signal_of_day(spark, data_dir), "ticker") == [("CHEAP",)]
     assert rows_of(best_signal_of_day(spark, data_dir, best_by="drawdown"), "ticker") == [("DEEP",)]
 
