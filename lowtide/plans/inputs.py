@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.operators import bars, indicators, lists, screening, sessions, strategy, valuation
+from lowtide.session import checkpointed
 from lowtide.settings import MONTHLY_FUNDING
 from lowtide.sources.state_json import is_corrupt, parse_state
 from lowtide.sources.store import Store
@@ -90,11 +91,20 @@ class Inputs:
         funding: float = MONTHLY_FUNDING,
         listed: Column | None = None,
     ) -> DataFrame:
-        """Each run with what it saw of ``signals`` and the state after it; by default the whole log of runs."""
+        """Each run with what it saw of ``signals`` and the state after it; by default the whole log of runs.
+
+        ``listed`` is what to gather of each signal into the array ``signals``, for a report that shows them all.
+        """
         runs = self.table("runs") if runs is None else runs
+        opening = self.sound_states() if opening is None else opening
         seen = lists.rows_of_runs(signals, self.listings(), runs)
         summaries = strategy.summarise_runs(runs, seen, listed=listed)
-        return strategy.apply_runs(summaries, self.sound_states() if opening is None else opening, funding)
+        if listed is None:
+            return strategy.apply_runs(summaries, opening, funding)
+        # The lists bypass the replay, which would bring those of all of a portfolio's runs into one task.
+        summaries = checkpointed(summaries)
+        applied = strategy.apply_runs(summaries.drop("signals"), opening, funding)
+        return applied.join(summaries.select(*strategy.RUN, "signals"), list(strategy.RUN))
 
     def _maintained(self, name: str) -> DataFrame | None:
         if name not in self._stores:

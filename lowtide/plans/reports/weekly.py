@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions import text
-from lowtide.functions.dates import is_friday
+from lowtide.functions.dates import is_friday, week_end
+from lowtide.functions.formulas import in_dip
+from lowtide.functions.windows import later
+from lowtide.operators import screening
+from lowtide.operators.bars import KEY
+from lowtide.operators.indicators import screen_indicators
 from lowtide.operators.lists import in_list_order, rows_of_runs
 from lowtide.operators.rewriting import model_reply
 from lowtide.operators.sessions import carried_forward, numbered
@@ -13,6 +18,7 @@ from lowtide.operators.valuation import with_recent_change
 from lowtide.plans.inputs import Inputs
 from lowtide.plans.reports.daily import best_signal_text
 from lowtide.session import checkpointed
+from lowtide.settings import OFFICIAL
 from lowtide.sources.store import publish
 
 # Wording of the weekly report.
@@ -107,22 +113,31 @@ def _holders(inputs: Inputs) -> DataFrame:
 
 def _friday_facts(inputs: Inputs) -> DataFrame:
     """Each Friday run of a portfolio with holdings: its state, official ``signals`` and ranked ``performance``."""
+    bars = _reported_bars(inputs)
     reported = F.when(is_friday("run_date"), F.struct("ticker", "price", "rsi"))
+    opening = inputs.sound_states().join(_holders(inputs), "portfolio_id", "left_semi")
     return (
-        inputs.replayed_runs(inputs.official_signals(), listed=reported)
+        inputs.replayed_runs(screening.signals(bars).where("is_official"), opening=opening, listed=reported)
         .where(is_friday("run_date"))
-        .join(_holders(inputs), "portfolio_id", "left_semi")
-        .join(_performance(inputs), list(RUN), "left")
+        .join(_performance(inputs, bars.where("ends_week")), list(RUN), "left")
         .withColumn("performance", F.coalesce("performance", F.array()))
     )
 
 
-def _performance(inputs: Inputs) -> DataFrame:
+def _reported_bars(inputs: Inputs) -> DataFrame:
+    """From one pass over the prices, the only bars that matter: official signals, and the last of each week."""
+    ends_week = ~week_end("trade_date").eqNullSafe(week_end(later("trade_date")))
+    screened = screen_indicators(with_recent_change(inputs.closes()).withColumn("ends_week", ends_week))
+    kept = screened.where(F.col("ends_week") | in_dip(*OFFICIAL))
+    return checkpointed(kept.select(*KEY, "close_price", "bar_no", "drawdown", "rsi", "change_pct", "ends_week"))
+
+
+def _performance(inputs: Inputs, last_bars_of_weeks: DataFrame) -> DataFrame:
     """Per Friday run, its listed tickers by their five-bar change as of that day, best first."""
     listed, fridays = inputs.listings(), _fridays(inputs)
     report_days = checkpointed(numbered(fridays.select(F.col("run_date").alias("session_date"))))
     changes = (
-        carried_forward(with_recent_change(inputs.closes()).select("ticker", "trade_date", "change_pct"), report_days)
+        carried_forward(last_bars_of_weeks.select(*KEY, "change_pct"), report_days)
         .where(F.col("change_pct").isNotNull())
         .join(F.broadcast(report_days), "session_no")
         .select("ticker", F.col("session_date").alias("trade_date"), "change_pct")
