@@ -59,12 +59,26 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_batches(rows, apply, schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str | StructType):
     """Any number of rows for each group. The caller has to bound the groups' size."""
     layout = _prepare(schema)
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(_batch(function(group), layout)), schema)
 
 
+def pack_records(buckets: np.ndarray, **fields: np.ndarray) -> Columns:
+    """One row per ``bucket``, with each field of its records as bytes: much cheaper to shuffle than many tiny rows."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    numbers, counts = np.unique(buckets, return_counts=True)
+    ends = np.cumsum(counts)
+    parts = {name: np.split(values[order], ends)[:-1] for name, values in fields.items()}
+    return {"bucket": numbers.astype(np.int64), **{name: [part.tobytes() for part in parts[name]] for name in fields}}
+
+
+def unpack_field(records: pa.Table, name: str, dtype: type) -> np.ndarray:
+    """One field of all the records in some rows from ``pack_records``."""
+    return np.frombuffer(b"".join(records[name].to_pylist()), dtype)
+
+
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Runs of whole texts of about ``chunk_bytes`` each."""
     return even_slices(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
@@ -91,9 +105,9 @@ def _array(values: Iterable, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def _prepare(schema: str) -> pa.Schema:
+def _prepare(schema: str | StructType) -> pa.Schema:
     """Translate a schema, and let workers find this package even when it is run from a checkout."""
     environment = SparkSession.builder.getOrCreate().sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
-    return to_arrow_schema(StructType.fromDDL(schema))
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

@@ -84,3 +84,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     for values in columns:
         starts[1:] |= values[1:] != values[:-1]
     return starts
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
