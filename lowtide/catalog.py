@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,19 @@ Job = Callable[..., DataFrame]
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every public function under ``plans`` and ``streaming`` that takes a session and a folder of input tables."""
+    """The jobs of all modules under ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                takes_inputs = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_inputs and function.__module__ == module.name and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(module.name))
     return found
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that takes a session and a folder of input tables."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -4,19 +4,25 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from lowtide.catalog import jobs
+from lowtide.catalog import Job, jobs
 from lowtide.session import build_session
 from lowtide.sources.store import publish
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(
+    argv: Sequence[str] | None = None,
+    offered: Mapping[str, Job] | None = None,
+    program: str = "lowtide",
+    description: str = "Indicators, dip screens and portfolio reports.",
+) -> None:
+    offered = offered or jobs()
+    parser = _parser(offered, program, description)
     options = vars(parser.parse_args(argv))
     name, output, preview_rows = options.pop("job"), options.pop("output"), options.pop("show")
-    job = jobs()[name]
+    job = offered[name]
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("lowtide").setLevel(logging.INFO)
 
@@ -34,10 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(preview_rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lowtide", description="Indicators, dip screens and portfolio reports.")
+def _parser(offered: Mapping[str, Job], program: str, summary: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         layout = {"help": description.splitlines()[0], "formatter_class": argparse.RawDescriptionHelpFormatter}
         command = commands.add_parser(name, description=description, **layout)

@@ -8,17 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lowtide.definitions import definition
-from lowtide.sources.schemas import COLUMNS
 
 
 def defined_result(data_dir: str, name: str) -> pa.Table:
     """What the SQL definition of ``name`` gives over a folder of Parquet tables."""
+    statement = definition(name)
     with duckdb.connect() as database:
-        for table in COLUMNS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return database.sql(definition(name)).to_arrow_table()
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return database.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
