@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from lowtide.llm import tasks
 from lowtide.llm.stars import Stars, as_fraction, deal, similarity_test
-from lowtide.llm.tables import DOCUMENT_KEY, Workspace, document_key, join_groups, keyed_texts, total, with_findings
+from lowtide.llm.tables import (
+    DOCUMENT_KEY,
+    Workspace,
+    beside_texts,
+    document_key,
+    join_groups,
+    keyed_texts,
+    total,
+    with_findings,
+)
 from lowtide.llm.words import Words, bounds_of, mix, owners_of, ranges, run_starts
 from lowtide.operators.components import component_roots
 
@@ -58,7 +67,7 @@ def find_near_duplicates(
         bucketed = originals.select("doc_id", "checksum", "size", F.explode("buckets").alias("bucket"))
         spokes = _with_least(workspace.table(bucketed), ["bucket"], workspace, min_rows=2)
         seats = deal(workspace.table(spokes.select(F.col("least").alias("star"), member, "size").distinct()), workspace)
-        wanted = texts.join(workspace.table(seats.select("member.*").distinct()), DOCUMENT_KEY, "left_semi")
+        wanted = texts.join(beside_texts(seats.select("member.*").distinct()), DOCUMENT_KEY, "left_semi")
         stars = Stars(seats, workspace.table(wanted.distinct().select(member, "text")))
 
         link = partial(_link_tile, threshold=exact_threshold, shingle_words=shingle_words)

@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from lowtide.llm import tasks
 from lowtide.llm.suffix_automaton import SuffixAutomaton
-from lowtide.llm.tables import DOCUMENT_KEY, Workspace, document_key, join_groups, keyed_texts, total, with_findings
+from lowtide.llm.tables import (
+    DOCUMENT_KEY,
+    Workspace,
+    beside_texts,
+    document_key,
+    join_groups,
+    keyed_texts,
+    total,
+    with_findings,
+)
 from lowtide.llm.words import Words, owners_of, ranges, run_starts
 
 ANCHOR_WORDS = 20
@@ -89,7 +98,7 @@ def _route(sources: DataFrame, min_words: int, anchor_words: int, workspace: Wor
     routes = workspace.table(shared.groupBy(*_PASSAGE_KEY).agg(F.sort_array(F.collect_set(run)).alias("runs")))
     schema = f"{fields}, text string, n_words int, home long, is_reference boolean, is_probe boolean"
     cut = partial(_cut_passages, min_words=min_words)
-    return workspace.table(tasks.map_texts(sources.join(routes, _PASSAGE_KEY), cut, schema))
+    return workspace.table(tasks.map_texts(sources.join(beside_texts(routes), _PASSAGE_KEY), cut, schema))
 
 
 def _anchored_runs(chunks: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[tasks.Columns]:

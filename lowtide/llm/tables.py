@@ -75,6 +75,11 @@ def total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def beside_texts(facts: DataFrame) -> DataFrame:
+    """Mark a table with one short row per document as the hashed side of a join, so that the texts are never sorted."""
+    return facts.hint("shuffle_hash")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     name = spare_name()
@@ -91,7 +96,7 @@ def with_findings(
     """
     name = spare_name()
     matches = [value == F.col(name)[key] for key, value in keys.items()]
-    joined = docs.join(findings.select(F.struct(*findings.columns).alias(name)), matches, "left")
+    joined = docs.join(beside_texts(findings.select(F.struct(*findings.columns).alias(name))), matches, "left")
     return with_fields(joined, describe(F.col(name))).drop(name)
 
 
