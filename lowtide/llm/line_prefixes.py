@@ -9,7 +9,6 @@ least as many tokens as bits. None of the filters can lose a pair.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -26,9 +25,11 @@ MAX_POSTINGS = 65_536
 # Lines with more partners than this under one token, and one more for every eight tokens, form a star and not pairs.
 MAX_PARTNERS = 8
 
-ENTRY_FIELDS = "bucket long, token binary, line binary, bits binary, size binary, place binary, is_common binary"
 CANDIDATE_FIELDS = "star long, line long, needed int"
 
+_ENTRY = np.dtype(
+    [("line", "i8"), ("bits", "u8"), ("token", "i4"), ("size", "i4"), ("place", "i4"), ("is_common", "?")]
+)
 _LEVELS_PER_DOUBLING = 6
 _TOKENS_PER_EXTRA_MATCH = 32
 _PAIRS_AT_ONCE = 1 << 17
@@ -99,27 +100,28 @@ def prefix_entries(
     is_common = level > rarity_levels(np.array(max_postings))
     return tasks.pack_records(
         np.where(is_common, digests[owners], tokens) % np.uint64(n_buckets),
-        token=(tokens >> 24).astype(np.uint32),
+        _ENTRY,
+        token=tokens >> 24,
         line=digests[owners],
         bits=bits[owners],
-        size=sizes[owners].astype(np.int32),
-        place=places.astype(np.int32),
+        size=sizes[owners],
+        place=places,
         is_common=is_common,
     )
 
 
-def screen_postings(entries: pa.Table, threshold: Fraction, max_partners: int) -> tasks.Columns:
+def screen_postings(packed: pa.Table, threshold: Fraction, max_partners: int) -> tasks.Columns:
     """Candidates from the posting lists of one bucket: a ``line`` belongs to a ``star`` if told so ``needed`` times.
 
     A star is named after its line of least digest. Rows grow in proportion to the entries, however alike the lines.
     """
-    field = partial(tasks.unpack_field, entries)
-    token, size = field("token", np.int32).astype(np.int64), field("size", np.int32).astype(np.int64)
-    line, place, is_common = field("line", np.int64), field("place", np.int32), field("is_common", bool)
+    entries = tasks.unpack_records(packed, _ENTRY)
+    token, size = entries["token"].astype(np.int64), entries["size"].astype(np.int64)
+    line, bits, place, is_common = (entries[name].copy() for name in ("line", "bits", "place", "is_common"))
     key = token << 32 | size
     order = np.lexsort((line, key))
     order = order[run_starts(key[order], line[order], place[order]) & ~is_common[order]]
-    listed = _Postings(key[order], size[order], place[order], field("bits", np.uint64)[order])
+    listed = _Postings(key[order], size[order], place[order], bits[order])
 
     limits, partners = max_partners + listed.sizes // 8, np.zeros(len(order), np.int64)
     kept = []

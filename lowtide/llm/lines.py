@@ -115,7 +115,7 @@ def _candidates(texts: DataFrame, levels: np.ndarray, threshold: Fraction, n_tok
     def post(chunks: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         return (line_prefixes.prefix_entries(chunk["text"], shared_levels.value, *settings) for chunk in chunks)
 
-    entries = tasks.map_texts(texts.select("text"), post, line_prefixes.ENTRY_FIELDS)
+    entries = tasks.map_texts(texts.select("text"), post, tasks.PACKED_RECORDS)
     screen = partial(line_prefixes.screen_postings, threshold=threshold, max_partners=line_prefixes.MAX_PARTNERS)
     told = tasks.map_groups(entries, "bucket", screen, line_prefixes.CANDIDATE_FIELDS)
     passed = told.groupBy("star", "line").agg((F.count("*") >= F.min("needed")).alias("passes")).where("passes")

@@ -37,6 +37,7 @@ LINKS_PER_GROUP = 250_000
 SHINGLES_PER_GROUP = 250_000
 
 _LINKS = "node long, other long"
+_SHINGLE = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("checksum", "i4"), ("is_single", "?")])
 _PROBES_AT_ONCE = 8
 
 
@@ -179,18 +180,17 @@ def _linkable_seats(stars: Stars, threshold: Fraction, shingle_words: int, works
             hashes, sizes = shingle_hashes(chunk["text"], shingle_words)
             distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             holders = {key: chunk[key].to_numpy()[owners_of(sizes)[first]] for key in DOCUMENT_KEY}
-            yield tasks.pack_records(distinct % n_groups, shingle=distinct, is_single=counts == 1, **holders)
+            yield tasks.pack_records(distinct % n_groups, _SHINGLE, shingle=distinct, is_single=counts == 1, **holders)
 
-    def count_private(records: pa.Table) -> tasks.Columns:
-        field = partial(tasks.unpack_field, records)
-        _, first, counts = np.unique(field("shingle", np.uint64), return_index=True, return_counts=True)
-        private = first[(counts == 1) & field("is_single", bool)[first]]
-        holders = pa.table([field("doc_id", np.int64)[private], field("checksum", np.int32)[private]], DOCUMENT_KEY)
+    def count_private(packed: pa.Table) -> tasks.Columns:
+        records = tasks.unpack_records(packed, _SHINGLE)
+        _, first, counts = np.unique(records["shingle"], return_index=True, return_counts=True)
+        private = first[(counts == 1) & records["is_single"][first]]
+        holders = pa.table({key: records[key][private] for key in DOCUMENT_KEY})
         return holders.group_by(DOCUMENT_KEY, use_threads=False).aggregate([([], "count_all")]).to_pydict()
 
     texts = stars.texts.join(members, "member", "left_semi").select("member.*", "text")
-    fields = "bucket long, shingle binary, is_single binary, doc_id binary, checksum binary"
-    records = tasks.map_texts(texts, scatter, fields)
+    records = tasks.map_texts(texts, scatter, tasks.PACKED_RECORDS)
     counts = tasks.map_groups(records, "bucket", count_private, "doc_id long, checksum int, count_all long")
     private = counts.groupBy(F.struct(*DOCUMENT_KEY).alias("member")).agg(F.sum("count_all").alias("n_private"))
     n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2 << 20
+PACKED_RECORDS = "bucket long, records binary"
 
 # Lists, NumPy arrays or Arrow arrays by column name. A column that is left out is null.
 Columns = Mapping[str, Iterable]
@@ -65,18 +66,19 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(_batch(function(group), layout)), schema)
 
 
-def pack_records(buckets: np.ndarray, **fields: np.ndarray) -> Columns:
-    """One row per ``bucket``, with each field of its records as bytes: much cheaper to shuffle than many tiny rows."""
+def pack_records(buckets: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> Columns:
+    """``PACKED_RECORDS``: one row with all records of a bucket, which is cheaper to shuffle than a row for each."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    records = np.empty(len(order), layout)
+    for name in layout.names:
+        records[name] = fields[name][order]
     numbers, counts = np.unique(buckets, return_counts=True)
-    ends = np.cumsum(counts)
-    parts = {name: np.split(values[order], ends)[:-1] for name, values in fields.items()}
-    return {"bucket": numbers.astype(np.int64), **{name: [part.tobytes() for part in parts[name]] for name in fields}}
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(counts)) * layout.itemsize), pa.py_buffer(records.tobytes())]
+    return {"bucket": numbers, "records": pa.Array.from_buffers(pa.large_binary(), len(numbers), buffers)}
 
 
-def unpack_field(records: pa.Table, name: str, dtype: type) -> np.ndarray:
-    """One field of all the records in some rows from ``pack_records``."""
-    return np.frombuffer(b"".join(records[name].to_pylist()), dtype)
+def unpack_records(rows: pa.Table, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["records"].to_pylist()), layout)
 
 
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
