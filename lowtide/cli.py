@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from lowtide.catalog import Job, jobs
 from lowtide.session import build_session
+from lowtide.settings import Rules
 from lowtide.sources.store import publish
 
 
@@ -23,6 +24,8 @@ def main(
     options = vars(parser.parse_args(argv))
     name, output, preview_rows = options.pop("job"), options.pop("output"), options.pop("show")
     job = offered[name]
+    if "rules" in inspect.signature(job).parameters:
+        options["rules"] = Rules(*map(options.pop, Rules._fields))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("lowtide").setLevel(logging.INFO)
 
@@ -50,12 +53,20 @@ def _parser(offered: Mapping[str, Job], program: str, summary: str) -> argparse.
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="location of the store to publish to")
         command.add_argument("--show", type=int, default=5, metavar="ROWS", help="rows to preview (default: 5)")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.name != "output":
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        for parameter in _parameters(job):
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
 
 
+def _parameters(job: Job) -> Iterator[inspect.Parameter]:
+    """A job's own options. Each of the screen's ``rules`` is one."""
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if parameter.name == "rules":
+            yield from inspect.signature(Rules).parameters.values()
+        elif parameter.name != "output":
+            yield parameter
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     """How to parse a parameter that is annotated with a plain type, an optional one, a sequence or a choice."""
     fallback = {"default": parameter.default, "help": "default: %(default)s"}

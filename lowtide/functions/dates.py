@@ -1,5 +1,7 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def day_bit(day: Column | str) -> Column:
     return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
 
 
-def hour_start(moment: Column) -> Column:
+def moment(value: datetime) -> Column:
+    """A zoneless timestamp literal. ``lit`` alone would read the value in the machine's time zone."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def hour_start(instant: Column) -> Column:
     """Start of the clock hour of a zoneless timestamp (``date_trunc`` would give it the session's zone)."""
-    return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+    return instant.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(instant))

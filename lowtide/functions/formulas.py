@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lowtide.settings import MIN_SCREEN_BARS
+from lowtide.settings import MIN_SCREEN_BARS, RULES, Rules
 
 # Trend labels.
 TOWARDS_DIP = "Towards Dip"
@@ -61,14 +61,18 @@ def at_most(value: Column, limit: Column | float) -> Column:
     return F.coalesce(value <= limit, F.lit(False))
 
 
-def is_screenable() -> Column:
+def is_screenable(min_bars: int = MIN_SCREEN_BARS) -> Column:
     """Whether a bar has enough history before it to be screened."""
-    return F.col("bar_no") >= MIN_SCREEN_BARS
+    return F.col("bar_no") >= min_bars
 
 
-def in_dip(drawdown_limit: Column | float, rsi_limit: Column | float) -> Column:
+def in_dip(drawdown_limit: Column | float, rsi_limit: Column | float, min_bars: int = MIN_SCREEN_BARS) -> Column:
     """Whether a bar is screenable and its ``drawdown`` and ``rsi`` meet both limits. Never null."""
-    return is_screenable() & at_most(F.col("drawdown"), drawdown_limit) & at_most(F.col("rsi"), rsi_limit)
+    return is_screenable(min_bars) & at_most(F.col("drawdown"), drawdown_limit) & at_most(F.col("rsi"), rsi_limit)
+
+
+def is_official(rules: Rules = RULES) -> Column:
+    return in_dip(rules.drawdown_limit, rules.rsi_limit, rules.min_bars)
 
 
 def direction(current: Column, previous: Column) -> Column:

@@ -1,7 +1,7 @@
 """Backward as-of joins: each day gets the values of the latest row on or before it, however old.
 
-A join on ``right.day <= left.day`` would pair every row with a whole history. Here the distinct days that are
-wanted are merged into the series and filled forward, after which a plain join on the day is enough.
+A join on ``right.day <= left.day`` would pair every row with a whole history. Instead, a small series is filled
+forward over the calendar, and a large one over the days that are wanted, after which a plain join on the day is enough.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lowtide.session import checkpointed
+
 
 def values_as_of(wanted: DataFrame, series: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """For each distinct key and day of ``wanted``, the other columns of the key's latest ``series`` row.
@@ -28,11 +30,18 @@ def values_as_of(wanted: DataFrame, series: DataFrame, keys: Sequence[str], day:
     )
 
 
+def for_every_day(series: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Each row of a series once for every ``as_of`` day until its key's next row. The last row has only its own day."""
+    day_before_next = F.date_sub(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), 1)
+    days = series.withColumn("as_of", F.sequence(day, F.coalesce(day_before_next, day)))
+    return days.withColumn("as_of", F.explode("as_of")).drop(day)
+
+
 def join_one_series(rows: DataFrame, series: DataFrame, day: str = "trade_date") -> DataFrame:
-    """Add the values of a single series, such as the benchmark's closes, as of each row's day.
+    """Add the values of a single series, such as the benchmark's closes, as of each row's day, which is not null.
 
-    The lookup has one row per calendar day at most, so it is broadcast and ``rows`` is not shuffled.
+    The lookup has one row per calendar day at most, so it is broadcast, and ``rows`` is read once and not shuffled.
     """
-    only = {"series_no": F.lit(0)}
-    lookup = values_as_of(rows.select(day).withColumns(only), series.withColumns(only), list(only), day)
-    return rows.join(F.broadcast(lookup.drop(*only)), day, "left")
+    lookup = checkpointed(for_every_day(series.withColumn("series_no", F.lit(0)), ["series_no"], day))
+    dated = rows.withColumn("as_of", F.least(day, F.lit(lookup.agg(F.max("as_of")).first()[0])))
+    return dated.join(F.broadcast(lookup), "as_of", "left").drop("as_of", "series_no")

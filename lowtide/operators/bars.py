@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.validity import first_fault, is_usable, is_valid_row
+from lowtide.operators import ordering
+from lowtide.operators.skew import hot_keys
+from lowtide.session import checkpointed
 
 KEY = ("ticker", "trade_date")
 VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
@@ -87,21 +90,29 @@ def clean_across_sources(deliveries: DataFrame, sources: Sequence[str]) -> DataF
 
 
 def versions(deliveries: DataFrame) -> DataFrame:
-    """Every version that a bar has had, with its ``version_no`` and the period in which it was the known one."""
-    per_instant = (
-        valid_rows(deliveries).groupBy(*KEY, "fetched_at").agg(F.max(F.struct(*_TIE_ORDER)).alias("values"))
-    )
-    # Unchanged refetches are first dropped day by day, so that a bar's own window holds little but its versions.
-    changes = only_changes(per_instant, [*KEY, F.col("fetched_at").cast("date")], "fetched_at", "values")
-    changes = only_changes(changes, KEY, "fetched_at", "values")
-    in_time = Window.partitionBy(*KEY).orderBy("fetched_at")
-    return changes.select(
-        *KEY,
-        *(f"values.{name}" for name in VALUES),
-        F.row_number().over(in_time).alias("version_no"),
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_time).alias("valid_to"),
+    """Every version that a bar has had, with its ``version_no`` and the period in which it was the known one.
+
+    A bar that was delivered at very many different instants is put in order in ranges, and the others by a window.
+    """
+    instants = valid_rows(deliveries).groupBy(*KEY, F.col("fetched_at").alias("valid_from"))
+    per_instant = checkpointed(instants.agg(F.max(F.struct(*_TIE_ORDER)).alias("values")))
+    hot = F.broadcast(checkpointed(hot_keys(per_instant, KEY, ordering.LONGEST_LIST_PER_TASK)))
+
+    in_time = Window.partitionBy(*KEY).orderBy("valid_from")
+    numbered = only_changes(per_instant.join(hot, list(KEY), "left_anti"), KEY, "valid_from", "values").withColumns(
+        {"version_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
     )
+    if not hot.isEmpty():
+        numbered = numbered.unionByName(_versions_in_ranges(per_instant.join(hot, list(KEY), "left_semi")))
+    values = (f"values.{name}" for name in VALUES)
+    return numbered.select(*KEY, *values, F.col("version_no").cast("int"), "valid_from", "valid_to")
+
+
+def _versions_in_ranges(per_instant: DataFrame) -> DataFrame:
+    compared = ordering.with_previous(per_instant, KEY, ["valid_from"], "values", "before")
+    changes = compared.where(~F.col("values").eqNullSafe(F.col("before"))).drop("before")
+    numbered = ordering.with_running_total(changes, KEY, ["valid_from"], F.lit(1), "version_no")
+    return ordering.with_previous(numbered, KEY, [F.desc("valid_from")], "valid_from", "valid_to")
 
 
 def only_changes(rows: DataFrame, keys: Sequence[Column | str], order: str, value: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lowtide.functions import formulas
 from lowtide.functions.dates import week_end
 from lowtide.functions.windows import by_ticker, earlier, later, rolling, rolling_max, so_far
 from lowtide.operators.smoothing import Mean, span_alpha, wilder_alpha, with_exponential_means
+from lowtide.settings import RULES, Rules
 
 # What is kept of a bar for the screen to continue from it, and how many such bars that takes.
 SCREEN_COLUMNS = {
@@ -104,9 +105,9 @@ def with_span_rsi(history: DataFrame, span: int = settings.RSI_WINDOW, **other_m
     return smoothed.withColumn("rsi", formulas.span_rsi(F.col("avg_gain"), F.col("avg_loss")))
 
 
-def screen_indicators(closes: DataFrame) -> DataFrame:
+def screen_indicators(closes: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Every bar with the ``drawdown`` and ``rsi`` on which the dip screen decides."""
-    return with_wilder_rsi(with_drawdown(with_history(closes)))
+    return with_wilder_rsi(with_drawdown(with_history(closes), rules.high_window), rules.rsi_window)
 
 
 def dip_profile(bars: DataFrame) -> DataFrame:
@@ -116,13 +117,13 @@ def dip_profile(bars: DataFrame) -> DataFrame:
     return measured.withColumn("depth_in_atr", F.when(F.col("atr") > 0, fall / F.col("atr")))
 
 
-def continue_screen_indicators(tails: DataFrame, closes: DataFrame) -> DataFrame:
+def continue_screen_indicators(tails: DataFrame, closes: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The ``SCREEN_COLUMNS`` of further bars, without reading the history before them.
 
-    ``tails`` holds those columns for each ticker's last ``TAIL_BARS`` bars before its ``closes``. A ticker without
-    a tail starts at its first bar.
+    ``tails`` holds those columns for each ticker's last bars before its ``closes``, one fewer than the window of
+    the high. A ticker without a tail starts at its first bar.
     """
-    alpha = wilder_alpha(settings.RSI_WINDOW)
+    alpha = wilder_alpha(rules.rsi_window)
 
     def carried_on(average: str, move: Column) -> Column:
         """The first new bar starts from the stored average. Later ones have none before them and give their move."""
@@ -146,11 +147,11 @@ def continue_screen_indicators(tails: DataFrame, closes: DataFrame) -> DataFrame
             }
         )
     )
-    new = with_drawdown(joined).where(F.col("new_no") > 0)
+    new = with_drawdown(joined, rules.high_window).where(F.col("new_no") > 0)
     smoothed = with_exponential_means(
         new, "new_no", avg_gain=Mean(F.col("gain"), alpha), avg_loss=Mean(F.col("loss"), alpha)
     )
-    return smoothed.withColumn("rsi", _warmed_up_rsi(settings.RSI_WINDOW)).select(*SCREEN_COLUMNS)
+    return smoothed.withColumn("rsi", _warmed_up_rsi(rules.rsi_window)).select(*SCREEN_COLUMNS)
 
 
 def with_trend(indicators: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     known = scored.where(F.col(label).isNotNull()).select(score, F.col(label).cast("double").alias("label"))
     if not known.agg(F.min("label") < F.max("label")).first()[0]:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(known)
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(known)
 
 
 def with_clusters(rows: DataFrame, key: str, features: Sequence[str], clusters: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowtide.operators.skew import hot_keys, is_small
+from lowtide.operators.skew import hot_keys
 from lowtide.session import checkpointed
 
 # A list up to this length is ranked by one task.
@@ -20,8 +20,7 @@ def with_running_total(
     Rows are cut into ranges of the order. Each range is totalled on its own and then shifted by the total of the
     ranges before it. ``order`` must leave no ties, and keys must not be null.
     """
-    # Range bounds come from a sample, so the range numbers are pinned before they are used twice.
-    ranged = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))
+    ranged = _in_ranges(rows, keys, order)
     earlier_ranges = Window.partitionBy(*keys).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     # Each bound between two ranges cuts at most one group, so there are fewer shifts than partitions.
     shifts = (
@@ -39,6 +38,23 @@ def with_running_total(
     )
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the ``value``, never null, of the row before in each group. Works in ranges, like ``with_running_total``."""
+    in_range = Window.partitionBy(*keys, "range_no").orderBy(*order)
+    ranged = _in_ranges(rows, keys, order).withColumns(
+        {name: F.lag(value).over(in_range), "ends_range": F.lead(value).over(in_range).isNull()}
+    )
+    from_range_before = F.lag(value).over(Window.partitionBy(*keys).orderBy("range_no")).alias("carried")
+    carried = ranged.where("ends_range").select(*keys, "range_no", from_range_before).dropna(subset="carried")
+    return (
+        ranged.join(F.broadcast(carried), [*keys, "range_no"], "left")
+        .withColumn(name, F.coalesce(name, "carried"))
+        .drop("range_no", "ends_range", "carried")
+    )
+
+
 def with_list_rank(
     rows: DataFrame, listings: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -49,7 +65,7 @@ def with_list_rank(
     keys = ["portfolio_id", *within]
     by_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     vast = hot_keys(listings, ["portfolio_id"], LONGEST_LIST_PER_TASK)
-    if is_small(listings) or vast.isEmpty():
+    if vast.isEmpty():
         return rows.withColumn(name, by_window)
     rows = checkpointed(rows)
     usual_rows = rows.join(F.broadcast(vast), "portfolio_id", "left_anti")
@@ -89,3 +105,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, bucket: Colu
         return F.min(F.when(F.col("n_below") + F.col("n_through") >= F.col(place), F.col(value)))
 
     return placed.groupBy(*keys).agg(((value_at("lower_place") + value_at("upper_place")) / 2).alias("median"))
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Range bounds come from a sample, so each row's ``range_no`` is pinned before it is used twice."""
+    return checkpointed(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))

@@ -1,11 +1,13 @@
 """How many of a portfolio's tickers had their day's bar when one of its runs started."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.operators.lists import rows_of_periods
+from lowtide.operators.ordering import with_running_total
 from lowtide.operators.skew import spread_join
 from lowtide.operators.strategy import RUN
+from lowtide.session import checkpointed
 
 # A start just missed the bars that arrive within this time after it.
 JUST_MISSED_HOURS = 24
@@ -21,7 +23,8 @@ def count_arrivals(starts: DataFrame, listed: DataFrame, arrivals: DataFrame) ->
 
     ``arrivals`` has the first ``arrived_at`` per ticker and ``run_date``. A run may be started any number of times,
     so its list is not paired with each start. Its arrivals are put on one timeline instead, from which every start
-    reads the running count twice: at its own moment and at its deadline.
+    reads the running count twice: at its own moment and at its deadline. The timeline is cut into ranges, so that
+    the starts of one run can lie in many tasks.
     """
     arrived, first, last = F.col("arrived_at"), F.col("first_start"), F.col("last_start")
     runs = starts.groupBy(*RUN).agg(F.min("started_at").alias("first_start"), F.max("started_at").alias("last_start"))
@@ -39,11 +42,10 @@ def count_arrivals(starts: DataFrame, listed: DataFrame, arrivals: DataFrame) ->
     sized = spread_join(starts, list_sizes, ["portfolio_id"], "started_at", "left").fillna({"n_listed": 0})
     probes = sized.withColumn("moment", readings).withColumn("n", F.lit(0))
 
-    timeline = Window.partitionBy(*RUN).orderBy(F.asc_nulls_last("moment"))
+    timeline = checkpointed(probes.unionByName(tallies.dropna(subset="moment"), allowMissingColumns=True))
     n_ready, n_arrived = F.min("n_so_far"), F.max("n_so_far")
     return (
-        probes.unionByName(tallies, allowMissingColumns=True)
-        .withColumn("n_so_far", F.sum("n").over(timeline))
+        with_running_total(timeline, RUN, ["moment", F.asc_nulls_first("started_at")], F.col("n"), "n_so_far")
         .where(F.col("started_at").isNotNull())
         .groupBy(*RUN, "started_at", "n_listed")
         .agg(

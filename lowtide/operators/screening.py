@@ -3,34 +3,36 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowtide.functions.formulas import at_most, in_dip, is_screenable
+from lowtide.functions.formulas import at_most, in_dip, is_official, is_screenable
 from lowtide.operators.indicators import among_last, screen_indicators, with_trend
 from lowtide.operators.skew import join_by_ticker
-from lowtide.settings import CHART_BARS, OFFICIAL, WATCHLIST, Limits
+from lowtide.settings import CHART_BARS, RULES, Rules
 
 
-def signals(indicators: DataFrame, official: Limits = OFFICIAL, watchlist: Limits = WATCHLIST) -> DataFrame:
-    """The bars on the watchlist. ``is_official`` marks those that also meet the stricter limits."""
-    return indicators.where(in_dip(*watchlist)).select(
+def signals(indicators: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The bars on the watchlist, which has every official signal. ``is_official`` marks those."""
+    is_watched = in_dip(rules.watch_drawdown_limit, rules.watch_rsi_limit, rules.min_bars)
+    return indicators.where(is_watched | is_official(rules)).select(
         "ticker",
         "trade_date",
         F.col("close_price").alias("price"),
         "rsi",
         "drawdown",
-        in_dip(*official).alias("is_official"),
+        is_official(rules).alias("is_official"),
     )
 
 
-def latest_scores(indicators: DataFrame) -> DataFrame:
+def latest_scores(indicators: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Each ticker's latest bar with its ``drawdown``, ``rsi`` and ``trend``, all null if its history is too short."""
     latest = with_trend(indicators.where(among_last(2))).where(among_last(1))
-    return latest.withColumns({name: F.when(is_screenable(), F.col(name)) for name in ("drawdown", "rsi", "trend")})
+    has_history = is_screenable(rules.min_bars)
+    return latest.withColumns({name: F.when(has_history, F.col(name)) for name in ("drawdown", "rsi", "trend")})
 
 
-def scorecard(listings: DataFrame, indicators: DataFrame, limits: Limits = OFFICIAL) -> DataFrame:
+def scorecard(listings: DataFrame, indicators: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One row per listed ticker of each portfolio, even without bars. Each ticker is scored only once."""
-    meets_drawdown, meets_rsi = at_most(F.col("drawdown"), limits.drawdown), at_most(F.col("rsi"), limits.rsi)
-    return join_by_ticker(listings, latest_scores(indicators), "left").select(
+    meets_drawdown, meets_rsi = at_most(F.col("drawdown"), rules.drawdown_limit), at_most(F.col("rsi"), rules.rsi_limit)
+    return join_by_ticker(listings, latest_scores(indicators, rules), "left").select(
         "portfolio_id",
         "ticker",
         "list_position",
@@ -44,12 +46,12 @@ def scorecard(listings: DataFrame, indicators: DataFrame, limits: Limits = OFFIC
     )
 
 
-def chart_series(indicators: DataFrame, limits: Limits = OFFICIAL, bars: int = CHART_BARS) -> DataFrame:
+def chart_series(indicators: DataFrame, rules: Rules = RULES, bars: int = CHART_BARS) -> DataFrame:
     """Drawdown and RSI over the last bars of each ticker whose latest bar is a signal.
 
     Both are computed anew from those bars alone, so the chart's last RSI can differ a little from the screen's.
     """
-    ends_in_dip = F.bool_or(among_last(1) & in_dip(*limits)).over(Window.partitionBy("ticker"))
+    ends_in_dip = F.bool_or(among_last(1) & is_official(rules)).over(Window.partitionBy("ticker"))
     flagged = indicators.where(among_last(bars)).withColumn("ends_in_dip", ends_in_dip).where("ends_in_dip")
-    series = screen_indicators(flagged.select("ticker", "trade_date", "close_price"))
+    series = screen_indicators(flagged.select("ticker", "trade_date", "close_price"), rules)
     return series.where(F.col("drawdown").isNotNull()).select("ticker", "trade_date", "close_price", "drawdown", "rsi")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lowtide.functions.formulas import simple_return
 from lowtide.functions.windows import earlier
 from lowtide.operators import indicators
-from lowtide.operators.asof import join_one_series, values_as_of
-from lowtide.operators.bars import histories
+from lowtide.operators.asof import for_every_day, join_one_series, values_as_of
+from lowtide.operators.skew import spread_join
+from lowtide.session import checkpointed
 
 # The metrics table's columns in order, each with the indicator that fills it.
 METRICS = {
@@ -40,22 +41,27 @@ def funds(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("sector_ticker").alias("ticker")).distinct()
 
 
-def join_own_funds(rows: DataFrame, fund_series: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def join_own_funds(rows: DataFrame, fund_series: DataFrame) -> DataFrame:
     """Add the values of each row's ``sector_ticker`` in ``fund_series`` as of the row's trade date.
 
-    The join is on fund and date, which spreads a fund that many tickers share. ``wanted`` is any table that covers
-    the funds and dates of ``rows`` and is cheaper to compute a second time.
+    The join is on fund and date, which spreads a fund that many tickers share. ``rows`` is read twice.
     """
     by_fund = fund_series.withColumnRenamed("ticker", "sector_ticker")
-    lookup = values_as_of(rows if wanted is None else wanted, by_fund, ["sector_ticker"], "trade_date")
+    lookup = values_as_of(rows, by_fund, ["sector_ticker"], "trade_date")
     return rows.join(lookup, ["sector_ticker", "trade_date"], "left")
 
 
-def fund_days(closes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per fund, every calendar day from the first to the last bar of any of its tickers."""
-    spans = histories(closes).join(entries, "ticker").groupBy("sector_ticker")
-    days = spans.agg(F.sequence(F.min("first_date"), F.max("last_date")).alias("days"))
-    return days.select("sector_ticker", F.explode("days").alias("trade_date"))
+def beside_own_funds(closes: DataFrame, entries: DataFrame, fund_closes: DataFrame) -> DataFrame:
+    """The closes of the tickers of ``entries``, each with its fund's latest close as ``sector_close``.
+
+    Only the funds are filled forward, and their last days go to the entries, so ``closes`` is read once.
+    """
+    by_fund = checkpointed(fund_closes.toDF("sector_ticker", "trade_date", "sector_close"))
+    last_days = by_fund.groupBy("sector_ticker").agg(F.max("trade_date").alias("last_day"))
+    tracked = closes.join(spread_join(entries, last_days, ["sector_ticker"], "ticker", "left"), "ticker")
+    dated = tracked.withColumn("as_of", F.least("trade_date", "last_day"))
+    lookup = for_every_day(by_fund, ["sector_ticker"], "trade_date")
+    return dated.join(lookup, ["sector_ticker", "as_of"], "left").drop("as_of", "last_day")
 
 
 def with_relative_returns(history: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Finding highly correlated series without listing all pairs.
 
-A series is centred and scaled to length 1, so that the correlation of two is their dot product. Series that might
-be correlated are gathered into tiles of bounded size. A task multiplies one tile as a matrix and emits only what
-passes the threshold.
+A series is centred and scaled to length 1, so that the correlation of two is their dot product. Of identical series,
+one stands for all. Series that might be correlated are gathered into tiles of bounded size. A task multiplies one tile
+as a matrix and emits only what passes the threshold.
 """
 
 import math
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lowtide.operators.skew import spread_join
@@ -26,8 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_ROWS = 2048
 # Hashing aims at buckets of about this many series.
 BUCKET_ROWS = 512
+# A large group is divided among as many pivots as it has blocks, but no more than this.
+MAX_PIVOTS = 512
 _FEWEST_HASH_BITS = 2
 _HYPERPLANE_SEED = 7
+_ROUNDING = 1e-6
 
 
 def unit_vectors(points: DataFrame, length: int, min_points: int) -> DataFrame:
@@ -67,7 +70,8 @@ def correlated_pairs(vectors: DataFrame, threshold: float, miss_rate: float) ->
     invented, and none is missed with a chance above ``miss_rate``. The hyperplanes are seeded, so runs agree.
     """
     vectors = checkpointed(vectors)
-    bits, tables = hashing_plan(vectors.count(), threshold, miss_rate)
+    originals, copies = _without_copies(vectors, [])
+    bits, tables = hashing_plan(originals.count(), threshold, miss_rate)
 
     def add_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,36 +82,35 @@ def correlated_pairs(vectors: DataFrame, threshold: float, miss_rate: float) ->
 
     def pairs_in(tile: pa.Table) -> pa.Table:
         tile, first, second, correlation = _links(tile, threshold)
-        # A pair that shares several buckets is reported by the first of them alone.
-        is_new = np.ones(len(first), dtype=bool)
-        for hashes in _as_matrix(tile["hashes"]).T[: tile["table_no"][0].as_py()]:
-            is_new &= hashes[first] != hashes[second]
-        return pa.table(
-            {
-                "ticker_a": tile["ticker"].take(first[is_new]),
-                "ticker_b": tile["ticker"].take(second[is_new]),
-                "correlation": np.minimum(correlation[is_new], 1.0),
-            }
-        )
-
-    hashed = checkpointed(vectors.mapInArrow(add_hashes, "ticker string, vector array<double>, hashes array<long>"))
-    bucketed = hashed.select("*", F.posexplode("hashes").alias("table_no", "bucket"))
-    return _tiles(bucketed, ["table_no", "bucket"]).applyInArrow(
-        pairs_in, "ticker_a string, ticker_b string, correlation double"
-    )
+        tickers = {"ticker_a": tile["ticker"].take(first), "ticker_b": tile["ticker"].take(second)}
+        return pa.table(tickers | {"correlation": np.minimum(correlation, 1.0)})
+
+    schema = "ticker_a string, ticker_b string, correlation double"
+    with_hashes = "ticker string, vector array<double>, hashes array<long>"
+    hashed = checkpointed(originals.select("ticker", "vector").mapInArrow(add_hashes, with_hashes))
+    bucketed = hashed.select("ticker", "vector", F.posexplode("hashes").alias("table_no", "bucket"))
+    found = _tiles(bucketed, ["table_no", "bucket"]).applyInArrow(pairs_in, schema)
+    pairs = checkpointed(found.groupBy("ticker_a", "ticker_b").agg(F.max("correlation").alias("correlation")))
+
+    for end in ("ticker_a", "ticker_b"):
+        copies_of_end = copies.select(F.col("original").alias(end), "ticker")
+        pairs = pairs.join(copies_of_end, end, "left").withColumn(end, F.coalesce("ticker", end)).drop("ticker")
+    ordered = pairs.select(F.least("ticker_a", "ticker_b"), F.greatest("ticker_a", "ticker_b"), "correlation")
+    return _tiles(copies, ["original"]).applyInArrow(pairs_in, schema).union(ordered)
 
 
 def link_summaries(vectors: DataFrame, within: str, threshold: float) -> DataFrame:
     """Every correlation that reaches the threshold among tickers equal in ``within``, in condensed form.
 
-    Nothing is missed. A tile gives one row per linked ticker: its ``n_links`` there, and the ``root`` of all that
-    the tile connects it to. Summing the one and following the other gives the same counts and groups as the links
-    would, whose number can be the square of a group's size.
+    Nothing is missed. A linked ticker has a few rows, each with some of its ``n_links`` and a ``root`` to which it is
+    connected. Summing the one and following the other gives the same counts and groups as the links would, whose
+    number can be the square of a group's size. ``vectors`` is read twice.
     """
 
     def summarise(tile: pa.Table) -> pa.Table:
         tile, first, second, _ = _links(tile, threshold)
-        n_links = np.bincount(np.concatenate([first, second]), minlength=len(tile))
+        partners = tile["n_copies"].to_numpy()[np.concatenate([second, first])]
+        n_links = np.bincount(np.concatenate([first, second]), partners, len(tile)).astype(np.int64)
         roots = np.arange(len(tile))
         while (roots[first] != roots[second]).any():
             np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
@@ -116,21 +119,80 @@ def link_summaries(vectors: DataFrame, within: str, threshold: float) -> DataFra
         summary = pa.table({"ticker": tile["ticker"], "root": tile["ticker"].take(roots), "n_links": n_links})
         return summary.filter(n_links > 0)
 
-    return _tiles(vectors, [within]).applyInArrow(summarise, "ticker string, root string, n_links long")
+    originals, copies = _without_copies(vectors, [within])
+    tiles = seats_by_pivot(originals, within, threshold).groupBy(within, "low_block", "high_block")
+    summaries = checkpointed(tiles.applyInArrow(summarise, "ticker string, root string, n_links long"))
+    totals = summaries.groupBy(F.col("ticker").alias("original")).agg(F.sum("n_links").alias("n_outside"))
+    inherited = F.when(F.col("ticker") != F.col("original"), F.col("n_outside"))
+    n_links = F.col("n_copies") - 1 + F.coalesce(inherited, F.lit(0))
+    of_copies = spread_join(copies, totals, ["original"], "ticker", "left").select("ticker", "original", n_links)
+    return summaries.union(of_copies)
+
+
+def seats_by_pivot(vectors: DataFrame, within: str, threshold: float) -> DataFrame:
+    """One row for each vector and tile in which it has to be, so that any two correlated ones meet exactly once.
+
+    Every vector lives in the cell of its nearest pivot. Correlated vectors are close, so a vector visits another cell
+    only if it is close to the plane that lies halfway between the two pivots. Well-separated clusters never meet.
+    """
+    reach = math.sqrt(2 - 2 * min(threshold, 1.0))
+
+    def place(members: pa.Table, pivots: pa.Table) -> pa.Table:
+        matrix = _as_matrix(pivots.sort_by("cell")["pivot"])
+        nearness = pc.list_flatten(members["vector"]).to_numpy().reshape(-1, matrix.shape[1]) @ matrix.T
+        home = nearness.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * matrix @ matrix.T, 0))[home]
+        is_close = nearness.max(axis=1, keepdims=True) - nearness <= reach * apart + _ROUNDING
+        cells = pa.array(list(map(np.flatnonzero, is_close)), pa.list_(pa.int64()))
+        kept = {name: members[name] for name in (within, "ticker", "vector", "n_copies")}
+        return pa.table(kept | {"home": home, "cells": cells})
+
+    sizes = checkpointed(vectors.groupBy(within).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_parts")))
+    drawn = F.row_number().over(Window.partitionBy(within).orderBy(F.hash("ticker"), "ticker"))
+    first_drawn = vectors.select(within, "vector", drawn.alias("cell")).where(F.col("cell") <= MAX_PIVOTS)
+    pivots = first_drawn.join(sizes, within).where("cell <= n_parts")
+    for_each_part = pivots.select(within, _each("n_parts"), "cell", "vector").toDF("group", "part", "cell", "pivot")
+    parts = spread_join(vectors, sizes, [within], "ticker").withColumn("part", F.pmod(F.xxhash64("ticker"), "n_parts"))
+    schema = f"{within} string, ticker string, vector array<double>, n_copies long, home long, cells array<long>"
+    with_pivots = parts.groupBy(within, "part").cogroup(for_each_part.groupBy("group", "part"))
+    placed = checkpointed(with_pivots.applyInArrow(place, schema))
+
+    n_blocks = F.ceil(F.count("*") / (2 * BLOCK_ROWS)).alias("n_blocks")
+    cells = checkpointed(placed.groupBy(within, "home").agg(n_blocks))
+    block = F.col("home") + F.pmod(F.xxhash64("ticker"), "n_blocks") * MAX_PIVOTS
+    housed = spread_join(placed, cells, [within, "home"], "ticker").withColumn("block", block).drop("n_blocks")
+    visits = spread_join(housed.withColumn("home", F.explode("cells")).drop("cells"), cells, [within, "home"], "ticker")
+    return _with_tile(visits.withColumn("step", _each("n_blocks")), F.col("home") + F.col("step") * MAX_PIVOTS)
+
+
+def _without_copies(vectors: DataFrame, within: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each distinct vector under its first ticker with its ``n_copies``, and the tickers that share an ``original``."""
+    same = [*within, "vector"]
+    facts = F.min("ticker").alias("ticker"), F.count("*").alias("n_copies")
+    originals = checkpointed(vectors.groupBy(*same).agg(*facts))
+    shared = originals.where("n_copies > 1").withColumnRenamed("ticker", "original")
+    return originals, checkpointed(spread_join(vectors, shared, same, "ticker"))
 
 
 def _tiles(vectors: DataFrame, group: Sequence[str]) -> GroupedData:
     """Cut each group into blocks, and bring every two of its blocks, and each block alone, together once."""
     n_blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks")
     large = vectors.groupBy(*group).agg(n_blocks).where(F.col("n_blocks") > 1)
-    blocks = F.coalesce("n_blocks", F.lit(1))
-    return (
+    dealt = (
         spread_join(vectors, large, group, "ticker", "left")
-        .withColumn("block", F.pmod(F.xxhash64("ticker"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .groupBy(*group, "low_block", "high_block")
+        .fillna({"n_blocks": 1})
+        .withColumn("block", F.pmod(F.xxhash64("ticker"), "n_blocks"))
+        .withColumn("partner", _each("n_blocks"))
     )
+    return _with_tile(dealt, F.col("partner")).groupBy(*group, "low_block", "high_block")
+
+
+def _with_tile(seats: DataFrame, partner: Column) -> DataFrame:
+    return seats.withColumns({"low_block": F.least("block", partner), "high_block": F.greatest("block", partner)})
+
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _links(tile: pa.Table, threshold: float) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:

@@ -13,14 +13,6 @@ ROWS_PER_SLICE = 5_000
 MAX_SLICES = 10_000
 # Bounds the broadcast. A key beyond these holds under a ten-thousandth of the rows and is joined unsliced.
 MAX_HOT_KEYS = 10_000
-# A table up to this size, some 50,000 rows of Parquet, cannot unbalance anything and is not searched for hot keys.
-SMALL_BYTES = 256 * 1024
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within both ``SMALL_BYTES`` and the session's broadcast limit. Runs no job."""
-    limit = min(SMALL_BYTES, rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int | None = None) -> DataFrame:
@@ -47,8 +39,6 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
     if hot is None:
-        if is_small(many):
-            return many.join(few, list(on), how)
         hot = hot_keys(many, on)
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     copied = _with_slices(few, hot).withColumn("slice_no", every_slice).drop("slices")

@@ -93,6 +93,14 @@ def apply_runs(
     )
 
 
+def apply_listing_runs(summaries: DataFrame, opening: DataFrame, amount: float = MONTHLY_FUNDING) -> DataFrame:
+    """``apply_runs`` for summaries that list their ``signals`` and are cheap to read twice.
+
+    The lists bypass the replay, which would bring those of all of a portfolio's runs into one task.
+    """
+    return apply_runs(summaries.drop("signals"), opening, amount).join(summaries.select(*RUN, "signals"), list(RUN))
+
+
 def best_columns(fields: Sequence[str] = SIGNAL_FIELDS) -> list[Column]:
     """The ``best`` struct as flat columns: best_date, best_ticker, best_price, best_rsi and best_drawdown."""
     return [F.col("best")[field].alias(f"best_{field}") for field in fields]

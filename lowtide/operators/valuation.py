@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lowtide.functions.formulas import change_from, rebased
 from lowtide.functions.validity import is_finite
 from lowtide.functions.windows import earlier
+from lowtide.operators.bars import with_recency
 from lowtide.operators.indicators import weekly_last
-from lowtide.operators.skew import join_by_ticker
+from lowtide.operators.skew import join_by_ticker, join_series
 from lowtide.settings import COMPARISON_WEEKS, PERFORMANCE_BARS
 
 
@@ -29,6 +30,12 @@ def with_recent_change(closes: DataFrame, bars: int = PERFORMANCE_BARS) -> DataF
     return spans.withColumn("change_pct", change_from(F.col("close_price"), F.col("start_price")) * 100)
 
 
+def latest_changes(closes: DataFrame) -> DataFrame:
+    """The latest bar of each ticker that has a ``change_pct`` there."""
+    changes = with_recent_change(with_recency(closes, PERFORMANCE_BARS))
+    return changes.where((F.col("recency") == 1) & F.col("change_pct").isNotNull())
+
+
 def against_benchmark(
     held: DataFrame, closes: DataFrame, benchmark_closes: DataFrame, weeks: int = COMPARISON_WEEKS
 ) -> DataFrame:
@@ -40,27 +47,16 @@ def against_benchmark(
     Only a ticker's last bar of a week can fall on that day, and only its own latest shared weeks can be among the
     portfolio's. So each position is joined to that many rows at most, not to a whole daily history.
     """
-
-    def place_from_latest(key: str) -> Column:
-        return F.row_number().over(Window.partitionBy(key).orderBy(F.desc("week_end")))
-
-    benchmark_weeks = weekly_last(benchmark_closes).select(
-        "week_end", F.col("close_price").alias("benchmark_close"), place_from_latest("ticker").alias("weeks_back")
-    )
+    benchmark_weeks = _benchmark_weeks(benchmark_closes)
     ticker_weeks = (
         weekly_last(closes)
         .join(F.broadcast(benchmark_weeks), "week_end")
-        .withColumn("place", place_from_latest("ticker"))
+        .withColumn("place", _place_from_latest("ticker"))
         .where(F.col("place") <= weeks)
     )
     shared_weeks = (
-        join_by_ticker(held, ticker_weeks)
-        .groupBy("portfolio_id", *benchmark_weeks.columns, "last_date")
-        .agg(F.sum(position_value()).alias("day_value"))
-        .repartition("portfolio_id")
-        .groupBy("portfolio_id", *benchmark_weeks.columns)
-        .agg(F.max_by("day_value", "last_date").alias("portfolio_value"))
-        .withColumn("place", place_from_latest("portfolio_id"))
+        _weekly_values(join_by_ticker(held, ticker_weeks), benchmark_weeks.columns)
+        .withColumn("place", _place_from_latest("portfolio_id"))
         .where(F.col("place") <= weeks)
     )
 
@@ -76,3 +72,52 @@ def against_benchmark(
         index("benchmark_close").alias("benchmark_index"),
         "weeks_back",
     )
+
+
+def against_benchmark_as_of(
+    reports: DataFrame, held: DataFrame, closes: DataFrame, benchmark_closes: DataFrame, weeks: int = COMPARISON_WEEKS
+) -> DataFrame:
+    """``against_benchmark`` for each portfolio and Friday ``run_date`` of ``reports``, from the bars up to that day.
+
+    A week is over by its Friday, so it is valued once for all reports. The calendar bounds a portfolio's array of
+    weeks, from which each report takes its own.
+    """
+    ticker_weeks = weekly_last(closes).select("ticker", "week_end", "last_date", "close_price")
+    week = F.struct("week_end", "portfolio_value", "benchmark_close")
+    histories = (
+        _weekly_values(join_series(held, ticker_weeks), ["week_end"])
+        .join(F.broadcast(_benchmark_weeks(benchmark_closes)), "week_end")
+        .groupBy("portfolio_id")
+        .agg(F.sort_array(F.collect_list(week), asc=False).alias("latest_first"))
+    )
+    kept = F.slice(F.filter("latest_first", lambda shared: shared["week_end"] <= F.col("run_date")), 1, weeks)
+    return (
+        reports.join(histories, "portfolio_id")
+        .withColumn("kept", kept)
+        .select("portfolio_id", "run_date", F.try_element_at("kept", F.lit(-1)).alias("first"), F.inline_outer("kept"))
+        .where(F.col("week_end").isNotNull())
+        .withColumn("portfolio_index", rebased(F.col("portfolio_value"), F.col("first.portfolio_value")))
+        .withColumn("benchmark_index", rebased(F.col("benchmark_close"), F.col("first.benchmark_close")))
+        .drop("first")
+    )
+
+
+def _benchmark_weeks(benchmark_closes: DataFrame) -> DataFrame:
+    return weekly_last(benchmark_closes).select(
+        "week_end", F.col("close_price").alias("benchmark_close"), _place_from_latest("ticker").alias("weeks_back")
+    )
+
+
+def _weekly_values(position_weeks: DataFrame, week_columns: list[str]) -> DataFrame:
+    """Each week's ``portfolio_value``: that of the positions whose last bar of the week is the portfolio's last."""
+    return (
+        position_weeks.groupBy("portfolio_id", *week_columns, "last_date")
+        .agg(F.sum(position_value()).alias("day_value"))
+        .repartition("portfolio_id")
+        .groupBy("portfolio_id", *week_columns)
+        .agg(F.max_by("day_value", "last_date").alias("portfolio_value"))
+    )
+
+
+def _place_from_latest(key: str) -> Column:
+    return F.row_number().over(Window.partitionBy(key).orderBy(F.desc("week_end")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lowtide.operators import bars
 from lowtide.operators.indicators import among_last, with_history
-from lowtide.operators.merging import merge_bars, quarantine_once
+from lowtide.operators.merging import is_unmerged, merge_bars, quarantine_once
 from lowtide.operators.skew import spread_join
 from lowtide.plans.inputs import Inputs
 from lowtide.settings import DEFAULT_MONTH_START
@@ -42,17 +42,19 @@ def upsert_bars(
     """Merge the rows fetched from a day onwards, late and corrected ones too, into the stored ``bars`` table.
 
     A store without that table is first loaded from the earlier rows. Returns the table, in which ``outcome`` tells
-    the inserted and updated bars from the unchanged.
+    the bars that were inserted or updated since that load from the unchanged. Invalid rows go to ``quarantine``.
     """
     deliveries, store = Inputs(spark, data_dir).deliveries(), Store(spark, output)
-    is_new = bars.fetched_since(fetched_from)
     if "bars" not in store:
-        merge_bars(store, deliveries.where(~is_new), as_baseline=True)
+        is_old = ~bars.fetched_since(fetched_from)
+        quarantine_once(store, deliveries, is_old)
+        merge_bars(store, deliveries.where(is_old), as_baseline=True)
         store.commit()
-    quarantine_once(store, deliveries)
+    is_new = is_unmerged(store, fetched_from)
+    quarantine_once(store, deliveries, is_new)
     merge_bars(store, deliveries.where(is_new))
     store.commit()
-    return store.read("bars")
+    return store.read("bars").select(*bars.KEY, *bars.VALUES, "fetched_at", "outcome")
 
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One indicator at a time, for every bar of every ticker."""
+"""One indicator at a time, for every bar of every ticker. Columns keep their names when a ``window`` is changed."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,39 +8,39 @@ from lowtide.operators import indicators, sectors
 from lowtide.operators.bars import KEY
 from lowtide.operators.smoothing import with_exponential_means
 from lowtide.plans.inputs import Inputs
-from lowtide.settings import SECTOR_FUND
+from lowtide.settings import ATR_WINDOW, HIGH_WINDOW, RSI_WINDOW, SECTOR_FUND, VOLUME_WINDOW
 
 
-def rolling_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_drawdown(spark: SparkSession, data_dir: str, window: int = HIGH_WINDOW) -> DataFrame:
     """Give every bar the highest close of its last 20 bars, and its fall from that high as a fraction."""
-    return indicators.with_drawdown(_history(spark, data_dir, "close_price")).select(
+    return indicators.with_drawdown(_history(spark, data_dir, "close_price"), window).select(
         *KEY, "close_price", F.col("rolling_high").alias("rolling_high_20"), F.col("drawdown").alias("drawdown_20")
     )
 
 
-def wilder_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+def wilder_rsi(spark: SparkSession, data_dir: str, window: int = RSI_WINDOW) -> DataFrame:
     """Give every bar the 14-bar relative strength index of the dip screen, smoothed over the whole history."""
-    return indicators.with_wilder_rsi(_history(spark, data_dir, "close_price")).select(
+    return indicators.with_wilder_rsi(_history(spark, data_dir, "close_price"), window).select(
         *KEY, indicators.gain().alias("gain"), indicators.loss().alias("loss"), "avg_gain", "avg_loss", "rsi"
     )
 
 
-def span_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_rsi(spark: SparkSession, data_dir: str, window: int = RSI_WINDOW) -> DataFrame:
     """Give every bar the faster, span-smoothed relative strength index of the metrics table."""
-    smoothed = indicators.with_span_rsi(_history(spark, data_dir, "close_price"))
+    smoothed = indicators.with_span_rsi(_history(spark, data_dir, "close_price"), window)
     return smoothed.select(*KEY, "avg_gain", "avg_loss", F.col("rsi").alias("rsi_14"))
 
 
-def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_true_range(spark: SparkSession, data_dir: str, window: int = ATR_WINDOW) -> DataFrame:
     """Give every bar its true range and the span-smoothed 14-bar average of it, a measure of volatility."""
     history = _history(spark, data_dir, "high_price", "low_price", "close_price")
-    smoothed = with_exponential_means(history, atr_14=indicators.average_true_range())
+    smoothed = with_exponential_means(history, atr_14=indicators.average_true_range(window))
     return smoothed.select(*KEY, indicators.true_range().alias("true_range"), "atr_14")
 
 
-def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_volume(spark: SparkSession, data_dir: str, window: int = VOLUME_WINDOW) -> DataFrame:
     """Compare every bar's volume with the average of its last 20 bars."""
-    compared = indicators.with_relative_volume(_history(spark, data_dir, "close_price", "volume"))
+    compared = indicators.with_relative_volume(_history(spark, data_dir, "close_price", "volume"), window)
     return compared.select(*KEY, "volume", F.col("avg_volume").alias("avg_volume_20"), F.col("rvol").alias("rvol_20"))
 
 
@@ -53,10 +53,9 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_relative_returns(spark: SparkSession, data_dir: str, default_fund: str = SECTOR_FUND) -> DataFrame:
     """Align each tracked ticker with the latest close of its own sector fund, and give its return beyond the fund's."""
     inputs = Inputs(spark, data_dir)
-    closes = inputs.closes()
     entries = sectors.tracked_entries(inputs.table("tracked_tickers"), default_fund)
-    fund_closes = closes.join(sectors.funds(entries), "ticker", "left_semi").toDF(*KEY, "sector_close")
-    aligned = sectors.join_own_funds(closes.join(entries, "ticker"), fund_closes, sectors.fund_days(closes, entries))
+    fund_closes = inputs.closes().join(sectors.funds(entries), "ticker", "left_semi")
+    aligned = sectors.beside_own_funds(inputs.closes(), entries, fund_closes)
     return sectors.with_relative_returns(indicators.with_history(aligned)).select(
         *KEY, "sector_ticker", "sector_close", "stock_return", "sector_return", "rel_return"
     )

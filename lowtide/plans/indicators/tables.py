@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.validity import REQUIRED_VALUES
 from lowtide.operators import bars, sectors
 from lowtide.operators.indicators import SCREEN_COLUMNS, screen_indicators
-from lowtide.operators.merging import merge_bars, quarantine_once, repair_indicators
+from lowtide.operators.merging import is_unmerged, merge_bars, quarantine_once, repair_indicators, upsert_by_month
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
 from lowtide.settings import DEFAULT_DAY, DEFAULT_WEEK_START, LOOKBACK_DAYS, SECTOR_FUND
@@ -28,6 +28,7 @@ def daily_metrics_export(
     sector_fund: str = SECTOR_FUND,
     keep_without_sector: bool = False,
     file_format: Literal["csv", "json", "parquet", "orc"] = "csv",
+    price_store: str | None = None,
 ) -> DataFrame:
     """Export twelve daily metrics of every tracked ticker over the last calendar days to CSV.
 
@@ -35,7 +36,7 @@ def daily_metrics_export(
     entry and date, and replaces the earlier export unless no row results. ``skipped_tickers`` names the tracked
     tickers without a row. A day on which the fund has no price yet is left out, unless ``keep_without_sector``.
     """
-    inputs = Inputs(spark, data_dir, since=day - timedelta(days=lookback_days), through=day)
+    inputs = Inputs(spark, data_dir, since=day - timedelta(days=lookback_days), through=day, price_store=price_store)
     entries = sectors.tracked_entries(inputs.table("tracked_tickers"), None).select("entry_id", "ticker")
     tracked_bars = inputs.bars(REQUIRED_VALUES).join(entries, "ticker", "left_semi")
     metrics = sectors.daily_metrics(tracked_bars, inputs.closes(sector_fund), require_sector=not keep_without_sector)
@@ -75,13 +76,15 @@ def refresh_indicators(
     those rows have ``is_affected``. A store without ``indicators`` is first loaded from the earlier rows.
     """
     deliveries, store = Inputs(spark, data_dir).deliveries(), Store(spark, output)
-    is_new = bars.fetched_since(fetched_from)
     if "indicators" not in store:
-        closes = merge_bars(store, deliveries.where(~is_new), bars.CLOSE, as_baseline=True)
+        is_old = ~bars.fetched_since(fetched_from)
+        quarantine_once(store, deliveries, is_old)
+        closes = merge_bars(store, deliveries.where(is_old), bars.CLOSE, as_baseline=True)
         first_load = screen_indicators(closes).select(*SCREEN_COLUMNS, F.lit(False).alias("is_affected"))
-        store.upsert("indicators", first_load, bars.KEY)
+        upsert_by_month(store, "indicators", first_load)
         store.commit()
-    quarantine_once(store, deliveries)
+    is_new = is_unmerged(store, fetched_from)
+    quarantine_once(store, deliveries, is_new)
     repair_indicators(store, merge_bars(store, deliveries.where(is_new), bars.CLOSE))
     store.commit()
     return store.read("indicators").select(*bars.KEY, "close_price", "drawdown", "rsi", "is_affected")

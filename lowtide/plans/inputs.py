@@ -1,34 +1,45 @@
 """The input tables of a folder, and the views of them from which most jobs start."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowtide.functions.dates import moment
 from lowtide.operators import bars, indicators, lists, screening, sessions, strategy, valuation
+from lowtide.operators.merging import fetched_through
 from lowtide.session import checkpointed
-from lowtide.settings import MONTHLY_FUNDING
+from lowtide.settings import MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.state_json import is_corrupt, parse_state
 from lowtide.sources.store import Store
 from lowtide.sources.tables import read_table
 
-log = logging.getLogger(__name__)
+
+class StaleStoreError(ValueError):
+    """Prices have landed that a store lacks, so a job that read it would miss signals."""
 
 
 class Inputs:
     """Lazy views of one folder. Prices outside ``since`` and ``through`` are cut at the scan, before any window.
 
-    Bars and signals are worked out from ``raw_bars``, unless the folder also holds a store that keeps them current:
-    ``bars`` from one of the jobs that publish clean bars, or ``indicators`` from ``refresh_indicators``.
+    Bars and signals are worked out from ``raw_bars``, or else read from the ``price_store`` that one of the merging
+    jobs keeps. Such a store is refused if a delivery is newer than all that it has absorbed.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, since: date | None = None, through: date | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        since: date | None = None,
+        through: date | None = None,
+        rules: Rules = RULES,
+        price_store: str | None = None,
+    ):
         self._spark, self._data_dir = spark, data_dir
-        self._since, self._through = since, through
+        self._since, self._through, self.rules = since, through, rules
         self._tables: dict[str, DataFrame] = {}
-        self._stores: dict[str, Store] = {}
+        self._store = self._current_store(price_store) if price_store else None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -38,33 +49,54 @@ class Inputs:
     def deliveries(self) -> DataFrame:
         return self._within_dates(self.table("raw_bars"))
 
+    def deliveries_with_archive(self) -> DataFrame:
+        return self.deliveries().union(self._within_dates(self.table("archived_bars")))
+
     def bars(self, values: Sequence[str] = bars.VALUES) -> DataFrame:
-        stored = self._maintained("bars")
-        return (bars.clean(self.deliveries(), values) if stored is None else stored).select(*bars.KEY, *values)
+        if self._store is None:
+            return bars.clean(self.deliveries(), values).drop("fetched_at")
+        stored = self._within_dates(self._store.read("bars"))
+        if missing := [name for name in values if name not in stored.columns]:
+            raise ValueError(f"The bars at {self._store.location} lack {', '.join(missing)}.")
+        return stored.select(*bars.KEY, *values)
 
     def latest_closes(self) -> DataFrame:
-        stored = self._maintained("bars")
-        return bars.latest_closes(self.deliveries() if stored is None else stored)
+        return bars.latest_closes(self.deliveries())
 
     def closes(self, ticker: str | None = None) -> DataFrame:
         closes = self.bars(bars.CLOSE)
         return closes if ticker is None else closes.where(F.col("ticker") == ticker)
 
+    def of_listed_tickers(self, rows: DataFrame) -> DataFrame:
+        """The rows of only those tickers that some portfolio lists."""
+        return rows.join(self.table("universe").select("ticker").distinct(), "ticker", "left_semi")
+
     def indicators(self) -> DataFrame:
-        return indicators.screen_indicators(self.closes())
+        return indicators.screen_indicators(self.closes(), self.rules)
 
     def listed_indicators(self) -> DataFrame:
-        """The indicators of only those tickers that some portfolio lists."""
-        listed = self.table("universe").select("ticker").distinct()
-        return indicators.screen_indicators(self.closes().join(listed, "ticker", "left_semi"))
+        return indicators.screen_indicators(self.of_listed_tickers(self.closes()), self.rules)
 
     def signals(self) -> DataFrame:
-        # Stored averages reach back to the first bar, so they do not serve a history that starts later.
-        stored = None if self._since else self._maintained("indicators")
-        return screening.signals(self.indicators() if stored is None else stored)
+        stored = self._stored_indicators()
+        return screening.signals(self.indicators() if stored is None else stored, self.rules)
+
+    def listed_signals(self) -> DataFrame:
+        """All the signals that any run can see. Tickers that nobody lists are not smoothed."""
+        stored = self._stored_indicators()
+        screened = self.listed_indicators() if stored is None else self.of_listed_tickers(stored)
+        return screening.signals(screened, self.rules)
+
+    def listed_official_signals(self) -> DataFrame:
+        return self.listed_signals().where("is_official")
+
+    def runs(self) -> DataFrame:
+        runs = self.table("runs")
+        return runs.where(F.col("run_date") <= self._through) if self._through else runs
 
-    def official_signals(self) -> DataFrame:
-        return self.signals().where("is_official")
+    def holders(self) -> DataFrame:
+        """The portfolios that have any row of holdings, and so get a weekly report."""
+        return self.table("holdings").select("portfolio_id").distinct()
 
     def calendar(self) -> DataFrame:
         return sessions.numbered(self.table("trading_sessions"))
@@ -95,23 +127,27 @@ class Inputs:
 
         ``listed`` is what to gather of each signal into the array ``signals``, for a report that shows them all.
         """
-        runs = self.table("runs") if runs is None else runs
+        runs = self.runs() if runs is None else runs
         opening = self.sound_states() if opening is None else opening
         seen = lists.rows_of_runs(signals, self.listings(), runs)
         summaries = strategy.summarise_runs(runs, seen, listed=listed)
         if listed is None:
             return strategy.apply_runs(summaries, opening, funding)
-        # The lists bypass the replay, which would bring those of all of a portfolio's runs into one task.
-        summaries = checkpointed(summaries)
-        applied = strategy.apply_runs(summaries.drop("signals"), opening, funding)
-        return applied.join(summaries.select(*strategy.RUN, "signals"), list(strategy.RUN))
-
-    def _maintained(self, name: str) -> DataFrame | None:
-        if name not in self._stores:
-            self._stores[name] = Store(self._spark, f"{self._data_dir}/{name}")
-            if name in self._stores[name]:
-                log.info("Reading the stored %s at %s", name, self._stores[name].location)
-        return self._within_dates(self._stores[name].read(name)) if name in self._stores[name] else None
+        return strategy.apply_listing_runs(checkpointed(summaries), opening, funding)
+
+    def _current_store(self, location: str) -> Store:
+        store = Store(self._spark, location)
+        if "bars" not in store or "fetched_through" not in store.marks:
+            raise ValueError(f"{location} has no bars that a merging job keeps.")
+        if not self.deliveries().where(F.col("fetched_at") > moment(fetched_through(store))).isEmpty():
+            raise StaleStoreError(f"{location} lacks the prices fetched after {fetched_through(store)}. Merge them.")
+        return store
+
+    def _stored_indicators(self) -> DataFrame | None:
+        """Stored averages have the usual windows and reach back to the first bar. Any others come from stored bars."""
+        if self._store is None or "indicators" not in self._store or self._since or self.rules.windows != RULES.windows:
+            return None
+        return self._within_dates(self._store.read("indicators"))
 
     def _within_dates(self, rows: DataFrame) -> DataFrame:
         if self._since:

@@ -5,22 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.operators.bars import with_recency
 from lowtide.operators.ordering import with_list_rank, with_running_total
 from lowtide.operators.skew import join_by_ticker, spread_join
-from lowtide.operators.valuation import against_benchmark, with_recent_change
+from lowtide.operators.valuation import against_benchmark, latest_changes
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import BENCHMARK, COMPARISON_WEEKS, DEFAULT_DAY, PERFORMANCE_BARS
+from lowtide.settings import BENCHMARK, COMPARISON_WEEKS, DEFAULT_DAY
 from lowtide.sources.store import publish
 
 
 def performance_ranking(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Rank each portfolio's listed tickers by their percent change over their latest five bars."""
     inputs = Inputs(spark, data_dir, through=day)
-    changes = with_recent_change(with_recency(inputs.closes(), PERFORMANCE_BARS))
-    latest = changes.where((F.col("recency") == 1) & F.col("change_pct").isNotNull())
-    listed = inputs.listings()
+    latest, listed = latest_changes(inputs.closes()), inputs.listings()
     order = [F.desc("change_pct"), "list_position"]
     return with_list_rank(join_by_ticker(listed, latest), listed, order, "performance_rank").select(
         "portfolio_id",
@@ -39,12 +36,13 @@ def benchmark_comparison(
     output: str | None = None,
     benchmark: str = BENCHMARK,
     weeks: int = COMPARISON_WEEKS,
+    day: date | None = None,
 ) -> DataFrame:
     """Compare each portfolio's weekly value with the benchmark over their last shared weeks, both indexed to 100.
 
-    Publishes the series for the weekly report's chart as ``comparison``.
+    Publishes the series for the weekly report's chart as ``comparison``. With a ``day``, later bars are left out.
     """
-    comparison = _comparison(Inputs(spark, data_dir), benchmark, weeks).drop("weeks_back")
+    comparison = _comparison(Inputs(spark, data_dir, through=day), benchmark, weeks).drop("weeks_back")
     return publish(spark, output, comparison=comparison).read("comparison")
 
 

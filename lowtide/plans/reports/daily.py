@@ -14,7 +14,7 @@ from lowtide.operators.lists import in_list_order
 from lowtide.operators.strategy import RUN
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import CHART_BARS, DEFAULT_DAY
+from lowtide.settings import CHART_BARS, DEFAULT_DAY, RULES, Rules
 from lowtide.sources.store import publish
 
 log = logging.getLogger(__name__)
@@ -38,41 +38,55 @@ def dip_report(
     output: str | None = None,
     day: date = DEFAULT_DAY,
     link_template: str = QUOTE_LINK,
+    rules: Rules = RULES,
+    price_store: str | None = None,
 ) -> DataFrame:
     """Build each portfolio's dip report: its subject line, its count of opportunities and its formatted scorecard.
 
     Publishes ``reports``, and the ``chart_series`` of the flagged tickers. On a weekend it does nothing.
     """
-    inputs = Inputs(spark, data_dir, through=day)
+    inputs = Inputs(spark, data_dir, through=day, rules=rules, price_store=price_store)
     recent = inputs.listed_indicators().where(among_last(CHART_BARS))
     recent = recent.select("ticker", "trade_date", "close_price", "bar_no", "n_bars", "drawdown", "rsi")
     if day.weekday() > FRIDAY:
         log.info("There is no dip report on %s, a weekend day.", day)
-        return _reports(screening.scorecard(inputs.listings(), recent), day, link_template).limit(0)
+        return _reports(screening.scorecard(inputs.listings(), recent, rules), day, link_template).limit(0)
     recent = checkpointed(recent)
-    reports = _reports(screening.scorecard(inputs.listings(), recent), day, link_template)
-    return publish(spark, output, reports=reports, chart_series=screening.chart_series(recent)).read("reports")
+    reports = _reports(screening.scorecard(inputs.listings(), recent, rules), day, link_template)
+    return publish(spark, output, reports=reports, chart_series=screening.chart_series(recent, rules)).read("reports")
 
 
-def briefing_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the briefing of every logged run into the texts of its message, published as ``messages``."""
+def briefing_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None, day: date | None = None, rules: Rules = RULES
+) -> DataFrame:
+    """Turn the briefing of every logged run, or of one day's, into the texts of its message, as ``messages``."""
+    inputs = Inputs(spark, data_dir, through=day, rules=rules)
+    listed = F.when(is_run_of(day), F.struct("ticker", "rsi", "drawdown"))
+    briefings = inputs.replayed_runs(inputs.listed_signals(), listed=listed).where(is_run_of(day))
+    return publish(spark, output, messages=briefings.select(*RUN, *briefing_texts())).read("messages")
+
+
+def is_run_of(day: date | None) -> Column:
+    """Without a day, every run is meant."""
+    return F.col("run_date") == day if day else F.lit(True)
+
+
+def briefing_texts() -> list[Column]:
+    """The parts of a run's message, from its state and its array of ``signals``."""
 
     def watchlist_line(signal: Column) -> Column:
         rsi, drawdown = text.two_decimals(signal.rsi), text.percent(signal.drawdown)
         return text.fill(_WATCHLIST_LINE, ticker=signal.ticker, rsi=rsi, drawdown=drawdown)
 
-    inputs = Inputs(spark, data_dir)
     day = F.col("run_date")
-    messages = inputs.replayed_runs(inputs.signals(), listed=F.struct("ticker", "rsi", "drawdown")).select(
-        *RUN,
+    return [
         text.fill(_BRIEFING_SUBJECT, day=text.long_date(day)).alias("subject"),
         text.weekday_and_date(day).alias("day_text"),
         F.when(F.col("is_new_best"), _NEW_BEST).otherwise(_NO_NEWS).alias("status"),
         text.cash(F.col("cash")).alias("cash_text"),
         best_signal_text(F.col("best")).alias("best_text"),
         text.lines(F.col("signals"), watchlist_line).alias("watchlist_text"),
-    )
-    return publish(spark, output, messages=messages).read("messages")
+    ]
 
 
 def best_signal_text(best: Column) -> Column:

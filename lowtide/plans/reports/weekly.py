@@ -1,11 +1,13 @@
-"""The Friday report: its facts, and its text."""
+"""The Friday report: its facts, its text, and the data of its comparison chart."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions import text
 from lowtide.functions.dates import is_friday, week_end
-from lowtide.functions.formulas import in_dip
+from lowtide.functions.formulas import is_official
 from lowtide.functions.windows import later
 from lowtide.operators import screening
 from lowtide.operators.bars import KEY
@@ -14,11 +16,11 @@ from lowtide.operators.lists import in_list_order, rows_of_runs
 from lowtide.operators.rewriting import model_reply
 from lowtide.operators.sessions import carried_forward, numbered
 from lowtide.operators.strategy import RUN, best_columns
-from lowtide.operators.valuation import with_recent_change
+from lowtide.operators.valuation import against_benchmark_as_of, with_recent_change
 from lowtide.plans.inputs import Inputs
-from lowtide.plans.reports.daily import best_signal_text
+from lowtide.plans.reports.daily import best_signal_text, is_run_of
 from lowtide.session import checkpointed
-from lowtide.settings import OFFICIAL
+from lowtide.settings import BENCHMARK, COMPARISON_WEEKS, RULES, Rules
 from lowtide.sources.store import publish
 
 # Wording of the weekly report.
@@ -30,7 +32,7 @@ _REPORT = """\
 - Cash ready to deploy: {cash}
 - Best signal this month: {best}
 
-## Today's dip signals
+## Dip signals
 {signals}
 
 ## Listed tickers over five bars
@@ -44,30 +46,30 @@ _REPORT = """\
 
 ## Plan
 {plan}"""
-_SIGNAL_LINE = "- {ticker} at {price} (RSI: {rsi})"
+_LOG_HEADING = "The following dip signals were observed this week:"
+_LOG_LINE = "- {day}: {ticker} at {price} (RSI: {rsi})"
+_EMPTY_LOG = "No official dip signals were identified this week."
 _PERFORMANCE_LINE = "- {ticker}: {change}%"
-_PLAN_WITH_BEST = "Hold the cash, and look for an entry in {ticker} below {price}."
-_PLAN_WITHOUT = "Hold the cash, and wait for a dip signal."
+_PLAN_WITH_BEST = "Continue to hold our {cash} cash, looking for an entry in {ticker} below {price}."
+_PLAN_WITHOUT = "Continue to hold our {cash} cash and wait for a compelling dip signal to emerge."
 _NOTHING = "None."
 _INSTRUCTION = (
     "Rewrite this weekly portfolio report as short, plain Markdown prose. Use only the facts given. "
     "Keep both chart placeholders in square brackets, each on a line of its own.\n\n"
 )
-
-# The chart placeholders, each with the spellings in which a model may return it.
-_PLACEHOLDERS = {
-    "[CHART_PORTFOLIO_HEALTH]": r"(?i)\[CHART_?PORTFOLIO_?HEALTH\]",
-    "[CHART_PERFORMANCE_COMPARISON]": r"(?i)\[CHART_?PERFORMANCE_?COMPARISON\]",
-}
+_PLACEHOLDERS = ("[CHART_PORTFOLIO_HEALTH]", "[CHART_PERFORMANCE_COMPARISON]")
 
 
-def weekly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def weekly_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, day: date | None = None, rules: Rules = RULES
+) -> DataFrame:
     """Build the facts of every Friday run's report: cash, best signal, signals, ticker performance and the plan.
 
-    Publishes ``summaries``. Portfolios without holdings get no report, and are listed in ``skipped_portfolios``.
+    Publishes ``summaries``, of one Friday if a ``day`` is given. Portfolios without holdings get no report, and are
+    listed in ``skipped_portfolios``.
     """
-    inputs = Inputs(spark, data_dir)
-    summaries = _friday_facts(inputs).select(
+    inputs = Inputs(spark, data_dir, through=day, rules=rules)
+    summaries = _friday_facts(inputs, day).select(
         *RUN,
         "cash",
         *best_columns(("date", "ticker", "price")),
@@ -75,25 +77,31 @@ def weekly_summary(spark: SparkSession, data_dir: str, output: str | None = None
         "performance",
         F.when(F.col("best").isNull(), "wait_for_signal").otherwise("wait_for_lower_price").alias("plan"),
     )
-    skipped = _fridays(inputs).select("portfolio_id").distinct().join(_holders(inputs), "portfolio_id", "left_anti")
+    due = _fridays(inputs, day).select("portfolio_id").distinct()
+    skipped = due.join(inputs.holders(), "portfolio_id", "left_anti")
     return publish(spark, output, summaries=summaries, skipped_portfolios=skipped).read("summaries")
 
 
 def weekly_report_narrative(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | None = None,
+    day: date | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Write every Friday run's report in Markdown, with placeholders for its two charts, as ``reports``.
 
     The facts are laid out by a template. A language ``model``, named as ``package.module:function``, then rewrites
     each draft as prose. Without one, or where it fails, the draft stands; ``written_by`` tells which happened.
+    Give a ``day`` to write, and to ask the model for, only that Friday's reports.
     """
-    reports = _friday_facts(Inputs(spark, data_dir)).withColumn("draft", _draft())
+    reports = _friday_facts(Inputs(spark, data_dir, through=day, rules=rules), day).withColumn("draft", _draft())
     reply = model_reply(F.concat(F.lit(_INSTRUCTION), "draft"), model) if model else F.lit(None).cast("string")
     reports = reports.withColumn("reply", reply)
-    for placeholder, spellings in _PLACEHOLDERS.items():
-        appended = F.concat("reply", F.lit(f"\n\n{placeholder}"))
-        respelled = F.regexp_replace("reply", spellings, placeholder)
-        reports = reports.withColumn("reply", F.when(F.col("reply").rlike(spellings), respelled).otherwise(appended))
+    for placeholder in _PLACEHOLDERS:
+        if_left_out = F.when(F.col("reply").contains(placeholder), "").otherwise(f"\n\n{placeholder}")
+        reports = reports.withColumn("reply", F.concat("reply", if_left_out))
     reports = reports.select(
         *RUN,
         text.fill(_SUBJECT, day=text.long_date(F.col("run_date"))).alias("subject"),
@@ -103,23 +111,55 @@ def weekly_report_narrative(
     return publish(spark, output, reports=reports).read("reports")
 
 
-def _fridays(inputs: Inputs) -> DataFrame:
-    return inputs.table("runs").where(is_friday("run_date")).select(*RUN).distinct()
+def weekly_report_comparisons(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    benchmark: str = BENCHMARK,
+    weeks: int = COMPARISON_WEEKS,
+) -> DataFrame:
+    """Give every past Friday report the data of its chart: portfolio against benchmark, as of that Friday.
+
+    Publishes ``comparisons``, in which a report finds its series by its portfolio and run date.
+    """
+    inputs = Inputs(spark, data_dir)
+    reports = _fridays(inputs).join(inputs.sound_states(), "portfolio_id", "left_semi")
+    series = against_benchmark_as_of(reports, inputs.positions(), inputs.closes(), inputs.closes(benchmark), weeks)
+    return publish(spark, output, comparisons=series.sortWithinPartitions(*RUN, "week_end")).read("comparisons")
+
 
+def plan_text() -> Column:
+    """What the owner should do next, from a run's state."""
+    best, cash = F.col("best"), text.cash(F.col("cash"))
+    with_best = text.fill(_PLAN_WITH_BEST, cash=cash, ticker=best.ticker, price=text.price(best.price))
+    return F.coalesce(with_best, text.fill(_PLAN_WITHOUT, cash=cash))
 
-def _holders(inputs: Inputs) -> DataFrame:
-    return inputs.table("holdings").select("portfolio_id").distinct()
 
+def log_text(official_signals: Column) -> Column:
+    """The log of a run's array of official signals."""
 
-def _friday_facts(inputs: Inputs) -> DataFrame:
+    def line(signal: Column) -> Column:
+        price, rsi = text.price(signal.price), text.two_decimals(signal.rsi)
+        return text.fill(_LOG_LINE, day=F.col("run_date"), ticker=signal.ticker, price=price, rsi=rsi)
+
+    return F.coalesce(F.concat(F.lit(f"{_LOG_HEADING}\n"), text.lines(official_signals, line)), F.lit(_EMPTY_LOG))
+
+
+def _fridays(inputs: Inputs, day: date | None = None) -> DataFrame:
+    return inputs.runs().where(is_friday("run_date") & is_run_of(day)).select(*RUN).distinct()
+
+
+def _friday_facts(inputs: Inputs, day: date | None) -> DataFrame:
     """Each Friday run of a portfolio with holdings: its state, official ``signals`` and ranked ``performance``."""
     bars = _reported_bars(inputs)
-    reported = F.when(is_friday("run_date"), F.struct("ticker", "price", "rsi"))
-    opening = inputs.sound_states().join(_holders(inputs), "portfolio_id", "left_semi")
+    is_reported = is_friday("run_date") & is_run_of(day)
+    reported = F.when(is_reported, F.struct("ticker", "price", "rsi"))
+    opening = inputs.sound_states().join(inputs.holders(), "portfolio_id", "left_semi")
+    official = screening.signals(bars, inputs.rules).where("is_official")
     return (
-        inputs.replayed_runs(screening.signals(bars).where("is_official"), opening=opening, listed=reported)
-        .where(is_friday("run_date"))
-        .join(_performance(inputs, bars.where("ends_week")), list(RUN), "left")
+        inputs.replayed_runs(official, opening=opening, listed=reported)
+        .where(is_reported)
+        .join(_performance(inputs.listings(), _fridays(inputs, day), bars.where("ends_week")), list(RUN), "left")
         .withColumn("performance", F.coalesce("performance", F.array()))
     )
 
@@ -127,14 +167,14 @@ def _friday_facts(inputs: Inputs) -> DataFrame:
 def _reported_bars(inputs: Inputs) -> DataFrame:
     """From one pass over the prices, the only bars that matter: official signals, and the last of each week."""
     ends_week = ~week_end("trade_date").eqNullSafe(week_end(later("trade_date")))
-    screened = screen_indicators(with_recent_change(inputs.closes()).withColumn("ends_week", ends_week))
-    kept = screened.where(F.col("ends_week") | in_dip(*OFFICIAL))
+    changes = with_recent_change(inputs.of_listed_tickers(inputs.closes()))
+    screened = screen_indicators(changes.withColumn("ends_week", ends_week), inputs.rules)
+    kept = screened.where(F.col("ends_week") | is_official(inputs.rules))
     return checkpointed(kept.select(*KEY, "close_price", "bar_no", "drawdown", "rsi", "change_pct", "ends_week"))
 
 
-def _performance(inputs: Inputs, last_bars_of_weeks: DataFrame) -> DataFrame:
+def _performance(listed: DataFrame, fridays: DataFrame, last_bars_of_weeks: DataFrame) -> DataFrame:
     """Per Friday run, its listed tickers by their five-bar change as of that day, best first."""
-    listed, fridays = inputs.listings(), _fridays(inputs)
     report_days = checkpointed(numbered(fridays.select(F.col("run_date").alias("session_date"))))
     changes = (
         carried_forward(last_bars_of_weeks.select(*KEY, "change_pct"), report_days)
@@ -147,21 +187,15 @@ def _performance(inputs: Inputs, last_bars_of_weeks: DataFrame) -> DataFrame:
 
 
 def _draft() -> Column:
-    def signal_line(signal: Column) -> Column:
-        price, rsi = text.price(signal.price), text.two_decimals(signal.rsi)
-        return text.fill(_SIGNAL_LINE, ticker=signal.ticker, price=price, rsi=rsi)
-
     def performance_line(result: Column) -> Column:
         return text.fill(_PERFORMANCE_LINE, ticker=result.ticker, change=text.two_decimals(result.change_pct))
 
-    best = F.col("best")
-    plan = text.fill(_PLAN_WITH_BEST, ticker=best.ticker, price=text.price(best.price))
     return text.fill(
         _REPORT,
         day=text.long_date(F.col("run_date")),
         cash=text.cash(F.col("cash")),
-        best=F.coalesce(best_signal_text(best), F.lit(_NOTHING)),
-        signals=F.coalesce(text.lines(F.col("signals"), signal_line), F.lit(_NOTHING)),
+        best=F.coalesce(best_signal_text(F.col("best")), F.lit(_NOTHING)),
+        signals=log_text(F.col("signals")),
         performance=F.coalesce(text.lines(F.col("performance"), performance_line), F.lit(_NOTHING)),
-        plan=F.coalesce(plan, F.lit(_PLAN_WITHOUT)),
+        plan=plan_text(),
     )

@@ -1,7 +1,6 @@
 """Models learned from past bars. Training ends at a cut-off day, and only later rows are scored."""
 
 import logging
-import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +23,6 @@ log = logging.getLogger(__name__)
 TRAIN_THROUGH = date(2025, 2, 28)
 
 _RANGE_FEATURES = ("last_range", "usual_range", "recent_range", "recent_intraday")
-# A close that has more than halved is either real, or a bad bar that the next one undoes. Such bars are too rare to
-# learn from, so the forecast allows for this share of the way back.
-_COLLAPSE_HEDGE = 0.2
 
 
 def ticker_clusters(spark: SparkSession, data_dir: str, clusters: int = 6) -> DataFrame:
@@ -78,16 +74,17 @@ def true_range_forecast(
 
     The average true range overreacts to single jumps and ignores that volatility returns to a ticker's usual level.
     A linear model blends recent and long-run ranges instead. It learns only from pairs of bars that both lie on or
-    before ``train_through``. Publishes the mean squared errors of model and baseline as ``evaluation``.
+    before ``train_through``. Its features are clipped, so it cannot speak for a close that has more than halved, which
+    keeps the baseline. Publishes the mean squared errors of model and baseline as ``evaluation``.
     """
     history = indicators.with_history(Inputs(spark, data_dir).bars(("high_price", "low_price", "close_price")))
     considered = _with_range_features(history).where(is_screenable() & (F.col("close_price") > 0))
-    bars = checkpointed(considered.select(*KEY, "baseline", "actual", "judged_on", "hedge", *_RANGE_FEATURES))
+    bars = checkpointed(considered.select(*KEY, "baseline", "actual", "judged_on", "has_collapsed", *_RANGE_FEATURES))
 
     known = bars.where(F.col("judged_on") <= train_through)
     examples = known.withColumn("target", clipped(F.col("actual"), 0, 0.5))
     learned = learning.fit_value(examples, _RANGE_FEATURES, "target", fallback=F.col("recent_range"))
-    forecast = (clipped(learned, 0, 1) + F.col("hedge")).alias("forecast")
+    forecast = F.when(F.col("has_collapsed"), F.col("baseline")).otherwise(clipped(learned, 0, 1)).alias("forecast")
     scored = bars.where(F.col("trade_date") > train_through).select(*KEY, "baseline", "actual", forecast)
 
     errors = (F.avg((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_mse") for name in ("forecast", "baseline"))
@@ -98,14 +95,13 @@ def true_range_forecast(
 def _with_range_features(history: DataFrame) -> DataFrame:
     """Add the features, the ``baseline`` and the ``actual`` next range, all as fractions of the price."""
     high, low, close, alpha = F.col("high_price"), F.col("low_price"), F.col("close_price"), span_alpha(ATR_WINDOW)
-    way_back = simple_return(F.col("prev_close"), close)
     ranges = (
         history.withColumn("true_range", indicators.true_range())
         .withColumn("last_range", clipped(F.try_divide("true_range", F.greatest(close, "prev_close")), 0, 0.15))
         .withColumns(
             {
                 "usual_range": so_far(F.avg("last_range")),
-                "hedge": clipped(F.when(way_back > 1, way_back * _COLLAPSE_HEDGE), 0, sys.float_info.max),
+                "has_collapsed": close * 2 < F.col("prev_close"),
                 "actual": F.try_divide(later("true_range"), close),
                 "judged_on": later("trade_date"),
             }

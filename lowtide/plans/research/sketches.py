@@ -53,7 +53,7 @@ def approx_signal_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), _LOG_SKETCH_ENTRIES))
 
     inputs = Inputs(spark, data_dir)
-    seen = rows_of_runs(inputs.official_signals(), inputs.listings(), inputs.table("runs"))
+    seen = rows_of_runs(inputs.listed_official_signals(), inputs.listings(), inputs.table("runs"))
     return seen.groupBy(month_start("run_date").alias("month_start")).agg(
         F.count("*").alias("n_signals"),
         distinct("portfolio_id").alias("approx_portfolios"),

@@ -5,29 +5,27 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.formulas import at_most, in_dip, is_screenable
 from lowtide.functions.validity import REQUIRED_VALUES
-from lowtide.functions.windows import earlier, over_last, rolling_apply
-from lowtide.operators import indicators, sectors
+from lowtide.functions.windows import earlier, rolling_apply
+from lowtide.operators import bars, indicators, sectors
 from lowtide.operators.bars import KEY
-from lowtide.operators.hindsight import closes_by_day_known, indicators_as_first_known
+from lowtide.operators.hindsight import closes_with_versions, restatements
+from lowtide.operators.splits import has_split_in_window
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import HIGH_WINDOW, OFFICIAL, SECTOR_FUND, WATCHLIST
+from lowtide.settings import HIGH_WINDOW, OFFICIAL, RULES, SECTOR_FUND, WATCHLIST, Rules
 from lowtide.sources.tables import value_grid
 
-# Usual numbers of new shares for one old share, and how closely a fall in price must match one of them.
-_SPLIT_RATIOS = (2, 3, 4, 5, 10, 20)
-_SPLIT_TOLERANCE = 0.05
 
-
-def dip_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dip_signals(spark: SparkSession, data_dir: str, rules: Rules = RULES, price_store: str | None = None) -> DataFrame:
     """Screen all tickers on all days for the watchlist, and mark the official dip signals among its entries."""
-    return Inputs(spark, data_dir).signals()
+    return Inputs(spark, data_dir, rules=rules, price_store=price_store).signals()
 
 
 def deepest_dips(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the deepest official dips of each day. Every task cuts its own rows to that many before the shuffle."""
     deepest_first = Window.partitionBy("trade_date").orderBy("drawdown", "price", "ticker")
-    ranked = Inputs(spark, data_dir).official_signals().withColumn("dip_rank", F.row_number().over(deepest_first))
+    official = Inputs(spark, data_dir).signals().where("is_official")
+    ranked = official.withColumn("dip_rank", F.row_number().over(deepest_first))
     top = ranked.where(F.col("dip_rank") <= count)
     return top.select("trade_date", "dip_rank", "ticker", "price", "rsi", "drawdown")
 
@@ -67,40 +65,31 @@ def signal_context(spark: SparkSession, data_dir: str, default_fund: str = SECTO
 
 
 def suspect_signals(
-    spark: SparkSession, data_dir: str, spike_ratio: float = 1.25, longest_window_days: int = 45
+    spark: SparkSession,
+    data_dir: str,
+    spike_ratio: float = 1.25,
+    longest_window_days: int = 45,
+    with_archive: bool = False,
 ) -> DataFrame:
     """List the official signals that may come from the data rather than the market, to be checked before buying.
 
     Prices are not adjusted, so a split within the window looks like a crash. Likewise a single misprinted close can
     set the high, a pause in trading can make the high months old, and a price without volume cannot be bought at.
     """
-    fall = F.try_divide("prev_close", "close_price")
-    looks_like_split = F.least(*(F.abs(fall / ratio - 1) for ratio in _SPLIT_RATIOS)) <= _SPLIT_TOLERANCE
     second_high = rolling_apply("close_price", HIGH_WINDOW, lambda closes: F.sort_array(closes, asc=False)[1])
     doubts = {
-        "follows_split": over_last(F.count_if(F.col("looks_like_split")), HIGH_WINDOW - 1) > 0,
+        "has_split": has_split_in_window(),
         "high_is_spike": F.col("rolling_high") > second_high * spike_ratio,
         "spans_pause": F.datediff("trade_date", earlier("trade_date", HIGH_WINDOW - 1)) > longest_window_days,
         "is_untraded": F.col("volume") == 0,
     }
-    screened = indicators.screen_indicators(Inputs(spark, data_dir).bars(("close_price", "volume")))
-    checked = screened.withColumn("looks_like_split", looks_like_split).withColumns(doubts)
+    inputs = Inputs(spark, data_dir)
+    deliveries = inputs.deliveries_with_archive() if with_archive else inputs.deliveries()
+    checked = indicators.screen_indicators(bars.clean(deliveries, ("close_price", "volume"))).withColumns(doubts)
     suspects = checked.where(in_dip(*OFFICIAL) & F.greatest(*doubts))
     return suspects.select(*KEY, F.col("close_price").alias("price"), "drawdown", *doubts)
 
 
 def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the signals that late or corrected prices created or removed after the day to act on them."""
-    known = closes_by_day_known(Inputs(spark, data_dir).deliveries())
-    final_closes = known.groupBy(*KEY).agg(
-        F.max_by("close_price", "known_on").alias("close_price"),
-        F.max(F.when(F.col("known_on") == F.col("trade_date"), F.col("close_price"))).alias("close_then"),
-    )
-    now = indicators.screen_indicators(final_closes).withColumn("signal_now", in_dip(*OFFICIAL))
-    then = indicators_as_first_known(known).where(in_dip(*OFFICIAL)).select(*KEY, F.lit(True).alias("signal_then"))
-    return (
-        now.join(then, list(KEY), "left")
-        .fillna({"signal_then": False})
-        .where(F.col("signal_then") != F.col("signal_now"))
-        .select(*KEY, "signal_then", "signal_now", "close_then", F.col("close_price").alias("close_now"))
-    )
+    return restatements(closes_with_versions(Inputs(spark, data_dir).deliveries()))

@@ -14,7 +14,7 @@ from lowtide.settings import OFFICIAL
 def run_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every run the signals and watchlist entries of its portfolio's tickers on its own day."""
     inputs = Inputs(spark, data_dir)
-    seen = rows_of_runs(inputs.signals(), inputs.listings(), inputs.table("runs"))
+    seen = rows_of_runs(inputs.listed_signals(), inputs.listings(), inputs.table("runs"))
     return seen.select(*RUN, "ticker", "list_position", "price", "rsi", "drawdown", "is_official")
 
 
@@ -25,7 +25,9 @@ def custom_limit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     limits = {name: F.coalesce(F.nanvl(name, official), official) for name, official in fallbacks.items()}
     owners = inputs.table("portfolios").select("portfolio_id", *limits)
     listed = join_by_portfolio(inputs.listings(), owners, "left").withColumns(limits)
-    seen = rows_of_runs(inputs.indicators(), listed, inputs.table("runs")).where(in_dip(*map(F.col, limits)))
+    loosest = owners.agg(*(F.greatest(F.max(limit), fallbacks[name]) for name, limit in limits.items())).first()
+    candidates = inputs.listed_indicators().where(in_dip(*loosest))
+    seen = rows_of_runs(candidates, listed, inputs.table("runs")).where(in_dip(*map(F.col, limits)))
     return seen.select(*RUN, "ticker", F.col("close_price").alias("price"), "rsi", "drawdown", *limits)
 
 
@@ -33,12 +35,12 @@ def best_signal_of_day(spark: SparkSession, data_dir: str, best_by: Measure = "p
     """Count each run's signals and pick the best official one: the lowest in price, or else in rsi or drawdown."""
     inputs = Inputs(spark, data_dir)
     runs = inputs.table("runs")
-    summaries = summarise_runs(runs, rows_of_runs(inputs.signals(), inputs.listings(), runs), best_by)
+    summaries = summarise_runs(runs, rows_of_runs(inputs.listed_signals(), inputs.listings(), runs), best_by)
     return summaries.select(*RUN, "n_signals", "n_watchlist", "candidate.*").drop("date")
 
 
 def weekly_signal_log(spark: SparkSession, data_dir: str, today_only: bool = False) -> DataFrame:
     """List for every run the official signals of its week so far, also those of days on which it did not run."""
     inputs = Inputs(spark, data_dir)
-    entries = week_to_date_log(inputs.official_signals(), inputs.listings(), inputs.table("runs"), today_only)
+    entries = week_to_date_log(inputs.listed_official_signals(), inputs.listings(), inputs.table("runs"), today_only)
     return entries.select(*RUN, "signal_date", "ticker", "entry_no", "price", "rsi")

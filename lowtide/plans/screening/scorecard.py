@@ -8,33 +8,31 @@ from pyspark.sql import functions as F
 from lowtide.operators import screening
 from lowtide.operators.skew import join_by_ticker
 from lowtide.plans.inputs import Inputs
-from lowtide.settings import CHART_BARS, DEFAULT_DAY, OFFICIAL, Limits
+from lowtide.settings import CHART_BARS, DEFAULT_DAY, RULES, Rules
 
 
 def dip_scorecard(
-    spark: SparkSession,
-    data_dir: str,
-    day: date = DEFAULT_DAY,
-    drawdown_limit: float = OFFICIAL.drawdown,
-    rsi_limit: float = OFFICIAL.rsi,
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, rules: Rules = RULES, price_store: str | None = None
 ) -> DataFrame:
     """Score every listed ticker of every portfolio at its latest bar, however old: drawdown, RSI, trend, buy flag."""
-    inputs = Inputs(spark, data_dir, through=day)
-    return screening.scorecard(inputs.listings(), inputs.indicators(), Limits(drawdown_limit, rsi_limit))
+    inputs = Inputs(spark, data_dir, through=day, rules=rules, price_store=price_store)
+    return screening.scorecard(inputs.listings(), inputs.listed_indicators(), rules)
 
 
-def todays_signals(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
+def todays_signals(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, rules: Rules = RULES, price_store: str | None = None
+) -> DataFrame:
     """List what each portfolio can act on today: unlike the scorecard, a ticker needs a bar of that very day."""
-    inputs = Inputs(spark, data_dir, through=day)
-    seen = join_by_ticker(inputs.listings(), inputs.signals().where(F.col("trade_date") == day))
+    inputs = Inputs(spark, data_dir, through=day, rules=rules, price_store=price_store)
+    seen = join_by_ticker(inputs.listings(), inputs.listed_signals().where(F.col("trade_date") == day))
     return seen.select(
         "portfolio_id", "ticker", "list_position", "trade_date", "price", "rsi", "drawdown", "is_official"
     )
 
 
 def trailing_indicator_series(
-    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, chart_bars: int = CHART_BARS
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, chart_bars: int = CHART_BARS, rules: Rules = RULES
 ) -> DataFrame:
     """Give the chart series of drawdown and RSI for each ticker that the scorecard flags for anyone."""
-    inputs = Inputs(spark, data_dir, through=day)
-    return screening.chart_series(inputs.listed_indicators(), bars=chart_bars)
+    inputs = Inputs(spark, data_dir, through=day, rules=rules)
+    return screening.chart_series(inputs.listed_indicators(), rules, chart_bars)

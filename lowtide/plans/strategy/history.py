@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from lowtide.operators import strategy
 from lowtide.operators.asof import join_one_series
+from lowtide.operators.lists import rows_of_runs
 from lowtide.operators.skew import join_by_ticker
 from lowtide.operators.strategy import RUN, best_columns
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import BENCHMARK, MONTHLY_FUNDING
+from lowtide.settings import BENCHMARK, MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.state_json import is_corrupt
 from lowtide.sources.store import Store
 
@@ -22,26 +23,37 @@ def cash_ledger(spark: SparkSession, data_dir: str, funding: float = MONTHLY_FUN
 
 
 def daily_briefing(
-    spark: SparkSession, data_dir: str, output: str | None = None, funding: float = MONTHLY_FUNDING
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    funding: float = MONTHLY_FUNDING,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Give every logged run its briefing: cash, the month's best signal and the watchlist.
 
-    A store that already has ``briefings`` is only extended, from the state that they record. ``skipped_runs`` lists
-    the runs of unknown portfolios and of those with corrupt state.
+    Briefings always follow the prices as they are known now. In a store that already has ``briefings``, a portfolio
+    resumes from the state that they record, at its first run that is new or whose signals a correction has changed.
+    ``skipped_runs`` lists the runs of unknown portfolios and of those with corrupt state.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    inputs, store = Inputs(spark, data_dir, rules=rules), Store(spark, output)
     states = checkpointed(inputs.states())
-    runs, opening = inputs.table("runs"), states.where(~is_corrupt())
+    runs, opening = inputs.runs(), states.where(~is_corrupt())
     store.overwrite("skipped_runs", strategy.runs_without_state(runs, states))
+
+    seen = rows_of_runs(inputs.listed_signals(), inputs.listings(), runs)
+    summaries = strategy.summarise_runs(runs, seen, listed=F.col("ticker"))
+    summaries = checkpointed(summaries.withColumn("signals_hash", F.xxhash64("n_signals", "candidate", "signals")))
     if "briefings" in store:
         recorded = {"last_funded_month": F.month("run_date"), "best": strategy.best_struct()}
-        runs, opening = map(checkpointed, strategy.resume(runs, opening, store.read("briefings").withColumns(recorded)))
-    briefings = inputs.replayed_runs(inputs.signals(), runs, opening, funding, listed=F.col("ticker")).select(
-        *RUN, "cash", "is_new_best", *best_columns(), "n_signals", F.col("signals").alias("watchlist")
+        still_true = store.read("briefings").join(summaries, [*RUN, "signals_hash"], "left_semi")
+        due, opening = map(checkpointed, strategy.resume(runs, opening, still_true.withColumns(recorded)))
+        summaries = summaries.join(due, list(RUN), "left_semi")
+    briefings = strategy.apply_listing_runs(summaries, opening, funding).select(
+        *RUN, "cash", "is_new_best", *best_columns(), "n_signals", F.col("signals").alias("watchlist"), "signals_hash"
     )
     store.upsert("briefings", briefings, RUN)
     store.commit()
-    return store.read("briefings")
+    return store.read("briefings").drop("signals_hash")
 
 
 def monthly_best_signal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +80,13 @@ def first_signal_outcomes(
     An owner could really have made these purchases, so this is the tradable counterpart of the monthly best entries.
     """
     inputs = Inputs(spark, data_dir)
-    found = inputs.replayed_runs(inputs.official_signals()).where("is_new_best")
+    found = inputs.replayed_runs(inputs.listed_official_signals()).where("is_new_best")
     firsts = found.groupBy("portfolio_id", "period_no").agg(F.min_by("best", "run_date").alias("first"))
     return _staked(inputs, firsts.select("portfolio_id", "first.*"), benchmark, stake)
 
 
 def _periods(inputs: Inputs) -> DataFrame:
-    by_period = inputs.replayed_runs(inputs.official_signals()).groupBy("portfolio_id", "period_no")
+    by_period = inputs.replayed_runs(inputs.listed_official_signals()).groupBy("portfolio_id", "period_no")
     return by_period.agg(
         F.min("run_date").alias("first_run"),
         F.max("run_date").alias("last_run"),

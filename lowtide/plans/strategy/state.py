@@ -1,7 +1,8 @@
 """Loading, advancing and saving each portfolio's JSON state.
 
-A state store has the table ``state_files`` with ``portfolio_id``, ``last_run_date`` and the JSON ``body``. Bodies
-that are corrupt, or belong to a closed portfolio, stay in it untouched. ``corrupt_states`` lists the former.
+A state store has the table ``state_files`` with ``portfolio_id``, ``last_run_date``, the JSON ``body``, and the
+``opening_body`` from which that day started. Bodies that are corrupt, or belong to a closed portfolio, stay in it
+untouched. ``corrupt_states`` lists the former.
 """
 
 from datetime import date
@@ -9,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.operators.skew import join_by_ticker
+from lowtide.operators.skew import join_by_portfolio, join_by_ticker
 from lowtide.operators.strategy import RUN, Measure, apply_runs, best_columns, closing_state, summarise_runs
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import DEFAULT_DAY, MONTHLY_FUNDING
+from lowtide.settings import DEFAULT_DAY, MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.state_json import is_corrupt, parse_state, state_text
 from lowtide.sources.store import Store, publish
 
@@ -35,29 +36,46 @@ def daily_strategy_run(
     day: date = DEFAULT_DAY,
     funding: float = MONTHLY_FUNDING,
     best_by: Measure = "price",
+    rules: Rules = RULES,
+    price_store: str | None = None,
 ) -> DataFrame:
     """Run one day for every portfolio: load its state, fund a new month, screen, update the best signal, and save.
 
-    ``output`` is the state store; while it is empty, state comes from the input tables. The day's ``briefings`` and
-    the new state are committed together. Repeating a day funds nothing twice, and a portfolio that has already run
-    for a later day is left as it is.
+    ``output`` is the state store; while it is empty, state comes from the input tables. The day's ``briefings``, the
+    rows of each portfolio's latest ``watchlists`` and the new state are committed together. A day that is repeated
+    starts again from the state with which it opened, and a portfolio that has run for a later day is left as it is.
     """
-    inputs, store = Inputs(spark, data_dir, through=day), Store(spark, output)
+    inputs, store = Inputs(spark, data_dir, through=day, rules=rules, price_store=price_store), Store(spark, output)
+    briefings, _ = advance_one_day(inputs, store, day, funding, best_by)
+    store.commit()
+    summary = ("was_funded", "cash", "last_funded_month", "n_signals", "n_watchlist", "is_new_best")
+    return briefings.select("portfolio_id", *summary, *best_columns())
+
+
+def advance_one_day(
+    inputs: Inputs, store: Store, day: date, funding: float, best_by: Measure
+) -> tuple[DataFrame, DataFrame]:
+    """Write a day's run to a state store without committing, and return the day's briefings and watchlist rows."""
     saved = store.read("state_files") if "state_files" in store else _before_any_run(inputs)
-    states = checkpointed(inputs.states(saved))
+    body = F.when(F.col("last_run_date") == day, F.col("opening_body")).otherwise(F.col("body"))
+    states = checkpointed(inputs.states(saved.withColumn("body", body)))
     due = states.where(~is_corrupt() & F.coalesce(F.col("last_run_date") <= day, F.lit(True)))
 
+    signals = inputs.listed_signals().where(F.col("trade_date") == day).withColumnRenamed("trade_date", "run_date")
+    listed = join_by_portfolio(inputs.listings(), due.select("portfolio_id"), "left_semi")
+    watchlists = join_by_ticker(listed, signals)
+    if "watchlists" in store:
+        of_others = join_by_portfolio(store.read("watchlists"), due.select("portfolio_id"), "left_anti")
+        watchlists = watchlists.unionByName(of_others)
+    seen = store.overwrite("watchlists", watchlists).where(F.col("run_date") == day)
+
     runs = due.select("portfolio_id", F.lit(day).alias("run_date"))
-    signals = inputs.signals().where(F.col("trade_date") == day).withColumnRenamed("trade_date", "run_date")
-    seen = join_by_ticker(inputs.listings(), signals)
-    summaries = summarise_runs(runs, seen, best_by, F.struct("ticker", "price", "rsi", "drawdown", "is_official"))
-    applied = apply_runs(summaries, due, funding, best_by)
-    briefings = store.upsert("briefings", applied.drop("period_no").withColumnRenamed("signals", "watchlist"), RUN)
-
-    untouched = saved.join(due, "portfolio_id", "left_anti")
-    _save(store, briefings.withColumnRenamed("run_date", "last_run_date"), untouched, _corrupt(states))
-    summary = ("was_funded", "cash", "last_funded_month", "n_signals", "n_watchlist", "is_new_best")
-    return briefings.select("portfolio_id", *summary, *best_columns())
+    applied = apply_runs(summarise_runs(runs, seen, best_by), due, funding, best_by)
+    briefings = store.upsert("briefings", applied.drop("period_no"), RUN)
+    opened_with = due.select("portfolio_id", F.col("body").alias("opening_body"))
+    advanced = briefings.withColumnRenamed("run_date", "last_run_date").join(opened_with, "portfolio_id")
+    _save(store, advanced, saved.join(due, "portfolio_id", "left_anti"), _corrupt(states))
+    return briefings, seen
 
 
 def save_strategy_state(
@@ -70,9 +88,11 @@ def save_strategy_state(
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     states = checkpointed(inputs.states())
     opening = states.where(~is_corrupt())
-    applied = inputs.replayed_runs(inputs.official_signals(), opening=opening, funding=funding)
+    applied = inputs.replayed_runs(inputs.listed_official_signals(), opening=opening, funding=funding)
     untouched = _before_any_run(inputs).join(opening, "portfolio_id", "left_anti")
-    saved = _save(store, closing_state(opening, applied), untouched, _corrupt(states))
+    closing = closing_state(opening, applied).withColumn("opening_body", state_text())
+    saved = _save(store, closing, untouched, _corrupt(states))
+    store.commit()
     reloaded = parse_state(saved.join(opening, "portfolio_id", "left_semi"))
     return reloaded.select(
         "portfolio_id", "last_run_date", "cash", "last_funded_month", *best_columns(), F.col("body").alias("state_json")
@@ -80,15 +100,14 @@ def save_strategy_state(
 
 
 def _before_any_run(inputs: Inputs) -> DataFrame:
-    return inputs.table("state_files").withColumn("last_run_date", F.lit(None).cast("date"))
+    never_run = {"last_run_date": F.lit(None).cast("date"), "opening_body": F.lit(None).cast("string")}
+    return inputs.table("state_files").withColumns(never_run)
 
 
 def _save(store: Store, advanced: DataFrame, untouched: DataFrame, corrupt: DataFrame) -> DataFrame:
-    rewritten = advanced.select("portfolio_id", "last_run_date", state_text().alias("body"))
+    rewritten = advanced.select("portfolio_id", "last_run_date", state_text().alias("body"), "opening_body")
     store.overwrite("corrupt_states", corrupt)
-    saved = store.overwrite("state_files", rewritten.unionByName(untouched))
-    store.commit()
-    return saved
+    return store.overwrite("state_files", rewritten.unionByName(untouched))
 
 
 def _corrupt(states: DataFrame) -> DataFrame:

@@ -20,11 +20,34 @@ HIGH_WINDOW = 20
 RSI_WINDOW = 14
 ATR_WINDOW = 14
 VOLUME_WINDOW = 20
-MIN_SCREEN_BARS = 21
 CHART_BARS = 120
 PERFORMANCE_BARS = 5
 OUTCOME_BARS = 10
 
+
+class Rules(NamedTuple):
+    """The limits and window lengths of the dip screen."""
+
+    drawdown_limit: float = OFFICIAL.drawdown
+    rsi_limit: float = OFFICIAL.rsi
+    watch_drawdown_limit: float = WATCHLIST.drawdown
+    watch_rsi_limit: float = WATCHLIST.rsi
+    high_window: int = HIGH_WINDOW
+    rsi_window: int = RSI_WINDOW
+
+    @property
+    def min_bars(self) -> int:
+        """A bar is screened once both indicators have had their windows before it."""
+        return max(self.high_window, self.rsi_window) + 1
+
+    @property
+    def windows(self) -> list[int]:
+        return [self.high_window, self.rsi_window]
+
+
+RULES = Rules()
+MIN_SCREEN_BARS = RULES.min_bars
+
 # Reach of the metrics export and of the benchmark comparison.
 LOOKBACK_DAYS = 180
 COMPARISON_WEEKS = 12

@@ -1,16 +1,28 @@
 """Declared schemas of the input tables, as column name to type. Timestamps are UTC, stored without a zone."""
 
+_DELIVERY = {
+    "ticker": "string",
+    "trade_date": "date",
+    "open_price": "double",
+    "high_price": "double",
+    "low_price": "double",
+    "close_price": "double",
+    "volume": "double",
+    "fetched_at": "timestamp_ntz",
+}
+
 COLUMNS = {
     # Every delivery of a daily bar by the main price source, repeats and corrections included.
-    "raw_bars": {
+    "raw_bars": _DELIVERY,
+    # Further deliveries of that source, seldom fetched again, so that most splits still show in them.
+    "archived_bars": _DELIVERY,
+    # Announced splits and dividends, in the order of their entry.
+    "corporate_actions": {
+        "action_id": "bigint",
         "ticker": "string",
-        "trade_date": "date",
-        "open_price": "double",
-        "high_price": "double",
-        "low_price": "double",
-        "close_price": "double",
-        "volume": "double",
-        "fetched_at": "timestamp_ntz",
+        "ex_date": "date",
+        "split_ratio": "double",
+        "dividend": "double",
     },
     # CSV downloads of one ticker each, not yet parsed.
     "feed_files": {"file_id": "bigint", "ticker": "string", "fetched_at": "timestamp_ntz", "body": "string"},
@@ -50,4 +62,6 @@ COLUMNS = {
 }
 
 # Columns that an input may leave out. They are then read as null.
-OPTIONAL_COLUMNS = frozenset({"open_price", "sector_ticker", "portfolio_name", "drawdown_limit", "rsi_limit"})
+OPTIONAL_COLUMNS = frozenset(
+    {"open_price", "dividend", "sector_ticker", "portfolio_name", "drawdown_limit", "rsi_limit"}
+)

@@ -10,7 +10,7 @@ Nothing is ever deleted or changed in place. ``unused_folders`` tells a retentio
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # When appends or upserts have left a table in this many folders, its small ones are rewritten as one.
 MAX_FOLDERS = 12
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Store:
     """The tables at one location. Writes are visible to this object at once, and to others after ``commit``.
@@ -42,14 +44,15 @@ class Store:
         newest = files.matching_names(spark, f"{self.location}/_commits/*.json", last=1)
         commit = json.loads(files.read_text(spark, f"{self.location}/_commits/{newest[0]}")) if newest else {}
         self._version: int = commit.get("version", 0)
-        self.marks: dict[str, str | int] = commit.get("marks", {})
+        self.marks: dict[str, object] = commit.get("marks", {})
         self._tables: dict[str, dict] = commit.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        return self._combine(name, self._tables[name]["folders"])
+    def read(self, name: str, narrow: Narrowing | None = None) -> DataFrame:
+        """The table. ``narrow`` may pick rows by their key, and is applied to each folder before they are combined."""
+        return self._combine(name, self._tables[name]["folders"], narrow)
 
     def read_or_empty(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         """The table, or no rows of the given column types before its first write."""
@@ -71,18 +74,21 @@ class Store:
         folder = f"{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
         writer.save(f"{self.location}/{name}/{folder}")
-        self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [folder]}
+        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        self._tables[name] = layout | {"folders": [folder]}
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.upsert(name, rows, key=())
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows``, which displace stored rows with the same key. Keys must be unique and not null.
+
+        A table that is partitioned, by columns that follow from the key, has its files sorted by the key.
+        """
         earlier = self._compacted_folders(name) if name in self else []
-        written = self.overwrite(name, rows)
+        written = self.overwrite(name, _laid_out(rows, key, partition_by), partition_by=partition_by)
         self._tables[name]["folders"][:0] = earlier
-        return written
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``rows``, which displace stored rows with the same key. Keys must be unique and not null."""
-        written = self.append(name, rows)
         self._tables[name]["key"] = list(key)
         return written
 
@@ -96,35 +102,42 @@ class Store:
     def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
         return [f"{self.location}/{name}/{folder}" for folder in folders]
 
-    def _load(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _load(self, name: str, folder: str) -> DataFrame:
         table = self._tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.load(self._paths(name, folders), format=table["format"], **FORMAT_OPTIONS[table["format"]])
+        return reader.load(self._paths(name, [folder]), format=table["format"], **FORMAT_OPTIONS[table["format"]])
 
-    def _combine(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _combine(self, name: str, folders: Sequence[str], narrow: Narrowing | None = None) -> DataFrame:
         """The rows of the folders; in a table with a key, only each key's row from the latest folder that has one."""
-        key, (base, *changes) = self._tables[name].get("key"), folders
+        loaded = [self._load(name, folder) for folder in folders]
+        key, (base, *changes) = self._tables[name].get("key"), map(narrow, loaded) if narrow else loaded
         if not (key and changes):
-            return self._load(name, folders)
+            return reduce(DataFrame.union, changes, base)
         numbered = (
-            self._load(name, [folder]).select(*key, F.struct("*").alias("row"), F.lit(number).alias("folder_no"))
-            for number, folder in enumerate(changes)
+            rows.select(*key, F.struct("*").alias("row"), F.lit(number).alias("folder_no"))
+            for number, rows in enumerate(changes)
         )
         changed = reduce(DataFrame.union, numbered).groupBy(*key).agg(F.max_by("row", "folder_no").alias("row"))
-        kept = self._load(name, [base]).join(self._load(name, changes), key, "left_anti")
-        return changed.select("row.*").unionByName(kept)
+        return changed.select("row.*").unionByName(base.join(reduce(DataFrame.union, changes), key, "left_anti"))
 
     def _compacted_folders(self, name: str) -> list[str]:
         """A folder is rewritten only once the later ones have outgrown it, so the bulk of a table rarely is."""
-        folders = self._tables[name]["folders"]
+        table = self._tables[name]
+        folders, partition_by = table["folders"], table.get("partition_by", [])
         if len(folders) < MAX_FOLDERS:
             return folders
         sizes = [files.size_in_bytes(self.spark, path) for path in self.folders(name)]
         first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
-        self.overwrite(name, self._combine(name, folders[first:]))
+        rows = _laid_out(self._combine(name, folders[first:]), table.get("key", []), partition_by)
+        self.overwrite(name, rows, partition_by=partition_by)
         return folders[:first] + self._tables[name]["folders"]
 
 
+def _laid_out(rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *key) if partition_by else rows
+
+
 def publish(spark: SparkSession, location: str | None, **tables: DataFrame) -> Store:
     """Overwrite some tables at a location in one commit. They are written side by side."""
     store = Store(spark, location)

@@ -2,10 +2,6 @@
 
 A table is the file or folder ``<name>.<format>`` in that folder. It is always read with its declared schema.
 In the text formats a value that does not fit its type becomes null, and validation then sets the row aside.
-
-A table of whole files may instead be the folder ``<name>`` with the files themselves, at any depth:
-``feed_files/<ticker>.csv``, ``holding_files/<portfolio_id>.csv`` and, one per portfolio,
-``state_files/<portfolio_id>.json``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,16 +27,6 @@ FORMAT_OPTIONS = {
     },
 }
 
-# For each table of whole files: their extension, and the fact about a file that fills each column.
-_FILE_FOLDERS = {
-    "feed_files": ("csv", {"file_id": "id", "ticker": "name", "fetched_at": "modified", "body": "text"}),
-    "holding_files": ("csv", {"upload_id": "id", "portfolio_id": "name", "uploaded_at": "modified", "body": "text"}),
-    "state_files": ("json", {"portfolio_id": "name", "body": "text"}),
-}
-
-# JSON has no header, so its column names are taken from this many leading records.
-_JSON_RECORDS_CHECKED = 1000
-
 
 class MissingColumnsError(ValueError):
     """An input table lacks columns without which its rows would all be discarded unnoticed."""
@@ -72,14 +58,12 @@ def value_grid(spark: SparkSession, **values: Sequence) -> DataFrame:
 
 def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
     file_format = next((kind for kind in FORMAT_OPTIONS if files.exists(spark, f"{data_dir}/{name}.{kind}")), None)
-    if file_format is None and name in _FILE_FOLDERS and files.exists(spark, f"{data_dir}/{name}"):
-        return _load_whole_files(reader, data_dir, name)
     if file_format is None:
         raise FileNotFoundError(f"{data_dir} has no table {name} as any of {', '.join(FORMAT_OPTIONS)}")
     path = f"{data_dir}/{name}.{file_format}"
 
     declared = COLUMNS[name]
-    present = _stored_columns(spark, path, file_format) or list(declared)
+    present = _stored_columns(spark, path, file_format, list(declared)) or list(declared)
     missing = [column for column in declared if column not in present and column not in OPTIONAL_COLUMNS]
     if missing:
         raise MissingColumnsError(f"{path} lacks the required columns {', '.join(missing)}")
@@ -98,27 +82,15 @@ def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_
     )
 
 
-def _load_whole_files(reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
-    """One row per file. Where the name has to be a portfolio's number, other files are passed over."""
-    extension, columns = _FILE_FOLDERS[name]
-    facts = {
-        "id": F.xxhash64("path", "modificationTime"),
-        "name": F.regexp_extract("path", rf"([^/]*)\.{extension}\z", 1),
-        "modified": F.to_utc_timestamp("modificationTime", F.current_timezone()),
-        "text": F.col("content"),
-    }
-    options = {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": "true"}
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    found = reader.load(f"{data_dir}/{name}", format="binaryFile", schema=schema, **options)
-    typed = (facts[fact].try_cast(COLUMNS[name][column]).alias(column) for column, fact in columns.items())
-    return found.select(*typed).dropna()
-
-
-def _stored_columns(spark: SparkSession, path: str, file_format: str) -> list[str]:
-    """The column names found in a table's files; none while nothing has landed."""
+def _stored_columns(spark: SparkSession, path: str, file_format: str, declared: Sequence[str]) -> list[str]:
+    """The column names found in a table's files; none while nothing has landed.
+
+    JSON has no header, so a declared column is there if any record has it. All other keys count as one.
+    """
     if file_format == "json":
-        keys = spark.read.text(path).limit(_JSON_RECORDS_CHECKED).select(F.explode(F.json_object_keys("value")))
-        return [key for (key,) in keys.distinct().collect()]
+        keys = spark.read.text(path).select(F.explode(F.json_object_keys("value")).alias("key"))
+        names = keys.select(F.when(F.col("key").isin(declared), F.col("key")).otherwise("undeclared"))
+        return [name for (name,) in names.distinct().collect()]
     try:
         return spark.read.load(path, format=file_format, **FORMAT_OPTIONS[file_format]).columns
     except AnalysisException as error:

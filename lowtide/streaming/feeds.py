@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.functions.dates import hour_start
+from lowtide.functions.dates import hour_start, moment
 from lowtide.functions.validity import is_late, is_valid_row
 from lowtide.operators.bars import invalid_rows
-from lowtide.operators.merging import load_downloads, merge_bars
+from lowtide.operators.merging import advance_clock, load_downloads, merge_bars
 from lowtide.operators.skew import spread_join
 from lowtide.sources.downloads import is_ok
 from lowtide.sources.store import Store
 from lowtide.sources.tables import stream_table
-from lowtide.streaming.runner import advance_clock, moment, run_stream
+from lowtide.streaming.runner import run_stream
 
 
 def stream_bar_upserts(
@@ -26,7 +26,7 @@ def stream_bar_upserts(
     Invalid rows go to ``quarantine``.
     """
     deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    return run_stream("bars", deliveries, _absorb_bars, output, poll_seconds).read("bars").drop("outcome")
+    return run_stream("bars", deliveries, _absorb_bars, output, poll_seconds).read("bars").select(*deliveries.columns)
 
 
 def stream_feed_files(

@@ -3,19 +3,22 @@
 Both carry a tail per ticker: its last 19 bars with their running averages, which is all that the next bar needs.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lowtide.functions.formulas import in_dip
+from lowtide.functions.dates import moment
+from lowtide.functions.formulas import is_official
 from lowtide.functions.validity import is_late
 from lowtide.operators import bars, screening
-from lowtide.operators.indicators import SCREEN_COLUMNS, TAIL_BARS, continue_screen_indicators
-from lowtide.operators.merging import earliest_changes, is_changed, merge_bars
+from lowtide.operators.indicators import SCREEN_COLUMNS, continue_screen_indicators
+from lowtide.operators.merging import advance_clock, earliest_changes, merge_bars, stored_rows
 from lowtide.session import checkpointed
-from lowtide.settings import GRACE_DAYS, OFFICIAL
+from lowtide.settings import GRACE_DAYS, RULES, Rules
 from lowtide.sources.store import Store
 from lowtide.sources.tables import empty_table, stream_table
-from lowtide.streaming.runner import advance_clock, moment, run_stream
+from lowtide.streaming.runner import run_stream
 
 _WAITING = {"ticker": "string", "trade_date": "date", "close_price": "double", "fetched_at": "timestamp_ntz"}
 
@@ -26,7 +29,8 @@ def stream_dip_signals(
     output: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
-    feed_has_ended: bool = False,
+    feed_continues: bool = False,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Emit watchlist and official dip alerts as bars arrive, after waiting three days for late rows and corrections.
 
@@ -34,19 +38,17 @@ def stream_dip_signals(
     alert is then appended to ``alerts`` and never revised. Later rows go to ``too_late``, invalid ones to
     ``quarantine``.
 
-    The result also has the alerts of the bars still waiting. They are appended for good only if ``feed_has_ended``,
-    which closes the store to further rows.
+    Returns ``alerts``. Unless the job polls or ``feed_continues``, the files that have landed are the whole feed: the
+    waiting bars then become final too, and the store is closed to further rows.
     """
     deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    store = run_stream("alerts", deliveries, _absorb_into_alerts, output, poll_seconds)
-    if feed_has_ended:
-        _emit_alerts(store, store.read("waiting"))
+    store = run_stream("alerts", deliveries, partial(_absorb_into_alerts, rules=rules), output, poll_seconds)
+    if not (feed_continues or poll_seconds or store.marks.get("feed_has_ended")):
+        _emit_alerts(store, store.read("waiting"), rules)
         store.overwrite("waiting", store.read("waiting").limit(0))
         store.marks["feed_has_ended"] = True
         store.commit()
-    waiting = store.read("waiting")
-    pending = screening.signals(continue_screen_indicators(_tails_for(store, waiting), waiting))
-    return store.read("alerts").union(pending)
+    return store.read("alerts")
 
 
 def stream_latest_indicators(
@@ -55,6 +57,7 @@ def stream_latest_indicators(
     output: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Keep a ``board`` of each ticker's latest drawdown, RSI, trend and buy flag, from rows in any order.
 
@@ -62,10 +65,10 @@ def stream_latest_indicators(
     stored ``bars``. The others are not touched.
     """
     deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    return run_stream("board", deliveries, _absorb_into_board, output, poll_seconds).read("board")
+    return run_stream("board", deliveries, partial(_absorb_into_board, rules=rules), output, poll_seconds).read("board")
 
 
-def _absorb_into_alerts(store: Store, deliveries: DataFrame) -> None:
+def _absorb_into_alerts(store: Store, deliveries: DataFrame, rules: Rules) -> None:
     if store.marks.get("feed_has_ended"):
         raise RuntimeError(f"The alerts at {store.location} were closed, but the feed has delivered more rows.")
 
@@ -78,34 +81,36 @@ def _absorb_into_alerts(store: Store, deliveries: DataFrame) -> None:
     store.append("too_late", valid.where(is_too_late))
 
     candidates = valid.where(~is_too_late).select(*_WAITING).union(store.read_or_empty("waiting", _WAITING))
-    closes = bars.newest(candidates, bars.CLOSE)
-    _emit_alerts(store, closes.where(is_final(after)))
+    closes = checkpointed(bars.newest(candidates, bars.CLOSE))
+    _emit_alerts(store, closes.where(is_final(after)), rules)
     store.overwrite("waiting", closes.where(~is_final(after)))
 
 
-def _emit_alerts(store: Store, final_closes: DataFrame) -> None:
-    screened = checkpointed(continue_screen_indicators(_tails_for(store, final_closes), final_closes))
-    store.append("alerts", screening.signals(screened))
-    _save_tails(store, _tails_for(store, screened).union(screened))
+def _emit_alerts(store: Store, final_closes: DataFrame, rules: Rules) -> None:
+    tails = _tails_for(store, final_closes)
+    screened = checkpointed(continue_screen_indicators(tails, final_closes, rules))
+    store.append("alerts", screening.signals(screened, rules))
+    _save_tails(store, tails.union(screened), rules)
 
 
-def _absorb_into_board(store: Store, deliveries: DataFrame) -> None:
+def _absorb_into_board(store: Store, deliveries: DataFrame, rules: Rules) -> None:
     store.append("quarantine", bars.invalid_rows(deliveries))
     merged = merge_bars(store, deliveries, bars.CLOSE)
     changes = earliest_changes(merged)
     board = store.read_or_empty("board", {"ticker": "string", "trade_date": "date"})
-    corrected = changes.join(board, "ticker").where(F.col("changed_from") <= F.col("trade_date"))
+    is_in_past = F.col("changed_from") <= F.col("trade_date")
+    corrected = checkpointed(changes.join(board, "ticker").where(is_in_past).select("ticker"))
 
     sound_tails = _tails_for(store, changes.join(corrected, "ticker", "left_anti"))
-    newer_closes = merged.where(is_changed()).join(corrected, "ticker", "left_anti")
-    whole_histories = store.read("bars").join(corrected, "ticker", "left_semi")
-    screened = continue_screen_indicators(sound_tails, newer_closes.unionByName(whole_histories))
-    tails = _save_tails(store, sound_tails.union(screened))
+    newer_closes = merged.where("is_changed").join(corrected, "ticker", "left_anti")
+    whole_histories = stored_rows(store, "bars", corrected)
+    screened = continue_screen_indicators(sound_tails, newer_closes.unionByName(whole_histories), rules)
+    tails = _save_tails(store, sound_tails.union(screened), rules)
 
     n_bars = F.max("bar_no").over(Window.partitionBy("ticker")).cast("long")
-    scores = screening.latest_scores(tails.withColumn("n_bars", n_bars))
+    scores = screening.latest_scores(tails.withColumn("n_bars", n_bars), rules)
     columns = ("ticker", "n_bars", "trade_date", "close_price", "drawdown", "rsi", "trend")
-    store.upsert("board", scores.select(*columns, in_dip(*OFFICIAL).alias("is_signal")), ["ticker"])
+    store.upsert("board", scores.select(*columns, is_official(rules).alias("is_signal")), ["ticker"])
 
 
 def _tails_for(store: Store, rows: DataFrame) -> DataFrame:
@@ -115,8 +120,10 @@ def _tails_for(store: Store, rows: DataFrame) -> DataFrame:
     return store.read("tails").join(rows.select("ticker").distinct(), "ticker", "left_semi").select(F.inline("bars"))
 
 
-def _save_tails(store: Store, screened: DataFrame) -> DataFrame:
+def _save_tails(store: Store, screened: DataFrame, rules: Rules) -> DataFrame:
     """Keep the last of each ticker's screened bars in place of its stored ones, and return them."""
+    if store.marks.setdefault("windows", rules.windows) != rules.windows:
+        raise ValueError(f"The averages at {store.location} were made with the windows {store.marks['windows']}.")
     last_bars = F.collect_list(F.struct(*SCREEN_COLUMNS)).alias("bars")
-    tails = bars.with_recency(screened, TAIL_BARS).groupBy("ticker").agg(last_bars)
+    tails = bars.with_recency(screened, max(rules.high_window - 1, 1)).groupBy("ticker").agg(last_bars)
     return store.upsert("tails", tails, ["ticker"]).select(F.inline("bars"))

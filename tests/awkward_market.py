@@ -46,6 +46,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "runs": _runs(chance),
         "trading_sessions": [(day,) for day in _sessions(date(2024, 10, 7), date(2025, 6, 23))],
+        "archived_bars": _archived_bars(),
+        "corporate_actions": _corporate_actions(),
     }
 
 
@@ -181,3 +183,33 @@ def _runs(chance: random.Random) -> list[tuple]:
                 days_later, hour = chance.choice([0] * 8 + [1, 4]), chance.choice([20, 21, 22])
                 rows.append((portfolio_id, day, evening(day, days_later, hour)))
     return rows
+
+
+def _archived_bars() -> list[tuple]:
+    """A halving on a weekend, refetched in part, a reverse split, an unrecorded jump, and a ticker of both tables."""
+    halved, merged, misprinted = date(2025, 2, 1), date(2025, 4, 1), date(2025, 5, 14)
+    days = _sessions(date(2024, 12, 1))
+    traded = {day: (90 + day.day) / (2 if day >= halved else 1) * (10 if day >= merged else 1) for day in days}
+    return [
+        *(delivery("SPLIT", day, close * (4 if day == misprinted else 1)) for day, close in traded.items()),
+        *(delivery("SPLIT", day, traded[day] / 2, evening(halved, 1), open_price=None) for day in days[30:36]),
+        *(delivery("SPLIT", day, traded[day], evening(halved)) for day in days[:3]),
+        *(delivery("MEGA01", day, 0, evening(day, 400)) for day in days[50:52]),
+    ]
+
+
+def _corporate_actions() -> list[tuple]:
+    actions = [
+        ("SPLIT", date(2025, 2, 1), 3, None),
+        ("SPLIT", date(2025, 2, 1), 4, None),
+        ("SPLIT", date(2025, 2, 2), 0.5, None),
+        ("SPLIT", date(2025, 2, 1), None, 0.2),
+        ("SPLIT", date(2025, 4, 1), 0.1, None),
+        *(("SPLIT", date(2025, 4, 1), ratio, None) for ratio in (0, *_FAULTS)),
+        *(("SPLIT", day, 2, None) for day in (None, date(2019, 1, 1), date(2025, 6, 26))),
+        ("MEGA01", date(2025, 3, 3), 2, None),
+        ("MEGA01", date(2025, 3, 3), 1, None),
+        ("MEGA01", date(2025, 2, 13), 5, None),
+        ("split", date(2025, 1, 2), 2, None),
+    ]
+    return [(action_id, *action) for action_id, action in enumerate(actions)]

@@ -100,5 +100,5 @@ def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[
     """
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield lambda work: {name: pool.submit(work, name) for name in names}
+    yield lambda work: {name: pool.submit(work, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)

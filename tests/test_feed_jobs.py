@@ -1,6 +1,7 @@
 """What the price and holdings jobs store, and how they behave when stopped or run again."""
 
 import csv
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -8,17 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from lowtide.catalog import jobs
+from lowtide.operators.merging import stored_rows
 from lowtide.plans.feeds.coverage import market_snapshot
 from lowtide.plans.feeds.downloads import ingest_feed_files, merge_feeds
 from lowtide.plans.feeds.landed import clean_bars, upsert_bars
 from lowtide.plans.indicators.tables import daily_metrics_export, metrics_backfill, refresh_indicators
+from lowtide.plans.inputs import StaleStoreError
 from lowtide.plans.portfolios.holdings import read_holding_files, replace_holdings
-from lowtide.plans.portfolios.values import position_values
+from lowtide.plans.screening.market import dip_signals
 from lowtide.plans.strategy.state import daily_strategy_run
 from lowtide.settings import DEFAULT_DAY
 from lowtide.sources.store import Store
-from tests.awkward_market import awkward_tables
-from tests.comparing import assert_as_defined, defined_result, rows_of
+from tests.comparing import assert_as_defined, assert_rows, defined_result, rows_of
 from tests.tables import delivery, evening, history, listing
 
 
@@ -64,6 +66,21 @@ class TestStoppedAndRepeated:
         if name in ("upsert_bars", "refresh_indicators"):
             assert store.read("quarantine").count() == len(defined_result(awkward_dir, "rejected_bars"))
 
+    @pytest.mark.parametrize(
+        ("name", "job"), [("upsert_bars", daily_metrics_export), ("refresh_indicators", daily_strategy_run)]
+    )
+    def test_other_jobs_can_start_from_the_store(self, spark, outcomes, awkward_dir, name, job):
+        _, store = outcomes[name].result()
+        assert_as_defined(job(spark, awkward_dir, price_store=store.location), awkward_dir, job.__name__)
+
+    @pytest.mark.parametrize("name", ["upsert_bars"])
+    def test_stored_rows_are_picked_out_before_any_shuffle(self, spark, outcomes, capsys, name):
+        _, store = outcomes[name].result()
+        stored_rows(store, "bars", spark.range(500).selectExpr("string(id) AS ticker")).explain()
+        plan = capsys.readouterr().out
+        picks = re.findall(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*- (?:Filter|Project).*\n)*.*FileScan", plan)
+        assert len(picks) == plan.count("FileScan") > 1
+
 
 def test_a_refresh_writes_only_the_affected_rows(spark, tables, output):
     last_day = date(2025, 6, 10)
@@ -75,13 +92,54 @@ def test_a_refresh_writes_only_the_affected_rows(spark, tables, output):
     assert rows_of(written, "ticker", "bar_no") == [("A", 38), ("A", 39), ("A", 40)]
 
 
-def test_jobs_read_maintained_stores_in_place_of_the_deliveries(spark, tables, awkward_dir):
-    data_dir = tables(**awkward_tables())
+def test_a_price_store_is_read_only_on_request_and_refused_when_stale(spark, tables):
+    *before, last = history("A", [100] * 20 + [50])
+    data_dir = tables(raw_bars=before)
     upsert_bars(spark, data_dir, f"{data_dir}/bars")
-    refresh_indicators(spark, data_dir, f"{data_dir}/indicators")
-    tables(raw_bars=[])
-    for job in (daily_metrics_export, daily_strategy_run, position_values):
-        assert_as_defined(job(spark, data_dir), awkward_dir, job.__name__)
+    tables(raw_bars=[*before, last])
+    assert rows_of(dip_signals(spark, data_dir), "price") == [(50,)]
+    with pytest.raises(StaleStoreError):
+        dip_signals(spark, data_dir, price_store=f"{data_dir}/bars")
+
+    # Even a merge that is told to start too late takes in what the store has not seen.
+    upsert_bars(spark, data_dir, f"{data_dir}/bars", fetched_from=date(2026, 1, 1))
+    assert rows_of(dip_signals(spark, tables(raw_bars=[]), price_store=f"{data_dir}/bars"), "price") == [(50,)]
+
+
+def test_a_days_refresh_reads_only_the_last_months_and_an_old_correction_still_lands(spark, tables, output):
+    *known, newest = history("A", [10 + step % 7 for step in range(800)])
+    paused = history("PAUSED", range(10, 40), date(2024, 12, 31))
+    refresh_indicators(spark, tables(raw_bars=known + paused), output, fetched_from=DEFAULT_DAY)
+
+    # The older files are damaged on purpose, so that reading any of them would fail.
+    old_files = {path: path.read_bytes() for path in Path(output).glob("*/*/month=202[34]*/*.parquet")}
+    for path, content in old_files.items():
+        path.write_bytes(bytes(len(content)))
+    refresh_indicators(spark, tables(raw_bars=[*known, *paused, newest]), output, fetched_from=DEFAULT_DAY)
+    for path, content in old_files.items():
+        path.write_bytes(content)
+
+    tomorrow = DEFAULT_DAY + timedelta(days=1)
+    late = [delivery("A", date(2023, 9, 1), 99, evening(tomorrow)), delivery("PAUSED", tomorrow, 5)]
+    for count in (1, 2):
+        data_dir = tables(raw_bars=[*known, *paused, newest, *late[-count:]])
+        columns = ("ticker", "trade_date", "close_price", "drawdown", "rsi")
+        refreshed = refresh_indicators(spark, data_dir, output, fetched_from=tomorrow)
+        assert_rows(rows_of(refreshed, *columns), rows_of(defined_result(data_dir, "screened_bars"), *columns))
+    assert len(old_files) > 30
+
+
+def test_outcomes_compare_with_the_first_load_however_many_merges_follow(spark, tables, output):
+    old, first, second = date(2025, 5, 30), date(2025, 6, 2), date(2025, 6, 3)
+    closes = {"NEW": (None, 1, 1), "BACK": (1, 2, 1), "MOVED": (1, 2, 2), "SAME": (1, 1, None)}
+    deliveries = []
+    for step, fetched_on in enumerate((old, first, second)):
+        delivered = {ticker: seen[step] for ticker, seen in closes.items() if seen[step]}
+        deliveries += [delivery(ticker, old, close, evening(fetched_on)) for ticker, close in delivered.items()]
+        if step:
+            merged = upsert_bars(spark, tables(raw_bars=deliveries), output, fetched_from=fetched_on)
+    expected = {"NEW": "inserted", "BACK": "unchanged", "MOVED": "updated", "SAME": "unchanged"}
+    assert dict(rows_of(merged, "ticker", "outcome")) == expected
 
 
 def test_bad_downloads_are_kept_with_their_text(spark, tables, output):

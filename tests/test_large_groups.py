@@ -1,8 +1,10 @@
 """Operators that split large groups must give what their single-task counterparts give, and really split them."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pyarrow as pa
@@ -10,10 +12,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lowtide.operators import skew
+from lowtide.operators import bars, skew
 from lowtide.operators.components import component_roots
 from lowtide.operators.ordering import exact_medians, with_running_total
+from lowtide.operators.readiness import count_arrivals
+from lowtide.settings import DEFAULT_DAY
 from tests.comparing import assert_rows, rows_of
+from tests.tables import delivery, evening, frame, listing
 
 
 def largest_share(rows):
@@ -63,6 +68,28 @@ class TestHotKeys:
         totals = with_running_total(rows, keys, order, F.col("id"), "total")
         assert rows_of(totals, *expected.columns) == rows_of(expected)
 
+    def test_the_versions_of_a_much_refetched_bar_lie_in_several_tasks(self, spark):
+        instants = [evening(DEFAULT_DAY) + timedelta(seconds=step) for step in range(900)]
+        deliveries = [delivery("A", DEFAULT_DAY, step // 3 % 2, instant) for step, instant in enumerate(instants)]
+        versions = bars.versions(frame(spark, "raw_bars", deliveries))
+        expected = zip(range(1, 301), instants[::3], [*instants[3::3], None])
+        assert sorted(rows_of(versions, "version_no", "valid_from", "valid_to")) == list(expected)
+        assert largest_share(versions) < 0.5
+
+    def test_the_starts_of_one_run_are_counted_in_several_tasks(self, spark, capsys):
+        instants = [evening(DEFAULT_DAY) + timedelta(minutes=5 * step) for step in range(400)]
+        deliveries = frame(spark, "raw_bars", [delivery(f"T{at}", DEFAULT_DAY, 1, at) for at in instants])
+        counts = count_arrivals(
+            frame(spark, "runs", [(1, DEFAULT_DAY, at) for at in instants]),
+            frame(spark, "universe", listing(1, *(f"T{at}" for at in instants))),
+            deliveries.selectExpr("ticker", "trade_date AS run_date", "fetched_at AS arrived_at"),
+        )
+        expected = [(at, step + 1, min(399 - step, 288)) for step, at in enumerate(instants)]
+        assert sorted(rows_of(counts, "started_at", "n_ready", "n_just_missed")) == expected
+        counts.explain()
+        windows = re.findall(r"sum\(n#\w+\) windowspecdefinition\((.*?)specified", capsys.readouterr().out)
+        assert windows and all("range_no" in keys for keys in windows)
+
     def test_medians_are_exact(self, spark):
         chance = random.Random(5)
         groups = {

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from lowtide.plans.indicators.series import dip_trend, rolling_drawdown
+from lowtide.plans.feeds.calendar import session_gaps
+from lowtide.plans.indicators.series import dip_trend, rolling_drawdown, sector_relative_returns
 from lowtide.plans.portfolios.values import portfolio_daily_value
 from lowtide.plans.research.comovement import benchmark_beta
 from lowtide.plans.research.outcomes import dip_episodes, dip_recovery
 from lowtide.plans.research.sweeps import walk_forward_limits
-from lowtide.plans.screening.market import deepest_dips, dip_signals
+from lowtide.plans.screening.market import deepest_dips, dip_signals, restated_signals
 from lowtide.plans.screening.scorecard import dip_scorecard
 from lowtide.plans.strategy.history import monthly_best_signal
 
@@ -27,12 +28,24 @@ def operators(text):
     return re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
 
 
-@pytest.mark.parametrize("job", [dip_signals, dip_trend, dip_episodes, dip_recovery, walk_forward_limits])
+@pytest.mark.parametrize(
+    "job", [dip_signals, dip_trend, dip_episodes, dip_recovery, walk_forward_limits, restated_signals]
+)
 def test_one_scan_and_two_shuffles_serve_any_chain_of_indicators(plan, job):
     text = plan(job)
     assert (operators(text).count("Scan"), operators(text).count("Exchange")) == (1, 2)
 
 
+@pytest.mark.parametrize("job", [benchmark_beta, session_gaps, sector_relative_returns])
+def test_an_as_of_join_cleans_all_prices_once(plan, job):
+    assert plan(job).count("raw_bars.parquet") == 1
+
+
+def test_only_listed_tickers_are_smoothed(plan):
+    text = plan(dip_scorecard)
+    assert text.index("Window") < text.index("LeftSemi")
+
+
 def test_repeats_are_reduced_before_the_first_shuffle_and_the_open_is_not_read(plan):
     text = plan(rolling_drawdown)
     assert text.index("partial_max") < text.index("hashpartitioning(ticker")
@@ -47,6 +60,8 @@ def test_a_days_top_dips_are_cut_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(deepest_dips))
 
 
-@pytest.mark.parametrize("job", [dip_scorecard, benchmark_beta, portfolio_daily_value, monthly_best_signal])
+@pytest.mark.parametrize(
+    "job", [dip_scorecard, benchmark_beta, portfolio_daily_value, monthly_best_signal, restated_signals]
+)
 def test_no_python_no_cross_join_and_no_single_partition(plan, job):
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan(job))

@@ -6,18 +6,20 @@ from pathlib import Path
 import pytest
 
 from lowtide.plans.reports.daily import briefing_messages, dip_report
+from lowtide.plans.reports.evening import evening_reports
 from lowtide.plans.reports.weekly import weekly_report_narrative, weekly_summary
-from lowtide.settings import DEFAULT_DAY
+from lowtide.plans.strategy.state import daily_strategy_run
+from lowtide.settings import DEFAULT_DAY, Rules
 from lowtide.sources.store import Store
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 from tests.tables import history, listing, open_portfolios, runs_on, state_body
 
-# A made-up stand-in for a language model: it misspells one placeholder, drops the other, and fails without a signal.
+# A made-up stand-in for a language model: it drops one placeholder, and fails without a signal.
 FAKE_MODEL = """
 def reply(prompt):
     if "€93.00" not in prompt:
         raise TimeoutError
-    return "A quiet week.\\n\\n[chartportfoliohealth]"
+    return "A quiet week.\\n\\n[CHART_PORTFOLIO_HEALTH]"
 """
 
 
@@ -74,13 +76,13 @@ def test_without_a_model_the_narrative_states_the_facts(spark, data_dir):
     assert first[1] == second[1] == "template"
     assert {
         "- Cash ready to deploy: €12,000.00",
-        "- DIP at €93.00 (RSI: 0.00)",
+        "- 2025-06-20: DIP at €93.00 (RSI: 0.00)",
         "- UP: 20.00%",
         "[CHART_PORTFOLIO_HEALTH]",
         "[CHART_PERFORMANCE_COMPARISON]",
-        "Hold the cash, and look for an entry in DIP below €93.00.",
+        "Continue to hold our €12,000.00 cash, looking for an entry in DIP below €93.00.",
     } <= set(first[2].splitlines())
-    assert second[2].endswith("Hold the cash, and wait for a dip signal.")
+    assert second[2].endswith("Continue to hold our €1,000.00 cash and wait for a compelling dip signal to emerge.")
 
 
 def test_a_models_text_keeps_both_placeholders_and_its_failure_keeps_the_draft(spark, data_dir, tmp_path):
@@ -90,3 +92,43 @@ def test_a_models_text_keeps_both_placeholders_and_its_failure_keeps_the_draft(s
     first, second = rows_of(reports, "portfolio_id", "written_by", "report_markdown")
     assert first[1:] == ("model", "A quiet week.\n\n[CHART_PORTFOLIO_HEALTH]\n\n[CHART_PERFORMANCE_COMPARISON]")
     assert second[1] == "template" and second[2].startswith("# Weekly Report: June 20, 2025")
+
+
+def test_reports_can_be_limited_to_a_day(spark, data_dir, tables):
+    tables(runs=runs_on(1, date(2025, 5, 30), DEFAULT_DAY, date(2025, 7, 4)))
+    messages = briefing_messages(spark, data_dir, day=DEFAULT_DAY)
+    assert rows_of(messages, "run_date", "cash_text") == [(DEFAULT_DAY, "€12,000.00")]
+    summaries = weekly_summary(spark, data_dir, day=DEFAULT_DAY)
+    assert rows_of(summaries, "run_date", "signal_log") == [(DEFAULT_DAY, ["DIP"])]
+
+
+def test_an_evening_goes_on_from_the_daily_run_and_can_be_repeated(spark, data_dir, tables, output, stop_at_commit):
+    closes = {"DIP": [100] * 20 + [93], "UP": [10] * 20 + [12], "BENCH0": [4] * 7 + [5]}
+    tables(raw_bars=[row for series in closes.items() for row in history(*series)])
+    daily_strategy_run(spark, data_dir, output, date(2025, 6, 19))
+    tables(state_files=[])
+    with stop_at_commit(output):
+        evening_reports(spark, data_dir, output)
+    first, second, third = reports = rows_of(evening_reports(spark, data_dir, output))
+    assert rows_of(evening_reports(spark, data_dir, output)) == reports
+
+    weeks = [(date(2025, 6, 13), 100.0, 100.0), (DEFAULT_DAY, 93.0, 125.0)]
+    expected = (
+        "Actionable Update",
+        "€12,000.00",
+        "DIP €93.00 (as of 2025-06-20)",
+        "- **DIP:** RSI: 0.00, Drawdown: -7.00%",
+        True,
+        "Continue to hold our €12,000.00 cash, looking for an entry in DIP below €93.00.",
+        "The following dip signals were observed this week:\n- 2025-06-20: DIP at €93.00 (RSI: 0.00)",
+        [{"ticker": "UP", "change_pct": 20.0}, {"ticker": "DIP", "change_pct": -7.0}],
+        [dict(zip(("week_end", "portfolio_index", "benchmark_index"), week)) for week in weeks],
+    )
+    assert_rows([first], [(1, "Daily Briefing: June 20, 2025", *expected)])
+    assert second[8:] == ("No official dip signals were identified this week.", expected[-2][:1], [])
+    assert third[2:] == ("Holding", "€1,000.00", None, None, False, None, None, None, None)
+
+    saturday = evening_reports(spark, data_dir, output, date(2025, 6, 21), rules=Rules(rsi_limit=40))
+    assert rows_of(saturday, "status", "has_weekly", "comparison") == [("Holding", False, None)] * 3
+    store = Store(spark, output)
+    assert store.read("reports").count() == 6 and rows_of(store.read("skipped_weekly")) == [(3, DEFAULT_DAY)]

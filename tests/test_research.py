@@ -15,6 +15,7 @@ from lowtide.operators.components import component_roots
 from lowtide.plans.research.comovement import comoving_groups, correlated_tickers
 from lowtide.plans.research.models import TRAIN_THROUGH, rebound_model, ticker_clusters, true_range_forecast
 from lowtide.plans.research.sketches import approx_indicator_quantiles, approx_signal_reach
+from lowtide.session import checkpointed
 from lowtide.sources.store import Store
 from tests.awkward_market import awkward_tables
 from tests.comparing import assert_rows, defined_result, rows_of
@@ -83,6 +84,16 @@ class TestManyCorrelatedSeries:
         assert roots == {node: root for node, root in least_reachable(series, links).items() if node != root}
 
 
+def test_separate_clusters_share_few_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 20)
+    noise = np.random.default_rng(2).standard_normal
+    series = pd.DataFrame((noise((8, 1, 120)) + 0.2 * noise((8, 100, 120))).reshape(800, 120).T).add_prefix("T")
+    points = spark.createDataFrame(pa.Table.from_pandas(series.reset_index().melt("index", var_name="ticker")))
+    vectors = similarity.unit_vectors(points, 120, 110).selectExpr("*", "'S' AS sector", "1L AS n_copies")
+    # Without pruning, each series would be copied once for each of the 40 blocks.
+    assert similarity.seats_by_pivot(checkpointed(vectors), "sector", 0.9).count() < 800 * 40 / 4
+
+
 def test_hashing_compares_a_shrinking_share_of_all_pairs():
     plans = [similarity.hashing_plan(count, 0.9, 0.001) for count in (10**5, 10**7, 10**9)]
     shares = [tables / 2**bits for bits, tables in plans]
@@ -169,7 +180,7 @@ def test_the_rebound_model_beats_chance_on_held_out_signals(spark, sample_dir, o
     rebounds, ranks = known.rebounded.astype(bool), known.probability.rank()
     area = (ranks[rebounds].mean() - (rebounds.sum() + 1) / 2) / (~rebounds).sum()
     assert scored.probability.between(0, 1).all() and len(known) >= 2000 and area >= 0.53
-    assert rows_of(Store(spark, output).read("evaluation")) == [(len(known), pytest.approx(area, abs=0.002))]
+    assert rows_of(Store(spark, output).read("evaluation")) == [(len(known), pytest.approx(area, abs=1e-12))]
 
 
 def test_the_range_forecast_beats_the_average_on_held_out_bars(spark, sample_dir, output):
@@ -206,9 +217,10 @@ def test_models_cope_with_examples_that_all_end_alike(spark, tables, job, score)
 
 
 @pytest.mark.parametrize("afterwards", [100, 0.01], ids=["undone", "lasting"])
-def test_the_range_forecast_beats_the_average_around_a_collapse(spark, tables, afterwards):
+def test_the_range_forecast_leaves_a_collapse_to_the_average(spark, tables, afterwards):
     closes = [100 + step % 3 for step in range(150)] + [0.01] + [afterwards] * 40
     days = [row[1] for row in history("A", closes)]
     deliveries = [delivery("A", day, close, high_price=close, low_price=close) for day, close in zip(days, closes)]
     scored = true_range_forecast(spark, tables(raw_bars=deliveries)).toPandas()
-    assert ((scored.forecast - scored.actual) ** 2).mean() < ((scored.baseline - scored.actual) ** 2).mean()
+    assert list(scored.trade_date[scored.forecast == scored.baseline]) == [days[150]]
+    assert scored.forecast[scored.trade_date != days[150]].between(0, 1).all()

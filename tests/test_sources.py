@@ -1,19 +1,20 @@
 """Readers and the state format."""
 
-import os
-from datetime import date, datetime
+import json
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from lowtide.operators import bars
+from lowtide.plans.strategy.state import daily_strategy_run
 from lowtide.session import shared_folder
-from lowtide.sources import downloads, state_json, uploads, wide_frames
+from lowtide.sources import state_json, wide_frames
+from lowtide.sources.schemas import COLUMNS
 from lowtide.sources.tables import FORMAT_OPTIONS, MissingColumnsError, read_table
-from lowtide.streaming.feeds import stream_feed_files
 from tests.comparing import rows_of
-from tests.tables import frame, history, saved_signal, state_body
+from tests.tables import frame, history, open_portfolios, saved_signal, state_body
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
@@ -44,26 +45,21 @@ def test_a_word_for_a_number_costs_only_its_row_and_the_open_may_be_absent(spark
     assert rows_of(bars.invalid_rows(deliveries), "trade_date", "bad_column") == [(date(2025, 6, 20), "close_price")]
 
 
-def test_folders_of_plain_files_read_like_the_tables(spark, tmp_path):
-    files = {
-        "feed_files/june/^IDX A.B.csv": "day,o,h,l,c,v\n2025-06-20,1,2,0.5,1.5,10\n",
-        "holding_files/7.csv": "Shares,Ticker\n3,Å\n",
-        "holding_files/notes.csv": "Shares,Ticker\n1,IGNORED\n",
-        "state_files/7.json": state_body(250, 6),
-    }
-    for name, body in files.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text(body, encoding="utf-8")
-        os.utime(tmp_path / name, (86_400, 86_400))
-
-    inspected = downloads.inspect_downloads(read_table(spark, str(tmp_path), "feed_files"))
-    prices = rows_of(downloads.download_rows(inspected), "ticker", "close_price", "fetched_at")
-    assert prices == [("^IDX A.B", 1.5, datetime(1970, 1, 2))]
-    assert rows_of(stream_feed_files(spark, str(tmp_path)), "ticker", "n_good") == [("^IDX A.B", 1)]
-    held = uploads.upload_rows(read_table(spark, str(tmp_path), "holding_files"))
-    assert rows_of(held, "portfolio_id", "ticker", "shares") == [(7, "Å", 3.0)]
-    state = state_json.parse_state(read_table(spark, str(tmp_path), "state_files"))
-    assert rows_of(state, "portfolio_id", "cash", "last_funded_month") == [(7, 250.0, 6)]
+@pytest.mark.parametrize("step", [1, -1], ids=["incomplete first", "complete first"])
+def test_json_gives_the_same_bars_in_any_row_order(spark, tmp_path, step):
+    records = [dict(zip(COLUMNS["raw_bars"], row)) for row in history("A", [1] * 1550)]
+    for record in records[:1500]:
+        del record["volume"]
+    (tmp_path / "raw_bars.json").write_text("\n".join(json.dumps(record, default=str) for record in records[::step]))
+    assert bars.clean(read_table(spark, str(tmp_path), "raw_bars")).count() == 50
+
+
+def test_loose_state_files_are_never_mistaken_for_missing_state(spark, tmp_path):
+    frame(spark, "portfolios", open_portfolios(7)).write.parquet(f"{tmp_path}/portfolios.parquet")
+    (tmp_path / "state_files").mkdir()
+    (tmp_path / "state_files/7.json").touch()
+    with pytest.raises(FileNotFoundError, match="no table state_files"):
+        daily_strategy_run(spark, str(tmp_path))
 
 
 def test_tickers_without_a_required_field_are_reported(spark, awkward_dir):

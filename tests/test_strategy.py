@@ -9,11 +9,11 @@ from lowtide.plans.screening.runs import best_signal_of_day, weekly_signal_log
 from lowtide.plans.screening.scorecard import dip_scorecard, todays_signals
 from lowtide.plans.strategy.history import daily_briefing
 from lowtide.plans.strategy.state import daily_strategy_run, load_strategy_state, save_strategy_state
-from lowtide.settings import DEFAULT_DAY
+from lowtide.settings import DEFAULT_DAY, Rules
 from lowtide.sources.store import Store
 from tests.awkward_market import awkward_tables
 from tests.comparing import assert_as_defined, rows_of
-from tests.tables import dip, history, listing, open_portfolios, runs_on, saved_signal, state_body
+from tests.tables import delivery, dip, evening, history, listing, open_portfolios, runs_on, saved_signal, state_body
 
 # A state file that is cut off on purpose.
 CUT_STATE = '{"cash_on_hand": 70'
@@ -50,7 +50,7 @@ def test_a_stale_dip_is_scored_but_cannot_be_acted_on(spark, tables):
     )
     flags = dict(rows_of(dip_scorecard(spark, data_dir), "ticker", "is_signal"))
     assert flags == {"STALE": True, "FRESH": True, "LATER": False, "ABSENT": False}
-    assert dip_scorecard(spark, data_dir, drawdown_limit=-0.6).where("is_signal").isEmpty()
+    assert dip_scorecard(spark, data_dir, rules=Rules(drawdown_limit=-0.6)).where("is_signal").isEmpty()
     assert rows_of(todays_signals(spark, data_dir), "ticker") == [("FRESH",)]
 
 
@@ -82,7 +82,8 @@ def test_the_weekly_log_can_be_limited_to_the_day(spark, tables):
 
 def test_daily_runs_fund_once_and_keep_corrupt_state(spark, tables, output, stop_at_commit):
     def run(day):
-        return rows_of(daily_strategy_run(spark, data_dir, output, day), "portfolio_id", "cash", "best_ticker")
+        columns = ("portfolio_id", "cash", "best_ticker", "was_funded", "is_new_best")
+        return rows_of(daily_strategy_run(spark, data_dir, output, day), *columns)
 
     data_dir = tables(
         raw_bars=dip("A", DEFAULT_DAY, 5),
@@ -92,8 +93,9 @@ def test_daily_runs_fund_once_and_keep_corrupt_state(spark, tables, output, stop
     )
     with stop_at_commit(output):
         run(DEFAULT_DAY)
-    assert run(DEFAULT_DAY) == run(DEFAULT_DAY) == [(1, 1500, "A"), (2, 1000, None)]
-    assert run(date(2025, 7, 1)) == [(1, 2500, None), (2, 2000, None)]
+    assert run(DEFAULT_DAY) == run(DEFAULT_DAY) == [(1, 1500, "A", True, True), (2, 1000, None, True, False)]
+    assert rows_of(Store(spark, output).read("watchlists"), "portfolio_id", "ticker") == [(1, "A")]
+    assert run(date(2025, 7, 1)) == [(1, 2500, None, True, False), (2, 2000, None, True, False)]
     assert run(DEFAULT_DAY) == []
 
     store = Store(spark, output)
@@ -138,3 +140,13 @@ def test_briefings_resume_from_the_store_and_take_in_catch_up_runs(spark, tables
     assert rewritten.agg(F.min("run_date")).first()[0] == date(2025, 2, 1)
     skipped = set(rows_of(store.read("skipped_runs"), "portfolio_id", "reason"))
     assert skipped == {(5, "corrupt_state"), (11, "unknown_portfolio")}
+
+
+def test_resumed_briefings_follow_a_corrected_price(spark, tables, output):
+    days, bars = [date(2025, 6, 19), DEFAULT_DAY, date(2025, 6, 21)], dip("A", DEFAULT_DAY, 5)
+    data_dir = tables(raw_bars=bars, universe=listing(1, "A"), portfolios=open_portfolios(1), runs=runs_on(1, *days))
+    assert rows_of(daily_briefing(spark, data_dir, output), "best_ticker") == [("A",), ("A",), (None,)]
+    tables(raw_bars=[*bars, delivery("A", DEFAULT_DAY, 10, evening(DEFAULT_DAY, 9))])
+    assert rows_of(daily_briefing(spark, data_dir, output), "cash", "best_ticker") == [(1000, None)] * 3
+    rewritten = spark.read.parquet(Store(spark, output).folders("briefings")[-1])
+    assert rows_of(rewritten, "run_date") == [(day,) for day in days[1:]]
