@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.operators.skew import join_by_portfolio, join_by_ticker
+from lowtide.operators.skew import join_by_ticker
 from lowtide.operators.strategy import RUN, Measure, apply_runs, best_columns, closing_state, summarise_runs
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
@@ -41,9 +41,9 @@ def daily_strategy_run(
 ) -> DataFrame:
     """Run one day for every portfolio: load its state, fund a new month, screen, update the best signal, and save.
 
-    ``output`` is the state store; while it is empty, state comes from the input tables. The day's ``briefings``, the
-    rows of each portfolio's latest ``watchlists`` and the new state are committed together. A day that is repeated
-    starts again from the state with which it opened, and a portfolio that has run for a later day is left as it is.
+    ``output`` is the state store; while it is empty, state comes from the input tables. One commit adds to
+    ``briefings``, replaces ``watchlists`` by the day's signals on each list, and saves the state. A repeated day starts
+    again from the state with which it opened, and a portfolio that has run for a later day is left as it is.
     """
     inputs, store = Inputs(spark, data_dir, through=day, rules=rules, price_store=price_store), Store(spark, output)
     briefings, _ = advance_one_day(inputs, store, day, funding, best_by)
@@ -62,12 +62,7 @@ def advance_one_day(
     due = states.where(~is_corrupt() & F.coalesce(F.col("last_run_date") <= day, F.lit(True)))
 
     signals = inputs.listed_signals().where(F.col("trade_date") == day).withColumnRenamed("trade_date", "run_date")
-    listed = join_by_portfolio(inputs.listings(), due.select("portfolio_id"), "left_semi")
-    watchlists = join_by_ticker(listed, signals)
-    if "watchlists" in store:
-        of_others = join_by_portfolio(store.read("watchlists"), due.select("portfolio_id"), "left_anti")
-        watchlists = watchlists.unionByName(of_others)
-    seen = store.overwrite("watchlists", watchlists).where(F.col("run_date") == day)
+    seen = store.overwrite("watchlists", join_by_ticker(inputs.listings(), signals))
 
     runs = due.select("portfolio_id", F.lit(day).alias("run_date"))
     applied = apply_runs(summarise_runs(runs, seen, best_by), due, funding, best_by)

@@ -23,6 +23,8 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # Lets all sessions share compiled code, which is most of the cost of a job on tiny tables.
         "spark.sql.artifact.isolation.enabled": "false",
+        # On tiny tables the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and with daylight saving time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
