@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.llm.expressions import NON_ALPHANUMERIC, ascii_lower, bind, split_words
-from lowtide.llm.tables import Workspace, join_groups, text_or_empty, with_findings
+from lowtide.llm.tables import Workspace, text_or_empty, with_findings
+from lowtide.operators.skew import spread_join
 
 # A benchmark with more distinct shingles than this, eight bytes each, is joined by a shuffle.
 MAX_BROADCAST_SHINGLES = 4_000_000
@@ -47,8 +48,7 @@ def find_contamination(
         shingles = _window_shingles(windows)
         texts = docs.select(row_key.alias("row_key"), _words(text_or_empty()).alias("words"))
         occurrences = workspace.table(_occurrences(texts, shingles, workspace))
-        frequencies = workspace.table(occurrences.groupBy("shingle").agg(F.count("*").alias("n_rows")))
-        prefixes = workspace.table(_prefixes(shingles, frequencies))
+        prefixes = _prefixes(shingles, occurrences.groupBy("shingle").agg(F.count("*").alias("frequency")))
         candidates = workspace.result(_candidates(occurrences, prefixes))
     return with_findings(docs, candidates, {"row_key": row_key}, lambda found: _verdict(found["spans"], min_hit_share))
 
@@ -97,17 +97,15 @@ def _occurrences(texts: DataFrame, shingles: DataFrame, workspace: Workspace) ->
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """For each shingle that occurs in the corpus, the ``windows`` that have it in their prefix."""
-    by_rarity = Window.partitionBy("words").orderBy(F.col("n_rows").asc_nulls_first(), "shingle", "place")
+    """The rarest shingles of each window, less those that the corpus does not have at all."""
+    by_rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("frequency"), "shingle", "place")
     ranked = shingles.join(frequencies, "shingle", "left").withColumn("rank", F.row_number().over(by_rarity))
-    prefixes = ranked.where((F.col("rank") <= F.col("n_shingles") - F.col("needed") + 1) & F.col("n_rows").isNotNull())
-    window = F.struct("place", "words", "width", "needed", "item_ids")
-    return prefixes.groupBy("shingle", "n_rows").agg(F.collect_list(window).alias("windows"))
+    return ranked.where((F.col("rank") <= F.col("n_shingles") - F.col("needed") + 1) & F.isnotnull("frequency"))
 
 
 def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Per document, the ``spans`` that a prefix shingle aligns with a window and that the bounds leave standing."""
-    aligned = join_groups(occurrences, prefixes, ["shingle"]).select("*", F.inline("windows"))
+    aligned = spread_join(occurrences, prefixes, ["shingle"], "row_key")
     start, length = F.col("position") - F.col("place"), F.size("words")
     is_long_enough = F.col("n_words") >= length
     has_room_around = (start >= 0) & (start + length <= F.col("n_words"))

@@ -15,6 +15,8 @@ MIN_HOT_ROWS = 64
 
 DOCUMENT_KEY = ["doc_id", "checksum"]
 
+# Small row groups keep a writer of texts within its memory, and let any file be read by several tasks.
+_ROW_GROUP_BYTES = 16 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,7 +43,7 @@ class Workspace:
         before = settings.get(_DROP_SHUFFLE_FILES)
         settings.set(_DROP_SHUFFLE_FILES, "true")
         try:
-            rows.write.option("parquet.block.size", 16 << 20).parquet(path)
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         finally:
             settings.set(_DROP_SHUFFLE_FILES, before)
         return self._spark.read.schema(rows.schema).parquet(path)

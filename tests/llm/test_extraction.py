@@ -53,10 +53,11 @@ def test_the_first_title_counts():
 
 
 TAGS = "p div b a ul ol li dl dd table caption tbody tr td th h1 h2 pre br span button select option".split()
+PIECES = ["word", "word", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))]
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from(["word", "word", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))]), max_size=60))
+@given(st.lists(st.sampled_from(PIECES), max_size=60))
 def test_no_word_is_lost_or_doubled_however_the_tags_are_nested(pieces):
     source = "".join(f"{piece}[{number}]" for number, piece in enumerate(pieces))
     assert sorted(re.findall(r"\[\d+]", render(parse(source)))) == sorted(re.findall(r"\[\d+]", source))
