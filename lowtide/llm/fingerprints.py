@@ -2,10 +2,11 @@
 
 For each sample, every term draws ``r`` and ``c`` from Gamma(2, 1) and ``beta`` from Uniform(0, 1), seeded by the term.
 A term of weight ``w`` stands on step ``t = floor(ln w / r + beta)`` and bids ``c / exp(r * (t - beta + 1))``. The
-sample is the term with the lowest bid together with its step. Two weighted sets give the same sample with probability
-``sum(min(w, w')) / sum(max(w, w'))``, their generalised Jaccard similarity.
+sample is the term with the lowest bid together with its step, and since the two decide the bid, the bid can stand for
+them. Two weighted sets give the same sample with probability ``sum(min(w, w')) / sum(max(w, w'))``, their generalised
+Jaccard similarity.
 
-All terms of a row are drawn and reduced inside one stage, so only finished signatures are shuffled.
+All terms of a row are drawn and reduced inside one stage, so only finished samples are shuffled.
 """
 
 import hashlib
@@ -18,13 +19,11 @@ from lowtide.llm.expressions import WHITE_SPACE, bind, split_words
 from lowtide.llm.tables import text_or_empty
 
 SAMPLES = 64
+# Samples are drawn in bands of this many. Generated code for many more at once is too long for the JVM to compile.
+BAND_SAMPLES = 8
 
 # A sample is kept as a hash of this many hex digits, so different samples agree once in 65,536 times.
 _DIGITS = 4
-_TAG_BITS = 4 * _DIGITS
-_TAG_MASK = (1 << _TAG_BITS) - 1
-# Bids are below 64, which leaves this scale for them in the upper bits of a long.
-_BID_SCALE = float(1 << (63 - 6 - _TAG_BITS))
 # The winning bid is exponential with the total weight as its rate. It exceeds this many means once in 10^17 times,
 # so a term whose bid is sure to be higher is spared its logarithms.
 _HOPELESS_MEANS = 40.0
@@ -66,20 +65,25 @@ def weighted_signatures(
     Weights have to be positive. Rows that are equal in their keys, and in ``version`` if that is given, form one set,
     in which each term has the highest of its weights.
     """
+    if samples < 1 or samples % BAND_SAMPLES:
+        raise ValueError(f"The number of samples must be a positive multiple of {BAND_SAMPLES}")
     aliases = [f"key_{number}" for number in range(len(keys) + 1)]
     key_values = [*map(F.col, keys), F.lit(0) if version is None else version]
     sets = rows.select(*map(Column.alias, key_values, aliases), entries.alias("entries"))
     sets = sets.withColumn("total", F.aggregate("entries", F.lit(0.0), lambda so_far, entry: so_far + entry["weight"]))
-    terms = sets.select(*aliases, "total", F.inline_outer("entries")).withColumn("term", F.xxhash64("term"))
-
-    winners = [F.min(_tagged_bid(sample)).alias(f"sample_{sample}") for sample in range(samples)]
-    drawn = terms.groupBy(*aliases).agg(*winners)
-    tags = F.transform(
-        F.array(*(f"sample_{sample}" for sample in range(samples))),
-        lambda winner: F.lpad(F.hex(F.coalesce(winner, F.lit(0)).bitwiseAND(_TAG_MASK)), _DIGITS, "0"),
+    terms = (
+        sets.withColumn("band", F.explode(F.lit(list(range(samples // BAND_SAMPLES)))))
+        .select(*aliases, "band", "total", F.inline_outer("entries"))
+        .withColumn("term", F.xxhash64("term", F.col("band").cast("long")))
     )
+
+    winners = (F.min(_bid(sample)) for sample in range(BAND_SAMPLES))
+    hashes = (F.when(winner.isNull(), 0).otherwise(F.pmod(F.xxhash64(winner), 16**_DIGITS)) for winner in winners)
+    tags = F.concat(*(F.lpad(F.hex(value), _DIGITS, "0") for value in hashes))
+    bands = terms.groupBy(*aliases, "band").agg(F.lower(tags).alias("tags"))
+    fingerprint = F.array_join(F.sort_array(F.collect_list(F.struct("band", "tags")))["tags"], "")
     kept_keys = (F.col(alias).alias(key) for alias, key in zip(aliases, keys) if key != "fingerprint")
-    return drawn.select(*kept_keys, F.lower(F.array_join(tags, "")).alias("fingerprint"))
+    return bands.groupBy(*aliases).agg(fingerprint.alias("fingerprint")).select(*kept_keys, "fingerprint")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -93,34 +97,28 @@ def likeness(first: Column, second: Column) -> Column:
     return bind(F.array(first.cast("binary"), second.cast("binary")), agreeing)
 
 
-def _tagged_bid(sample: int) -> Column:
-    """A term's bid, in means of the winning bid, above a hash of the term and its step, so that one minimum finds both.
+def _bid(sample: int) -> Column:
+    """A term's bid, or null if it cannot win.
 
     With uniform ``u1`` to ``u4``: ``r = -ln(u1 u2)``, ``beta = ln u1 / ln(u1 u2)``, which is uniform and independent of
-    ``r``, and ``c = -ln(u3 u4)``. The bid is then ``c u2 (u1 u2)^t``, and ``t`` is 0 for ``u1 <= w < 1 / u2``.
+    ``r``, and ``c = -ln(u3 u4)``. The bid is then ``c u2 (u1 u2)^t``, with the last ``t`` that keeps ``w (u1 u2)^t`` at
+    or above ``u1``. Most terms stand on one of the first steps, which are found without a logarithm.
     """
-    (u1, u2), (u3, u4) = _uniforms(sample, "step"), _uniforms(sample, "bid")
-    on_step_zero = f"(weight >= {u1} and weight * {u2} < 1)"
-    step = f"floor(ln({u1} / weight) / ln({u1} * {u2}))"
-    at_least = f"(1 - {u3} * {u4}) * {u2} * if({on_step_zero}, 1d, {u1} / weight) * total"
-
-    def tagged(factor: str, on_step: str) -> str:
-        bid = f"least(-ln({u3} * {u4}) * {u2} * {factor} * total, {_HOPELESS_MEANS}d)"
-        tag = f"xxhash64(term ^ {_seed(sample, 'tag')}, {on_step}) & {_TAG_MASK}"
-        return f"shiftleft(cast({bid} * {_BID_SCALE}d as long), {_TAG_BITS}) | ({tag})"
-
-    return F.expr(
-        f"case when {at_least} > {_HOPELESS_MEANS}d then null when {on_step_zero} then {tagged('1d', '0L')} "
-        f"when weight > 0 then {tagged(f'power({u1} * {u2}, {step})', step)} end"
+    (u1, u2), (u3, u4) = _uniforms(f"step {sample}"), _uniforms(f"bid {sample}")
+    weight, per_step, product = F.col("weight"), u1 * u2, u3 * u4
+    on_step_zero = (weight >= u1) & (weight * u2 < 1)
+    on_any_step = F.pow(per_step, F.floor(F.ln(u1 / weight) / F.ln(per_step)))
+    discount = (
+        F.when(on_step_zero, 1.0)
+        .when((weight < u1) | (weight * u2 * per_step * per_step >= 1), on_any_step)
+        .when(weight * u2 * per_step < 1, per_step)
+        .otherwise(per_step * per_step)
     )
+    at_least = 2 * (1 - product) / (1 + product) * u2 * F.when(on_step_zero, 1.0).otherwise(u1 / weight)
+    return F.when(at_least * F.col("total") <= _HOPELESS_MEANS, -F.ln(product) * u2 * discount)
 
 
-def _uniforms(sample: int, purpose: str) -> tuple[str, str]:
-    """SQL for two numbers strictly between 0 and 1, from the halves of one hash of the term."""
-    bits = f"xxhash64(term ^ {_seed(sample, purpose)})"
-    upper, lower = f"shiftrightunsigned({bits}, 32)", f"({bits} & {(1 << 32) - 1}L)"
-    return f"(({upper} + 0.5d) * {2.0**-32}d)", f"(({lower} + 0.5d) * {2.0**-32}d)"
-
-
-def _seed(sample: int, purpose: str) -> str:
-    return f"{int.from_bytes(hashlib.sha256(f'{purpose} {sample}'.encode()).digest()[:7])}L"
+def _uniforms(purpose: str) -> tuple[Column, Column]:
+    """Two numbers strictly between 0 and 1, from the halves of one hash of the term."""
+    bits = F.xxhash64(F.col("term").bitwiseXOR(int.from_bytes(hashlib.sha256(purpose.encode()).digest()[:7])))
+    return (F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32, (bits.bitwiseAND(2**32 - 1) + 0.5) * 2.0**-32
