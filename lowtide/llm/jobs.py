@@ -1,4 +1,4 @@
-"""Each operator as a job over a folder with the Parquet tables ``documents``, ``pages`` and ``benchmark``."""
+"""Each operator as a job over a folder of Parquet tables: documents, pages, benchmark and conversations."""
 
 import logging
 import os
@@ -10,6 +10,7 @@ from lowtide.llm import packing
 from lowtide.llm.decontamination import find_contamination
 from lowtide.llm.expressions import WHITE_SPACE, split_words
 from lowtide.llm.extraction import extract_text
+from lowtide.llm.fingerprints import SAMPLES, fingerprint_documents
 from lowtide.llm.language import LanguageModel, identify_languages, train_language_model
 from lowtide.llm.licenses import scan_licenses
 from lowtide.llm.lines import remove_similar_lines
@@ -41,6 +42,21 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     return packing_manifest(read_corpus_table(spark, data_dir), tokenizer_file)
 
 
+def packed_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    max_tokens: int = 2048,
+    max_segments: int = 16,
+    max_loss_tokens: int = 1536,
+) -> DataFrame:
+    """Pack all conversations into padded sequences with segment ids, in which only the assistant's turns bear loss."""
+    limits = packing.Limits(max_tokens, max_segments, max_loss_tokens)
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    pieces = packing.conversation_pieces(turns, tokenizer_file or default_tokenizer_file(), limits)
+    return packing.assemble_sequences(packing.pack_examples(pieces, packing.CONVERSATION_PIECE_KEY, limits), limits)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece goes. The ids give way to their checksum before the packing, so they are not shuffled."""
     pieces = packing.document_pieces(docs, tokenizer_file or default_tokenizer_file())
@@ -98,6 +114,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str, threshold: float = 0.
     return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, samples: int = SAMPLES) -> DataFrame:
+    """Give every document a fingerprint, from which its weighted similarity to any other can be estimated."""
+    return fingerprint_documents(read_corpus_table(spark, data_dir), samples=samples)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict them for all, marking the other quarter."""
     docs = read_corpus_table(spark, data_dir)

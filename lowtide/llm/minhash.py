@@ -7,7 +7,7 @@ stars on the full shingle sets, including the links between documents that do no
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import cache, partial
 
@@ -149,7 +149,9 @@ def _with_least(rows: DataFrame, keys: list[str], workspace: Workspace, min_rows
     return join_groups(rows, workspace.table(groups.where(F.col("n_rows") >= min_rows)), keys)
 
 
-def _link_tile(members: list[dict], threshold: Fraction, shingle_words: int, strays: Iterable[dict] = ()):
+def _link_tile(
+    members: list[dict], threshold: Fraction, shingle_words: int, strays: Sequence[dict] = ()
+) -> Iterator[tuple[int, int]]:
     """A spanning forest of a tile's links: among its members, centre first, or else from its strays to its members."""
     seated = [*members, *strays]
     is_similar = similarity_test([_shingles(entry["text"], shingle_words) for entry in seated], threshold)

@@ -17,6 +17,8 @@ PACKED_RECORDS = "bucket long, records binary"
 
 # Lists, NumPy arrays or Arrow arrays by column name. A column that is left out is null.
 Columns = Mapping[str, Iterable]
+PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
+GroupFunction = Callable[[pa.Table], Columns]
 
 
 def per_text(function: Callable[..., Columns], schema: str, text: Column, *others: Column) -> Column:
@@ -31,7 +33,7 @@ def per_text(function: Callable[..., Columns], schema: str, text: Column, *other
     return F.arrow_udf(apply, schema).asNondeterministic()(text, *others)
 
 
-def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str):
+def map_texts(rows: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
     """Any number of rows for each partition, from a function that goes through it in chunks of its ``text``."""
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -40,7 +42,7 @@ def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return map_batches(rows, in_chunks, schema)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str):
+def map_batches(rows: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
     """Any number of rows for each partition, from a function that goes through its Arrow batches."""
     layout = _prepare(schema)
     return rows.mapInArrow(lambda batches: (_batch(columns, layout) for columns in function(batches)), schema)
@@ -60,7 +62,7 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_batches(rows, apply, schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str | StructType):
+def map_groups(rows: DataFrame, key: str, function: GroupFunction, schema: str | StructType) -> DataFrame:
     """Any number of rows for each group. The caller has to bound the groups' size."""
     layout = _prepare(schema)
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(_batch(function(group), layout)), schema)

@@ -65,6 +65,7 @@ def test_a_workspace_removes_its_tables_but_not_its_result(spark):
 
 def test_the_command_line_runs_a_job(spark, sample_dir, output, monkeypatch):
     monkeypatch.setattr("lowtide.cli.build_session", lambda name: spark)
-    monkeypatch.setattr("sys.argv", ["", "document_licenses", "--data-dir", sample_dir("sf0.001"), "--output", output])
+    options = ["--data-dir", sample_dir("sf0.001"), "--output", output, "--samples", "16"]
+    monkeypatch.setattr("sys.argv", ["lowtide.llm", "document_fingerprints", *options])
     runpy.run_module("lowtide.llm", run_name="__main__")
-    assert not Store(spark, output).read("document_licenses").isEmpty()
+    assert {len(fingerprint) for _, fingerprint in rows_of(Store(spark, output).read("document_fingerprints"))} == {64}

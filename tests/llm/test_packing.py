@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lowtide.llm import packing, tokenizing
-from lowtide.llm.jobs import packed_documents, read_corpus_table
+from lowtide.llm.jobs import packed_conversations, packed_documents, read_corpus_table
 from lowtide.llm.packing import Limits
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose
@@ -85,6 +85,13 @@ def test_conversations_come_back_whole_from_sequences_within_all_limits(spark, t
     assert rebuilt == expected
 
 
+def test_exactly_the_answers_of_the_sample_conversations_bear_loss(spark, sample_dir, encode):
+    turns = rows_of(read_corpus_table(spark, sample_dir("sf0.001"), "conversations"), "role", "text")
+    sequences = rows_of(packed_conversations(spark, sample_dir("sf0.001")), "input_ids", "loss_mask")
+    bearing = Counter(token for ids, mask in sequences for token, bears_loss in zip(ids, mask) if bears_loss)
+    assert bearing == Counter(token for role, text in turns if role == "assistant" for token in encode(text))
+
+
 def test_the_dot_product_pairs_long_answers_with_long_prompts():
     # By length alone, the prompts would be paired with each other, and every answer would need its own sequence.
     demands = np.array([[50, 1, 45]] * 10 + [[50, 1, 5]] * 10)
