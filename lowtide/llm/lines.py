@@ -24,6 +24,7 @@ from lowtide.llm.stars import Stars, as_fraction, deal, similarity_test
 from lowtide.llm.tables import (
     DOCUMENT_KEY,
     Workspace,
+    beside_texts,
     document_key,
     join_groups,
     keyed_texts,
@@ -33,7 +34,7 @@ from lowtide.llm.tables import (
 )
 
 # About this many prefix entries meet in one bucket of posting lists.
-ENTRIES_PER_BUCKET = 250_000
+ENTRIES_PER_BUCKET = 50_000
 
 _LINE_KEY = [*DOCUMENT_KEY, "line_no"]
 _SET_KEY = ["line", "second_digest"]
@@ -63,7 +64,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
         candidates = workspace.table(_candidates(texts, levels, exact_threshold, total(lines, "size")))
         seats = deal(workspace.table(candidates.join(firsts, "line").select("star", "member", "size")), workspace)
-        stars = Stars(seats, workspace.table(_line_texts(texts, seats, workspace)))
+        stars = Stars(seats, workspace.table(_line_texts(texts, seats)))
         verify = partial(_later_matches, threshold=exact_threshold)
         schema = "doc_id long, checksum int, line_no int"
         similar = workspace.table(tasks.map_rows(stars.centre_tiles(), verify, schema))
@@ -122,9 +123,9 @@ def _candidates(texts: DataFrame, levels: np.ndarray, threshold: Fraction, n_tok
     return passed.select("star", F.explode(F.array("star", "line")).alias("line")).distinct()
 
 
-def _line_texts(texts: DataFrame, seats: DataFrame, workspace: Workspace) -> DataFrame:
+def _line_texts(texts: DataFrame, seats: DataFrame) -> DataFrame:
     wanted = seats.select("member.*").groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("numbers"))
-    split = texts.join(workspace.table(wanted), DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
+    split = texts.join(beside_texts(wanted), DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
     numbered = split.select(*DOCUMENT_KEY, "lines", F.explode("numbers").alias("line_no"))
     found = numbered.select(*_LINE_KEY, F.get("lines", "line_no").alias("text")).distinct()
     return found.select(F.struct(*_LINE_KEY).alias("member"), "text")
