@@ -1,8 +1,13 @@
 """What is known about personal names: common given names, forms of address, and how each script builds a name."""
 
 import unicodedata
+from collections import defaultdict
+from functools import cache
 from typing import NamedTuple
 
+# Fewer letters than this under one name are signs, such as that for micro, and no alphabet to draw from.
+_SMALLEST_ALPHABET = 16
+
 
 class Script(NamedTuple):
     vowels: str
@@ -63,6 +68,32 @@ TITLES = {
 }
 
 
-def script_of(letter: str) -> Script:
-    """A letter of any other script counts as Latin."""
-    return SCRIPTS.get(unicodedata.name(letter, "").partition(" ")[0], SCRIPTS["LATIN"])
+def script_of(letter: str) -> Script | None:
+    """None for a script of which no names are known."""
+    return SCRIPTS.get(_script_name(letter))
+
+
+def letters_like(letter: str) -> str:
+    """The small letters of its script that can stand in for a letter. In ``SCRIPTS``, vowels stand in for vowels."""
+    plain = unicodedata.normalize("NFKC", letter).lower()[0]
+    script = script_of(plain)
+    if script is None and (alphabet := _alphabets().get(_script_name(plain))):
+        return alphabet
+    script = script or SCRIPTS["LATIN"]
+    return script.vowels if unicodedata.normalize("NFD", plain)[0] in script.vowels else script.consonants
+
+
+def _script_name(letter: str) -> str:
+    """Korean is written in syllables, which are kept apart from the signs that they are composed of."""
+    words = unicodedata.name(letter, "").split()
+    return " ".join(words[: 2 if words[:1] == ["HANGUL"] else 1])
+
+
+@cache
+def _alphabets() -> dict[str, str]:
+    """By script, the small and the caseless letters of Unicode's basic plane, without ligatures and variant forms."""
+    letters = defaultdict(list)
+    for letter in map(chr, range(0x10000)):
+        if unicodedata.category(letter) in ("Ll", "Lo") and unicodedata.is_normalized("NFKC", letter):
+            letters[_script_name(letter)].append(letter)
+    return {name: "".join(found) for name, found in letters.items() if len(found) >= _SMALLEST_ALPHABET}

@@ -20,10 +20,10 @@ _ROW_KEY = ["row_hash", "checksum"]
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card, account and identity numbers, and secrets in ``text``.
 
-    A surrogate has the kind and format of what it replaces; that of a name also its script and gender. An entity gets
-    the same surrogate wherever and however it is written, different entities get different ones, and no surrogate is a
-    value that was found anywhere in the corpus. The same ``key`` and corpus give the same result. Adds ``entities``:
-    the ``kind``, ``start`` (from 0) and ``length`` in characters of each surrogate in the new text.
+    A surrogate has the kind, format and script of what it replaces; that of a Latin, Cyrillic or Greek name also its
+    gender. An entity gets the same surrogate wherever and however it is written, different entities get different ones,
+    and no surrogate is a value that was found anywhere in the corpus. The same ``key`` and corpus give the same result.
+    Adds ``entities``: the ``kind``, ``start`` (from 0) and ``length`` in characters of each surrogate in the new text.
 
     Names are found by a common given name or a form of address, so others are missed. A null text stays null, and a
     text without entities is unchanged. Every row is treated, whether its id is null, tied or repeated. An input column

@@ -10,7 +10,7 @@ import string
 from random import Random
 
 from lowtide.llm.entities import KEY_PREFIX, iban_remainder, luhn_sum
-from lowtide.llm.names import script_of
+from lowtide.llm.names import letters_like, script_of
 
 # After every so many failed attempts, the surrogate may be one character or syllable longer.
 ATTEMPTS_PER_FORMAT = 4
@@ -65,23 +65,27 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
 
 
 def _scramble(text: str, chance: Random, letters: str | None = None) -> str:
-    """A digit for a digit, and for a letter one of its script and case: a vowel for a vowel, or one of ``letters``."""
+    """A digit for a digit, and for a letter one of ``letters``, or else of its own script, in the same case."""
 
     def replace(character: str) -> str:
         if character.isnumeric():
             return chance.choice(string.digits)
         if not character.isalpha():
             return character
-        script = script_of(character)
-        drawn = chance.choice(letters or (script.vowels if character.lower() in script.vowels else script.consonants))
+        drawn = chance.choice(letters or letters_like(character))
         return drawn.upper() if character.isupper() else drawn
 
     return "".join(map(replace, text))
 
 
 def _name(kind: str, name: str, attempt: int, chance: Random) -> str:
-    """A common given name at first, and otherwise made-up syllables with an ending that shows the same gender."""
+    """A common given name at first, and otherwise made-up syllables with an ending that shows the same gender.
+
+    In a script of which no names are known, the letters are exchanged for others of that script.
+    """
     script, gender = script_of(name[0]), kind.removesuffix("_name")
+    if script is None:
+        return _scramble(name + name[0] * (attempt // ATTEMPTS_PER_FORMAT), chance)
     if gender == "family":
         endings = script.family_endings["female" if name.endswith(tuple(script.family_endings["female"])) else "male"]
     else:
