@@ -16,7 +16,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     Blocks get their own lines, and paragraphs, headings, lists and tables a blank line around them. List items have
     bullets or numbers and are indented by depth, table cells are padded into columns, and preformatted text is kept.
     Left out are scripts, styles, templates, closed ``details`` and ``dialog`` elements, and whatever is hidden by the
-    attribute, by an inline style, or by a rule in the page for a plain tag, class or id. Navigation and footers stay.
+    attribute or by the page's own styles, which cascade as ``html_styles`` describes. Navigation and footers stay.
 
     Broken markup is repaired, and pages of any length are read whole. Null HTML gives a null text, and a page with
     nothing to see an empty one; the title is null where there is none. Rows are independent and nothing is shuffled, so

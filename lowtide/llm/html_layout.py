@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from lowtide.llm.html_styles import apply_styles
 from lowtide.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, Page
 
 INDENT = "  "
@@ -25,41 +26,57 @@ _SPACED = HEADINGS | _LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p
 _INDENTED = frozenset(["blockquote", "dd"])
 _VERBATIM = frozenset(["listing", "pre", "textarea", "xmp"])
 
+# List styles by their names in style sheets, as the ``type`` attribute writes them; and the parts of Roman numerals.
+_LIST_TYPES = {
+    "none": "none",
+    "decimal": "1",
+    "lower-roman": "i",
+    "upper-roman": "I",
+    **dict.fromkeys(["lower-alpha", "lower-latin"], "a"),
+    **dict.fromkeys(["upper-alpha", "upper-latin"], "A"),
+    **dict.fromkeys(["disc", "circle", "square"], "disc"),
+}
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
 _MAX_COLUMN_SPAN = 64
 _SPACES = re.compile(r"[\t\n\f ]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
 def render(page: Page) -> str:
     """All the visible text of a page."""
-    return "\n".join(_Flow(_style_rules(page.style_sheets)).lines_of(page.body, is_visible=True))
+    apply_styles(page)
+    return "\n".join(_Flow().lines_of(page.body, is_visible=True))
 
 
 def collapse_spaces(text: str) -> str:
     return _SPACES.sub(" ", text) if "  " in text or not text.isprintable() else text
 
 
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The declarations by selector, leaving out rules that depend on a condition such as ``@media``."""
-    rules = defaultdict(dict)
-    for sheet in sheets:
-        pieces, depth, selectors = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet)), 0, ""
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{" and depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1:
-                declarations = _declarations(text)
-                for selector in selectors.split(","):
-                    rules[selector.strip()] |= declarations
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return {selector: declarations for selector, declarations in rules.items() if declarations}
+def _is_displayed(element: Element) -> bool:
+    tag, attributes = element.tag, element.attributes
+    is_hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+    return tag not in _UNSEEN and element.style.get("display", "none" if is_hidden else "") != "none"
+
+
+def _list_type(element: Element, default: str) -> str:
+    """How a list or an item is marked: by its style, or else by its ``type`` attribute."""
+    named = [*map(_LIST_TYPES.get, element.style.get("list-style", "").split()), element.attributes.get("type")]
+    return next((kind for kind in named if kind in _LIST_TYPES.values()), default)
 
 
-def _declarations(text: str) -> dict[str, str]:
-    pairs = (map(str.strip, declaration.lower().partition(":")[::2]) for declaration in text.split(";"))
-    known = ("display", "text-align", "visibility", "white-space")
-    return {name: value.partition("!")[0].strip() for name, value in pairs if name in known}
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters or Roman numerals, or in digits where those cannot write it."""
+    written, rest = "", number
+    if kind in "aA":
+        while rest > 0:
+            rest, letter = divmod(rest - 1, 26)
+            written = chr(ord("a") + letter) + written
+    elif kind in "iI" and 0 < number < 4000:
+        for part, worth in _ROMAN.items():
+            times, rest = divmod(rest, worth)
+            written += part * times
+    return (written.upper() if kind.isupper() else written) or str(number)
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
@@ -81,18 +98,23 @@ class _Cell:
     align: str
 
 
+@dataclass
+class _List:
+    kind: str
+    next_number: int = 1
+    step: int = 1
+
+
 class _Flow:
     """Writes elements into lines, from the top down."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self._rules = rules
+    def __init__(self):
         self._lines: list[str] = []
         self._line: list[str] = []
         self._owes_space = self._owes_blank_line = False
         # What starts the next line, which holds any list markers not yet written, and what starts the lines after it.
         self._lead = self._indent = ""
-        # For each open list, its next number and the step, or nothing if it has bullets.
-        self._counters: list[list[int] | None] = []
+        self._open_lists: list[_List] = []
 
     def lines_of(self, element: Element, is_visible: bool) -> list[str]:
         self._element(element, is_visible, is_verbatim=False)
@@ -101,22 +123,10 @@ class _Flow:
             self._lines.pop()
         return self._lines
 
-    def _style(self, element: Element) -> dict[str, str] | None:
-        """The element's own style, from rules for its tag, classes and id and then its attribute; None if not shown."""
-        tag, attributes = element.tag, element.attributes
-        style = {"display": "none"} if "hidden" in attributes or tag == "dialog" and "open" not in attributes else {}
-        if self._rules:
-            classes = [f"{prefix}.{name}" for prefix in ("", tag) for name in attributes.get("class", "").split()]
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style |= self._rules.get(selector, {})
-        if "style" in attributes:
-            style |= _declarations(attributes["style"])
-        return None if tag in _UNSEEN or style.get("display") == "none" else style
-
     def _element(self, element: Element, is_visible: bool, is_verbatim: bool) -> None:
-        tag, style = element.tag, self._style(element)
-        if style is None:
+        if not _is_displayed(element):
             return
+        tag, style = element.tag, element.style
         is_visible = _is_visible(style, is_visible)
         white_space = style.get("white-space", "pre" if is_verbatim or tag in _VERBATIM else "normal")
         is_verbatim = white_space.startswith(("pre", "break-spaces"))
@@ -130,7 +140,7 @@ class _Flow:
 
     def _block(self, element: Element, is_visible: bool, is_verbatim: bool) -> None:
         tag, outer_indent = element.tag, self._indent
-        is_spaced = tag in _SPACED and not (tag in _LISTS and self._counters)
+        is_spaced = tag in _SPACED and not (tag in _LISTS and self._open_lists)
         self._end_line()
         self._owes_blank_line |= is_spaced
         marker = self._marker(element) if tag == "li" else INDENT if tag in _INDENTED else ""
@@ -140,9 +150,9 @@ class _Flow:
         elif tag in _LISTS:
             step = -1 if "reversed" in element.attributes else 1
             first = _integer(element, "start", len(list(self._parts(element, {"li"}, True))) if step < 0 else 1)
-            self._counters.append([first, step] if tag == "ol" else None)
+            self._open_lists.append(_List(_list_type(element, "1" if tag == "ol" else "disc"), first, step))
             self._children(element, is_visible, is_verbatim)
-            self._counters.pop()
+            self._open_lists.pop()
         else:
             self._children(element, is_visible, is_verbatim)
         self._end_line()
@@ -150,11 +160,10 @@ class _Flow:
         self._lead, self._indent = self._lead[: len(outer_indent)], outer_indent
 
     def _marker(self, item: Element) -> str:
-        if not (counter := self._counters[-1] if self._counters else None):
-            return BULLET
-        number = _integer(item, "value", counter[0])
-        counter[0] = number + counter[1]
-        return f"{number}. "
+        holder = self._open_lists[-1] if self._open_lists else _List("disc")
+        number, kind = _integer(item, "value", holder.next_number), _list_type(item, holder.kind)
+        holder.next_number = number + holder.step
+        return "" if kind == "none" else BULLET if kind == "disc" else f"{_numeral(number, kind)}. "
 
     def _children(self, element: Element, is_visible: bool, is_verbatim: bool) -> None:
         children = element.children
@@ -198,8 +207,8 @@ class _Flow:
     def _parts(self, parent: Element, tags: set[str], is_visible: bool) -> Iterator[tuple[Element, bool]]:
         """The children with one of the tags that are displayed, and whether their text can be seen."""
         for child in parent.children:
-            if isinstance(child, Element) and child.tag in tags and (style := self._style(child)) is not None:
-                yield child, _is_visible(style, is_visible)
+            if isinstance(child, Element) and child.tag in tags and _is_displayed(child):
+                yield child, _is_visible(child.style, is_visible)
 
     def _table(self, table: Element, is_visible: bool) -> None:
         for caption, _ in self._parts(table, {"caption"}, is_visible):
@@ -221,8 +230,8 @@ class _Flow:
                 span = min(max(_integer(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
                 reach = number + (_integer(cell, "rowspan", 1) or len(group.children))
                 taken_until |= dict.fromkeys(range(column, min(column + span, MAX_ALIGNED_WIDTH)), reach)
-                align = self._style(cell).get("text-align", cell.attributes.get("align", "").lower())
-                cells.append(_Cell(column, span, _Flow(self._rules).lines_of(cell, is_row_visible), align))
+                align = cell.style.get("text-align", cell.attributes.get("align", "").lower())
+                cells.append(_Cell(column, span, _Flow().lines_of(cell, is_row_visible), align))
                 column += span
             yield [cell for cell in cells if cell.lines]
 

@@ -60,6 +60,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,9 @@ def parse(source: str) -> Page:
             builder.add_text(_unescape(source[position : markup.start()]))
         is_end, tag, rest = markup.groups()
         position, tag = markup.end(), tag and tag.lower()
+        if tag == "body" and not is_end:
+            for name, value in _attributes(rest).items():
+                builder.body.attributes.setdefault(name, value)
         if not tag or tag in ("html", "head", "body"):
             continue
         if is_end:

@@ -35,6 +35,30 @@ EXAMPLES = {
         "<p class='big ad'>a<p id=x>b<p>c<span class=own>d</span>",
         "c\nd",
     ),
+    "later rule": ("<style>.a {display:none} .b {display:block}</style><p class='b a'>a<p class=a>b", "a"),
+    "specific rule": (
+        "<style>P#x {display:block} .a.b {display:block} .a {display:none}</style>"
+        "<p class=a id=x>a<p class='a b'>b<p class=a>c",
+        "a\n\nb",
+    ),
+    "important rule": (
+        "<style>.a {display:none !important} .b {display:none}</style>"
+        "<p class=a style=display:block>a<p class=b style=display:block>b",
+        "b",
+    ),
+    "descendants": (
+        "<style>html .home nav b, div>i {display:none}</style><body class=home>"
+        "<nav><u><b>a</b>b</u></nav><b>c</b><div><i>d</i><u><i>e</i></u></div>",
+        "b\nc\ne",
+    ),
+    "attribute rule": ("<style>[data-x], p[role='tab'] {display:none}</style><p data-x>a<p role=tab>b<p role=x>c", "c"),
+    "rules left out": ("<style>p:hover, b + p, i:not(a, p, b), > p, p > {display:none}</style><p>a", "a"),
+    "hidden body": ("<style>body {display:none !important}</style><body hidden>a", "a"),
+    "list types": (
+        "<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d</ol>"
+        "<ul style='list-style: inside none'><li>e<li style=list-style-type:lower-roman>f</ul>",
+        "z. a\naa. b\nMCMXCIV. c\n0. d\n\ne\nii. f",
+    ),
     "details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
     "formatting goes on": ("<p>a<b hidden>b<p>c</b>d", "a\n\nd"),
     "stray tags": ("a</div></span><td>b < c <3</p>d<svg><title>e</title><defs/></svg>f", "ab < c <3\n\ndf"),
