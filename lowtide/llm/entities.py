@@ -14,8 +14,8 @@ import regex
 
 from lowtide.llm.names import GENDER_OF_NAME, TITLES
 
-# The public prefixes of well-known kinds of access key.
-KEY_PREFIX = regex.compile(r"AKIA|ASIA|AIza|gh[opsu]_|xox[abp]-|sk_live_|sk-")
+# The public prefixes of well-known kinds of access key, and of JSON web tokens.
+KEY_PREFIX = regex.compile(r"AKIA|ASIA|AIza|gh[opsu]_|xox[abp]-|sk_live_|sk-|eyJ")
 
 
 class Mention(NamedTuple):
@@ -89,9 +89,10 @@ _ALONE, _ENDS = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
 _DETECTORS = [
     _Detector(kind, hint, regex.compile(pattern), canonical)
     for kind, hint, pattern, canonical in (
+        ("secret", "PRIVATE KEY-", r"PRIVATE KEY-----\s*+\K(?:[A-Za-z0-9+/=]++\s*+)++(?=-----END)", _secret),
         ("email", "@", r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}", str.lower),
         ("secret", _SECRET_NAME, rf"(?:{_SECRET_NAME})\K[\w+/-]{{8,}}+(?:\.[\w-]{{8,}}+)*+", _secret),
-        ("secret", KEY_PREFIX.pattern, rf"\b(?:{KEY_PREFIX.pattern})[\w-]{{16,}}+", str),
+        ("secret", KEY_PREFIX.pattern, rf"\b(?:{KEY_PREFIX.pattern})[\w-]{{16,}}+(?:\.[\w-]{{16,}}+)*+", str),
         ("iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", _iban),
         ("ipv4", r"\d\.\d+\.\d+\.\d", rf"{_ALONE}[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}(?![0-9]|\.[0-9])", _ipv4),
         ("ipv6", r":[[:xdigit:]]*:", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])", _ipv6),
@@ -113,7 +114,7 @@ _DETECTORS = [
     )
 ]
 # Every detector needs one of these in the text.
-_ANY_HINT = r"[0-9@:_-]|AKIA|ASIA|AIza"
+_ANY_HINT = r"[0-9@:_-]|AKIA|ASIA|AIza|eyJ"
 
 _NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+(?<=[\p{L}\p{M}]{2})"
 _TITLE = "|".join(TITLES)
@@ -158,7 +159,8 @@ def _people(text: str) -> Iterator[Mention]:
     kinds = {}
     for person in _PERSON.finditer(text):
         for given in map(str.lower, person.captures("given")):
-            kinds.setdefault(given, f"{GENDER_OF_NAME.get(given) or TITLES.get(person['title']) or 'given'}_name")
+            if kinds.get(given, "given_name") == "given_name":
+                kinds[given] = f"{GENDER_OF_NAME.get(given) or TITLES.get(person['title']) or 'given'}_name"
         kinds.setdefault(person["family"].lower(), "family_name")
     for word in _CAPITALISED.finditer(text) if kinds else ():
         if (name := word[0].lower()) in kinds:

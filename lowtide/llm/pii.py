@@ -5,7 +5,7 @@ from functools import partial
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.llm import tasks
@@ -25,9 +25,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     and no surrogate is a value that was found anywhere in the corpus. The same ``key`` and corpus give the same result.
     Adds ``entities``: the ``kind``, ``start`` (from 0) and ``length`` in characters of each surrogate in the new text.
 
-    Names are found by a common given name or a form of address, so others are missed. A null text stays null, and a
-    text without entities is unchanged. Every row is treated, whether its id is null, tied or repeated. An input column
-    named ``entities`` is replaced.
+    Names are found by a common given name or a form of address, so others are missed. Where a text does not show a
+    given name's gender, the name has the one that the corpus shows most often, and male on a tie. A null text stays
+    null, and a text without entities is unchanged. Every row is treated, whether its id is null, tied or repeated. An
+    input column named ``entities`` is replaced.
     """
     if not key:
         raise ValueError("The key for the surrogates must not be empty")
@@ -36,8 +37,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     with Workspace(docs.sparkSession) as workspace:
         fields = "row_hash long, checksum int, start int, end int, kind string, value string"
         mentions = workspace.table(tasks.map_texts(texts, _detect, fields))
-        entities = workspace.table(mentions.groupBy(*_ENTITY).agg(F.count("*").alias("n_rows")))
-        replaced = join_groups(mentions, assign_surrogates(entities, key, workspace), _ENTITY)
+        entities = workspace.table(_with_referents(mentions.groupBy(*_ENTITY).agg(F.count("*").alias("n_rows"))))
+        drawn = assign_surrogates(entities.where("kind = referent").drop("referent"), key, workspace)
+        by_referent = drawn.select(F.col("kind").alias("referent"), "value", "surrogate")
+        surrogates = workspace.table(entities.join(by_referent, ["referent", "value"]).drop("referent"))
+        replaced = join_groups(mentions, surrogates, _ENTITY)
         edits = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("edits")
         edited = workspace.result(replaced.groupBy(*_ROW_KEY).agg(edits))
     schema = "text string, entities array<struct<kind: string, start: long, length: long>>"
@@ -67,6 +71,13 @@ def assign_surrogates(entities: DataFrame, key: bytes, workspace: Workspace) ->
         pending, assigned = workspace.table(pending.join(granted, _ENTITY, "left_anti")), assigned.unionByName(granted)
 
 
+def _with_referents(entities: DataFrame) -> DataFrame:
+    """Add as ``referent`` the kind whose surrogate an entity gets, so that Dr. Alex and Ms. Alex stay one person."""
+    gendered = F.when(F.col("kind").isin("female_name", "male_name"), F.struct("n_rows", "kind"))
+    usual = F.max(gendered).over(Window.partitionBy("value"))["kind"]
+    return entities.withColumn("referent", F.coalesce(F.when(F.col("kind") == "given_name", usual), "kind"))
+
+
 def _detect(chunks: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     for chunk in chunks:
         if found := list(find_mentions(chunk["text"])):

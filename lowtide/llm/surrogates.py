@@ -61,7 +61,9 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
         return surrogate
     if written.isupper():
         return surrogate.upper()
-    return surrogate.title() if kind.endswith("_name") else surrogate
+    if kind.endswith("_name"):
+        return surrogate.title()
+    return "".join(new.upper() if old.isupper() else new for new, old in zip(surrogate, written.ljust(len(surrogate))))
 
 
 def _scramble(text: str, chance: Random, letters: str | None = None) -> str:
