@@ -70,7 +70,13 @@ def _commons_template(code: str, name: str, version: str) -> Template:
     return Template(f"cc-{code}-{version}", "notice", f"{_UNDER} {title} {version}")
 
 
-TEMPLATES = (
+def _tag_templates(labels: list[str]) -> list[Template]:
+    """The one-line tag of source files, in which a license stands alone or is either of two."""
+    other = _optional(f"{_either(*labels)} {_either('OR', 'AND')}")
+    return [Template(label, "notice", f"SPDX-License-Identifier: {other} {label}") for label in labels]
+
+
+_WORDED = (
     Template("gpl", "name", "GNU General Public License"),
     Template("apache", "name", "Apache License"),
     Template("cc-by", "name", "CC BY"),
@@ -122,4 +128,16 @@ TEMPLATES = (
         If a copy of the MPL was not distributed with this file, You can obtain one at""",
     ),
     Template("unlicense", "terms", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "zlib",
+        "terms",
+        f"""Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions: {_optional("1.")} The origin of
+        this software must not be misrepresented""",
+    ),
+    Template("bsl-1.0", "notice", f"{_UNDER} Boost Software License, Version 1.0"),
 )
+# All other labels are SPDX identifiers in lower case.
+_WITHOUT_IDENTIFIER = {"gpl", "apache", "cc-by", "all-rights-reserved"}
+
+TEMPLATES = (*_WORDED, *_tag_templates(sorted({template.label for template in _WORDED} - _WITHOUT_IDENTIFIER)))

@@ -65,6 +65,12 @@ def test_mandatory_wording_has_to_match_exactly():
     assert labels_of(BSD.replace("Ltd. nor", "and " * MAX_REPLACED_WORDS + "nor")) == set()
 
 
+def test_the_tag_of_a_source_file_gives_its_licenses():
+    assert labels_of("// SPDX-License-Identifier: LGPL-2.1-or-later") == {"lgpl-2.1"}
+    assert labels_of("# SPDX-License-Identifier: (MIT OR Apache-2.0)") == {"mit", "apache-2.0"}
+    assert labels_of("SPDX-License-Identifier: NONE. Runs on Apache 2.0 with zlib.") == set()
+
+
 @pytest.mark.parametrize("markup", ["a <<beginOptional>> b", "a <<endOptional>>", '<<var;name="x";match=".+">>'])
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
