@@ -19,7 +19,7 @@ from lowtide.operators.strategy import RUN, best_columns
 from lowtide.operators.valuation import against_benchmark_as_of, with_recent_change
 from lowtide.plans.inputs import Inputs
 from lowtide.plans.reports.daily import best_signal_text, is_run_of
-from lowtide.session import checkpointed
+from lowtide.session import checkpointed, concurrently
 from lowtide.settings import BENCHMARK, COMPARISON_WEEKS, RULES, Rules
 from lowtide.sources.store import publish
 
@@ -156,12 +156,13 @@ def _friday_facts(inputs: Inputs, day: date | None) -> DataFrame:
     reported = F.when(is_reported, F.struct("ticker", "price", "rsi"))
     opening = inputs.sound_states().join(inputs.holders(), "portfolio_id", "left_semi")
     official = screening.signals(bars, inputs.rules).where("is_official")
-    return (
-        inputs.replayed_runs(official, opening=opening, listed=reported)
-        .where(is_reported)
-        .join(_performance(inputs.listings(), _fridays(inputs, day), bars.where("ends_week")), list(RUN), "left")
-        .withColumn("performance", F.coalesce("performance", F.array()))
+    replayed, performance = concurrently(
+        bars.sparkSession,
+        lambda: inputs.replayed_runs(official, opening=opening, listed=reported),
+        lambda: _performance(inputs.listings(), _fridays(inputs, day), bars.where("ends_week")),
     )
+    facts = replayed.where(is_reported).join(performance, list(RUN), "left")
+    return facts.withColumn("performance", F.coalesce("performance", F.array()))
 
 
 def _reported_bars(inputs: Inputs) -> DataFrame:

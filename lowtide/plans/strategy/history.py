@@ -1,5 +1,7 @@
 """The strategy replayed over the whole log of runs, in the order of their dates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from lowtide.operators.lists import rows_of_runs
 from lowtide.operators.skew import join_by_ticker
 from lowtide.operators.strategy import RUN, best_columns
 from lowtide.plans.inputs import Inputs
-from lowtide.session import checkpointed
+from lowtide.session import checkpointed, concurrently
 from lowtide.settings import BENCHMARK, MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.state_json import is_corrupt
 from lowtide.sources.store import Store
@@ -36,13 +38,17 @@ def daily_briefing(
     ``skipped_runs`` lists the runs of unknown portfolios and of those with corrupt state.
     """
     inputs, store = Inputs(spark, data_dir, rules=rules), Store(spark, output)
-    states = checkpointed(inputs.states())
-    runs, opening = inputs.runs(), states.where(~is_corrupt())
-    store.overwrite("skipped_runs", strategy.runs_without_state(runs, states))
+    runs = inputs.runs()
+
+    def load_states() -> DataFrame:
+        states = checkpointed(inputs.states())
+        store.overwrite("skipped_runs", strategy.runs_without_state(runs, states))
+        return states.where(~is_corrupt())
 
     seen = rows_of_runs(inputs.listed_signals(), inputs.listings(), runs)
     summaries = strategy.summarise_runs(runs, seen, listed=F.col("ticker"))
-    summaries = checkpointed(summaries.withColumn("signals_hash", F.xxhash64("n_signals", "candidate", "signals")))
+    hashed = summaries.withColumn("signals_hash", F.xxhash64("n_signals", "candidate", "signals"))
+    summaries, opening = concurrently(spark, partial(checkpointed, hashed), load_states)
     if "briefings" in store:
         recorded = {"last_funded_month": F.month("run_date"), "best": strategy.best_struct()}
         still_true = store.read("briefings").join(summaries, [*RUN, "signals_hash"], "left_semi")

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -48,3 +51,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps that do not depend on each other, whose Spark jobs then share the executors.
+
+    Each step belongs to the caller's job group. A failure is raised only once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -11,15 +11,13 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lowtide.session import fresh_folder
+from lowtide.session import concurrently, fresh_folder
 from lowtide.sources import files
 from lowtide.sources.tables import FORMAT_OPTIONS, empty_table
 
@@ -35,7 +33,7 @@ class Store:
     """The tables at one location. Writes are visible to this object at once, and to others after ``commit``.
 
     ``marks`` holds small facts that are committed with the tables, such as the last batch processed. Without a
-    location, the store is a new folder under ``spark.checkpoint.dir``.
+    location, the store is a new folder under ``spark.checkpoint.dir``. Different tables may be written concurrently.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -141,9 +139,6 @@ def _laid_out(rows: DataFrame, key: Sequence[str], partition_by: Sequence[str])
 def publish(spark: SparkSession, location: str | None, **tables: DataFrame) -> Store:
     """Overwrite some tables at a location in one commit. They are written side by side."""
     store = Store(spark, location)
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(store.overwrite), *table) for table in tables.items()]
-    for write in writes:
-        write.result()
+    concurrently(spark, *(partial(store.overwrite, name, rows) for name, rows in tables.items()))
     store.commit()
     return store

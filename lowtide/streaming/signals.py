@@ -14,7 +14,7 @@ from lowtide.functions.validity import is_late
 from lowtide.operators import bars, screening
 from lowtide.operators.indicators import SCREEN_COLUMNS, continue_screen_indicators
 from lowtide.operators.merging import advance_clock, earliest_changes, merge_bars, stored_rows
-from lowtide.session import checkpointed
+from lowtide.session import checkpointed, concurrently
 from lowtide.settings import GRACE_DAYS, RULES, Rules
 from lowtide.sources.store import Store
 from lowtide.sources.tables import empty_table, stream_table
@@ -77,20 +77,25 @@ def _absorb_into_alerts(store: Store, deliveries: DataFrame, rules: Rules) -> No
 
     before, after = map(moment, advance_clock(store, deliveries))
     valid, is_too_late = bars.valid_rows(deliveries), is_late() | is_final(before)
-    store.append("quarantine", bars.invalid_rows(deliveries))
-    store.append("too_late", valid.where(is_too_late))
-
     candidates = valid.where(~is_too_late).select(*_WAITING).union(store.read_or_empty("waiting", _WAITING))
     closes = checkpointed(bars.newest(candidates, bars.CLOSE))
-    _emit_alerts(store, closes.where(is_final(after)), rules)
-    store.overwrite("waiting", closes.where(~is_final(after)))
+    concurrently(
+        store.spark,
+        partial(_emit_alerts, store, closes.where(is_final(after)), rules),
+        partial(store.overwrite, "waiting", closes.where(~is_final(after))),
+        partial(store.append, "quarantine", bars.invalid_rows(deliveries)),
+        partial(store.append, "too_late", valid.where(is_too_late)),
+    )
 
 
 def _emit_alerts(store: Store, final_closes: DataFrame, rules: Rules) -> None:
     tails = _tails_for(store, final_closes)
     screened = checkpointed(continue_screen_indicators(tails, final_closes, rules))
-    store.append("alerts", screening.signals(screened, rules))
-    _save_tails(store, tails.union(screened), rules)
+    concurrently(
+        store.spark,
+        partial(store.append, "alerts", screening.signals(screened, rules)),
+        partial(_save_tails, store, tails.union(screened), rules),
+    )
 
 
 def _absorb_into_board(store: Store, deliveries: DataFrame, rules: Rules) -> None:
