@@ -2,11 +2,13 @@
 
 import logging
 import os
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.llm import packing
+from lowtide.llm.chat import TEMPLATES, format_conversations
 from lowtide.llm.decontamination import find_contamination
 from lowtide.llm.expressions import WHITE_SPACE, split_words
 from lowtide.llm.extraction import extract_text
@@ -14,10 +16,13 @@ from lowtide.llm.fingerprints import SAMPLES, fingerprint_documents
 from lowtide.llm.language import LanguageModel, identify_languages, train_language_model
 from lowtide.llm.licenses import scan_licenses
 from lowtide.llm.lines import remove_similar_lines
+from lowtide.llm.manifest import FAN_OUT, Manifest, build_manifest, verify_documents
 from lowtide.llm.minhash import find_near_duplicates
 from lowtide.llm.pii import replace_personal_data
+from lowtide.llm.repair import repair_conversations
 from lowtide.llm.substrings import remove_repeated_spans
 from lowtide.llm.tables import text_or_empty
+from lowtide.sources.store import Store, publish
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 # Spark keeps settings with "secret" in their name out of its logs.
@@ -156,3 +161,50 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
     """Group the documents whose five-word shingles are alike, and mark the first of each group as kept."""
     grouped = find_near_duplicates(read_corpus_table(spark, data_dir).select("doc_id", "text"), threshold)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def formatted_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    template: Literal["instruct", "chatml"] = "instruct",
+    closers_bear_loss: bool = False,
+) -> DataFrame:
+    """Render all conversations in a chat template that no text can break out of, with the assistant's loss spans."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, TEMPLATES[template], closers_bear_loss=closers_bear_loss)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make user and assistant alternate in all conversations, with the cheapest edits.
+
+    Publishes all ``edits``, and the repaired ``conversations`` with the columns of the input.
+    """
+    store = Store(spark, output)
+    edits = store.overwrite("edits", repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+    kept = edits.where(F.col("edit") != "D").select("conv_id", F.col("step").alias("turn"), "role", "text")
+    repaired = store.overwrite("conversations", kept)
+    store.commit()
+    return repaired
+
+
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, output: str | None = None, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """Publish a Merkle manifest of the documents as ``leaves`` and ``runs``; give each source's subroot and the root.
+
+    Keep the root somewhere else: whoever can change the documents may be able to change the manifest too.
+    """
+    store = publish(spark, output, **build_manifest(read_corpus_table(spark, data_dir), fan_out=fan_out)._asdict())
+    return store.read("runs").where(F.col("run_no") == 0).select("tree.source", "subroot", "root")
+
+
+def manifest_differences(spark: SparkSession, data_dir: str, manifest: str | None = None) -> DataFrame:
+    """List the documents that were changed, added or removed since ``dataset_manifest`` published to ``manifest``."""
+    if manifest is None or "runs" not in (store := Store(spark, manifest)):
+        raise ValueError("Name the location to which dataset_manifest has published")
+    docs, recorded = read_corpus_table(spark, data_dir), Manifest(*map(store.read, Manifest._fields))
+    difference = F.when(F.isnull("leaf"), "added").otherwise("changed").alias("difference")
+    failed = verify_documents(docs, recorded).where(~F.col("verified")).select("doc_id", difference)
+    ids = docs.select(F.col("doc_id").alias("present_id")).distinct()
+    removed = recorded.leaves.join(ids, F.col("doc_id").eqNullSafe(F.col("present_id")), "left_anti")
+    return failed.union(removed.select("doc_id", F.lit("removed")))

@@ -1,6 +1,7 @@
 """Building small corpora. All words, people, addresses and credentials in these tests are made up."""
 
 import random
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -40,3 +41,20 @@ def together(spark: SparkSession, work: Mapping[object, Callable[[SparkSession],
     """Run several things at once, each in its own session. On tiny tables they are mostly planning."""
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(function, spark.newSession()) for name, function in work.items()}
+
+
+def conversations(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(conversation_table(rows)).repartition(3, "text")
+
+
+def conversation_table(rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def in_turn_order(rows: Iterable[tuple]) -> dict[int | None, list[tuple]]:
+    """Each conversation's turn numbers, roles and texts, with a null turn first and empty strings for other nulls."""
+    grouped = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        grouped[conv_id].append((turn, role or "", text or ""))
+    return {key: sorted(said, key=lambda row: (row[0] is not None, *row)) for key, said in grouped.items()}
