@@ -15,20 +15,25 @@ Job = Callable[..., DataFrame]
 
 
 @cache
-def jobs() -> dict[str, Job]:
+def jobs(source: str = "data_dir") -> dict[str, Job]:
     """The jobs of all modules under ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            found |= jobs_of(importlib.import_module(module.name))
+            found |= jobs_of(importlib.import_module(module.name), source)
     return found
 
 
-def jobs_of(module: ModuleType) -> dict[str, Job]:
-    """Every public function of a module that takes a session and a folder of input tables."""
+def file_jobs() -> dict[str, Job]:
+    """The jobs that take a ``folder`` of files in place of the input tables."""
+    return jobs("folder")
+
+
+def jobs_of(module: ModuleType, source: str = "data_dir") -> dict[str, Job]:
+    """Every public function of a module that takes a session and a folder of input tables, or another ``source``."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if list(inspect.signature(function).parameters)[:2] == ["spark", source]
     }

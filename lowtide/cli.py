@@ -7,7 +7,7 @@ import typing
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
-from lowtide.catalog import Job, jobs
+from lowtide.catalog import Job, file_jobs, jobs
 from lowtide.session import build_session
 from lowtide.settings import Rules
 from lowtide.sources.store import publish
@@ -19,7 +19,7 @@ def main(
     program: str = "lowtide",
     description: str = "Indicators, dip screens and portfolio reports.",
 ) -> None:
-    offered = offered or jobs()
+    offered = offered or jobs() | file_jobs()
     parser = _parser(offered, program, description)
     options = vars(parser.parse_args(argv))
     name, output, preview_rows = options.pop("job"), options.pop("output"), options.pop("show")
@@ -50,7 +50,10 @@ def _parser(offered: Mapping[str, Job], program: str, summary: str) -> argparse.
         description = inspect.getdoc(job)
         layout = {"help": description.splitlines()[0], "formatter_class": argparse.RawDescriptionHelpFormatter}
         command = commands.add_parser(name, description=description, **layout)
-        command.add_argument("--data-dir", required=True, help="folder of the input tables")
+        if "folder" in inspect.signature(job).parameters:
+            command.add_argument("--folder", required=True, help="folder of the files to read")
+        else:
+            command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="location of the store to publish to")
         command.add_argument("--show", type=int, default=5, metavar="ROWS", help="rows to preview (default: 5)")
         for parameter in _parameters(job):

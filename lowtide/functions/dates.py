@@ -40,6 +40,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp that has a zone as the zoneless one of UTC."""
+    return F.timestamp_add("MILLISECOND", F.unix_millis(instant), moment(datetime(1970, 1, 1)))
+
+
 def hour_start(instant: Column) -> Column:
     """Start of the clock hour of a zoneless timestamp (``date_trunc`` would give it the session's zone)."""
     return instant.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(instant))

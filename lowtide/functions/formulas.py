@@ -75,6 +75,11 @@ def is_official(rules: Rules = RULES) -> Column:
     return in_dip(rules.drawdown_limit, rules.rsi_limit, rules.min_bars)
 
 
+def is_watched(rules: Rules = RULES) -> Column:
+    """Whether a bar is on the watchlist, which has every official signal."""
+    return in_dip(rules.watch_drawdown_limit, rules.watch_rsi_limit, rules.min_bars) | is_official(rules)
+
+
 def direction(current: Column, previous: Column) -> Column:
     """Trend label of one indicator. Both drawdown and RSI fall on the way into a dip."""
     return F.when(current < previous, TOWARDS_DIP).when(current > previous, AWAY_FROM_DIP).otherwise(STABLE)

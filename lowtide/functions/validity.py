@@ -11,6 +11,8 @@ from lowtide.settings import GRACE_DAYS
 
 # No indicator uses the open, so a row can do without it.
 REQUIRED_VALUES = ("high_price", "low_price", "close_price", "volume")
+# Only a cut or garbled line of text lacks one of these.
+_ALWAYS_DELIVERED = ("ticker", "fetched_at")
 
 
 def is_finite(value: Column) -> Column:
@@ -24,8 +26,9 @@ def is_usable(value: Column) -> Column:
 
 
 def is_valid_row() -> Column:
-    """Whether a price row has a date and a usable high, low, close and volume. Never null."""
-    tests = [F.col("trade_date").isNotNull(), *(is_usable(F.col(name)) for name in REQUIRED_VALUES)]
+    """Whether a price row has its ticker, date and time, and a usable high, low, close and volume. Never null."""
+    present = map(F.isnotnull, ("trade_date", *_ALWAYS_DELIVERED))
+    tests = [*present, *(is_usable(F.col(name)) for name in REQUIRED_VALUES)]
     return F.coalesce(reduce(and_, tests), F.lit(False))
 
 
@@ -41,6 +44,7 @@ def first_fault() -> Column:
     return F.coalesce(
         fault("trade_date", F.when(F.col("trade_date").isNull(), "missing")),
         *(fault(name, value_reason(F.col(name))) for name in REQUIRED_VALUES),
+        *(fault(name, F.when(F.isnull(name), "missing")) for name in _ALWAYS_DELIVERED),
     )
 
 

@@ -44,13 +44,13 @@ def precedence(values: Sequence[str] = VALUES) -> list[str]:
     return ["fetched_at", *_TIE_ORDER[: max(map(_TIE_ORDER.index, values)) + 1]]
 
 
-def newest(valid: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
-    """The winning row per ticker and day, with the given values and its ``fetched_at``.
+def newest(valid: DataFrame, values: Sequence[str] = VALUES, carried: Sequence[str] = ()) -> DataFrame:
+    """The winning row per ticker and day, with the given values, its ``fetched_at`` and any ``carried`` columns.
 
     Repeats are reduced before the shuffle, and a much refetched ticker is spread over its dates.
     """
-    winners = valid.groupBy(*KEY).agg(F.max(F.struct(*precedence(values))).alias("winner"))
-    return winners.select(*KEY, *(f"winner.{name}" for name in (*values, "fetched_at")))
+    winners = valid.groupBy(*KEY).agg(F.max(F.struct(*precedence(values), *carried)).alias("winner"))
+    return winners.select(*KEY, *(f"winner.{name}" for name in (*values, "fetched_at", *carried)))
 
 
 def clean(deliveries: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:

@@ -14,7 +14,7 @@ from lowtide.functions.windows import by_ticker, earlier, later, rolling, rollin
 from lowtide.operators.smoothing import Mean, span_alpha, wilder_alpha, with_exponential_means
 from lowtide.settings import RULES, Rules
 
-# What is kept of a bar for the screen to continue from it, and how many such bars that takes.
+# What is kept of a bar for the screen to continue from it.
 SCREEN_COLUMNS = {
     "ticker": "string",
     "trade_date": "date",
@@ -25,7 +25,6 @@ SCREEN_COLUMNS = {
     "drawdown": "double",
     "rsi": "double",
 }
-TAIL_BARS = settings.HIGH_WINDOW - 1
 
 
 def with_history(bars: DataFrame) -> DataFrame:

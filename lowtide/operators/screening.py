@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowtide.functions.formulas import at_most, in_dip, is_official, is_screenable
+from lowtide.functions.formulas import at_most, is_official, is_screenable, is_watched
 from lowtide.operators.indicators import among_last, screen_indicators, with_trend
 from lowtide.operators.skew import join_by_ticker
 from lowtide.settings import CHART_BARS, RULES, Rules
@@ -11,8 +11,7 @@ from lowtide.settings import CHART_BARS, RULES, Rules
 
 def signals(indicators: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The bars on the watchlist, which has every official signal. ``is_official`` marks those."""
-    is_watched = in_dip(rules.watch_drawdown_limit, rules.watch_rsi_limit, rules.min_bars)
-    return indicators.where(is_watched | is_official(rules)).select(
+    return indicators.where(is_watched(rules)).select(
         "ticker",
         "trade_date",
         F.col("close_price").alias("price"),

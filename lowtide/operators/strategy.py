@@ -4,7 +4,8 @@ A run whose month number differs from the last funded one adds the sum and forge
 becomes the best only by being strictly better than the one held. Cash is never spent.
 
 Applied run by run this is a loop over a state. Here it is a set of windows over each portfolio's distinct run
-dates, which the calendar bounds, so the same code serves one day, a micro-batch or a whole history.
+dates, which the calendar bounds, so the same code serves one day, a micro-batch or a whole history. With ``START``
+as the ``key``, every start of a day is a run of its own.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from lowtide.settings import MONTHLY_FUNDING
 from lowtide.sources.state_json import SIGNAL_FIELDS, is_corrupt
 
 RUN = ("portfolio_id", "run_date")
+START = (*RUN, "started_at")
 STATE = ("cash", "last_funded_month", "best")
 
 # What the best signal is lowest in.
@@ -25,7 +27,11 @@ Measure = Literal["price", "rsi", "drawdown"]
 
 
 def summarise_runs(
-    runs: DataFrame, run_signals: DataFrame, best_by: Measure = "price", listed: Column | None = None
+    runs: DataFrame,
+    run_signals: DataFrame,
+    best_by: Measure = "price",
+    listed: Column | None = None,
+    key: Sequence[str] = RUN,
 ) -> DataFrame:
     """One row per distinct run, even without signals, with what it saw.
 
@@ -42,22 +48,24 @@ def summarise_runs(
         without_signals["signals"] = F.array()
     candidate = F.struct(F.col("run_date").alias("date"), *(F.col("lowest")[name].alias(name) for name in fields))
     return (
-        runs.select(*RUN)
+        runs.select(*key)
         .distinct()
-        .join(run_signals.groupBy(*RUN).agg(*aggregates), list(RUN), "left")
+        .join(run_signals.groupBy(*key).agg(*aggregates), list(key), "left")
         .withColumns({name: F.coalesce(name, empty) for name, empty in without_signals.items()})
         .withColumn("candidate", F.when(F.col("lowest").isNotNull(), candidate))
         .drop("lowest")
     )
 
 
-def with_funding(runs: DataFrame, opening: DataFrame, amount: float = MONTHLY_FUNDING) -> DataFrame:
+def with_funding(
+    runs: DataFrame, opening: DataFrame, amount: float = MONTHLY_FUNDING, key: Sequence[str] = RUN
+) -> DataFrame:
     """Add ``was_funded``, the count of fundings so far as ``period_no``, and ``cash`` and month after each run.
 
     ``runs`` has one row per portfolio and date. ``opening`` has the ``STATE`` before the first of them; portfolios
     without one are left out. Only month numbers are compared, so a pause of exactly a year funds nothing.
     """
-    in_order = Window.partitionBy("portfolio_id").orderBy("run_date")
+    in_order = Window.partitionBy("portfolio_id").orderBy(*key[1:])
     month = F.month("run_date")
     month_before = F.coalesce(F.month(F.lag("run_date").over(in_order)), "last_funded_month")
     return (
@@ -69,7 +77,11 @@ def with_funding(runs: DataFrame, opening: DataFrame, amount: float = MONTHLY_FU
 
 
 def apply_runs(
-    summaries: DataFrame, opening: DataFrame, amount: float = MONTHLY_FUNDING, best_by: Measure = "price"
+    summaries: DataFrame,
+    opening: DataFrame,
+    amount: float = MONTHLY_FUNDING,
+    best_by: Measure = "price",
+    key: Sequence[str] = RUN,
 ) -> DataFrame:
     """Add the whole ``STATE`` after each summarised run, and whether the run found a new best signal."""
 
@@ -79,13 +91,13 @@ def apply_runs(
     def better_of(challenger: Column, holder: Column) -> Column:
         return F.when(beats(challenger, holder), challenger).otherwise(holder)
 
-    period = Window.partitionBy("portfolio_id", "period_no").orderBy("run_date")
+    period = Window.partitionBy("portfolio_id", "period_no").orderBy(*key[1:])
     candidate, held = F.col("candidate"), F.col("held")
-    lowest_first = F.when(candidate.isNotNull(), F.struct(candidate[best_by], "run_date"))
+    lowest_first = F.when(candidate.isNotNull(), F.struct(candidate[best_by], *key[1:]))
     best_earlier = F.min_by(candidate, lowest_first).over(period.rowsBetween(Window.unboundedPreceding, -1))
     carried_in = F.when(F.col("period_no") == 0, F.col("best"))
     return (
-        with_funding(summaries, opening, amount)
+        with_funding(summaries, opening, amount, key)
         .withColumn("best_earlier", best_earlier)
         .withColumn("held", better_of(F.col("best_earlier"), carried_in))
         .withColumns({"is_new_best": beats(candidate, held), "best": better_of(candidate, held)})

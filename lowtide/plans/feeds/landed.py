@@ -1,26 +1,31 @@
 """The main price source: from its deliveries to the bar table."""
 
 from datetime import date
+from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.operators import bars
 from lowtide.operators.indicators import among_last, with_history
-from lowtide.operators.merging import is_unmerged, merge_bars, quarantine_once
+from lowtide.operators.ledger import load_new_files, quarantined, read_ledger
+from lowtide.operators.merging import merge_bars
 from lowtide.operators.skew import spread_join
 from lowtide.plans.inputs import Inputs
 from lowtide.settings import DEFAULT_MONTH_START
+from lowtide.sources import files
 from lowtide.sources.store import Store, publish
+from lowtide.sources.tables import Source, locate, read_table
 
 
 def clean_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the newest valid delivery per ticker and day, which is the input of every indicator.
 
-    Publishes ``bars``, and the invalid rows as ``quarantine``.
+    Publishes ``bars``, and the invalid rows as ``quarantine``, each with its file and the text of a broken record.
     """
-    deliveries = Inputs(spark, data_dir).deliveries()
-    return publish(spark, output, bars=bars.clean(deliveries), quarantine=bars.invalid_rows(deliveries)).read("bars")
+    deliveries = read_table(spark, data_dir, "raw_bars", with_origin=True)
+    return publish(spark, output, bars=bars.clean(deliveries), quarantine=quarantined(deliveries)).read("bars")
 
 
 def rejected_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,8 +33,8 @@ def rejected_bars(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Publishes the rows with their original values as ``quarantine``.
     """
-    deliveries = Inputs(spark, data_dir).deliveries()
-    rejected = publish(spark, output, quarantine=bars.invalid_rows(deliveries)).read("quarantine")
+    deliveries = read_table(spark, data_dir, "raw_bars", with_origin=True)
+    rejected = publish(spark, output, quarantine=quarantined(deliveries)).read("quarantine")
     valid_days = bars.valid_rows(deliveries).select(*bars.KEY).distinct()
     covered = valid_days.join(rejected.select(*bars.KEY).distinct(), list(bars.KEY), "left_semi")
     marked = spread_join(rejected, covered.withColumn("is_covered", F.lit(True)), bars.KEY, "fetched_at", "left")
@@ -39,24 +44,43 @@ def rejected_bars(spark: SparkSession, data_dir: str, output: str | None = None)
 def upsert_bars(
     spark: SparkSession, data_dir: str, output: str | None = None, fetched_from: date = DEFAULT_MONTH_START
 ) -> DataFrame:
-    """Merge the rows fetched from a day onwards, late and corrected ones too, into the stored ``bars`` table.
+    """Merge the newly landed rows, late and corrected ones too, into the stored ``bars`` table.
 
-    A store without that table is first loaded from the earlier rows. Returns the table, in which ``outcome`` tells
-    the bars that were inserted or updated since that load from the unchanged. Invalid rows go to ``quarantine``.
+    A store without that table is first loaded from the rows before ``fetched_from``. Returns the table, in which
+    ``outcome`` tells the bars that were inserted or updated since that load from the unchanged. Invalid rows go to
+    ``quarantine``, and ``ledger`` records the files.
     """
-    deliveries, store = Inputs(spark, data_dir).deliveries(), Store(spark, output)
+    source, store = locate(spark, data_dir, "raw_bars"), Store(spark, output)
     if "bars" not in store:
-        is_old = ~bars.fetched_since(fetched_from)
-        quarantine_once(store, deliveries, is_old)
-        merge_bars(store, deliveries.where(is_old), as_baseline=True)
+        load_new_files(store, source, partial(merge_bars, as_baseline=True), only=~bars.fetched_since(fetched_from))
         store.commit()
-    is_new = is_unmerged(store, fetched_from)
-    quarantine_once(store, deliveries, is_new)
-    merge_bars(store, deliveries.where(is_new))
+    load_new_files(store, source)
     store.commit()
     return store.read("bars").select(*bars.KEY, *bars.VALUES, "fetched_at", "outcome")
 
 
+def price_file_ledger(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    file_format: Literal["json", "csv", "parquet", "orc"] = "json",
+) -> DataFrame:
+    """Absorb each new file of a price landing folder into the stored ``bars``, and account for every file so far.
+
+    A file is new if the ``ledger`` lacks it, however old its timestamps. Each run is one load, which publishes bars,
+    ledger and ``quarantine`` together or not at all. Broken records are quarantined with their text and file. As a
+    ``price_store``, the output is refused while the folder has a file that it lacks. Returns the ledger: per file its
+    load, its records, how many were broken or otherwise invalid, and how many of the stored bars come from it.
+    """
+    source = Source("raw_bars", files.qualified(spark, folder), file_format, is_landing=True)
+    store = Store(spark, output)
+    if (landing := Source(*store.marks.setdefault("landing", source))) != source:
+        raise ValueError(f"{store.location} keeps the {landing.file_format} files of {landing.path}.")
+    load_new_files(store, source)
+    store.commit()
+    return read_ledger(store).select("file", "n_bytes", "load_no", "n_records", "n_broken", "n_invalid", "n_bars")
+
+
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the history of every bar's corrections, with the period in which each version was the known one."""
     return bars.versions(Inputs(spark, data_dir).deliveries())

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from lowtide.functions.validity import REQUIRED_VALUES
 from lowtide.operators import bars, sectors
 from lowtide.operators.indicators import SCREEN_COLUMNS, screen_indicators
-from lowtide.operators.merging import is_unmerged, merge_bars, quarantine_once, repair_indicators, upsert_by_month
+from lowtide.operators.ledger import load_new_files, merge_with_indicators
+from lowtide.operators.merging import merge_bars, require_windows, upsert_by_month
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import DEFAULT_DAY, DEFAULT_WEEK_START, LOOKBACK_DAYS, SECTOR_FUND
+from lowtide.settings import DEFAULT_DAY, DEFAULT_WEEK_START, LOOKBACK_DAYS, RULES, SECTOR_FUND
 from lowtide.sources.store import Store
+from lowtide.sources.tables import locate
 
 log = logging.getLogger(__name__)
 
@@ -70,21 +72,24 @@ def metrics_backfill(
 def refresh_indicators(
     spark: SparkSession, data_dir: str, output: str | None = None, fetched_from: date = DEFAULT_WEEK_START
 ) -> DataFrame:
-    """Bring the stored drawdown and RSI up to date with the rows fetched from a day onwards.
+    """Bring the stored drawdown and RSI up to date with the newly landed rows.
 
     A corrected close influences every later average, so each ticker is recomputed from its earliest changed bar;
-    those rows have ``is_affected``. A store without ``indicators`` is first loaded from the earlier rows.
+    those rows have ``is_affected``. A store without ``indicators`` is first loaded from the rows before
+    ``fetched_from``.
     """
-    deliveries, store = Inputs(spark, data_dir).deliveries(), Store(spark, output)
+    source, store = locate(spark, data_dir, "raw_bars"), Store(spark, output)
     if "indicators" not in store:
-        is_old = ~bars.fetched_since(fetched_from)
-        quarantine_once(store, deliveries, is_old)
-        closes = merge_bars(store, deliveries.where(is_old), bars.CLOSE, as_baseline=True)
-        first_load = screen_indicators(closes).select(*SCREEN_COLUMNS, F.lit(False).alias("is_affected"))
-        upsert_by_month(store, "indicators", first_load)
+        load_new_files(store, source, _first_indicators, only=~bars.fetched_since(fetched_from))
         store.commit()
-    is_new = is_unmerged(store, fetched_from)
-    quarantine_once(store, deliveries, is_new)
-    repair_indicators(store, merge_bars(store, deliveries.where(is_new), bars.CLOSE))
+    load_new_files(store, source, merge_with_indicators)
     store.commit()
     return store.read("indicators").select(*bars.KEY, "close_price", "drawdown", "rsi", "is_affected")
+
+
+def _first_indicators(store: Store, deliveries: DataFrame) -> DataFrame:
+    require_windows(store, RULES)
+    closes = merge_bars(store, deliveries, bars.CLOSE, as_baseline=True)
+    first_load = screen_indicators(closes).select(*SCREEN_COLUMNS, F.lit(False).alias("is_affected"))
+    upsert_by_month(store, "indicators", first_load)
+    return closes

@@ -6,25 +6,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.functions.dates import moment
 from lowtide.operators import bars, indicators, lists, screening, sessions, strategy, valuation
-from lowtide.operators.merging import fetched_through
+from lowtide.operators.ledger import require_current
 from lowtide.session import checkpointed
 from lowtide.settings import MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.state_json import is_corrupt, parse_state
 from lowtide.sources.store import Store
-from lowtide.sources.tables import read_table
-
-
-class StaleStoreError(ValueError):
-    """Prices have landed that a store lacks, so a job that read it would miss signals."""
+from lowtide.sources.tables import Source, locate, read_table
 
 
 class Inputs:
     """Lazy views of one folder. Prices outside ``since`` and ``through`` are cut at the scan, before any window.
 
     Bars and signals are worked out from ``raw_bars``, or else read from the ``price_store`` that one of the merging
-    jobs keeps. Such a store is refused if a delivery is newer than all that it has absorbed.
+    jobs keeps. Such a store is refused while it lacks a file that has landed.
     """
 
     def __init__(
@@ -137,17 +132,19 @@ class Inputs:
 
     def _current_store(self, location: str) -> Store:
         store = Store(self._spark, location)
-        if "bars" not in store or "fetched_through" not in store.marks:
+        if "bars" not in store or "ledger" not in store:
             raise ValueError(f"{location} has no bars that a merging job keeps.")
-        if not self.deliveries().where(F.col("fetched_at") > moment(fetched_through(store))).isEmpty():
-            raise StaleStoreError(f"{location} lacks the prices fetched after {fetched_through(store)}. Merge them.")
+        landing = store.marks.get("landing")
+        source = Source(*landing) if landing else locate(self._spark, self._data_dir, "raw_bars")
+        require_current(store, source, self._within_dates)
         return store
 
     def _stored_indicators(self) -> DataFrame | None:
-        """Stored averages have the usual windows and reach back to the first bar. Any others come from stored bars."""
-        if self._store is None or "indicators" not in self._store or self._since or self.rules.windows != RULES.windows:
+        """Stored averages have the store's windows and reach back to the first bar. Others come from stored bars."""
+        if self._store is None or "indicators" not in self._store or self._since:
             return None
-        return self._within_dates(self._store.read("indicators"))
+        has_same_windows = self._store.marks["windows"] == self.rules.windows
+        return self._within_dates(self._store.read("indicators")) if has_same_windows else None
 
     def _within_dates(self, rows: DataFrame) -> DataFrame:
         if self._since:

@@ -8,7 +8,7 @@ from lowtide.functions.validity import REQUIRED_VALUES
 from lowtide.functions.windows import earlier, rolling_apply
 from lowtide.operators import bars, indicators, sectors
 from lowtide.operators.bars import KEY
-from lowtide.operators.hindsight import closes_with_versions, restatements
+from lowtide.operators.hindsight import restatements
 from lowtide.operators.splits import has_split_in_window
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
@@ -90,6 +90,6 @@ def suspect_signals(
     return suspects.select(*KEY, F.col("close_price").alias("price"), "drawdown", *doubts)
 
 
-def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_signals(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Find the signals that late or corrected prices created or removed after the day to act on them."""
-    return restatements(closes_with_versions(Inputs(spark, data_dir).deliveries()))
+    return restatements(Inputs(spark, data_dir).deliveries(), rules)

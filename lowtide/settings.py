@@ -40,6 +40,11 @@ class Rules(NamedTuple):
         """A bar is screened once both indicators have had their windows before it."""
         return max(self.high_window, self.rsi_window) + 1
 
+    @property
+    def tail_bars(self) -> int:
+        """How many of a ticker's last screened bars the screen needs to continue."""
+        return max(self.high_window - 1, 1)
+
     @property
     def windows(self) -> list[int]:
         return [self.high_window, self.rsi_window]

@@ -10,11 +10,22 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with its scheme and without a closing slash."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).isDirectory()
+
+
 def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The sorted names of the files and folders that fit a glob pattern, or only the ``last`` so many."""
     system, path = _resolve(spark, pattern)

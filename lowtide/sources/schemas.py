@@ -65,3 +65,6 @@ COLUMNS = {
 OPTIONAL_COLUMNS = frozenset(
     {"open_price", "dividend", "sector_ticker", "portfolio_name", "drawdown_limit", "rsi_limit"}
 )
+
+# Tables whose rows can be replaced by appending one with the same key and a higher number in a column ``revision``.
+REVISED_BY = {"state_files": "portfolio_id"}

@@ -2,9 +2,11 @@
 
 A table is the file or folder ``<name>.<format>`` in that folder. It is always read with its declared schema.
 In the text formats a value that does not fit its type becomes null, and validation then sets the row aside.
+Read ``with_origin``, each row also tells its file, and a record that could not be parsed keeps its ``broken_text``.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lowtide.sources import files
-from lowtide.sources.schemas import COLUMNS, OPTIONAL_COLUMNS
+from lowtide.sources.landing import file_columns
+from lowtide.sources.schemas import COLUMNS, OPTIONAL_COLUMNS, REVISED_BY
 
 # Reader and writer options of each supported format, in the order in which formats are looked for.
 FORMAT_OPTIONS = {
@@ -32,15 +35,46 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns without which its rows would all be discarded unnoticed."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+class Source(NamedTuple):
+    """Where the files of a table are.
+
+    A landing folder is read to any depth. Every record in it is accounted for, so one without a column stops nothing.
+    """
+
+    name: str
+    path: str
+    file_format: str
+    is_landing: bool = False
+
+    @property
+    def is_text(self) -> bool:
+        return self.file_format in ("json", "csv")
+
+
+def locate(spark: SparkSession, data_dir: str, name: str) -> Source:
+    for file_format in FORMAT_OPTIONS:
+        if files.exists(spark, path := f"{data_dir}/{name}.{file_format}"):
+            return Source(name, path, file_format)
+    raise FileNotFoundError(f"{data_dir} has no table {name} as any of {', '.join(FORMAT_OPTIONS)}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, with_origin: bool = False) -> DataFrame:
     """Read one input table, after checking that it has its required columns."""
-    return _load(spark, spark.read, data_dir, name)
+    return read_source(spark, locate(spark, data_dir, name), with_origin)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_source(spark: SparkSession, source: Source, with_origin: bool = False) -> DataFrame:
+    return _load(spark, spark.read, source, source.path, with_origin)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, with_origin: bool = False
+) -> DataFrame:
     """Read one input table as a stream of its files, oldest first."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _load(spark, reader, data_dir, name)
+    source = locate(spark, data_dir, name)
+    # A stream wants a folder or a pattern; as a pattern, the table may also be a single file.
+    return _load(spark, reader, source, f"{data_dir}/{{{name}.{source.file_format}}}", with_origin)
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -56,43 +90,63 @@ def value_grid(spark: SparkSession, **values: Sequence) -> DataFrame:
     return grid.select(*values)
 
 
-def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
-    file_format = next((kind for kind in FORMAT_OPTIONS if files.exists(spark, f"{data_dir}/{name}.{kind}")), None)
-    if file_format is None:
-        raise FileNotFoundError(f"{data_dir} has no table {name} as any of {', '.join(FORMAT_OPTIONS)}")
-    path = f"{data_dir}/{name}.{file_format}"
-
-    declared = COLUMNS[name]
-    present = _stored_columns(spark, path, file_format, list(declared)) or list(declared)
-    missing = [column for column in declared if column not in present and column not in OPTIONAL_COLUMNS]
-    if missing:
-        raise MissingColumnsError(f"{path} lacks the required columns {', '.join(missing)}")
-
-    # CSV is matched by position, so its schema has to follow the header. Whole files in a field span lines.
-    stored = present if file_format == "csv" else declared
-    if file_format == "csv" and "body" in declared:
-        reader = reader.option("multiLine", "true")
-    # A stream wants a folder or a pattern; as a pattern, the table may also be a single file.
-    if isinstance(reader, DataStreamReader):
-        path = f"{data_dir}/{{{name}.{file_format}}}"
-    schema = ", ".join(f"`{column}` {declared.get(column, 'string')}" for column in stored)
-    rows = reader.load(path, format=file_format, schema=schema, **FORMAT_OPTIONS[file_format])
-    return rows.selectExpr(
-        *(column if column in stored else f"cast(null as {kind}) as {column}" for column, kind in declared.items())
-    )
-
-
-def _stored_columns(spark: SparkSession, path: str, file_format: str, declared: Sequence[str]) -> list[str]:
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, source: Source, pattern: str, with_origin: bool
+) -> DataFrame:
+    declared = COLUMNS[source.name]
+    required = [column for column in declared if column not in OPTIONAL_COLUMNS and not source.is_landing]
+    present = _stored_columns(spark, source, required) or list(declared)
+    if missing := [column for column in required if column not in present]:
+        raise MissingColumnsError(f"{source.path} lacks the required columns {', '.join(missing)}")
+
+    # CSV is matched by position, so its schema has to follow the header.
+    stored = {name: declared.get(name, "string") for name in present} if source.file_format == "csv" else dict(declared)
+    wanted, is_revised = dict(declared), source.name in REVISED_BY and "revision" in present
+    if is_revised:
+        stored["revision"] = wanted["revision"] = "bigint"
+    if with_origin:
+        wanted["broken_text"] = "string"
+        stored |= {"broken_text": "string"} if source.is_text else {}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in stored.items())
+    values = (name if name in stored else F.lit(None).cast(kind).alias(name) for name, kind in wanted.items())
+    origin = file_columns() if with_origin else ()
+    rows = reader.load(pattern, schema=schema, **_options(source)).select(*values, *origin)
+    return _latest_revisions(rows, REVISED_BY[source.name]) if is_revised else rows
+
+
+def _options(source: Source) -> dict[str, str | bool]:
+    return FORMAT_OPTIONS[source.file_format] | {
+        "format": source.file_format,
+        "recursiveFileLookup": source.is_landing,
+        "columnNameOfCorruptRecord": "broken_text",
+        # Whole files in a field span lines.
+        "multiLine": source.file_format == "csv" and "body" in COLUMNS[source.name],
+        "mergeSchema": source.name in REVISED_BY,
+    }
+
+
+def _latest_revisions(rows: DataFrame, key: str) -> DataFrame:
+    latest = F.max_by(F.struct(*rows.drop("revision").columns), F.struct("revision"))
+    return rows.groupBy(key).agg(latest.alias("latest")).select("latest.*")
+
+
+def _stored_columns(spark: SparkSession, source: Source, required: Sequence[str]) -> list[str]:
     """The column names found in a table's files; none while nothing has landed.
 
-    JSON has no header, so a declared column is there if any record has it. All other keys count as one.
+    JSON has no header, so a required column is there if any record has it. All other keys count as one. The first
+    complete record settles the matter.
     """
-    if file_format == "json":
-        keys = spark.read.text(path).select(F.explode(F.json_object_keys("value")).alias("key"))
-        names = keys.select(F.when(F.col("key").isin(declared), F.col("key")).otherwise("undeclared"))
+    if source.file_format == "json":
+        if not required:
+            return []
+        records = spark.read.text(source.path).select(F.json_object_keys("value").alias("keys"))
+        if not records.where(F.size(F.array_except(F.lit(required), "keys")) == 0).isEmpty():
+            return list(required)
+        keys = records.select(F.explode("keys").alias("key"))
+        names = keys.select(F.when(F.col("key").isin(required), F.col("key")).otherwise("undeclared"))
         return [name for (name,) in names.distinct().collect()]
     try:
-        return spark.read.load(path, format=file_format, **FORMAT_OPTIONS[file_format]).columns
+        return spark.read.load(source.path, **_options(source)).columns
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

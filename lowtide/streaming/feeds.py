@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.dates import hour_start, moment
 from lowtide.functions.validity import is_late, is_valid_row
-from lowtide.operators.bars import invalid_rows
-from lowtide.operators.merging import advance_clock, load_downloads, merge_bars
+from lowtide.operators.ledger import load_batch
+from lowtide.operators.merging import advance_clock, load_downloads
 from lowtide.operators.skew import spread_join
 from lowtide.sources.downloads import is_ok
+from lowtide.sources.schemas import COLUMNS
 from lowtide.sources.store import Store
 from lowtide.sources.tables import stream_table
 from lowtide.streaming.runner import run_stream
@@ -23,10 +24,10 @@ def stream_bar_upserts(
 ) -> DataFrame:
     """Keep the clean ``bars`` table current as price rows arrive in any order. No row is too late.
 
-    Invalid rows go to ``quarantine``.
+    Invalid rows go to ``quarantine``, and ``ledger`` records the files.
     """
-    deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
-    return run_stream("bars", deliveries, _absorb_bars, output, poll_seconds).read("bars").select(*deliveries.columns)
+    deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch, with_origin=True)
+    return run_stream("bars", deliveries, load_batch, output, poll_seconds).read("bars").select(*COLUMNS["raw_bars"])
 
 
 def stream_feed_files(
@@ -62,11 +63,6 @@ def stream_feed_health(
     return run_stream("feed health", deliveries, _absorb_into_hours, output, poll_seconds).read("hours")
 
 
-def _absorb_bars(store: Store, deliveries: DataFrame) -> None:
-    store.append("quarantine", invalid_rows(deliveries))
-    merge_bars(store, deliveries)
-
-
 def _absorb_downloads(store: Store, downloads: DataFrame) -> None:
     """A file is the status of a ticker that has only this file, so new files and stored statuses simply add up."""
     loaded = load_downloads(store, downloads)

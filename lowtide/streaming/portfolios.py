@@ -1,18 +1,16 @@
-"""Streams that keep each portfolio's strategy state and value current, and check its runs against the feed."""
+"""Streams that keep each portfolio's value current, and check its runs against the feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.dates import moment
-from lowtide.operators import bars, strategy
+from lowtide.operators import bars
 from lowtide.operators.merging import advance_clock
 from lowtide.operators.readiness import count_arrivals, deadline
 from lowtide.operators.skew import join_by_portfolio, join_by_ticker
-from lowtide.operators.strategy import RUN, STATE
 from lowtide.operators.valuation import position_value
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.store import Store
 from lowtide.sources.tables import stream_table
 from lowtide.streaming.runner import run_stream
@@ -20,44 +18,6 @@ from lowtide.streaming.runner import run_stream
 _START = {"portfolio_id": "bigint", "run_date": "date", "started_at": "timestamp_ntz"}
 
 
-def stream_strategy_state(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    poll_seconds: int | None = None,
-    funding: float = MONTHLY_FUNDING,
-    rules: Rules = RULES,
-    price_store: str | None = None,
-) -> DataFrame:
-    """Carry each portfolio's cash and best signal forward as its runs arrive, starting from the saved state files.
-
-    Batches must follow ``started_at``. A run counts only if it is for a later day than all before it, so nothing in
-    ``applied_runs`` is ever revised. Catch-up runs that a later day has overtaken go to ``skipped_runs``, as do the
-    runs of portfolios without a sound state. Each batch reads the other tables as they are by then.
-    """
-
-    def absorb(store: Store, starts: DataFrame) -> None:
-        inputs = Inputs(spark, data_dir, rules=rules, price_store=price_store)
-        no_run = F.lit(None).cast("date").alias("last_run_date")
-        from_files = checkpointed(inputs.sound_states().select("portfolio_id", no_run, *STATE))
-        stored = store.read_or_empty("state", dict(from_files.dtypes))
-        state = stored.union(from_files.join(stored, "portfolio_id", "left_anti"))
-        runs = checkpointed(_with_reason_to_skip(starts, state))
-        store.append("skipped_runs", runs.where(F.col("reason") != "repeated"))
-
-        due = runs.where(F.col("reason").isNull())
-        first_day = F.lit(due.agg(F.min("run_date")).first()[0])
-        signals = inputs.listed_official_signals().where(F.col("trade_date") >= first_day)
-        replayed = inputs.replayed_runs(signals, due, state, funding)
-        applied = store.append("applied_runs", replayed.select(*RUN, "was_funded", "is_new_best", *STATE))
-        advanced = strategy.closing_state(state, applied).where(F.col("last_run_date").isNotNull())
-        store.upsert("state", advanced, ["portfolio_id"])
-
-    store = run_stream("strategy", stream_table(spark, data_dir, "runs", files_per_batch), absorb, output, poll_seconds)
-    return store.read("applied_runs").select("*", *strategy.best_columns()).drop("best")
-
-
 def stream_portfolio_value(
     spark: SparkSession,
     data_dir: str,
@@ -120,21 +80,3 @@ def stream_run_readiness(
     deliveries, starts = (stream_table(spark, data_dir, name, files_per_batch) for name in ("raw_bars", "runs"))
     events = deliveries.unionByName(starts, allowMissingColumns=True)
     return run_stream("readiness", events, absorb, output, poll_seconds).read("readiness")
-
-
-def _with_reason_to_skip(starts: DataFrame, state: DataFrame) -> DataFrame:
-    """Each run's first start, with the ``reason`` not to apply it, if any: no_state, overtaken or repeated."""
-    before = Window.partitionBy("portfolio_id").orderBy("started_at", "run_date")
-    day_reached = F.greatest(F.max("run_date").over(before.rowsBetween(Window.unboundedPreceding, -1)), "last_run_date")
-    reason = (
-        F.when(F.col("cash").isNull(), "no_state")
-        .when(F.col("run_date") < F.col("day_reached"), "overtaken")
-        .when(F.col("run_date") == F.col("day_reached"), "repeated")
-    )
-    return (
-        starts.groupBy(*RUN)
-        .agg(F.min("started_at").alias("started_at"))
-        .join(state, "portfolio_id", "left")
-        .withColumn("day_reached", day_reached)
-        .select(*_START, reason.alias("reason"))
-    )

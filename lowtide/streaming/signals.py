@@ -13,15 +13,22 @@ from lowtide.functions.formulas import is_official
 from lowtide.functions.validity import is_late
 from lowtide.operators import bars, screening
 from lowtide.operators.indicators import SCREEN_COLUMNS, continue_screen_indicators
-from lowtide.operators.merging import advance_clock, earliest_changes, merge_bars, stored_rows
+from lowtide.operators.ledger import load_batch, quarantined
+from lowtide.operators.merging import (
+    CLOSE_COLUMNS,
+    advance_clock,
+    earliest_changes,
+    merge_bars,
+    require_windows,
+    stored_rows,
+)
 from lowtide.session import checkpointed, concurrently
 from lowtide.settings import GRACE_DAYS, RULES, Rules
+from lowtide.sources.schemas import COLUMNS
 from lowtide.sources.store import Store
 from lowtide.sources.tables import empty_table, stream_table
 from lowtide.streaming.runner import run_stream
 
-_WAITING = {"ticker": "string", "trade_date": "date", "close_price": "double", "fetched_at": "timestamp_ntz"}
-
 
 def stream_dip_signals(
     spark: SparkSession,
@@ -41,7 +48,7 @@ def stream_dip_signals(
     Returns ``alerts``. Unless the job polls or ``feed_continues``, the files that have landed are the whole feed: the
     waiting bars then become final too, and the store is closed to further rows.
     """
-    deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
+    deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch, with_origin=True)
     store = run_stream("alerts", deliveries, partial(_absorb_into_alerts, rules=rules), output, poll_seconds)
     if not (feed_continues or poll_seconds or store.marks.get("feed_has_ended")):
         _emit_alerts(store, store.read("waiting"), rules)
@@ -64,7 +71,7 @@ def stream_latest_indicators(
     A ticker that only got newer bars goes on from its tail. One whose past was corrected is recomputed from its
     stored ``bars``. The others are not touched.
     """
-    deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch)
+    deliveries = stream_table(spark, data_dir, "raw_bars", files_per_batch, with_origin=True)
     return run_stream("board", deliveries, partial(_absorb_into_board, rules=rules), output, poll_seconds).read("board")
 
 
@@ -77,14 +84,14 @@ def _absorb_into_alerts(store: Store, deliveries: DataFrame, rules: Rules) -> No
 
     before, after = map(moment, advance_clock(store, deliveries))
     valid, is_too_late = bars.valid_rows(deliveries), is_late() | is_final(before)
-    candidates = valid.where(~is_too_late).select(*_WAITING).union(store.read_or_empty("waiting", _WAITING))
+    candidates = valid.where(~is_too_late).select(*CLOSE_COLUMNS).union(store.read_or_empty("waiting", CLOSE_COLUMNS))
     closes = checkpointed(bars.newest(candidates, bars.CLOSE))
     concurrently(
         store.spark,
         partial(_emit_alerts, store, closes.where(is_final(after)), rules),
         partial(store.overwrite, "waiting", closes.where(~is_final(after))),
-        partial(store.append, "quarantine", bars.invalid_rows(deliveries)),
-        partial(store.append, "too_late", valid.where(is_too_late)),
+        partial(store.append, "quarantine", quarantined(deliveries)),
+        partial(store.append, "too_late", valid.where(is_too_late).select(*COLUMNS["raw_bars"])),
     )
 
 
@@ -99,8 +106,7 @@ def _emit_alerts(store: Store, final_closes: DataFrame, rules: Rules) -> None:
 
 
 def _absorb_into_board(store: Store, deliveries: DataFrame, rules: Rules) -> None:
-    store.append("quarantine", bars.invalid_rows(deliveries))
-    merged = merge_bars(store, deliveries, bars.CLOSE)
+    merged = load_batch(store, deliveries, partial(merge_bars, values=bars.CLOSE))
     changes = earliest_changes(merged)
     board = store.read_or_empty("board", {"ticker": "string", "trade_date": "date"})
     is_in_past = F.col("changed_from") <= F.col("trade_date")
@@ -127,8 +133,7 @@ def _tails_for(store: Store, rows: DataFrame) -> DataFrame:
 
 def _save_tails(store: Store, screened: DataFrame, rules: Rules) -> DataFrame:
     """Keep the last of each ticker's screened bars in place of its stored ones, and return them."""
-    if store.marks.setdefault("windows", rules.windows) != rules.windows:
-        raise ValueError(f"The averages at {store.location} were made with the windows {store.marks['windows']}.")
+    require_windows(store, rules)
     last_bars = F.collect_list(F.struct(*SCREEN_COLUMNS)).alias("bars")
-    tails = bars.with_recency(screened, max(rules.high_window - 1, 1)).groupBy("ticker").agg(last_bars)
+    tails = bars.with_recency(screened, rules.tail_bars).groupBy("ticker").agg(last_bars)
     return store.upsert("tails", tails, ["ticker"]).select(F.inline("bars"))

@@ -1,6 +1,7 @@
 """Building small input tables. All tickers, prices and files in the tests are made up."""
 
 import json
+import os
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -39,6 +40,31 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
+class Landing:
+    """A folder of input tables, some of which grow by one file at a time."""
+
+    def __init__(self, folder: Path, streamed: list[str], **standing: list[tuple]):
+        for name in streamed:
+            (folder / f"{name}.parquet").mkdir(parents=True)
+        self.data_dir = write_tables(folder, **standing)
+        self._n_files = 0
+
+    def deliver(self, name: str, rows: list[tuple]) -> None:
+        self._n_files += 1
+        draft = Path(self.data_dir, "draft")
+        pq.write_table(arrow_table(name, rows), draft)
+        os.utime(draft, (self._n_files, self._n_files))
+        draft.rename(Path(self.data_dir, f"{name}.parquet", f"{self._n_files}.parquet"))
+
+
+def damage(path: Path, keep_footer: bool = False) -> None:
+    """Fill a file with zeros, so that reading it would show, and leave its size and age as they were."""
+    content, before = path.read_bytes(), path.stat()
+    n_kept = int.from_bytes(content[-8:-4], "little") + 8 if keep_footer else 0
+    path.write_bytes(bytes(len(content) - n_kept) + content[len(content) - n_kept :])
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def evening(day: date, days_later: int = 0, hour: int = 21) -> datetime:
     return datetime.combine(day + timedelta(days=days_later), time(hour))
 

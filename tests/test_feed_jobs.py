@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lowtide.catalog import jobs
+from lowtide.operators.ledger import StaleStoreError
 from lowtide.operators.merging import stored_rows
 from lowtide.plans.feeds.coverage import market_snapshot
 from lowtide.plans.feeds.downloads import ingest_feed_files, merge_feeds
 from lowtide.plans.feeds.landed import clean_bars, upsert_bars
 from lowtide.plans.indicators.tables import daily_metrics_export, metrics_backfill, refresh_indicators
-from lowtide.plans.inputs import StaleStoreError
 from lowtide.plans.portfolios.holdings import read_holding_files, replace_holdings
 from lowtide.plans.screening.market import dip_signals
 from lowtide.plans.strategy.state import daily_strategy_run
@@ -32,8 +32,10 @@ def test_an_invalid_row_is_quarantined_and_displaces_nothing(spark, tables, outp
         delivery("A", day, 12, evening(day, 1), open_price=-1),
         delivery("A", day, 13, evening(day, 2), open_price=-1, volume=-5),
     ]
-    assert rows_of(clean_bars(spark, tables(raw_bars=deliveries), output), "open_price", "close_price") == [(None, 12)]
-    assert rows_of(Store(spark, output).read("quarantine")) == [(*deliveries[3], "volume", "negative")]
+    data_dir = tables(raw_bars=deliveries)
+    assert rows_of(clean_bars(spark, data_dir, output), "open_price", "close_price") == [(None, 12)]
+    origin = (f"file:{data_dir}/raw_bars.parquet", None)
+    assert rows_of(Store(spark, output).read("quarantine")) == [(*deliveries[3], *origin, "volume", "negative")]
 
 
 def test_merging_feeds_quarantines_by_source(spark, awkward_dir, output):
