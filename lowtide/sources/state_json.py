@@ -60,12 +60,14 @@ def is_corrupt() -> Column:
     return F.col("status") == "corrupt"
 
 
+def state_fields() -> list[Column]:
+    """The typed state under the keys of the saved object."""
+    return [F.col("cash").alias(CASH_KEY), F.col("last_funded_month").alias(MONTH_KEY), F.col("best").alias(BEST_KEY)]
+
+
 def state_text() -> Column:
     """The typed state as JSON that ``parse_state`` reads back without loss."""
-    state = F.struct(
-        F.col("cash").alias(CASH_KEY), F.col("last_funded_month").alias(MONTH_KEY), F.col("best").alias(BEST_KEY)
-    )
-    return F.to_json(state, {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*state_fields()), {"ignoreNullFields": "false"})
 
 
 def _complete_signal(saved: Column) -> Column:
