@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lowtide.operators import trading
+from lowtide.operators.returns import account_returns
 from lowtide.operators.strategy import RUN
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
-from lowtide.settings import MONTHLY_FUNDING
+from lowtide.settings import BENCHMARK, MONTHLY_FUNDING
 from lowtide.sources.store import publish
 
 
@@ -19,11 +20,27 @@ def strategy_backtest(
     puts all free cash into a new best signal. Shares are fractional and trading is free. Publishes the ``accounts``
     after every run and all ``trades``; the saved strategy state is only read.
     """
+    briefings, lots = _traded(Inputs(spark, data_dir), funding)
+    tables = {"accounts": trading.accounts(briefings, lots), "trades": trading.trades_of(lots)}
+    return publish(spark, output, **tables).read("accounts")
+
+
+def backtest_returns(
+    spark: SparkSession, data_dir: str, funding: float = MONTHLY_FUNDING, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """Judge each portfolio's backtest against paying the same money into the benchmark.
+
+    Gives both final values, the money-weighted growth of both as a factor per 30 days, the account's time-weighted
+    ``final_index``, and its worst fall as the index's ``lowest_ratio`` to an earlier peak.
+    """
     inputs = Inputs(spark, data_dir)
+    return account_returns(trading.accounts(*_traded(inputs, funding)), inputs.closes(benchmark))
+
+
+def _traded(inputs: Inputs, funding: float) -> tuple[DataFrame, DataFrame]:
+    """All briefings, and the lots that acting on them buys."""
     replayed = inputs.replayed_runs(inputs.listed_official_signals(), funding=funding)
     briefings = checkpointed(replayed.select(*RUN, "cash", "is_new_best", "best"))
     chosen = briefings.where("is_new_best").select("best.ticker").distinct()
     chances = checkpointed(trading.buying_chances(briefings, inputs.closes().join(chosen, "ticker", "left_semi")))
-    lots = checkpointed(trading.bought_lots(chances))
-    tables = {"accounts": trading.accounts(briefings, lots), "trades": trading.trades_of(lots)}
-    return publish(spark, output, **tables).read("accounts")
+    return briefings, checkpointed(trading.bought_lots(chances))
