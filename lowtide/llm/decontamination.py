@@ -3,19 +3,25 @@
 An item is cut into windows, and a window is the set of its word shingles, each with its place in the window. A span
 of a document, as long as the window, contains it if it has enough of these shingles. If ``k`` of them may be missing,
 the span has to have one of any ``k + 1``, so only the ``k + 1`` that are rarest in the corpus are joined.
+
+One pass over the documents counts the benchmark's shingles, and a second brings each occurrence of a prefix shingle to
+its windows, with the few words around it on which it is verified. Every candidate is a row of its own, so a page that
+reprints a whole benchmark needs no more memory than its result.
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowtide.llm.expressions import NON_ALPHANUMERIC, ascii_lower, bind, split_words
-from lowtide.llm.tables import Workspace, text_or_empty, with_findings
+from lowtide.llm.expressions import NON_ALPHANUMERIC, ascii_lower, split_words
+from lowtide.llm.tables import Workspace, spare_name, text_or_empty, with_findings
+from lowtide.operators import skew
 from lowtide.operators.skew import spread_join
 
-# A benchmark with more distinct shingles than this, eight bytes each, is joined by a shuffle.
-MAX_BROADCAST_SHINGLES = 4_000_000
+# Shingles pass a broadcast filter of at most this many words of 64 bits, whatever the size of the benchmark.
+FILTER_WORDS = 1 << 22
 
 
 def find_contamination(
@@ -42,103 +48,134 @@ def find_contamination(
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    row_key = F.xxhash64("doc_id", text_or_empty())
+    row_key, key_name, count_name = F.xxhash64("doc_id", text_or_empty()), spare_name(), spare_name()
     with Workspace(docs.sparkSession) as workspace:
-        windows = workspace.table(_windows(items, window_words, shingle_words, min_containment))
+        cuts = workspace.table(_cuts(items, window_words))
+        windows = workspace.table(_windows(cuts, shingle_words, min_containment))
         shingles = _window_shingles(windows)
-        texts = docs.select(row_key.alias("row_key"), _words(text_or_empty()).alias("words"))
-        occurrences = workspace.table(_occurrences(texts, shingles, workspace))
-        prefixes = _prefixes(shingles, occurrences.groupBy("shingle").agg(F.count("*").alias("frequency")))
-        candidates = workspace.result(_candidates(occurrences, prefixes))
-    return with_findings(docs, candidates, {"row_key": row_key}, lambda found: _verdict(found["spans"], min_hit_share))
+        widths = [width for (width,) in windows.select("width").distinct().collect()]
+        positions = _text_shingles(docs.select(row_key.alias("row_key"), _words(text_or_empty())), widths)
+        frequencies = _perhaps_among(positions, shingles).groupBy("shingle").agg(F.count("*").alias("frequency"))
+        prefixes = workspace.table(_prefixes(shingles, frequencies))
+        hits = workspace.table(_verified(_perhaps_among(positions, prefixes), prefixes, window_words))
+        findings = workspace.result(_by_document(hits, _item_sets(cuts, windows)))
+
+    # Counted before the join, so that the text is not shuffled for a caller who does not keep it.
+    n_words = F.size(split_words(text_or_empty(), NON_ALPHANUMERIC)).cast("long")
+    counted = docs.withColumns({key_name: row_key, count_name: n_words})
+    verdict = partial(_verdict, n_words=F.col(count_name), min_hit_share=min_hit_share)
+    return with_findings(counted, findings, {"row_key": F.col(key_name)}, verdict).drop(key_name, count_name)
 
 
 def _words(text: Column) -> Column:
-    return split_words(ascii_lower(text), NON_ALPHANUMERIC)
+    return split_words(ascii_lower(text), NON_ALPHANUMERIC).alias("words")
+
+
+def _cuts(items: DataFrame, window_words: int) -> DataFrame:
+    """Each item's distinct windows."""
+    worded = items.select(F.col("item_id").cast("string"), _words(text_or_empty())).where(F.size("words") > 0)
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1))))
+    window = F.slice("words", F.col("start"), window_words).alias("window")
+    return worded.withColumn("start", starts).select("item_id", window).distinct()
 
 
-def _windows(items: DataFrame, window_words: int, shingle_words: int, min_containment: float) -> DataFrame:
-    """Each distinct window with its items, the ``width`` of its shingles and the number of them that is ``needed``."""
-    worded = items.select(F.col("item_id").cast("string"), _words(text_or_empty()).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+def _windows(cuts: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+    """Each distinct window with the ``width`` of its shingles, the number that is ``needed``, and its ``item_set``.
+
+    That is a 128-bit digest of its items' ids, the same for all windows of a passage that many items share.
+    """
     share = Fraction(str(min_containment))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2))
     return (
-        worded.where(F.size("words") > 0)
-        .withColumn("start", F.explode(starts))
-        .groupBy(F.slice("words", F.col("start"), window_words).alias("words"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-        .withColumn("n_shingles", F.size("words") - F.col("width") + 1)
+        cuts.groupBy("window")
+        .agg(F.struct(*halves).alias("item_set"))
+        .withColumn("width", F.least(F.size("window"), F.lit(shingle_words)))
+        .withColumn("n_shingles", F.size("window") - F.col("width") + 1)
         .withColumn("needed", F.ceil(F.col("n_shingles").cast("double") * share.numerator / share.denominator))
     )
 
 
+def _item_sets(cuts: DataFrame, windows: DataFrame) -> DataFrame:
+    examples = windows.groupBy("item_set").agg(F.min("window").alias("window"))
+    return spread_join(cuts, examples, ["window"], "item_id").select("item_set", "item_id")
+
+
 def _window_shingles(windows: DataFrame) -> DataFrame:
     places = windows.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1)))
-    shingle = F.array_join(F.slice("words", F.col("place") + 1, F.col("width")), " ")
-    return places.withColumn("shingle", F.xxhash64(shingle))
+    return places.withColumn("shingle", F.xxhash64(F.slice("window", F.col("place") + 1, F.col("width"))))
 
 
-def _occurrences(texts: DataFrame, shingles: DataFrame, workspace: Workspace) -> DataFrame:
-    """Every position at which a document has one of the benchmark's shingles."""
-    wanted = workspace.table(shingles.select("shingle", "width").distinct())
-    counts = dict(wanted.groupBy("width").count().collect())
-    known = wanted.select("shingle")
-    if sum(counts.values()) <= MAX_BROADCAST_SHINGLES:
-        known = F.broadcast(known)
+def _text_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The shingle of each width at every ``position``. Several values hash like the array of them."""
 
     def shingle(width: int) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *(F.get("words", F.col("position") + step) for step in range(width))))
+        return F.xxhash64(*(F.get("words", F.col("position") + step) for step in range(width)))
 
     positions = texts.select("row_key", "words", F.posexplode_outer("words").alias("position", "word"))
-    of_each_width = F.explode(F.array(*map(shingle, sorted(counts) or [1]))).alias("shingle")
-    found = positions.select("row_key", F.size("words").alias("n_words"), "position", of_each_width)
-    return found.join(known, "shingle", "left_semi")
+    return positions.withColumn("shingle", F.explode(F.array(*map(shingle, widths or [1])))).drop("word")
+
+
+def _perhaps_among(positions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All positions with a wanted shingle, and the few others whose hash has set the same bit of the filter."""
+    cell = F.pmod(F.shiftright("shingle", 6), FILTER_WORDS).alias("cell")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("shingle", 64).cast("int"))
+    bits = wanted.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
+    return positions.join(F.broadcast(bits), (cell == bits["cell"]) & (bits["bits"].bitwiseAND(bit) != 0), "left_semi")
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The rarest shingles of each window, less those that the corpus does not have at all."""
-    by_rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("frequency"), "shingle", "place")
+    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "place")
     ranked = shingles.join(frequencies, "shingle", "left").withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where((F.col("rank") <= F.col("n_shingles") - F.col("needed") + 1) & F.isnotnull("frequency"))
 
 
-def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Per document, the ``spans`` that a prefix shingle aligns with a window and that the bounds leave standing."""
-    aligned = spread_join(occurrences, prefixes, ["shingle"], "row_key")
-    start, length = F.col("position") - F.col("place"), F.size("words")
-    is_long_enough = F.col("n_words") >= length
-    has_room_around = (start >= 0) & (start + length <= F.col("n_words"))
-    span = F.struct(start.alias("start"), "words", "width", "needed", "item_ids")
-    return aligned.where(is_long_enough & has_room_around).groupBy("row_key").agg(F.collect_set(span).alias("spans"))
+def _verified(positions: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
+    """The spans that a prefix shingle aligns with a window, that the bounds leave standing, and that contain it."""
+    first = F.greatest(F.col("position") - window_words + 1, F.lit(0))
+    around = F.slice("words", first + 1, 2 * window_words - 1).alias("around")
+    occurrences = positions.select("row_key", "shingle", "position", F.size("words").alias("n_words"), around)
+    slices = F.least(F.ceil(F.max("frequency") / skew.ROWS_PER_SLICE), F.lit(skew.MAX_SLICES)).cast("int")
+    frequent = prefixes.groupBy("shingle").agg(slices.alias("slices")).where(F.col("slices") > 1)
+    hot = frequent.orderBy(F.desc("slices"), "shingle").limit(skew.MAX_HOT_KEYS)
 
+    def is_there(place: Column) -> Column:
+        """Judged on the words themselves rather than on hashes."""
+        return F.slice("around", start - first + place, F.col("width")) == F.slice("window", place, F.col("width"))
 
-def _contains(words: Column, span: Column) -> Column:
-    """Whether the span has enough of its window's shingles, judged on the words themselves rather than hashes."""
+    start, length = F.col("position") - F.col("place"), F.size("window")
+    is_within_bounds = (F.col("n_words") >= length) & start.between(0, F.col("n_words") - length)
+    n_shared = F.when(is_within_bounds, F.size(F.filter(F.sequence(F.lit(1), "n_shingles"), is_there)))
+    span = F.struct(start.cast("long").alias("start"), length.cast("long").alias("length")).alias("span")
+    aligned = spread_join(occurrences, prefixes, ["shingle"], "row_key", hot=hot)
+    return aligned.where(n_shared >= F.col("needed")).select("row_key", span, "item_set")
 
-    def is_there(place: Column) -> Column:
-        return F.slice(words, span["start"] + place, span["width"]) == F.slice(span["words"], place, span["width"])
 
-    places = F.sequence(F.lit(1), F.size(span["words"]) - span["width"] + 1)
-    return F.size(F.filter(places, is_there)) >= span["needed"]
+def _by_document(hits: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """Its own length bounds a document's ``spans``, and the benchmark its ``item_ids``."""
+    items = spread_join(hits.select("row_key", "item_set").distinct(), item_sets, ["item_set"], "row_key")
+    facts = hits.select("row_key", "span").unionByName(items.drop("item_set"), allowMissingColumns=True)
+    gathered = (F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("span", "item_id"))
+    return facts.groupBy("row_key").agg(*gathered)
+
 
+def _verdict(found: Column, n_words: Column, min_hit_share: float) -> Column:
+    def covered(count: Column, end: Column) -> Column:
+        return F.struct(count.alias("count"), end.alias("end"))
 
-def _verdict(spans: Column, min_hit_share: float) -> Column:
-    share = Fraction(str(min_hit_share))
-    verified = bind(_words(text_or_empty()), lambda words: F.filter(spans, lambda span: _contains(words, span)))
+    def cover(so_far: Column, span: Column) -> Column:
+        end = F.greatest(so_far["end"], span["start"] + span["length"])
+        return covered(so_far["count"] + end - F.greatest(so_far["end"], span["start"]), end)
 
-    def measure(hits: Column) -> Column:
-        extents = F.transform(hits, lambda hit: F.struct(hit["start"], F.size(hit["words"]).alias("length")))
-        covered = F.transform(hits, lambda hit: F.sequence(hit["start"], hit["start"] + F.size(hit["words"]) - 1))
+    def judge(all_covered: Column) -> Column:
+        n_hit = all_covered["count"]
         return F.struct(
-            F.size(split_words(text_or_empty(), NON_ALPHANUMERIC)).cast("long").alias("n_words"),
-            F.sort_array(F.array_distinct(extents)).cast("array<struct<start:long,length:long>>").alias("hit_spans"),
-            F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"),
-            F.sort_array(F.array_distinct(F.flatten(hits["item_ids"]))).alias("item_ids"),
+            n_words.alias("n_words"),
+            spans.alias("hit_spans"),
+            n_hit.alias("n_hit"),
+            F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
+            ((n_hit > 0) & (n_hit * share.denominator >= n_words * share.numerator)).alias("contaminated"),
         )
 
-    def judge(facts: Column) -> Column:
-        is_enough = facts["n_hit"] * share.denominator >= facts["n_words"] * share.numerator
-        return facts.withField("contaminated", (facts["n_hit"] > 0) & is_enough)
-
-    return bind(bind(F.when(spans.isNotNull(), verified).otherwise(F.array()), measure), judge)
+    share, spans, zero = Fraction(str(min_hit_share)), F.coalesce(found["spans"], F.array()), F.lit(0).cast("long")
+    return F.aggregate(spans, covered(zero, zero), cover, judge)

@@ -20,28 +20,34 @@ from pyspark.sql.types import StructType
 from lowtide.llm import tasks
 from lowtide.llm.tables import document_key, spare_name, text_or_empty
 from lowtide.llm.tokenizing import TOKEN_ID, worker_encoder
+from lowtide.llm.turns import TURN_ORDER, plain_turns, split_by_size
 from lowtide.llm.words import bounds_of, owners_of, ranges
 from lowtide.session import checkpointed
 
 END_ID = 1
-# Examples are dealt by hash into shards of about this many, each packed on its own with one unfinished sequence.
+# Examples are dealt by hash into shards, each packed on its own with one unfinished sequence. A shard has about this
+# many examples, or more if they are so small that they would fill fewer sequences than the second figure.
 SHARD_EXAMPLES = 4096
-# A conversation is gathered in runs of this many turn numbers, however long it is.
-TURNS_PER_RUN = 256
+SHARD_SEQUENCES = 128
+# A conversation is gathered in parts of this many bytes for each token of a sequence, which is dozens of sequences.
+PART_BYTES_PER_TOKEN = 256
 
 DOCUMENT_PIECE_KEY = ("doc_id", "checksum", "start")
-CONVERSATION_PIECE_KEY = ("conv_id", "first_turn", "start")
+CONVERSATION_PIECE_KEY = ("conv_id", "part_no", "start")
 
 
 @dataclass(frozen=True)
 class Limits:
-    """The most that one sequence may hold."""
+    """The most that one sequence may hold. A limit that is left out is that on tokens, and so never binds."""
 
     tokens: int = 2048
-    segments: int = 64
-    loss_tokens: int = 2048
+    segments: int | None = None
+    loss_tokens: int | None = None
 
     def __post_init__(self):
+        for name in ("segments", "loss_tokens"):
+            if getattr(self, name) is None:
+                object.__setattr__(self, name, self.tokens)
         if min(astuple(self)) < 1:
             raise ValueError("Every limit must be at least 1")
 
@@ -88,14 +94,16 @@ def conversation_pieces(
     """Tokenize conversations (``conv_id``, ``turn``, ``role``, ``text``) into pieces that fit a sequence.
 
     Every turn is closed with ``end_id``, and only turns of ``loss_roles`` bear loss. A conversation is cut only where a
-    limit forces it, and after every ``TURNS_PER_RUN`` turn numbers. Gives ``conv_id``, ``first_turn``, ``start``,
-    ``length``, ``loss_tokens``, ``ids`` and ``loss_mask``, a byte for each token. Repeated rows count once, tied turns
-    are ordered by role and text, a null turn is 0, a null role bears no loss and a null text is empty.
+    limit forces it; one that is vast comes in parts, each of which starts a new piece at a turn. Gives ``conv_id``,
+    ``part_no``, ``start``, ``length``, ``loss_tokens``, ``ids`` and ``loss_mask``, a byte for each token.
+
+    Repeated rows count once, tied turns are ordered by role and text, a null turn comes first, a null role bears no
+    loss and a null text is empty. Other columns are left out, whatever their names, and no rows give no pieces.
     """
     definition, closing = _broadcast_file(turns, tokenizer_file), np.array([end_id], TOKEN_ID).tobytes()
     width = TOKEN_ID.itemsize
 
-    def cut(conv_id: int, first_turn: int, said: list[dict]) -> Iterator[tuple]:
+    def cut(conv_id: int, part_no: int, said: list[dict]) -> Iterator[tuple]:
         encoded = worker_encoder(definition.value).encode(pa.array([turn["text"] for turn in said], pa.string()))
         ids = closing.join(encoded) + closing
         mask = np.repeat([turn["role"] in loss_roles for turn in said], [len(turn) // width + 1 for turn in encoded])
@@ -104,15 +112,18 @@ def conversation_pieces(
             affordable = np.searchsorted(loss_before, loss_before[start] + limits.loss_tokens, "right") - 1
             end = min(start + limits.tokens, int(affordable))
             sizes = end - start, int(loss_before[end] - loss_before[start])
-            yield conv_id, first_turn, start, *sizes, ids[start * width : end * width], mask[start:end].tobytes()
+            yield conv_id, part_no, start, *sizes, ids[start * width : end * width], mask[start:end].tobytes()
             start = end
 
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(0))
-    said = F.struct(turn.alias("turn"), F.col("role").cast("string").alias("role"), text_or_empty().alias("text"))
-    run = [F.col("conv_id").cast("long").alias("conv_id"), (turn - F.pmod(turn, TURNS_PER_RUN)).alias("first_turn")]
-    runs = turns.groupBy(*run).agg(F.sort_array(F.collect_set(said)).alias("said"))
+    part_bytes = PART_BYTES_PER_TOKEN * limits.tokens
+    short, long = split_by_size(plain_turns(turns).distinct(), F.octet_length("text") + width, part_bytes)
+    parted = short.withColumn("part_no", F.lit(0).cast("long"))
+    if long is not None:
+        parted = parted.unionByName(long.withColumn("part_no", F.expr(f"before div {part_bytes}")).drop("before"))
+    said = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("said")
+    parts = parted.groupBy("conversation.conv_id", "part_no").agg(said)
     columns = "start long, length long, loss_tokens long, ids binary, loss_mask binary"
-    return tasks.map_rows(runs, cut, f"conv_id long, first_turn long, {columns}")
+    return tasks.map_rows(parts, cut, f"conv_id long, part_no long, {columns}")
 
 
 def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame:
@@ -123,7 +134,7 @@ def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits = Lim
     demand is null or negative, stays in the result with a null sequence. Input columns with the two names are replaced.
     """
     examples = checkpointed(examples.drop("sequence_id", "offset").dropDuplicates(list(keys)))
-    shard, n_shards = spare_name(), max(1, math.ceil(examples.count() / SHARD_EXAMPLES))
+    shard, n_shards = spare_name(), _count_shards(examples, limits)
     capacity, columns = np.array(astuple(limits)), examples.columns
 
     def pack_shard(rows: pa.Table) -> tasks.Columns:
@@ -141,6 +152,12 @@ def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits = Lim
     return tasks.map_groups(examples.withColumn(shard, F.pmod(F.xxhash64(*keys), n_shards)), shard, pack_shard, schema)
 
 
+def _count_shards(examples: DataFrame, limits: Limits) -> int:
+    tokens, count, loss_tokens = examples.agg(F.sum("length"), F.count("*"), F.sum("loss_tokens")).first()
+    n_sequences = max((demand or 0) / limit for demand, limit in zip((tokens, count, loss_tokens), astuple(limits)))
+    return max(1, math.ceil(min(count / SHARD_EXAMPLES, n_sequences / SHARD_SEQUENCES)))
+
+
 def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of demands, its bin and how much of the first resource the bin held before it.
 
@@ -168,7 +185,8 @@ def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int
     """Build each ``sequence_id``'s ``input_ids``, ``segment_ids`` (from 1; 0 is padding) and ``loss_mask``.
 
     Takes packed pieces with their ``ids`` and ``loss_mask``. A sequence is padded to the token limit, unless its
-    length is a power of two, which can be batched as it is.
+    length is a power of two, which can be batched as it is. Pieces without a sequence are left out, as are other
+    columns, whatever their names. A null mask means that all ids bear loss, and no rows give no sequences.
     """
 
     def assemble(sequence_id: int, pieces: list[dict]) -> Iterator[tuple]:

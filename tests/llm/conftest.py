@@ -21,8 +21,10 @@ def tiny_blocks(spark, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
         (substrings, "SHARD_WORDS", 500),
         (substrings, "SLICE_WORDS", 400),
         (substrings, "MAX_BROADCAST_BYTES", 0),
-        (decontamination, "MAX_BROADCAST_SHINGLES", 0),
+        (decontamination, "FILTER_WORDS", 1),
         (packing, "SHARD_EXAMPLES", 100),
+        (packing, "SHARD_SEQUENCES", 10),
+        (packing, "PART_BYTES_PER_TOKEN", 20),
     ):
         monkeypatch.setattr(module, name, value)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

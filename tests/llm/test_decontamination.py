@@ -62,7 +62,7 @@ def test_word_for_word_quotations(spark):
 
 
 @pytest.mark.usefixtures("tiny_blocks")
-def test_altered_quotations_and_a_benchmark_too_large_to_broadcast(spark):
+def test_altered_quotations_and_a_benchmark_too_large_for_its_filter(spark):
     assert_like_sliding(spark, 0.6)
 
 
@@ -78,3 +78,13 @@ def test_items_without_id_or_repeated_and_no_python_on_the_executors(spark, caps
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     judged = find_contamination(documents(spark, ["some words"]), documents(spark, [], "item_id"))
     assert in_id_order(judged, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
+
+
+def test_a_page_that_reprints_a_benchmark_with_a_shared_instruction(spark):
+    instruction = " ".join(f"say{place}" for place in range(40))
+    items = [f"{instruction} question{number} answer{number}" for number in range(1500)]
+    texts = [" and ".join(items), f"{instruction} question7 or not", "nothing of the kind"]
+    judged = find_contamination(documents(spark, texts), documents(spark, items, "item_id"))
+    every_item = sorted(map(str, range(1500)))
+    expected = [(1500 * 43 - 1, 1500 * 42, every_item), (43, 41, every_item), (4, 0, [])]
+    assert in_id_order(judged, "n_words", "n_hit", "item_ids") == expected

@@ -1,5 +1,7 @@
 """Packing as an exact round trip, and within all three limits."""
 
+import math
+import operator
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -10,13 +12,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lowtide.llm import packing, tokenizing
-from lowtide.llm.jobs import packed_conversations, packed_documents, read_corpus_table
+from lowtide.llm.jobs import packed_conversations, packed_documents, packing_manifest, read_corpus_table
 from lowtide.llm.packing import Limits
 from tests.comparing import rows_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import conversations, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +110,53 @@ def test_the_packing_does_not_depend_on_partitions_and_keeps_what_cannot_fit(spa
     )
     assert first == second and len(first) == 300
     assert {length for _, length, sequence_id, _ in first if sequence_id is None} == {None, 11}
+
+
+def one_example_at_a_time(demands, capacity):
+    """The heuristic without grouping equal demands: the bins, as lists of demands."""
+    weights = [sum(column) / len(demands) / limit**3 for column, limit in zip(zip(*demands), capacity)]
+    left, bins, room = sorted(demands), [], [-1] * 3
+    while left:
+        if not (fitting := [demand for demand in left if all(map(operator.le, demand, room))]):
+            bins, room = [*bins, []], capacity
+            continue
+        best = max(fitting, key=lambda demand: sum(map(math.prod, zip(weights, room, demand))))
+        left.remove(best)
+        bins[-1].append(best)
+        room = list(map(operator.sub, room, best))
+    return bins
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 32), st.just(1), st.integers(0, 16)), min_size=32, max_size=32))
+def test_the_placement_equals_trying_every_example_at_every_step(demands):
+    # With powers of two every score is exact, so both sides see the same ties.
+    bins, offsets = packing.place_by_dot_product(np.array(demands), np.array([32, 4, 16]))
+    found = [[] for _ in range(bins.max() + 1)]
+    for number, _, demand in sorted(zip(bins, offsets, demands)):
+        found[number].append(demand)
+    assert found == one_example_at_a_time(demands, [32, 4, 16])
+
+
+@pytest.mark.parametrize(("demand", "per_sequence"), [([50, 1, 1], 2), ([1, 1, 1], 8), ([20, 1, 15], 3)])
+def test_each_of_the_three_limits_binds(demand, per_sequence):
+    bins, _ = packing.place_by_dot_product(np.array([demand] * 24), np.array([100, 8, 50]))
+    assert set(np.bincount(bins)) == {per_sequence}
+
+
+def test_very_short_documents_fill_their_sequences(spark):
+    chance = random.Random(5)
+    docs = documents(spark, (" ".join(["word"] * chance.randint(5, 15)) for _ in range(8000)))
+    sequence_ids, lengths = zip(*rows_of(packing_manifest(docs), "sequence_id", "length"))
+    assert sum(lengths) > 0.97 * 2048 * len(set(sequence_ids))
+
+
+def test_a_conversation_within_the_limits_is_one_piece_whatever_its_turn_numbers(spark, tokenizer_file):
+    # These chat turns are made up for the test.
+    turns = conversations(spark, [(1, 255, "user", "why"), (1, 256, "assistant", "so"), (1, 10**12, "user", "ok")])
+    clashing = dict.fromkeys(["conversation", "part_no", "said", "pieces", "before"], F.lit("mine"))
+    for given_turns, expected in ((turns, [[False, False, True, True, False, False]]), (turns.limit(0), [])):
+        pieces = packing.conversation_pieces(given_turns.withColumns(clashing), tokenizer_file)
+        placed = packing.pack_examples(pieces, packing.CONVERSATION_PIECE_KEY).withColumns(clashing)
+        sequences = rows_of(packing.assemble_sequences(placed), "segment_ids", "loss_mask")
+        assert [mask[: segments.count(1)] for segments, mask in sequences] == expected
