@@ -4,6 +4,8 @@ Each language is a distribution over hashed character n-grams, which gives every
 each of its words from a mixture of languages. Starting from the best single language, the most promising other one is
 added, expectation-maximisation re-estimates the proportions, and the larger set is kept if it gains more
 log-likelihood than the penalty for one more language.
+
+Text that is written without spaces is cut into spans of about a word's length, each of which counts as a word.
 """
 
 import sys
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lowtide.llm import tasks
 from lowtide.llm.tables import text_or_empty, with_fields
-from lowtide.llm.words import Words, bounds_of
+from lowtide.llm.words import Words, bounds_of, ranges
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -36,7 +38,9 @@ _MAX_WORD_NATS = 8.0
 _PENALTY_PER_LOG_WORD = 3.0
 _PENALTY_PER_WORD = 0.02
 _EM_TOLERANCE = 1e-3
-_MAX_EM_STEPS = 50
+# About one word in the scripts that have no spaces, and a run that is longer than words are in any other.
+_UNSPACED_SPAN = r"[\p{Han}\p{Hiragana}\p{Katakana}]{1,2}|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]{1,5}"
+_OVERLONG_SPAN = r"\S{40}"
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,7 @@ def _count_ngrams(chunks: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     totals = defaultdict(lambda: np.zeros(_CELLS + 1))
     for chunk in chunks:
         for language in chunk["lang"].unique().to_pylist():
-            words = Words.of(chunk["text"].filter(pc.equal(chunk["lang"], language)))
+            words = _spans_of(chunk["text"].filter(pc.equal(chunk["lang"], language)))
             spelling = _Spelling(words)
             weights = np.bincount(words.codes, minlength=len(words.vocabulary)).repeat(spelling.lengths)
             for cells in spelling.ngram_cells():
@@ -106,6 +110,18 @@ def _count_ngrams(chunks: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         yield {"lang": [language] * len(cells), "cell": cells, "count": counts[cells].astype(np.int64)}
 
 
+def _spans_of(texts: pa.Array) -> Words:
+    """The words of the texts, with runs that hold many words cut up. Only the vocabulary is searched for those."""
+    words = Words.of(texts)
+    spaced = pc.replace_substring_regex(words.vocabulary, _UNSPACED_SPAN, r" \0 ")
+    if (spaced := pc.replace_substring_regex(spaced, _OVERLONG_SPAN, r"\0 ")).equals(words.vocabulary):
+        return words
+    spans = Words.of(spaced)
+    counts = spans.counts[words.codes]
+    codes = spans.codes[ranges(spans.bounds[words.codes], counts)]
+    return Words(spans.vocabulary, codes, bounds_of(counts)[words.bounds])
+
+
 class _Spelling:
     """The lower-cased characters of a vocabulary, each word after a space. All but letters and marks are spaces."""
 
@@ -135,7 +151,7 @@ class _Spelling:
 
 def _predict(texts: pa.Array, model: LanguageModel) -> list[tuple]:
     results = [(UNDETERMINED, 0.0, [])] * len(texts)
-    words = Words.of(texts)
+    words = _spans_of(texts)
     spelling = _Spelling(words)
     is_lettered = spelling.has_letter[words.codes]
     if not model.languages or not is_lettered.any():
@@ -191,15 +207,14 @@ def _expectation_maximisation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The most likely proportions of the languages that start with a share, and each word's log-likelihood under them.
 
-    Each document stops on its own, so its result does not depend on the others in the chunk.
+    Each document stops on its own, so its result does not depend on the others in the chunk. Each does stop, because
+    a step that moves its proportions raises its likelihood, which is bounded.
     """
     is_moving = np.ones(len(counts), bool)
-    for _ in range(_MAX_EM_STEPS):
+    while is_moving.any():
         joint = shares.astype(np.float32).repeat(counts, axis=1) * likelihoods
         updated = np.where(is_moving, _per_document(joint / joint.sum(axis=0), counts) / counts, shares)
         is_moving, shares = np.abs(updated - shares).max(axis=0) > _EM_TOLERANCE, updated
-        if not is_moving.any():
-            break
     return shares, np.log((shares.astype(np.float32).repeat(counts, axis=1) * likelihoods).sum(axis=0))
 
 

@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,31 @@ def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, sample_d
     predicted = dict(document_languages(spark, str(tmp_path)).where("held_out").select("doc_id", "lang_pred").collect())
     assert sorted(predicted) == sorted(held_out)
     assert sum(predicted[doc_id] == labels[doc_id] for doc_id in held_out) >= 0.97 * len(held_out)
+
+
+def test_text_without_spaces_weighs_as_much_as_its_length(spark):
+    chance = random.Random(3)
+
+    def unspaced(letters, length):
+        return "".join(chance.choices(letters, k=length))
+
+    chinese, thai = "的一是不了人我在有他这中大来上国", "กขคงจฉชซดตถทนบปผ"
+    training = documents(spark, [unspaced(chinese, 2000), unspaced(thai, 2000), said(chance, bb=500)])
+    model = train_language_model(training.withColumn("lang", F.lit(["zh", "th", "bb"])[F.col("doc_id")]))
+    texts = [
+        f"{unspaced(chinese, 5000)} {said(chance, bb=3)}",
+        said(chance, bb=100) + unspaced(thai, 1500),
+        said(chance, bb=2000).replace(" ", "") + unspaced(chinese, 6),
+    ]
+    found = in_id_order(identify_languages(documents(spark, texts), model), "lang_pred", "score")
+    assert found == [(name, pytest.approx(share, abs=0.02)) for name, share in (("zh", 1), ("th", 0.75), ("bb", 1))]
+
+
+def test_the_proportions_are_the_most_likely_of_a_fine_grid():
+    chance, counts = np.random.default_rng(4), np.array([1, 30, 400])
+    likelihoods = np.exp(-4 * chance.random((2, counts.sum()), np.float32))
+    shares, _ = language._expectation_maximisation(likelihoods, counts, np.full((2, 3), 0.5))
+    grid = np.linspace(0, 1, 1001)[:, None]
+    for share, (first, second) in zip(shares[0], np.split(likelihoods, counts.cumsum()[:-1], axis=1)):
+        fits = np.log(grid * first + (1 - grid) * second).sum(axis=1)
+        assert share == pytest.approx(grid[fits.argmax(), 0], abs=0.01)
