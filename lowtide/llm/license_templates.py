@@ -1,7 +1,8 @@
 """Templates of common licenses in the markup of the SPDX license list. The wording is that of the licenses themselves.
 
-A ``name`` template only says that a license is mentioned, a ``notice`` that a work is put under it, and a ``terms``
-template that its grant is spelled out. Further templates in the same markup can be passed to the scan.
+A ``name`` template only says that a license is mentioned, a ``notice`` that a work is put under it, a ``header`` is the
+whole notice that a long license prescribes for each file, and ``terms`` are the whole text of a short license.
+Further templates in the same markup can be passed to the scan.
 """
 
 from typing import NamedTuple
@@ -23,7 +24,8 @@ def _either(*wordings: str) -> str:
 
 
 def _anything(name: str) -> str:
-    return f'<<var;name="{name}";original="{name}";match=".+">>'
+    """Room for a long list of holders, but not for the rest of a document."""
+    return f'<<var;name="{name}";original="{name}";match=".{{1,1000}}">>'
 
 
 _UNDER = f"""{_either("licensed", "released", "distributed", "published", "available")} under
@@ -36,7 +38,13 @@ _BSD_CLAUSES = f"""Redistribution and use in source and binary forms, with or wi
     above copyright notice, this list of conditions and the following disclaimer. {_optional("2.")} Redistributions in
     binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
     documentation and/or other materials provided with the distribution."""
-_BSD_DISCLAIMER = f'THIS SOFTWARE IS PROVIDED BY {_anything("holder")} "AS IS"'
+_BSD_DISCLAIMER = f"""THIS SOFTWARE IS PROVIDED BY {_anything("holder")} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL {_anything("holder")} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+    LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+    CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+    SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 # The GNU licenses with their versions, and the conditions that the Creative Commons licenses combine.
 _GNU_LICENSES = (
@@ -59,10 +67,14 @@ _COMMONS_LICENSES = {
 def _gnu_templates(short_name: str, name: str, version: str) -> list[Template]:
     label = f"{short_name}-{float(version)}"
     title = _either(f"GNU {name} License", f"GNU {short_name}", short_name)
-    header = f"""is free software: you can redistribute it and/or modify it under the terms of the GNU {name} License
+    grant = f"""is free software: you can redistribute it and/or modify it under the terms of the GNU {name} License
         as published by the Free Software Foundation, {_optional("either")} version {version}"""
     short_notice = f"{_UNDER} {title} {_either(f'version {version}', f'v{version}', version)}"
-    return [Template(label, "notice", short_notice), Template(label, "terms", header)]
+    header = f"""{grant} {_optional("of the License")} {_optional("or (at your option) any later version")}.
+        {_anything("work")} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+        the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} License for more
+        details."""
+    return [*(Template(label, "notice", notice) for notice in (short_notice, grant)), Template(label, "header", header)]
 
 
 def _commons_template(code: str, name: str, version: str) -> Template:
@@ -96,15 +108,20 @@ _WORDED = (
         sublicense, and/or sell copies of the {_SOFTWARE}, and to permit persons to whom the {_SOFTWARE} is furnished to
         do so, subject to the following conditions: The above copyright notice and this permission notice
         {_optional("(including the next paragraph)")} shall be included in all copies or substantial portions of the
-        {_SOFTWARE}. THE {_SOFTWARE} IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND""",
+        {_SOFTWARE}. THE {_SOFTWARE} IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+        BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        {_either("NONINFRINGEMENT", "NON-INFRINGEMENT")}. IN NO EVENT SHALL {_anything("holder")} BE LIABLE FOR ANY
+        CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
+        IN CONNECTION WITH THE {_SOFTWARE} OR THE USE OR OTHER DEALINGS IN THE {_SOFTWARE}.""",
     ),
     Template(
         "apache-2.0",
-        "terms",
+        "header",
         f"""Licensed under the Apache License, Version 2.0 (the "License"); you may not use {_anything("work")} except
         in compliance with the License. You may obtain a copy of the License at {_anything("address")} Unless required
         by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
-        BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND""",
+        BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+        language governing permissions and limitations under the License.""",
     ),
     Template("bsd-2-clause", "terms", f"{_BSD_CLAUSES} {_BSD_DISCLAIMER}"),
     Template(
@@ -119,21 +136,46 @@ _WORDED = (
         "terms",
         f"""Permission to use, copy, modify, and{_optional("/or")} distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission notice appear in
-        all copies.""",
+        all copies. THE SOFTWARE IS PROVIDED "AS IS" AND {_anything("holder")} {_either("DISCLAIMS", "DISCLAIM")} ALL
+        WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+        EVENT SHALL {_anything("holder")} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+        DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+        OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     ),
     Template(
         "mpl-2.0",
-        "terms",
+        "header",
         f"""This Source Code Form is subject to the terms of the Mozilla Public License, {_either("v", "version")} 2.0.
-        If a copy of the MPL was not distributed with this file, You can obtain one at""",
+        If a copy of the MPL was not distributed with this file, You can obtain one at
+        {_either("https", "http")}://mozilla.org/MPL/2.0/.""",
+    ),
+    Template(
+        "unlicense",
+        "terms",
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+        for any purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws,
+        the author or authors of this software dedicate any and all copyright interest in the software to the public
+        domain. We make this dedication for the benefit of the public at large and to the detriment of our heirs and
+        successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+        future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY
+        KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+        PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+        LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     ),
-    Template("unlicense", "terms", "This is free and unencumbered software released into the public domain."),
     Template(
         "zlib",
         "terms",
-        f"""Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        f"""This software is provided 'as-is', without any express or implied warranty. In no event will
+        {_anything("holder")} be held liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial applications, and
         to alter it and redistribute it freely, subject to the following restrictions: {_optional("1.")} The origin of
-        this software must not be misrepresented""",
+        this software must not be misrepresented; you must not claim that you wrote the original software. If you use
+        this software in a product, an {_either("acknowledgment", "acknowledgement")} in the product documentation would
+        be appreciated but is not required. {_optional("2.")} Altered source versions must be plainly marked as such,
+        and must not be misrepresented as being the original software. {_optional("3.")} This notice may not be removed
+        or altered from any source distribution.""",
     ),
     Template("bsl-1.0", "notice", f"{_UNDER} Boost Software License, Version 1.0"),
 )

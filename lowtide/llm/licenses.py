@@ -1,8 +1,8 @@
 """Finding licenses by compiling their templates into automata over words.
 
 Mandatory wording becomes a chain of moves. An optional region adds a jump over its moves. A replaceable region is
-either a choice between wordings or a bounded run of moves that take any word. Case and punctuation never count, but
-one mandatory word that is missing, added or changed rejects the text.
+a choice between wordings, a loop that takes any word, or a run of words that has to satisfy the region's own pattern.
+Case and punctuation never count, but one mandatory word that is missing, added or changed rejects the text.
 """
 
 import re
@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 
 from lowtide.llm import tasks
@@ -20,8 +21,6 @@ from lowtide.llm.license_templates import TEMPLATES, Template
 from lowtide.llm.tables import text_or_empty, with_fields
 from lowtide.llm.words import Words
 
-# A replaceable region that is not a choice of wordings stands for at most this many words.
-MAX_REPLACED_WORDS = 40
 # A match of this many words has a score of one half.
 HALF_SCORE_WORDS = 4
 
@@ -30,6 +29,9 @@ _ANY = 0
 _REGION = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>(?!>)", re.DOTALL)
 _PATTERN = re.compile(r';\s*match="(.*)"', re.DOTALL)
 _WORDINGS = re.compile(r"(?:[\w\s,/'|-]|(?<=\w)\.)+")
+_WILDCARD = re.compile(r"\.(?:[*+]|\{\d*,\d*\})")
+# What a pattern over words can consist of: letters, digits, spaces, their classes, groups and repetitions.
+_OVER_WORDS = re.compile(r"(?:[^\W_]|\\[dDsSw]|\[[^\]]*\]|\{\d*,?\d*\}|\(\?:|[ .()|?*+])+")
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TO_WORDS = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
@@ -70,12 +72,17 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 class TemplateAutomaton:
-    """One nondeterministic automaton for a list of templates, which all begin in state 0."""
+    """One nondeterministic automaton for a list of templates, which all begin in state 0.
+
+    A region's ``match`` pattern is tested on its words joined by single spaces. One that asks for punctuation, which is
+    gone by then, is refused.
+    """
 
     def __init__(self, templates: Sequence[Template]):
         self._symbols: dict[bytes, int] = {b" ": _ANY}
         self._moves: list[dict[int, list[int]]] = [defaultdict(list)]
         self._jumps: list[list[int]] = [[]]
+        self._tests: dict[int, tuple[regex.Pattern, int]] = {}
         self._accepting: dict[int, Template] = {}
         for template in templates:
             self._accepting[self._compile(_core(_parse(template.markup)), 0)] = template
@@ -85,7 +92,7 @@ class TemplateAutomaton:
         for first in self._moves[0]:
             states = self._step({0}, first)
             seconds = {second for state in states for second in self._moves[state]}
-            is_open = _ANY in seconds or states & self._accepting.keys()
+            is_open = _ANY in seconds or states & {*self._accepting, *self._tests}
             openings += [first << 32 | second for second in (self._symbols.values() if is_open else seconds)]
         self._openings = np.array(openings, np.int64)
 
@@ -96,17 +103,25 @@ class TemplateAutomaton:
         starts = np.flatnonzero(symbols)
         starts = starts[np.isin(symbols[starts].astype(np.int64) << 32 | symbols[starts + 1], self._openings)]
         for start, row in zip(starts.tolist(), (np.searchsorted(words.bounds, starts, "right") - 1).tolist()):
-            states, lengths = {0}, {}
-            for length, symbol in enumerate(symbols[start : words.bounds[row + 1]], 1):
-                if not (states := self._step(states, int(symbol))):
+            states, tested, lengths = {0}, [], {}
+            for place in range(start, words.bounds[row + 1]):
+                tested += ((*self._tests[state], "") for state in states & self._tests.keys())
+                states = self._step(states, int(symbols[place]))
+                if tested:
+                    tested, passed = _extended(tested, words.vocabulary[words.codes[place]].as_py())
+                    states |= self._with_jumps(passed)
+                if not (states or tested):
                     break
-                lengths = dict.fromkeys(states & self._accepting.keys(), length) | lengths
+                lengths = dict.fromkeys(states & self._accepting.keys(), place - start + 1) | lengths
             for state in sorted(lengths):
                 yield row, start - int(words.bounds[row]), lengths[state], self._accepting[state]
 
     def _step(self, states: set[int], symbol: int) -> set[int]:
-        reached, labels = set(), {symbol, _ANY}
-        pending = [target for state in states for label in labels for target in self._moves[state].get(label, ())]
+        moves = (self._moves[state].get(label, ()) for state in states for label in {symbol, _ANY})
+        return self._with_jumps([target for targets in moves for target in targets])
+
+    def _with_jumps(self, pending: list[int]) -> set[int]:
+        reached = set()
         while pending:
             if (state := pending.pop()) not in reached:
                 reached.add(state)
@@ -120,11 +135,14 @@ class TemplateAutomaton:
                 state = self._move(state, self._symbols.setdefault(content, len(self._symbols)))
             elif kind == "choice":
                 state = self._meet([self._compile(branch, state) for branch in content])
+            elif content in (".*", ".+"):
+                state = self._move(state, _ANY) if content == ".+" else self._meet([state])
+                self._moves[state][_ANY].append(state)
+                state = self._meet([state])
             else:
-                run = [state]
-                for _ in range(MAX_REPLACED_WORDS):
-                    run.append(self._move(run[-1], _ANY))
-                state = self._meet(run[content:])
+                pattern, opening = regex.compile(content, regex.IGNORECASE), self._meet([state])
+                state = self._meet([opening] if pattern.fullmatch("") else [])
+                self._tests[opening] = pattern, state
         return state
 
     def _move(self, state: int, symbol: int) -> int:
@@ -141,8 +159,15 @@ class TemplateAutomaton:
         return len(self._jumps) - 1
 
 
+def _extended(tested: list[tuple], word: str) -> tuple[list[tuple], list[int]]:
+    """The regions that can still satisfy their patterns with one more word, and the states after those that do now."""
+    longer = ((pattern, after, f"{text} {word}".lstrip(" ")) for pattern, after, text in tested)
+    alive = {region: found for region in longer if (found := region[0].fullmatch(region[2], partial=True))}
+    return list(alive), [after for (_, after, _), found in alive.items() if not found.partial]
+
+
 def _parse(markup: str) -> list[tuple]:
-    """Regions: a ``word``, a ``choice`` between lists of regions, or ``anything`` with its least number of words."""
+    """Regions: a ``word``, a ``choice`` between lists of regions, and ``anything`` or a ``pattern``."""
     pieces = _REGION.split(markup)
     nested = [_wording(pieces[0])]
     for tag, settings, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
@@ -168,12 +193,14 @@ def _wording(text: str) -> list[tuple]:
 def _replaceable(pattern: str) -> tuple:
     if _WORDINGS.fullmatch(pattern):
         return "choice", [_wording(wording) for wording in pattern.split("|")]
-    return "anything", int(pattern == ".+")
+    if not _OVER_WORDS.fullmatch(pattern):
+        raise ValueError(f"The pattern {pattern} cannot be tested on words without their punctuation")
+    return "anything" if _WILDCARD.fullmatch(pattern) else "pattern", pattern
 
 
 def _core(regions: list[tuple]) -> list[tuple]:
-    """From the first to the last mandatory wording. What may or may not stand around that cannot decide a match."""
-    fixed = [at for at, (kind, content) in enumerate(regions) if kind == "word" or kind == "choice" and all(content)]
-    if not fixed:
-        raise ValueError("A template needs some mandatory wording")
+    """From the first to the last mandatory region. What may or may not stand around that cannot decide a match."""
+    fixed = [at for at, (kind, content) in enumerate(regions) if kind != "anything" and all(content)]
+    if not fixed or regions[fixed[0]][0] == "pattern":
+        raise ValueError("A template needs some mandatory wording before any pattern")
     return regions[fixed[0] : fixed[-1] + 1]

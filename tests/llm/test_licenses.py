@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lowtide.llm.license_templates import TEMPLATES, Template
-from lowtide.llm.licenses import MAX_REPLACED_WORDS, TemplateAutomaton, scan_licenses
+from lowtide.llm.licenses import TemplateAutomaton, scan_licenses
 from lowtide.llm.words import Words
 from tests.llm.corpus import documents, in_id_order
 
@@ -22,13 +22,21 @@ BSD = """Copyright (c) 2031 Tern & Heron Ltd.
  *    following disclaimer in the documentation and/or other materials provided with the distribution.
  *  - Neither the name of Tern & Heron Ltd. nor the names of its contributors may be used to endorse or promote
  *    products derived from this software without specific prior written permission.
- * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES"""
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+ * INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+ * DISCLAIMED. IN NO EVENT SHALL TERN & HERON LTD. BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY,
+ * OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+ * DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+ * STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+ * EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 SHAPES = {
     "a <<beginOptional>>b <<beginOptional;name=inner>>c<<endOptional>><<endOptional>> a": "a(bc??)??a",
     'b <<var;name="x";original="x";match=".+">> c c': "b.+?cc",
     '<<var;name="x";original="c";match="c|a b">> <<var;name="y";original="";match=".*">> b': "(c|ab).*?b",
     '<<beginOptional>>a<<endOptional>> c <<var;name="x";original="x";match=".+">>': "c",
+    'd <<var;name="x";original="x";match=".{0,3}">> d': "d.{0,2}?d",
+    'a d <<var;name="x";original="x";match="[AB]( c)*">> d <<var;name="y";match="[bc]+">>': "ad[ab]c*?d[bc]",
 }
 SHAPED = TemplateAutomaton([Template(pattern, "terms", markup) for markup, pattern in SHAPES.items()])
 BUILT_IN = TemplateAutomaton(TEMPLATES)
@@ -62,7 +70,16 @@ def test_mandatory_wording_has_to_match_exactly():
     assert labels_of(BSD) == {"bsd-3-clause"}
     for changed in (BSD.replace("must retain", "may retain"), BSD.replace("are permitted", "are not permitted")):
         assert labels_of(changed) == set()
-    assert labels_of(BSD.replace("Ltd. nor", "and " * MAX_REPLACED_WORDS + "nor")) == set()
+    for changed in (BSD.replace("SUCH DAMAGE", "RAIN"), BSD.replace("IN NO EVENT", "Pay 100 euros. IN NO EVENT")):
+        assert labels_of(changed) == set()
+
+
+def test_a_replaceable_region_takes_its_bound_and_its_test_from_the_markup():
+    assert labels_of(BSD.replace("Ltd. nor", "and Tern " * 100 + "nor")) == {"bsd-3-clause"}
+    assert labels_of(BSD.replace("Ltd. nor", "and Tern " * 120 + "nor")) == set()
+    dated = TemplateAutomaton([Template("dated", "notice", 'made in <<var;name="year";match="[0-9]+">> by hand')])
+    texts = ["made in 2031 by hand", "made in banana split forever by hand", "made in by hand"]
+    assert [row for row, *_ in dated.find(Words.of(pa.array(texts)))] == [0]
 
 
 def test_the_tag_of_a_source_file_gives_its_licenses():
@@ -71,7 +88,10 @@ def test_the_tag_of_a_source_file_gives_its_licenses():
     assert labels_of("SPDX-License-Identifier: NONE. Runs on Apache 2.0 with zlib.") == set()
 
 
-@pytest.mark.parametrize("markup", ["a <<beginOptional>> b", "a <<endOptional>>", '<<var;name="x";match=".+">>'])
+@pytest.mark.parametrize(
+    "markup",
+    ["a <<beginOptional>> b", "a <<endOptional>>", '<<var;name="x";match=".+">>', r'a <<var;match="\w+@\w+">> b'],
+)
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
         TemplateAutomaton([Template("faulty", "terms", markup)])
