@@ -1,10 +1,11 @@
 """Rendering a page's tree as plain text that keeps its layout: block spacing, list markers and table columns."""
 
 import re
+import textwrap
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from lowtide.llm.html_styles import apply_styles
 from lowtide.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, Page
@@ -12,9 +13,12 @@ from lowtide.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element,
 INDENT = "  "
 BULLET = "* "
 COLUMN_GAP = 2
-# Cells are padded no wider than this and not beyond this position, so padding cannot outgrow a page. No text is cut.
-MAX_COLUMN_WIDTH = 80
+# A cell with another beside it is wrapped at this width.
+WRAPPED_WIDTH = 80
+# Padding and indents stop at this position, and a table inside this many others shows its cells one below the other.
+# That keeps white space from outgrowing a page, and changes nothing in what is shown or hidden.
 MAX_ALIGNED_WIDTH = 1000
+MAX_ALIGNED_TABLES = 32
 
 # The default style of elements in browsers.
 _UNSEEN = frozenset(
@@ -38,15 +42,26 @@ _LIST_TYPES = {
 }
 _ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
-_MAX_COLUMN_SPAN = 64
+# The standard's limit.
+_MAX_COLUMN_SPAN = 1000
 _SPACES = re.compile(r"[\t\n\f ]+")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+_Steps = Iterator["_Steps"]
+
 
 def render(page: Page) -> str:
     """All the visible text of a page."""
     apply_styles(page)
-    return "\n".join(_Flow().lines_of(page.body, is_visible=True))
+    flow = _Flow()
+    # A step yields the steps that have to be done before it goes on, so nesting is not limited by Python's stack.
+    steps = [flow.fill(page.body, is_visible=True)]
+    while steps:
+        if inner := next(steps[-1], None):
+            steps.append(inner)
+        else:
+            steps.pop()
+    return "\n".join(flow.lines)
 
 
 def collapse_spaces(text: str) -> str:
@@ -108,22 +123,22 @@ class _List:
 class _Flow:
     """Writes elements into lines, from the top down."""
 
-    def __init__(self):
-        self._lines: list[str] = []
+    def __init__(self, n_outer_tables: int = 0):
+        self._n_outer_tables = n_outer_tables
+        self.lines: list[str] = []
         self._line: list[str] = []
         self._owes_space = self._owes_blank_line = False
         # What starts the next line, which holds any list markers not yet written, and what starts the lines after it.
         self._lead = self._indent = ""
         self._open_lists: list[_List] = []
 
-    def lines_of(self, element: Element, is_visible: bool) -> list[str]:
-        self._element(element, is_visible, is_verbatim=False)
+    def fill(self, element: Element, is_visible: bool) -> _Steps:
+        yield self._element(element, is_visible, is_verbatim=False)
         self._end_line()
-        while self._lines and not self._lines[-1]:
-            self._lines.pop()
-        return self._lines
+        while self.lines and not self.lines[-1]:
+            self.lines.pop()
 
-    def _element(self, element: Element, is_visible: bool, is_verbatim: bool) -> None:
+    def _element(self, element: Element, is_visible: bool, is_verbatim: bool) -> _Steps:
         if not _is_displayed(element):
             return
         tag, style = element.tag, element.style
@@ -134,27 +149,27 @@ class _Flow:
         if tag == "br":
             self._end_line(even_if_empty=True)
         elif display.startswith(("inline", "contents")) and tag != "table":
-            self._children(element, is_visible, is_verbatim)
+            yield from self._children(element, is_visible, is_verbatim)
         else:
-            self._block(element, is_visible, is_verbatim)
+            yield from self._block(element, is_visible, is_verbatim)
 
-    def _block(self, element: Element, is_visible: bool, is_verbatim: bool) -> None:
+    def _block(self, element: Element, is_visible: bool, is_verbatim: bool) -> _Steps:
         tag, outer_indent = element.tag, self._indent
         is_spaced = tag in _SPACED and not (tag in _LISTS and self._open_lists)
         self._end_line()
         self._owes_blank_line |= is_spaced
         marker = self._marker(element) if tag == "li" else INDENT if tag in _INDENTED else ""
-        self._lead, self._indent = self._lead + marker, self._indent + " " * len(marker)
+        self._lead, self._indent = self._lead + marker, (self._indent + " " * len(marker))[:MAX_ALIGNED_WIDTH]
         if tag == "table":
-            self._table(element, is_visible)
+            yield from self._table(element, is_visible)
         elif tag in _LISTS:
             step = -1 if "reversed" in element.attributes else 1
             first = _integer(element, "start", len(list(self._parts(element, {"li"}, True))) if step < 0 else 1)
             self._open_lists.append(_List(_list_type(element, "1" if tag == "ol" else "disc"), first, step))
-            self._children(element, is_visible, is_verbatim)
+            yield from self._children(element, is_visible, is_verbatim)
             self._open_lists.pop()
         else:
-            self._children(element, is_visible, is_verbatim)
+            yield from self._children(element, is_visible, is_verbatim)
         self._end_line()
         self._owes_blank_line |= is_spaced
         self._lead, self._indent = self._lead[: len(outer_indent)], outer_indent
@@ -165,13 +180,13 @@ class _Flow:
         holder.next_number = number + holder.step
         return "" if kind == "none" else BULLET if kind == "disc" else f"{_numeral(number, kind)}. "
 
-    def _children(self, element: Element, is_visible: bool, is_verbatim: bool) -> None:
+    def _children(self, element: Element, is_visible: bool, is_verbatim: bool) -> _Steps:
         children = element.children
         if element.tag == "details" and "open" not in element.attributes:
             children = [summary for summary, _ in self._parts(element, {"summary"}, is_visible)][:1]
         for place, child in enumerate(children):
             if isinstance(child, Element):
-                self._element(child, is_visible, is_verbatim)
+                yield self._element(child, is_visible, is_verbatim)
             elif not is_visible:
                 self._owes_space = True
             elif is_verbatim:
@@ -191,8 +206,8 @@ class _Flow:
         if not text:
             return
         if not self._line:
-            if self._owes_blank_line and self._lines and self._lines[-1]:
-                self._lines.append("")
+            if self._owes_blank_line and self.lines and self.lines[-1]:
+                self.lines.append("")
             self._line, self._lead = [self._lead], self._indent
         elif self._owes_space:
             self._line.append(" ")
@@ -200,8 +215,8 @@ class _Flow:
         self._owes_space = self._owes_blank_line = False
 
     def _end_line(self, even_if_empty: bool = False) -> None:
-        if self._line or even_if_empty and self._lines:
-            self._lines.append("".join(self._line).replace("\N{NO-BREAK SPACE}", " ").rstrip(" "))
+        if self._line or even_if_empty and self.lines:
+            self.lines.append("".join(self._line).replace("\N{NO-BREAK SPACE}", " ").rstrip(" "))
             self._line = []
 
     def _parts(self, parent: Element, tags: set[str], is_visible: bool) -> Iterator[tuple[Element, bool]]:
@@ -210,45 +225,65 @@ class _Flow:
             if isinstance(child, Element) and child.tag in tags and _is_displayed(child):
                 yield child, _is_visible(child.style, is_visible)
 
-    def _table(self, table: Element, is_visible: bool) -> None:
+    def _table(self, table: Element, is_visible: bool) -> _Steps:
         for caption, _ in self._parts(table, {"caption"}, is_visible):
-            self._element(caption, is_visible, is_verbatim=False)
-        groups = self._parts(table, ROW_GROUPS, is_visible)
-        in_order = sorted(groups, key=lambda part: ("thead", "tbody", "tfoot").index(part[0].tag))
-        for line in _aligned([row for group in in_order for row in self._rows(*group)]):
+            yield self._element(caption, is_visible, is_verbatim=False)
+        groups, rows = self._parts(table, ROW_GROUPS, is_visible), []
+        for group in sorted(groups, key=lambda part: ("thead", "tbody", "tfoot").index(part[0].tag)):
+            yield from self._add_rows(rows, *group)
+        for line in _aligned(rows):
             self._write(line)
             self._end_line(even_if_empty=True)
 
-    def _rows(self, group: Element, is_visible: bool) -> Iterator[list[_Cell]]:
-        """The cells of each row, placed beside any that reach down from the rows above."""
+    def _add_rows(self, rows: list[list[_Cell]], group: Element, is_visible: bool) -> _Steps:
+        """Add the cells of each row, placed beside any that reach down from the rows above."""
         taken_until: dict[int, int] = {}
         for number, (row, is_row_visible) in enumerate(self._parts(group, {"tr"}, is_visible)):
             cells, column = [], 0
             for cell, _ in self._parts(row, CELLS, is_row_visible):
+                if self._n_outer_tables >= MAX_ALIGNED_TABLES:
+                    yield self._element(cell, is_row_visible, is_verbatim=False)
+                    self._end_line()
+                    continue
                 while taken_until.get(column, 0) > number:
                     column += 1
                 span = min(max(_integer(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-                reach = number + (_integer(cell, "rowspan", 1) or len(group.children))
-                taken_until |= dict.fromkeys(range(column, min(column + span, MAX_ALIGNED_WIDTH)), reach)
+                if (n_rows := _integer(cell, "rowspan", 1) or len(group.children)) > 1:
+                    taken_until |= dict.fromkeys(range(column, min(column + span, MAX_ALIGNED_WIDTH)), number + n_rows)
+                content = _Flow(self._n_outer_tables + 1)
+                yield content.fill(cell, is_row_visible)
                 align = cell.style.get("text-align", cell.attributes.get("align", "").lower())
-                cells.append(_Cell(column, span, _Flow().lines_of(cell, is_row_visible), align))
+                cells.append(_Cell(column, span, content.lines, align))
                 column += span
-            yield [cell for cell in cells if cell.lines]
+            rows.append([cell for cell in cells if cell.lines])
 
 
 def _is_visible(style: dict[str, str], is_parent_visible: bool) -> bool:
     return {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), is_parent_visible)
 
 
+def _wrapped(cell: _Cell) -> _Cell:
+    """Lines are broken between words only, and not where runs of spaces show that they have a layout of their own."""
+
+    def pieces(line: str) -> list[str]:
+        if len(line) <= WRAPPED_WIDTH or "  " in line.lstrip(" "):
+            return [line]
+        return textwrap.wrap(line, WRAPPED_WIDTH, break_long_words=False, break_on_hyphens=False) or [line]
+
+    return replace(cell, lines=[piece for line in cell.lines for piece in pieces(line)])
+
+
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
     """The lines of a table in which each column starts just after the widest cell that ends before it."""
+    last_column = max((cell.column for row in rows for cell in row), default=0)
+    rows = [[_wrapped(cell) if cell.column + cell.span <= last_column else cell for cell in row] for row in rows]
     ending_at = defaultdict(list)
     for cell in (cell for row in rows for cell in row):
-        ending_at[cell.column + cell.span].append((cell.column, min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH)))
-    starts = [0]
-    for column in range(1, max(ending_at, default=0) + 1):
+        ending_at[cell.column + cell.span].append((cell.column, max(map(_width, cell.lines))))
+    starts, position = {}, 0
+    for column in sorted({*ending_at, *(cell.column for row in rows for cell in row)}):
         needed = (starts[first] + width + COLUMN_GAP for first, width in ending_at[column])
-        starts.append(min(max([starts[-1], *needed]), MAX_ALIGNED_WIDTH))
+        starts[column] = position = min(max([position, *needed]), MAX_ALIGNED_WIDTH)
 
     for row in rows:
         height = max((len(cell.lines) for cell in row), default=0)

@@ -1,20 +1,27 @@
 """The cascade of a page's own style sheets and style attributes, for the properties that shape its text.
 
-Selectors may combine tags, classes, ids and attributes, as descendants or children. Rules that depend on a state or a
-device, such as ``:hover`` and ``@media``, and those on siblings are left out. Each element is visited once.
+Selectors may combine tags, classes, ids, attributes and places among siblings, as descendants, children or siblings.
+The page is seen on a desktop screen, at rest: rules for other media and for states such as ``:hover`` are left out, as
+are ``:not`` and its like. Each element is visited once.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from typing import NamedTuple
 
 from lowtide.llm.html_tree import Element, Page
 
+SCREEN_PIXELS = 1280
+
+_PIXELS_PER_UNIT = {"px": 1, "em": 16, "rem": 16}
+_WIDTH_TEST = re.compile(r"\(\s*(min|max)-width\s*:\s*(\d{1,9}(?:\.\d+)?)(px|r?em)\s*\)")
+_COMBINATORS = (">", "+", "~")
 _PROPERTIES = frozenset(["display", "list-style", "text-align", "visibility", "white-space"])
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_FEATURE = re.compile(r"""[.#]?[\w-]++|\*|\[[\w-]++(?:=["']?[\w-]++["']?)?\]""")
+_FEATURE = re.compile(r"""[.#]?[\w-]++|\*|:[a-z-]++(?:\(\w++\))?|\[[\w-]++(?:=["']?[\w-]++["']?)?\]""")
 _COMPOUND = re.compile(rf"(?:{_FEATURE.pattern})++")
 # A style attribute outranks every selector.
 _INLINE = (1, 0, 0, 0)
@@ -32,35 +39,50 @@ class _Declaration(NamedTuple):
 
 @dataclass(eq=False)
 class _Step:
-    """What a selector asks of one element, and the step that its parent, or any ancestor, has to match."""
+    """What a selector asks of one element, and the step that the relative named by ``combinator`` has to match."""
 
     features: frozenset[str]
     outer: "_Step | None"
-    is_child: bool
+    combinator: str
     declarations: list[_Declaration] = field(default_factory=list)
 
 
 def apply_styles(page: Page) -> None:
     """Set the ``style`` of every element. The body is always shown: a page that hides it reveals it by a script."""
     steps = _steps_by_feature(page.style_sheets)
-
-    def visit(element: Element, by_parent: set[_Step], by_ancestors: set[_Step | None]) -> None:
-        features = _features(element) if steps else set()
-        fitting = (step for feature in features for step in steps.get(feature, ()) if step.features <= features)
-        matched = {step for step in fitting if step.outer in (by_parent if step.is_child else by_ancestors)}
-        declarations = [declaration for step in matched for declaration in step.declarations]
-        if "style" in element.attributes:
-            declarations += _declarations(element.attributes["style"], _INLINE, 0)
-        element.style = {declaration.name: declaration.value for declaration in sorted(declarations)}
-        so_far = by_ancestors | matched if matched else by_ancestors
-        for child in element.children:
-            if isinstance(child, Element):
-                visit(child, matched, so_far)
-
-    visit(Element("html", children=[page.body]), set(), {None})
+    pending = [([Element("html", children=[page.body])], set(), {None})]
+    while pending:
+        children, by_parent, by_ancestors = pending.pop()
+        siblings = [child for child in children if isinstance(child, Element)]
+        relatives = {">": by_parent, " ": by_ancestors, "+": set(), "~": set()}
+        for element, places in zip(siblings, _places(siblings) if steps else repeat(None)):
+            features = _features(element) | places if steps else ()
+            fitting = (step for feature in features for step in steps.get(feature, ()) if step.features <= features)
+            matched = {step for step in fitting if step.outer in relatives[step.combinator]}
+            declarations = [declaration for step in matched for declaration in step.declarations]
+            if "style" in element.attributes:
+                declarations += _declarations(element.attributes["style"], _INLINE, 0)
+            element.style = {declaration.name: declaration.value for declaration in sorted(declarations)}
+            pending.append((element.children, matched, by_ancestors | matched if matched else by_ancestors))
+            relatives["+"] = matched
+            relatives["~"] |= matched
     page.body.style |= {"display": "block", "visibility": "visible"}
 
 
+def _places(siblings: list[Element]) -> Iterator[set[str]]:
+    """What a selector can ask of each element's place among all its siblings, and among those with its tag."""
+    totals, so_far = Counter(element.tag for element in siblings), Counter()
+    for place, element in enumerate(siblings, 1):
+        so_far[element.tag] += 1
+        features = {":root"} if element.tag == "html" else set()
+        places = {"child": (place, len(siblings)), "of-type": (so_far[element.tag], totals[element.tag])}
+        for among, (number, count) in places.items():
+            ends = {"first": number == 1, "last": number == count, "only": count == 1}
+            features.update(f":{end}-{among}" for end, holds in ends.items() if holds)
+            features.update(f":nth-{among}({which})" for which in (number, "odd" if number % 2 else "even"))
+        yield features
+
+
 def _features(element: Element) -> set[str]:
     """Everything that a selector can ask of an element, written as in a selector."""
     attributes = element.attributes
@@ -85,34 +107,52 @@ def _steps_by_feature(sheets: list[str]) -> dict[str, list[_Step]]:
 
 
 def _rules(sheets: list[str]) -> Iterator[tuple[str, str]]:
-    """Each selector outside any condition, with the text of its declarations."""
+    """Each selector whose conditions hold, with the text of its declarations."""
     for sheet in sheets:
-        pieces, depth, selectors = re.split(r"([{}])", _COMMENT.sub("", sheet)), 0, ""
+        # For each open block, what stood before it and whether the rules inside it apply.
+        pieces, blocks = re.split(r"([{}])", _COMMENT.sub("", sheet)), [("", True)]
         for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{" and depth == 0:
+            if brace == "{":
+                heading = text.rpartition(";")[2].strip()
+                blocks.append((heading, blocks[-1][1] and _condition_holds(heading.lower())))
+            elif len(blocks) > 1 and not (heading := blocks.pop()[0]).startswith("@") and blocks[-1][1]:
                 # A comma between parentheses, as in ``:not(a, b, c)``, starts no new selector.
-                selectors = re.sub(r"\([^()]*\)", "()", text.rpartition(";")[2])
-            elif brace == "}" and depth == 1:
-                yield from ((selector, text) for selector in selectors.split(","))
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+                yield from ((selector, text) for selector in re.sub(r"\([^(),]*+,[^()]*+\)", "()", heading).split(","))
+
+
+def _condition_holds(heading: str) -> bool:
+    if heading.startswith("@media"):
+        return any(map(_fits_screen, heading.removeprefix("@media").split(",")))
+    return heading.startswith(("@layer", "@supports")) and not heading.startswith("@supports not")
+
+
+def _fits_screen(query: str) -> bool:
+    def holds(test: str) -> bool:
+        if not (width := _WIDTH_TEST.fullmatch(test)):
+            return test in ("all", "screen")
+        pixels = float(width[2]) * _PIXELS_PER_UNIT[width[3]]
+        return pixels <= SCREEN_PIXELS if width[1] == "min" else pixels >= SCREEN_PIXELS
+
+    query = " ".join(query.split()).removeprefix("only ")
+    return query.startswith("not ") != all(map(holds, query.removeprefix("not ").split(" and ")))
 
 
 def _chain(selector: str) -> list[_Step]:
     """The steps of a selector from the outside in, or none if it is of a kind that is left out."""
-    chain, parts = [], selector.replace(">", " > ").split()
+    chain, parts = [], re.sub("[>+~]", r" \g<0> ", selector).split()
     for before, part in zip(["", *parts], parts):
         if _COMPOUND.fullmatch(part):
             written = (re.sub("[\"']", "", feature) for feature in _FEATURE.findall(part))
             features = frozenset(feature.lower() if feature[0].isalpha() else feature for feature in written)
-            chain.append(_Step(features, chain[-1] if chain else None, before == ">"))
-        elif part != ">" or ">" in (before, parts[-1]):
+            chain.append(_Step(features, chain[-1] if chain else None, before if before in _COMBINATORS else " "))
+        elif part not in _COMBINATORS or before in _COMBINATORS or parts[-1] in _COMBINATORS:
             return []
     return chain
 
 
 def _rank(feature: str) -> int:
     """An id counts more than any number of classes and attributes, and these more than any number of tags."""
-    return {"#": 3, ".": 2, "[": 2, "*": 0}.get(feature[0], 1)
+    return {"#": 3, ".": 2, "[": 2, ":": 2, "*": 0}.get(feature[0], 1)
 
 
 def _declarations(text: str, specificity: tuple[int, ...], rule_number: int) -> list[_Declaration]:

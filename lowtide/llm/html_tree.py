@@ -6,10 +6,10 @@ proportion to the page, whatever the markup.
 
 import html
 import re
+from bisect import bisect
+from collections import defaultdict
 from dataclasses import dataclass, field
-
-# As in browsers, elements nested deeper than this become siblings.
-MAX_DEPTH = 128
+from itertools import pairwise
 
 # Groups of elements from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -32,6 +32,9 @@ _SCOPE = _TABLE_SCOPE | CELLS | {"applet", "button", "caption", "marquee", "obje
 _ITEM_SCOPE = _SCOPE | BLOCKS - {"address", "div", "p"}
 _INLINE_SCOPE = _SCOPE | BLOCKS
 
+# By the standard, the end tag of a formatting element reaches out of at most this many blocks that are still open.
+_MAX_ADOPTED_BLOCKS = 7
+
 # For a start tag: the open elements that it ends, and the scope in which it looks for them.
 _ENDS = {
     "li": ({"li"}, _ITEM_SCOPE),
@@ -96,8 +99,9 @@ def parse(source: str) -> Page:
             element.children.append(_unescape(text) if tag in ("textarea", "title") else text)
             if tag == "title" and not builder.is_in_foreign_content():
                 titles += element.children
-            elif tag == "style" and element.attributes.get("media", "all") in ("", "all", "screen"):
-                style_sheets.append(text)
+            elif tag == "style":
+                media = element.attributes.get("media")
+                style_sheets.append(f"@media {media} {{{text}}}" if media else text)
     builder.add_text(_unescape(source[position:]))
     return Page(builder.body, next(iter(titles), None), style_sheets)
 
@@ -115,6 +119,9 @@ class _TreeBuilder:
     def __init__(self):
         self.body = Element("body")
         self._open = [self.body]
+        # Where each tag and any block stands among the open elements, so that no search goes through them all.
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths: list[int] = []
         # Formatting elements that the end of a block cut short. They go on in the next text.
         self._interrupted: dict[str, Element] = {}
 
@@ -150,11 +157,17 @@ class _TreeBuilder:
             scope = _SCOPE | {"ol", "ul"} if tag == "li" else frozenset() if tag == "template" else _SCOPE
             if not self._end(HEADINGS if tag in HEADINGS else {tag}, scope) and tag == "p":
                 self._insert(Element("p"))
-        elif not self._interrupted.pop(tag, None):
-            self._end({tag}, _INLINE_SCOPE)
+        elif not (self._interrupted.pop(tag, None) or self._end({tag}, _INLINE_SCOPE)) and tag in _FORMATTING:
+            self._end_around_blocks(tag)
 
     def pop(self) -> None:
-        if self._open.pop().tag in _SCOPE:
+        tag = self._open.pop().tag
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
+        if tag in BLOCKS:
+            self._block_depths.pop()
+        if tag in _SCOPE:
             self._interrupted.clear()
 
     def is_in_foreign_content(self) -> bool:
@@ -162,12 +175,28 @@ class _TreeBuilder:
 
     def _depth_of(self, tags: set[str], scope: frozenset[str]) -> int:
         """The depth of the innermost open element with one of the tags, or 0 if the scope has none."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in scope:
-                break
-        return 0
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(scope) else 0
+
+    def _innermost(self, tags: set[str] | frozenset[str]) -> int:
+        return max((self._depths[tag][-1] for tag in tags if tag in self._depths), default=0)
+
+    def _end_around_blocks(self, tag: str) -> None:
+        """End a formatting element in which blocks are open. They move out of it, and a copy covers their start."""
+        depth = self._depth_of({tag}, _SCOPE)
+        if not depth or len(self._block_depths) - bisect(self._block_depths, depth) > _MAX_ADOPTED_BLOCKS:
+            return
+        ended, *inner = self._open[depth:]
+        self._unwind(depth)
+        for parent, element in pairwise([ended, *inner]):
+            if element.tag in BLOCKS:
+                parent.children.pop()
+        for element in inner:
+            if element.tag in _FORMATTING:
+                self._interrupted[element.tag] = element
+            elif element.tag in BLOCKS:
+                self._resume_formatting()
+                self._push(element).children = [Element(tag, ended.attributes, element.children)]
 
     def _end(self, tags: set[str], scope: frozenset[str]) -> bool:
         if depth := self._depth_of(tags, scope):
@@ -200,8 +229,10 @@ class _TreeBuilder:
         if element.tag in _TABLE_PARTS:
             self._open[-1].children.append(element)
         else:
-            del self._open[MAX_DEPTH:]
             self._insert(element)
+        self._depths[element.tag].append(len(self._open))
+        if element.tag in BLOCKS:
+            self._block_depths.append(len(self._open))
         self._open.append(element)
         return element
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given, settings
@@ -61,6 +62,25 @@ EXAMPLES = {
     ),
     "details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
     "formatting goes on": ("<p>a<b hidden>b<p>c</b>d", "a\n\nd"),
+    "misnested formatting": ("<b hidden><p>a</b>b</p><p>c</p><i hidden><u><div>d<p>e</i>f</u>g", "b\n\nc\n\nfg"),
+    "formatting outside a cell": ("<b hidden><table><td>a</b>b</table>c</b>d", "d"),
+    "screen rules": (
+        "<style>.a {display:none} @media screen {.a {display:block} @media (min-width: 40em) {.b {display:none}}}"
+        "@media (max-width:600px), not screen {p {display:none}}</style><style media=print>p {display:none}</style>"
+        "<p class=a>a<p class=b>b<p>c",
+        "a\n\nc",
+    ),
+    "places and siblings": (
+        "<style>li, i + b, u ~ s, s:last-of-type {display:none} li:first-child, li:nth-child(3) {display:block}</style>"
+        "<ul><li>a<li>b<li>c<li>d</ul><s>e</s><u>f</u><i>g</i><b>h</b><b>i</b><s>j</s><s>k</s>",
+        "* a\n* c\n\nefgi",
+    ),
+    "very deep": ("<font>" * 5000 + "<p hidden><b>a</b></p><ol><li>b<li>c</ol>", "1. b\n2. c"),
+    "wrapped cell": (
+        f"<table><td>{'word ' * 20}<td>a<tr><td>b<td>{'last ' * 20}</table>",
+        f"{'word ' * 16} a\n{'word ' * 3}word\n{'b':81}{'last ' * 19}last",
+    ),
+    "unbreakable cell": (f"<table><td>{'x' * 100}<td>a<tr><td>b<td>c</table>", f"{'x' * 100}  a\n{'b':102}c"),
     "stray tags": ("a</div></span><td>b < c <3</p>d<svg><title>e</title><defs/></svg>f", "ab < c <3\n\ndf"),
     "quotes": ("<a title='>' href=\"<p>\">a</a><a title=\"never closed>b", "a"),
 }
@@ -87,6 +107,46 @@ def test_no_word_is_lost_or_doubled_however_the_tags_are_nested(pieces):
     assert sorted(re.findall(r"\[\d+]", render(parse(source)))) == sorted(re.findall(r"\[\d+]", source))
 
 
+class VisibleWords(HTMLParser):
+    """The standard library's parser, which implies no tags and so needs well-formed markup."""
+
+    def __init__(self):
+        super().__init__()
+        self.words, self._open = [], [(True, True)]
+
+    def handle_starttag(self, tag, attributes):
+        (is_displayed, is_visible), style = self._open[-1], dict(attributes).get("style", "")
+        is_displayed &= "hidden" not in dict(attributes) and style != "display:none" and tag != "template"
+        self._open.append((is_displayed, style.endswith("visible") if style.startswith("visibility") else is_visible))
+
+    def handle_endtag(self, tag):
+        self._open.pop()
+
+    def handle_data(self, text):
+        self.words += text.split() * all(self._open[-1])
+
+
+def nested(tags, attribute, contents):
+    opening, closing = "".join(f"<{tag} {attribute}>" for tag in tags), "".join(f"</{tag}>" for tag in reversed(tags))
+    return f"{opening}{' '.join(contents)}{closing}"
+
+
+WRAPPERS = st.sampled_from([["div"], ["b"], ["span"], ["template"], ["pre"], ["ol", "li"], ["table", "tr", "td"]])
+STYLES = ["display:none", "visibility:hidden", "visibility:visible"]
+ATTRIBUTES = st.sampled_from(["", "", "hidden", *(f"style={style}" for style in STYLES)])
+WELL_FORMED = st.recursive(
+    st.integers(0, 99).map("w{}".format), lambda inner: st.builds(nested, WRAPPERS, ATTRIBUTES, st.lists(inner))
+)
+
+
+@settings(deadline=None, max_examples=300)
+@given(WELL_FORMED)
+def test_the_words_are_those_that_another_parser_finds_visible(source):
+    other = VisibleWords()
+    other.feed(f"<div>{source}</div>")
+    assert re.findall(r"w\d+", render(parse(source))) == other.words
+
+
 @settings(deadline=None)
 @given(st.text("<>/!-=\"'& #;ap\n\0"))
 def test_any_text_can_be_rendered(source):
