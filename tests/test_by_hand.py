@@ -1,5 +1,6 @@
 """Answers that were worked out by hand, for the jobs that would otherwise be checked only against their own SQL."""
 
+import math
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -55,7 +56,168 @@ TWO_ENTRIES = {
 
 TWO_DIPS = {"raw_bars": history("A", [100] * 20 + [90, 80, 80, 100, 70])}
 
+# Thursday is a holiday, and so is the Friday of the week before.
+SESSIONS = [(day(offset),) for offset in (-8, -4, -3, -2, 0)]
+
+# DEEP is official, SLIGHT only on the watchlist, and FLAT neither.
+THREE_KINDS = [*dip("DEEP", day(0), 50), *history("SLIGHT", [100] * 20 + [94]), *history("FLAT", [100] * 21)]
+
+
+def wide_frame(headings: str, cells: dict[int, list]) -> list[tuple]:
+    named = [tuple(heading.split(":")) for heading in headings.split()]
+    return [(1, evening(day(0)), named, [(day(offset), values) for offset, values in cells.items()])]
+
+
 CASES = {
+    "missing_tickers": Case(
+        {
+            "raw_bars": [row for name in ("A", "BENCH0", "MEGA01", "MEGA02") for row in on_days(name, {0: 1})]
+            + on_days("INVALID", {0: -1}),
+            "universe": listing(1, "A", "a", "a") + listing(2, "a", "INVALID"),
+            "holdings": [(1, "a", 0), (1, "a", 5), (3, "HELD", None), (3, None, 1)],
+            "tracked_tickers": [(1, "A", "FUND"), (2, "INVALID", None)],
+        },
+        "ticker n_listing n_holding is_tracked",
+        [
+            ("a", 2, 1, False),
+            ("INVALID", 1, 0, True),
+            ("HELD", 0, 1, False),
+            ("FUND", 0, 0, True),
+            ("SECTOR0", 0, 0, False),
+        ],
+    ),
+    "session_bars": Case(
+        {"raw_bars": on_days("COIN", {-9: 1, -4: 2, -1: 3, 0: 4, 1: 5}), "trading_sessions": SESSIONS},
+        "trade_date close_price session_no",
+        [(day(-4), 2.0, 2), (day(0), 4.0, 5)],
+    ),
+    "run_gates": Case(
+        {
+            "runs": [*runs_on(1, day(-7), day(-4), day(0), day(0), day(2)), (1, day(0), evening(day(3)))],
+            "trading_sessions": SESSIONS,
+        },
+        "run_date n_starts week_start report_due strategy_due weekly_due",
+        [
+            (day(-7), 1, day(-11), True, False, False),
+            (day(-4), 1, day(-4), True, True, False),
+            (day(0), 2, day(-4), True, True, True),
+            (day(2), 1, day(-4), False, False, False),
+        ],
+    ),
+    "fetch_list_coverage": Case(
+        {
+            "raw_bars": history("BENCH0", [1] * 21) + history("MEGA01", [1] * 20, day(-3)) + on_days("MEGA02", {-1: 1}),
+            "universe": listing(1, "MEGA01", "MEGA01") + listing(2, "mega01"),
+        },
+        "portfolio_id n_requested n_with_bars n_screenable n_bars stalest_date is_complete",
+        [(1, 3, 3, 1, 42, day(-3), True), (2, 4, 3, 1, 42, day(-3), False)],
+    ),
+    "flatten_wide_frames": Case(
+        # B lacks three fields, A has no open, and its second close is ignored.
+        {
+            "wide_frames": wide_frame(
+                "Close:B Volume:A Close:A High:A Low:A Close:A",
+                {-2: [9, 100, 5, 6, 4, 77], -1: [9, math.nan, -5], 0: [9, math.nan, None, math.nan, math.nan, 77]},
+            )
+        },
+        "ticker trade_date open_price high_price low_price close_price volume",
+        [("A", day(-2), None, 6.0, 4.0, 5.0, 100.0), ("A", day(-1), None, None, None, -5.0, None)],
+    ),
+    "feed_reconciliation": Case(
+        {
+            "raw_bars": on_days("A", {-4: 0, -3: 1000, -2: 100, -1: 200}),
+            "wide_frames": wide_frame(
+                "Close:A High:A Low:A Volume:A",
+                {offset: [close, 1, 1, 1] for offset, close in {-4: 5, -3: 1004, -2: 90, -1: 220, 0: 7}.items()},
+            ),
+        },
+        "n_second n_shared n_differing max_gap max_gap_date",
+        [(5, 4, 2, 0.1, day(-2))],
+    ),
+    "feed_file_audit": Case(
+        # The first file is cut off on purpose.
+        {
+            "feed_files": [
+                (1, "A", evening(day(-2)), "head\n2025-06-17,1,1,1,1,1\n2025-06-18,1"),
+                *[(2, "A", evening(day(-1)), "head\n2025-06-19,1,1,1,1,1\n\n2025-06-18,1,1,1,1,1\n")] * 2,
+                (3, "A", evening(day(0)), "try again later"),
+            ]
+        },
+        "file_id n_deliveries status n_lines n_bad_lines first_date needs_refetch",
+        [(1, 1, "failed", 2, 1, None, False), (2, 2, "ok", 2, 0, day(-2), False), (3, 1, "empty", 0, 0, None, True)],
+    ),
+    "latest_bars": Case(
+        {"raw_bars": on_days("A", {-9: 1, -5: 2, 0: 3}) + on_days("ENDED", {-300: 4})},
+        "ticker close_price recency n_bars",
+        [("A", 3.0, 1, 3), ("A", 2.0, 2, 3), ("ENDED", 4.0, 1, 1)],
+        {"count": 2},
+    ),
+    "position_values": Case(
+        {
+            "raw_bars": on_days("A", {0: 10, 1: 99}) + on_days("SHORTED", {-30: 5}),
+            "holdings": [(1, "A", 1), (1, "A", 2), (1, "A", math.nan), (1, "SHORTED", -2), (1, "NEW", 1)],
+        },
+        "ticker shares price_date position_value weight",
+        [("A", 3.0, day(0), 30.0, 0.75), ("SHORTED", -2.0, day(-30), -10.0, -0.25), ("NEW", 1.0, None, None, None)],
+    ),
+    "benchmark_beta": Case(
+        # The benchmark's returns are 1 and -1/2 in turn, and those of WILD 3 and -3/4.
+        {
+            "raw_bars": history("BENCH0", [1, 2] * 10 + [1])
+            + history("WILD", [1, 4] * 10 + [1])
+            + history("FLAT", [5] * 21)
+            + history("YOUNG", [4, 1] * 10)
+        },
+        "ticker n_returns beta alpha r_squared",
+        [("WILD", 20, 2.5, 0.5, 1.0), ("FLAT", 20, 0.0, 0.0, None)],
+    ),
+    "watchlist_conversion": Case(
+        {"raw_bars": history("A", [100] * 20 + [90, 96, 94, 96, 94, 94, 90, 96, 94])},
+        "n_direct n_faded n_converted n_pending conversion_share mean_bars_to_signal",
+        [(1, 1, 1, 1, 0.5, 2.0)],
+    ),
+    "signal_forward_returns": Case(
+        {"raw_bars": history("A", [100] * 20 + [94, 80, 50, 40, 100, 94, 40, 75, 120, 110])},
+        "signal_kind horizon n_bars mean_return median_return win_share",
+        [("watch_only", 5, 1, 0.0, 0.0, 0.0), ("official", 5, 3, 2 / 3, 0.5, 2 / 3), ("none", 5, 1, 0.1, 0.1, 1.0)],
+    ),
+    "window_sweep": Case(
+        # The fall comes on the 21st of 31 bars, and stays in a window of ten bars for nine of them.
+        {"raw_bars": history("A", [100] * 20 + [50] * 10 + [51])},
+        "high_window rsi_window n_screened n_signals n_judged mean_return",
+        [
+            *((10, 7, 21, 9, 1, 0.02), (10, 14, 17, 9, 1, 0.02), (10, 21, 10, 8, 0, None)),
+            *((20, 7, 11, 11, 1, 0.02), (20, 14, 11, 11, 1, 0.02), (20, 21, 10, 10, 0, None)),
+            *((high, rsi, 0, 0, 0, None) for high in (50, 250) for rsi in (7, 14, 21)),
+        ],
+    ),
+    "deepest_dips": Case(
+        {"raw_bars": [*THREE_KINDS, *dip("DEAR", day(0), 60), *dip("TIED", day(0), 50), *history("Z", [9] * 20 + [1])]},
+        "dip_rank ticker",
+        [(1, "Z"), (2, "DEEP"), (3, "TIED")],
+        {"count": 3},
+    ),
+    "market_breadth": Case(
+        {
+            "raw_bars": THREE_KINDS + dip("UNTRACKED", day(0), 5),
+            "tracked_tickers": [(1, "DEEP", "FUND"), (2, "SLIGHT", "FUND"), (3, "FLAT", None)],
+        },
+        "sector_ticker n_screened n_watchlist n_signals signal_share overall_share",
+        [("FUND", 2, 2, 1, 0.5, 1 / 3), ("SECTOR0", 1, 0, 0, 0.0, 1 / 3)],
+    ),
+    "signal_context": Case(
+        # Twenty true ranges of 2 and one of 51 average 128 / 15.
+        {
+            "raw_bars": THREE_KINDS + dip("SECTOR0", day(-2), 50) + dip("ALONE", day(0), 50),
+            "tracked_tickers": [(1, "ALONE", "FLAT")],
+        },
+        "ticker rvol_20 depth_in_atr sector_ticker sector_drawdown is_sector_wide",
+        [
+            ("DEEP", 1.0, 50 * 15 / 128, "SECTOR0", -0.5, True),
+            ("SECTOR0", 1.0, 50 * 15 / 128, "SECTOR0", -0.5, True),
+            ("ALONE", 1.0, 50 * 15 / 128, "FLAT", 0.0, False),
+        ],
+    ),
     "portfolio_daily_value": Case(
         HOLDING_GAP,
         "trade_date total_value n_priced n_positions",
