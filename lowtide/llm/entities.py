@@ -12,12 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from lowtide.llm.names import GENDER_OF_NAME, TITLES
+from lowtide.llm.names import GENDER_OF_NAME, INTRODUCTIONS, REPORTING_VERBS, TITLES
 
 # The public prefixes of well-known kinds of access key, and of JSON web tokens.
 KEY_PREFIX = regex.compile(r"AKIA|ASIA|AIza|gh[opsu]_|xox[abp]-|sk_live_|sk-|eyJ")
 
 
+# Country calling codes are a prefix code: these have one or two digits, and all others three.
+_COUNTRY_CODE = regex.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
+
 class Mention(NamedTuple):
     start: int
     end: int
@@ -51,9 +55,10 @@ def _iban(text: str) -> str | None:
 
 
 def _phone(text: str) -> str | None:
-    """The national number, which is the same with and without a country code."""
-    national = _digits(regex.sub(r"^\+\d{1,3}\b", "", text))[-10:]
-    return national if len(national) >= 7 and len(_digits(text)) <= 15 else None
+    """The whole national number, which is the same with and without a country code."""
+    digits = _digits(text)
+    national = digits[_COUNTRY_CODE.match(digits).end() :] if text.startswith("+") else digits
+    return national if len(national) >= 7 and len(digits) <= 15 else None
 
 
 def _ipv4(text: str) -> str | None:
@@ -90,8 +95,9 @@ _DETECTORS = [
     _Detector(kind, hint, regex.compile(pattern), canonical)
     for kind, hint, pattern, canonical in (
         ("secret", "PRIVATE KEY-", r"PRIVATE KEY-----\s*+\K(?:[A-Za-z0-9+/=]++\s*+)++(?=-----END)", _secret),
+        ("secret", _SECRET_NAME, rf"(?:{_SECRET_NAME})(?<=([\"']))\K(?:\\.|(?!\1).){{6,}}+(?=\1)", str),
+        ("secret", _SECRET_NAME, rf"(?:{_SECRET_NAME})\K[^\s\"'()<>]{{7,}}[^\s\"'()<>.,;:!?]", _secret),
         ("email", "@", r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}", str.lower),
-        ("secret", _SECRET_NAME, rf"(?:{_SECRET_NAME})\K[\w+/-]{{8,}}+(?:\.[\w-]{{8,}}+)*+", _secret),
         ("secret", KEY_PREFIX.pattern, rf"\b(?:{KEY_PREFIX.pattern})[\w-]{{16,}}+(?:\.[\w-]{{16,}}+)*+", str),
         ("iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", _iban),
         ("ipv4", r"\d\.\d+\.\d+\.\d", rf"{_ALONE}[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}(?![0-9]|\.[0-9])", _ipv4),
@@ -107,25 +113,34 @@ _DETECTORS = [
         (
             "phone",
             r"\d{3}[ .-]\d{4}",
-            rf"{_ALONE}(?:\+[0-9]{{1,3}}[\s.-]?)?(?:\([0-9]{{3}}\)\s?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}}{_ENDS}",
+            rf"{_ALONE}(?:\+[0-9]{{1,3}}[\s.-]?)?(?:\([0-9]{{3}}\)\s?|[0-9]{{3}}[ .-])"
+            rf"[0-9]{{3}}[ .-][0-9]{{4}}{_ENDS}",
             _phone,
         ),
         ("phone", r"\+\d", rf"{_ALONE}\+[0-9](?:[ .-]?\(?[0-9]\)?){{7,14}}{_ENDS}", _phone),
     )
 ]
 # Every detector needs one of these in the text.
-_ANY_HINT = r"[0-9@:_-]|AKIA|ASIA|AIza|eyJ"
+_ANY_HINT = r"[0-9@:=_-]|AKIA|ASIA|AIza|eyJ"
 
 _NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+(?<=[\p{L}\p{M}]{2})"
 _TITLE = "|".join(TITLES)
 _GIVEN = "|".join(spelling for name in GENDER_OF_NAME for spelling in (name.title(), name.upper()))
 _PARTICLE = "(?:(?:de|del|van|von) )?"
-_NAME_HINT = rf"(?:{_GIVEN}|{_TITLE})\.? {_PARTICLE}\p{{Lu}}"
+_INTRODUCTION, _REPORT = ("|".join(words) for words in (INTRODUCTIONS, REPORTING_VERBS))
+_NAME_HINT = rf"(?:{_GIVEN}|{_TITLE}|{_INTRODUCTION})\.? {_PARTICLE}\p{{Lu}}| (?:{_REPORT})\b|[<(][\w.+-]+@"
+_FAMILY = rf"(?:\p{{Lu}}\. )?{_PARTICLE}(?!(?:{_TITLE})\b)(?P<family>{_NAME})"
+# Where only the context suggests a name, it has to be two words in ordinary capitalisation.
+_ORDINARY = r"\p{Lu}\p{Ll}"
+_UNLISTED = rf"(?<!\w['’-])(?={_ORDINARY})(?!(?:{_TITLE}|The)\b)(?P<given>{_NAME}) (?={_PARTICLE}{_ORDINARY})"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:Dr|Prof)\.? )*+(?:(?P<given>{_NAME}) )?|(?:(?P<given>{_GIVEN}) ){{1,3}})"
-    rf"(?:\p{{Lu}}\. )?{_PARTICLE}(?P<family>{_NAME})\b"
+    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:Dr|Prof)\.? )*+(?:(?P<given>{_NAME}) )?"
+    rf"|(?P<given>{_GIVEN}) "
+    rf"|(?:{_INTRODUCTION}) {_UNLISTED}"
+    rf"|{_UNLISTED}(?={_NAME}(?: (?:{_REPORT})\b| [<(][\w.+-]++@)))"
+    rf"(?:(?P<given>{_GIVEN}) ){{0,2}}{_FAMILY}(?: {_FAMILY})*\b"
 )
-_CAPITALISED = regex.compile(rf"\b{_NAME}\b")
+CAPITALISED = regex.compile(rf"\b{_NAME}\b")
 
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, Mention]]:
@@ -155,13 +170,14 @@ def _formatted(text: str, detectors: list[_Detector]) -> Iterator[Mention]:
 
 
 def _people(text: str) -> Iterator[Mention]:
-    """The parts of full names and of names after a form of address, and every other use of them in the text."""
+    """All parts of the names that a given name, a title or the context reveals, and their other uses in the text."""
     kinds = {}
     for person in _PERSON.finditer(text):
         for given in map(str.lower, person.captures("given")):
             if kinds.get(given, "given_name") == "given_name":
                 kinds[given] = f"{GENDER_OF_NAME.get(given) or TITLES.get(person['title']) or 'given'}_name"
-        kinds.setdefault(person["family"].lower(), "family_name")
-    for word in _CAPITALISED.finditer(text) if kinds else ():
+        for family in person.captures("family"):
+            kinds.setdefault(family.lower(), "family_name")
+    for word in CAPITALISED.finditer(text) if kinds else ():
         if (name := word[0].lower()) in kinds:
             yield Mention(*word.span(), kinds[name], name)

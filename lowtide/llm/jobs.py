@@ -1,6 +1,5 @@
 """Each operator as a job over a folder of Parquet tables: documents, pages, benchmark and conversations."""
 
-import logging
 import os
 from typing import Literal
 
@@ -25,12 +24,10 @@ from lowtide.llm.tables import text_or_empty
 from lowtide.sources.store import Store, publish
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 # Spark keeps settings with "secret" in their name out of its logs.
 SURROGATE_KEY_SETTING = "spark.lowtide.surrogate.secret"
 
-_TRIAL_KEY = "for trial runs only"
-_log = logging.getLogger(__name__)
-
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -67,7 +64,7 @@ def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     pieces = packing.document_pieces(docs, tokenizer_file or default_tokenizer_file())
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask")
     placed = packing.pack_examples(digests, packing.DOCUMENT_PIECE_KEY)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return placed.select(*PIECE_COLUMNS)
 
 
 def default_tokenizer_file() -> str:
@@ -99,13 +96,12 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace personal data and secrets in all documents by consistent surrogates.
 
-    The key is the Spark setting ``spark.lowtide.surrogate.secret``. Without it a public trial key is used, with which
-    anyone can test a guess at what a surrogate stands for.
+    The key is the Spark setting ``spark.lowtide.surrogate.secret``. Without it the key is a digest of all the original
+    texts, which nobody has who lacks one of them. Surrogates then change whenever the corpus does.
     """
-    if not (key := spark.conf.get(SURROGATE_KEY_SETTING, None)):
-        _log.warning("%s is not set, so the surrogates come from a public trial key.", SURROGATE_KEY_SETTING)
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    return replace_personal_data(docs, (key or _TRIAL_KEY).encode()).select(
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or _digest_of_all(docs)
+    return replace_personal_data(docs, key.encode()).select(
         "doc_id",
         "text",
         F.size("entities").cast("long").alias("n_entities"),
@@ -113,6 +109,12 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _digest_of_all(docs: DataFrame) -> str:
+    """The sums of three 60-bit parts of each text's SHA-256, which do not depend on the order of the rows."""
+    parts = (F.conv(F.substring("digest", first, 15), 16, 10).cast("decimal(19, 0)") for first in (1, 16, 31))
+    return str(list(docs.select(F.sha2("text", 256).alias("digest")).agg(*map(F.sum, parts)).first()))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Remove from all documents the lines that resemble an earlier line of the corpus."""
     cleaned = remove_similar_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"), threshold)

@@ -27,10 +27,16 @@ SCRIPTS = {
         "aeiou",
         "bdfgklmnprstvz",
         _by_gender(
-            """alice anna barbara camille carmen charlotte claire elena elizabeth emily emma hannah isabel jane jennifer
-            julia karen laura linda lucía margaret maria maría marie mary olivia patricia sarah sophie susan""",
-            """andrew antonio carlos charles daniel david françois george hans jacques james javier john josé joseph
-            juan jürgen klaus luis matthew michael miguel paul peter pierre richard robert stefan thomas william""",
+            """aisha alice amanda amina ana angela anna ashley ayşe barbara camille carmen catherine charlotte claire
+            deborah elena elizabeth emily emma fatima francesca giulia hannah helen ingrid isabel jane jennifer jessica
+            julia karen katarzyna kimberly lakshmi laura linda lisa lucía margaret maria maría marie mary melissa
+            michelle monika nancy nathalie ngozi nicole olga olivia patricia priya rachel rebecca sabine sandra sarah
+            sophie stephanie sunita susan ursula yoko zainab""",
+            """abdullah ahmed amit andreas andrew anthony antonio benjamin brian carlos charles christopher daniel david
+            edward emeka eric francisco françois george giovanni giuseppe hans hiroshi ibrahim ivan jacques james jason
+            javier joão john josé joseph joshua juan jürgen kenneth kevin klaus luis manuel matthew mehmet michael
+            miguel mohamed muhammad omar paul pedro peter pierre piotr rahul rajesh richard robert ryan stefan steven
+            thomas timothy william wolfgang""",
         ),
         _by_gender("a ina ella", "o us an"),
         _by_gender("son er ez ard", "son er ez ard"),
@@ -67,6 +73,13 @@ TITLES = {
     **dict.fromkeys(["Dr", "Prof"]),
 }
 
+# Words that come just before a person's full name, and just after it.
+INTRODUCTIONS = (
+    *("Dear", "Hello", "name is", "Name:", "Author:", "From:", "Signed-off-by:", "Sincerely,", "Regards,"),
+    *("written by", "Written by", "posted by", "Posted by", "said", "says", "heiße", "m'appelle", "me llamo"),
+)
+REPORTING_VERBS = ("said", "says", "wrote", "writes", "told", "asked", "replied", "was born", "died")
+
 
 def script_of(letter: str) -> Script | None:
     """None for a script of which no names are known."""

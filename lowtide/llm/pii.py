@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lowtide.llm import tasks
 from lowtide.llm.entities import Mention, find_mentions
+from lowtide.llm.known_names import further_name_mentions
 from lowtide.llm.surrogates import draw_surrogate, in_format_of
 from lowtide.llm.tables import Workspace, join_groups, text_or_empty, with_findings
 
@@ -25,10 +26,13 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     and no surrogate is a value that was found anywhere in the corpus. The same ``key`` and corpus give the same result.
     Adds ``entities``: the ``kind``, ``start`` (from 0) and ``length`` in characters of each surrogate in the new text.
 
-    Names are found by a common given name or a form of address, so others are missed. Where a text does not show a
-    given name's gender, the name has the one that the corpus shows most often, and male on a tie. A null text stays
-    null, and a text without entities is unchanged. Every row is treated, whether its id is null, tied or repeated. An
-    input column named ``entities`` is replaced.
+    A name is found by a common given name, a form of address or a telling context. Its parts are then replaced in every
+    document, unless the corpus uses them more often as ordinary words in small letters. A name that nothing reveals
+    anywhere is missed. Where a text does not show a given name's gender, the name has the one that the corpus shows
+    most often, and male on a tie.
+
+    A null text stays null, a text without entities is unchanged, and one of any length is read whole. Every row is
+    treated, whether its id is null, tied or repeated. An input column named ``entities`` is replaced.
     """
     if not key:
         raise ValueError("The key for the surrogates must not be empty")
@@ -37,6 +41,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     with Workspace(docs.sparkSession) as workspace:
         fields = "row_hash long, checksum int, start int, end int, kind string, value string"
         mentions = workspace.table(tasks.map_texts(texts, _detect, fields))
+        mentions = mentions.unionByName(further_name_mentions(texts, mentions, _ROW_KEY, workspace))
         entities = workspace.table(_with_referents(mentions.groupBy(*_ENTITY).agg(F.count("*").alias("n_rows"))))
         drawn = assign_surrogates(entities.where("kind = referent").drop("referent"), key, workspace)
         by_referent = drawn.select(F.col("kind").alias("referent"), "value", "surrogate")
