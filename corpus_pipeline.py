@@ -2,18 +2,26 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns of ``documents`` and leave any others out. Repeated rows share their fate, a null in any column
-but the text is carried along, and an empty table stays empty.
+but the text is carried along, a text of any length is read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowtide.llm import packing
 from lowtide.llm.decontamination import find_contamination
-from lowtide.llm.jobs import language_model_of, packing_manifest, read_corpus_table
+from lowtide.llm.jobs import (
+    PIECE_COLUMNS,
+    default_tokenizer_file,
+    language_model_of,
+    packing_manifest,
+    read_corpus_table,
+)
 from lowtide.llm.language import identify_languages
 from lowtide.llm.lines import remove_similar_lines
 from lowtide.llm.minhash import find_near_duplicates
-from lowtide.llm.tables import Workspace
+from lowtide.llm.tables import Workspace, beside_texts
+from lowtide.sources.store import publish
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -39,8 +47,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates. One without words or id always stays."""
-    return find_near_duplicates(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
+    """Keep the document with the least id of each group of near duplicates. One without words or id always stays.
+
+    Line dedup takes from a near copy just what it shares with the original, and the scraps resemble nothing. So a
+    document that has lost lines is compared both as it is now and as it stands in ``documents``.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    with Workspace(spark) as workspace:
+        uncut = workspace.table(_uncut_texts(docs, read_corpus_table(spark, sf_dir)))
+        grouped = find_near_duplicates(docs.select(*uncut.columns).union(uncut))
+        copies = workspace.result(grouped.where(~F.col("kept")).select("doc_id").distinct())
+    return docs.join(beside_texts(copies), "doc_id", "left_anti")
+
+
+def _uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of each original of which the document with its id has some lines, but not all."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+    left = docs.where(F.col("text").rlike(r"\S")).groupBy("doc_id").agg(F.min(lines).alias("left"))
+    is_cut = (F.size("left") < F.size("lines")) & (F.size(F.array_except("left", "lines")) == 0)
+    compared = originals.select("doc_id", "text", lines.alias("lines")).join(beside_texts(left), "doc_id")
+    return compared.where(is_cut).select("doc_id", "text")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +89,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back.
+
+    Returns where each piece lies. With an ``output``, that is published as ``pieces``, together with the cleaned
+    ``documents`` and the ``sequences`` of token ids.
+    """
     docs = read_corpus_table(spark, sf_dir)
     *filters, (_, last_stage) = STAGES
     with Workspace(spark) as workspace:
         for _, stage in filters:
             docs = workspace.table(stage(spark, docs, sf_dir))
-        return workspace.result(last_stage(spark, docs, sf_dir))
+        if output is None:
+            return workspace.result(last_stage(spark, docs, sf_dir))
+        pieces = packing.document_pieces(docs, default_tokenizer_file())
+        placed = workspace.table(packing.pack_examples(pieces, packing.DOCUMENT_PIECE_KEY))
+        listed = placed.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS)
+        tables = {"documents": docs, "pieces": listed, "sequences": packing.assemble_sequences(placed)}
+        return publish(spark, output, **tables).read("pieces")
