@@ -2,10 +2,12 @@
 
 import random
 import runpy
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lowtide.llm import jobs
@@ -36,7 +38,7 @@ def test_job_matches_its_definition(results, sample_dir, name):
     assert_as_defined(results[name].result(), sample_dir("sf0.01"), name)
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, output, tokenizer_file):
     chance = random.Random(9)
     article, other, question = (" ".join(prose(chance, 200)) for _ in range(3))
     rewrapped = "\n".join(" ".join(article.split()[start : start + 50]) for start in range(0, 200, 50))
@@ -47,13 +49,22 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         4: rewrapped,  # Its lines are new, but its shingles are not.
         5: f"Here is the test: {question}",
         6: f"{other}\n{article}",  # It only loses its second line.
+        7: f"{article}\nw1 w22 w333",  # Line dedup leaves a scrap of this near copy.
     }
     rows = [dict(zip(corpus_pipeline.DOCUMENT_COLUMNS, (*row, "en", "made up", len(row[1])))) for row in texts.items()]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [question]}), tmp_path / "benchmark.parquet")
 
     expected = jobs.packing_manifest(spark.createDataFrame([(1, article), (6, other)], "doc_id long, text string"))
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(expected)
+    runs = {place: partial(corpus_pipeline.run, sf_dir=str(tmp_path), output=place) for place in (None, output)}
+    assert [rows_of(run.result()) for run in together(spark, runs).values()] == [rows_of(expected)] * 2
+
+    store, tokenizer = Store(spark, output), Tokenizer.from_file(tokenizer_file)
+    cleaned = dict(rows_of(store.read("documents"), "doc_id", "text"))
+    [(sequence,)] = rows_of(store.read("sequences"), "input_ids")
+    assert cleaned == {1: article, 6: other}
+    for doc_id, offset, length in rows_of(store.read("pieces"), "doc_id", "offset", "length"):
+        assert sequence[offset:][:length] == [*tokenizer.encode(cleaned[doc_id], add_special_tokens=False).ids, 1]
 
 
 def test_a_workspace_removes_its_tables_but_not_its_result(spark):
