@@ -34,15 +34,16 @@ def spread_join(
 
     A hot key's rows in ``many`` are dealt into slices by a hash of ``spread_by``, and its rows in ``few`` are
     copied to each slice. The salt depends on the data alone, so a retried task deals the same way. Pass ``hot``
-    when the hot keys are cheaper to find in a table from which ``many`` derives. Keys are counted at once, in tables
-    of any size; where none is hot, every key has one slice, which is a plain join.
+    when the hot keys are cheaper to find in a table from which ``many`` derives. Keys are counted here and only
+    here, in tables of any size; where none is hot, every key has one slice, which is a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
     if hot is None:
         hot = hot_keys(many, on)
-    if hot.isEmpty():
+    if not (counted := hot.toArrow()).num_rows:
         return many.join(few, list(on), how)
+    hot = many.sparkSession.createDataFrame(counted, hot.schema)
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     copied = _with_slices(few, hot).withColumn("slice_no", every_slice).drop("slices")
     return _dealt(many, hot, spread_by).join(copied, [*on, "slice_no"], how).drop("slice_no")
