@@ -4,8 +4,8 @@ A run whose month number differs from the last funded one adds the sum and forge
 becomes the best only by being strictly better than the one held. Cash is never spent.
 
 Applied run by run this is a loop over a state. Here it is a set of windows over each portfolio's distinct run
-dates, which the calendar bounds, so the same code serves one day, a micro-batch or a whole history. With ``START``
-as the ``key``, every start of a day is a run of its own.
+dates, which the calendar bounds, so the same code serves one day, a micro-batch or a whole history. A ``key`` that
+is longer than ``RUN`` tells several runs of one day apart, and puts them in order.
 """
 
 from collections.abc import Sequence
