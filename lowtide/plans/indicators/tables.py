@@ -15,6 +15,7 @@ from lowtide.operators.merging import merge_bars, require_windows, upsert_by_mon
 from lowtide.plans.inputs import Inputs
 from lowtide.session import checkpointed
 from lowtide.settings import DEFAULT_DAY, DEFAULT_WEEK_START, LOOKBACK_DAYS, RULES, SECTOR_FUND
+from lowtide.sources.exports import claim_folder, copy_csv
 from lowtide.sources.store import Store
 from lowtide.sources.tables import locate
 
@@ -31,13 +32,18 @@ def daily_metrics_export(
     keep_without_sector: bool = False,
     file_format: Literal["csv", "json", "parquet", "orc"] = "csv",
     price_store: str | None = None,
+    fixed_folder: str | None = None,
 ) -> DataFrame:
     """Export twelve daily metrics of every tracked ticker over the last calendar days to CSV.
 
     Windows and averages start afresh at the first day of the lookback. The CSV table ``metrics`` is ordered by list
     entry and date, and replaces the earlier export unless no row results. ``skipped_tickers`` names the tracked
     tickers without a row. A day on which the fund has no price yet is left out, unless ``keep_without_sector``.
+
+    In a ``fixed_folder``, each export also overwrites metrics-00000.csv and so on, for any plain CSV reader.
     """
+    if fixed_folder and file_format != "csv":
+        raise ValueError("Only a CSV export can be copied to a fixed folder.")
     inputs = Inputs(spark, data_dir, since=day - timedelta(days=lookback_days), through=day, price_store=price_store)
     entries = sectors.tracked_entries(inputs.table("tracked_tickers"), None).select("entry_id", "ticker")
     tracked_bars = inputs.bars(REQUIRED_VALUES).join(entries, "ticker", "left_semi")
@@ -45,12 +51,16 @@ def daily_metrics_export(
     listed = checkpointed(metrics.join(entries, "ticker"))
 
     store = Store(spark, output)
+    if fixed_folder:
+        claim_folder(store, "metrics", fixed_folder)
     store.overwrite("skipped_tickers", entries.join(listed.select("ticker").distinct(), "ticker", "left_anti"))
-    if listed.isEmpty():
+    if has_no_rows := listed.isEmpty():
         log.warning("No ticker has complete metrics against %s by %s; the earlier export stays.", sector_fund, day)
     else:
         store.overwrite("metrics", listed.orderBy("entry_id", "trade_date").select(*metrics.columns), file_format)
     store.commit()
+    if fixed_folder and not has_no_rows:
+        copy_csv(store, "metrics", fixed_folder)
     return listed.select(*metrics.columns)
 
 

@@ -182,6 +182,22 @@ def test_the_export_is_ordered_replaced_and_never_emptied(spark, tables, output)
     assert [row[-1] for row in exported()] == [""] * 2 * 11
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_plain_reader_finds_the_current_export_in_the_fixed_folder(spark, tables, tmp_path, output):
+    def exported(**options):
+        daily_metrics_export(spark, data_dir, output, fixed_folder=str(folder), **options)
+        parts = [csv.DictReader(part.read_text().splitlines()) for part in sorted(folder.glob("*.csv"))]
+        return len(parts), [row["trade_date"] for part in parts for row in part]
+
+    folder = tmp_path / "my exports"
+    data_dir = tables(raw_bars=history("SECTOR0", range(10, 40)), tracked_tickers=[(1, "SECTOR0", None)])
+    n_parts, days = exported()
+    assert n_parts > 2 and days == [f"2025-06-{day}" for day in range(10, 21)]
+    assert exported(lookback_days=20) == (n_parts, days[-2:])
+    with pytest.raises(ValueError, match="no copy of metrics"):
+        daily_metrics_export(spark, data_dir, str(tmp_path / "other"), fixed_folder=str(folder))
+
+
 def test_the_backfill_keeps_history_without_a_fund_and_is_split_by_year(spark, tables, output):
     stored = metrics_backfill(spark, tables(raw_bars=history("A", range(10, 40), date(2025, 1, 5))), output)
     assert stored.where(F.col("sector_close").isNull()).count() == 11
