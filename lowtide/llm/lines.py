@@ -52,7 +52,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Lines without words always stay. A null or empty text is unchanged and has no lines. Repeated rows are one document
     and get the same result; different texts under one id are ordered by a checksum. A row without an id takes no part
-    and is unchanged. Input columns with the new names are replaced.
+    and is unchanged. Texts and lines of any length are compared whole. Input columns with the new names are replaced.
     """
     exact_threshold, texts = as_fraction(threshold), keyed_texts(docs)
     member = F.struct(*_LINE_KEY)

@@ -51,9 +51,9 @@ def find_near_duplicates(
     ``kept``, true for that document. No link is false. A pair right on the threshold shares no bucket with probability
     ``(1 - threshold ** band_bins) ** bands``, which is 2 in ten million by default, and closer pairs far less often.
 
-    A null or blank text has no shingles and is linked with nothing. Rows that share an id, repeated or not, are one
-    node and get the same group. A row without an id is kept, with the other two results null. Input columns with the
-    three names are replaced.
+    A null or blank text has no shingles and is linked with nothing, and one of any length is compared whole. Rows that
+    share an id, repeated or not, are one node and get the same group. A row without an id is kept, with the other two
+    results null. Input columns with the three names are replaced.
     """
     exact_threshold, texts = as_fraction(threshold), keyed_texts(docs)
     sign = partial(_sign, shingle_words=shingle_words, bands=bands, band_bins=band_bins)

@@ -57,8 +57,9 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     it along. Adds ``n_words``, counted before; ``n_removed``; and ``removed_spans``, the ``start`` (from 0) and
     ``length`` in words of each maximal span.
 
-    A null or empty text is unchanged and has no words. Rows that share an id, repeated or not, remove nothing from each
-    other. A row without an id takes no part and is unchanged. Input columns with the new names are replaced.
+    A null or empty text is unchanged and has no words, and one of any length is searched whole. Rows that share an id,
+    repeated or not, remove nothing from each other. A row without an id takes no part and is unchanged. Input columns
+    with the new names are replaced.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

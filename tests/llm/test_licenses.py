@@ -70,7 +70,7 @@ def test_mandatory_wording_has_to_match_exactly():
     assert labels_of(BSD) == {"bsd-3-clause"}
     for changed in (BSD.replace("must retain", "may retain"), BSD.replace("are permitted", "are not permitted")):
         assert labels_of(changed) == set()
-    for changed in (BSD.replace("SUCH DAMAGE", "RAIN"), BSD.replace("IN NO EVENT", "Pay 100 euros. IN NO EVENT")):
+    for changed in (BSD.replace("SUCH DAMAGE", "RAIN"), BSD.replace("IN NO", "Pay 100 euros. IN NO")):
         assert labels_of(changed) == set()
 
 
