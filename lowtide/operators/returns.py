@@ -21,12 +21,13 @@ _NEWTON_STEPS = 40
 def account_returns(accounts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per portfolio: the final value and growth of its account, and of paying the same money into the benchmark.
 
-    ``accounts`` has ``paid_in``, ``free_cash`` and ``open_value`` after each run, and ``benchmark`` one ticker's closes.
-    The benchmark's figures are null unless it has a close above 0 by every run.
+    ``accounts`` has ``paid_in``, ``free_cash`` and ``open_value`` after each run, and ``benchmark`` one ticker's
+    closes. The benchmark's figures are null unless it has a close above 0 by every run.
     """
-    in_order, value, close = Window.partitionBy("portfolio_id").orderBy("run_date"), F.col("value"), F.col("close_price")
+    in_order = Window.partitionBy("portfolio_id").orderBy("run_date")
+    value, deposit, close = F.col("value"), F.col("deposit"), F.col("close_price")
     closes = benchmark.select(F.col("trade_date").alias("run_date"), "close_price")
-    value_before, deposit = F.lag(value).over(in_order), F.col("deposit")
+    value_before = F.lag(value).over(in_order)
     units = F.when(F.count_if(close > 0) == F.count("*"), F.sum(F.try_divide(deposit, close)))
     summed = (
         join_one_series(accounts, closes, "run_date")

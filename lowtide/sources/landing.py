@@ -24,8 +24,8 @@ def file_columns() -> list[Column]:
 def list_files(spark: SparkSession, folder: str, read_up_to: int | None = None) -> DataFrame:
     """``FILE_COLUMNS`` of every file in or below a folder, which may also be a single file. An empty one has no age.
 
-    Files are opened only if ``read_up_to`` gives a number of bytes. Their ``content`` is then added, and is null for one
-    that is larger or cannot be read.
+    Files are opened only if ``read_up_to`` gives a number of bytes. Their ``content`` is then added, and is null for
+    one that is larger or cannot be read.
     """
     tolerant = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
     scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup="true", **tolerant)
