@@ -5,7 +5,6 @@ from datetime import timedelta
 
 import pytest
 
-from lowtide.operators import hindsight
 from lowtide.plans.screening.market import restated_signals
 from lowtide.settings import DEFAULT_DAY, RULES, Rules
 from lowtide.sources.store import Store
@@ -44,8 +43,7 @@ def disorderly_feed(n_bars):
     return rows
 
 
-def test_restated_signals_of_a_disorderly_feed(spark, tables, monkeypatch):
-    monkeypatch.setattr(hindsight, "FAN_OUT", 4)
+def test_restated_signals_of_a_disorderly_feed(spark, tables):
     rows, expected = disorderly_feed(150), []
     for ticker in ("BACKWARDS", "MIXED"):
         for day, close in (now := known_closes(rows, ticker)).items():
@@ -74,8 +72,7 @@ def test_a_corrected_misprint_leaves_no_trace_however_large(spark, tables):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_signal_history_has_the_screen_of_every_moment(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(hindsight, "FAN_OUT", 5)
+def test_the_signal_history_has_the_screen_of_every_moment(spark, tmp_path, output):
     rules, rows = Rules(high_window=4, rsi_window=6), sorted(disorderly_feed(50), key=lambda row: row[-1])
     landing = Landing(tmp_path / "input", ["raw_bars"])
     for batch in (rows[:60], rows[60:]):
