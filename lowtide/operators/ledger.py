@@ -56,23 +56,25 @@ def read_ledger(store: Store) -> DataFrame:
 
 def load_new_files(store: Store, source: Source, merge: Merge = merge_bars, only: Column | None = None) -> None:
     """Absorb every file that the store lacks. The caller commits. A first load may take ``only`` some of the rows."""
-    load_no = store.marks["load_no"] = store.marks.get("load_no", 0) + 1
-    pending = _pending_files(store, source).withColumns({"load_no": F.lit(load_no), "is_whole": F.lit(only is None)})
+    store.marks["load_no"] = store.marks.get("load_no", 0) + 1
+    pending = _pending_files(store, source)
     for is_in_step in _steps(pending) if "ledger" in store else [F.lit(True)]:
-        rows = _rows_of(store, source, is_in_step if only is None else is_in_step & only)
+        step, rows = pending.where(is_in_step), _rows_of(store, source, is_in_step if only is None else only)
         try:
-            _absorb(store, pending.where(is_in_step), rows.persist() if source.is_text else rows, merge)
+            merged = _absorb(store, step, rows.persist() if source.is_text else rows, merge)
+            # A listed file may have no records, and a first load may read one that landed after the listing.
+            entries = step.join(_tallied(rows), list(FILE_COLUMNS), "full")
+            _record(store, entries.fillna(0, ["n_records", "n_broken", "n_invalid"]), merged, is_whole=only is None)
         finally:
             rows.unpersist()
 
 
 def load_batch(store: Store, deliveries: DataFrame, merge: Merge = merge_bars) -> DataFrame:
     """Absorb a stream's batch of whole files, read with their origin, and return the bars that this wrote."""
-    load_no = store.marks["load_no"] = store.marks.get("load_no", 0) + 1
-    entries = deliveries.groupBy(*FILE_COLUMNS).agg(*_tallies())
+    store.marks["load_no"] = store.marks.get("load_no", 0) + 1
     quarantine = partial(store.append, "quarantine", quarantined(deliveries))
     merged, _ = concurrently(store.spark, partial(merge, store, deliveries), quarantine)
-    _record(store, entries.withColumns({"load_no": F.lit(load_no), "is_whole": F.lit(True)}), merged)
+    _record(store, _tallied(deliveries), merged, is_whole=True)
     return merged
 
 
@@ -117,19 +119,12 @@ def _rows_of(store: Store, source: Source, is_wanted: Column) -> DataFrame:
     return read_source(store.spark, source, with_origin=True).where(is_wanted)
 
 
-def _absorb(store: Store, step: DataFrame, rows: DataFrame, merge: Merge) -> None:
-    if "ledger" not in store:
-        # A first load names no files to the scan, which may thus find one that landed after the listing.
-        rows = rows.join(step, "file_id", "left_semi")
-    new_rows, invalid = rows, quarantined(rows)
-    changed = read_ledger(store).join(step, "file_id", "left_semi")
+def _absorb(store: Store, step: DataFrame, rows: DataFrame, merge: Merge) -> DataFrame:
+    invalid, changed = quarantined(rows), read_ledger(store).join(step, "file_id", "left_semi")
     if "ledger" in store and not (changed := checkpointed(changed)).isEmpty():
         set_aside = store.read("quarantine").join(F.broadcast(changed), "file", "left_semi")
-        new_rows, invalid = _less_absorbed(rows, changed), invalid.exceptAll(set_aside.select(*invalid.columns))
-    quarantine = partial(store.append, "quarantine", invalid)
-    merged, _ = concurrently(store.spark, partial(merge, store, new_rows), quarantine)
-    entries = step.join(rows.groupBy("file_id").agg(*_tallies()), "file_id", "left")
-    _record(store, entries.fillna(0, ["n_records", "n_broken", "n_invalid"]), merged)
+        rows, invalid = _less_absorbed(rows, changed), invalid.exceptAll(set_aside.select(*invalid.columns))
+    return concurrently(store.spark, partial(merge, store, rows), partial(store.append, "quarantine", invalid))[0]
 
 
 def _less_absorbed(rows: DataFrame, changed: DataFrame) -> DataFrame:
@@ -147,23 +142,24 @@ def _checksum() -> Column:
     return F.sum(F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20, 0)"))
 
 
-def _tallies() -> list[Column]:
+def _tallied(rows: DataFrame) -> DataFrame:
     is_invalid, is_unparsed = ~is_valid_row(), F.isnotnull("broken_text")
-    return [
+    return rows.groupBy(*FILE_COLUMNS).agg(
         F.count("*").alias("n_records"),
         F.count_if(is_invalid & is_unparsed).alias("n_broken"),
         F.count_if(is_invalid & ~is_unparsed).alias("n_invalid"),
         F.max("fetched_at").alias("fetched_through"),
         _checksum().alias("checksum"),
-    ]
+    )
 
 
-def _record(store: Store, entries: DataFrame, merged: DataFrame) -> None:
+def _record(store: Store, entries: DataFrame, merged: DataFrame, is_whole: bool) -> None:
     """Enter the files, and move the count of each written bar from the file that it displaced to its own."""
 
     def moves(file_id: str, n_bars: int) -> DataFrame:
         return merged.select(F.col(file_id).alias("file_id"), F.lit(n_bars).alias("n_bars")).dropna()
 
+    entries = entries.withColumns({"load_no": F.lit(store.marks["load_no"]), "is_whole": F.lit(is_whole)})
     changes = entries.select("file_id", F.struct(*_ENTRY).alias("entry"), F.lit(0).cast("long").alias("n_bars"))
     changes = changes.unionByName(moves("file_id", 1).union(moves("displaced_file_id", -1)), allowMissingColumns=True)
     summed = changes.groupBy("file_id").agg(F.max("entry").alias("entry"), F.sum("n_bars").alias("gained"))

@@ -32,7 +32,7 @@ def list_files(spark: SparkSession, folder: str, read_up_to: int | None = None)
     # The listing writes an empty authority as three slashes, and a scan as one.
     uris = pa.array([uri.replace(":///", ":/", 1) for uri in scan.inputFiles()], pa.string())
     listed = spark.createDataFrame(pa.table({"file": uris})).withColumn("file_id", F.xxhash64("file"))
-    found = listed.join(scan.select(*file_columns()), ["file_id", "file"], "left").fillna({"n_bytes": 0})
+    found = listed.join(scan.select(*file_columns()), ["file_id", "file"], "full").fillna({"n_bytes": 0})
     if read_up_to is None:
         return found
     contents = scan.where(F.col("length") <= read_up_to).select(F.col("_metadata.file_path").alias("file"), "content")
