@@ -59,13 +59,13 @@ def cheapest_moves(layers: Sequence[Layer], entry: int, goal: int) -> list[Move]
     stack = [(0, entry, 0, ())]
     while stack:
         depth, state, cost, trail = stack.pop()
-        if cost + floors[depth] >= incumbent_cost or cost >= dominance[depth].get(state, math.inf):
+        if cost + floors[depth].get(state, math.inf) >= incumbent_cost or cost >= dominance[depth].get(state, math.inf):
             continue
         dominance[depth][state] = cost
         if depth < len(layers):
             moves = reversed(layers[depth].get(state, ()))
             stack += ((depth + 1, move.after, cost + move.cost, (move, trail)) for move in moves)
-        elif state == goal:
+        else:
             incumbent_cost, incumbent = cost, trail
     return None if incumbent is None else _unwound(incumbent)
 
@@ -102,16 +102,19 @@ def _turn_layer(symbol: str, costs: Costs) -> Layer:
     return {state: moves(state) for state in INNER_STATES}
 
 
-def _suffix_bounds(layers: Sequence[Layer], goal: int) -> tuple[list[float], int]:
-    """The least that each suffix costs, whatever comes before it, and the most that all layers can cost if solvable."""
-    floors, remaining = [0], {goal: 0}
+def _suffix_bounds(layers: Sequence[Layer], goal: int) -> tuple[list[dict[int, int]], int]:
+    """The least that each suffix costs, whatever comes before it, and the most that all layers can cost if solvable.
+
+    A suffix's bound is listed only for the states from which it can reach the goal at all.
+    """
+    floors, remaining = [{goal: 0}], {goal: 0}
     for layer in reversed(layers):
         totals = {
             state: [move.cost + remaining[move.after] for move in moves if move.after in remaining]
             for state, moves in layer.items()
         }
         remaining = {state: min(options) for state, options in totals.items() if options}
-        floors.append(min(remaining.values(), default=math.inf))
+        floors.append(dict.fromkeys(remaining, min(remaining.values(), default=0)))
     return floors[::-1], max(remaining.values(), default=0)
 
 
