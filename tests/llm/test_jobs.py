@@ -15,7 +15,7 @@ from lowtide.llm.tables import Workspace
 from lowtide.sources import files
 from lowtide.sources.store import Store
 from tests.comparing import assert_as_defined, rows_of
-from tests.llm.corpus import prose, together
+from tests.llm.corpus import conversation_table, prose, together
 
 DEFINED = {
     "benchmark_contamination": jobs.benchmark_contamination,
@@ -67,6 +67,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, output, tokeni
         assert sequence[offset:][:length] == [*tokenizer.encode(cleaned[doc_id], add_special_tokens=False).ids, 1]
 
 
+def test_repaired_conversations_can_be_formatted(spark, tmp_path, output):
+    # These chat turns are made up for the test.
+    turns = [(1, 0, "user", "Hi!"), (1, 1, "user", "Hi!"), (1, 5, "user", "Hello."), (2, 0, "user", " ")]
+    pq.write_table(conversation_table(turns), tmp_path / "conversations.parquet")
+    jobs.repaired_conversations(spark, str(tmp_path), output).write.parquet(f"{output}/conversations.parquet")
+    assert rows_of(Store(spark, output).read("edits"), "conv_id", "edit") == [(1, "D"), (1, "K"), (1, "R"), (2, "D")]
+    formatted = jobs.formatted_conversations(spark, output)
+    assert rows_of(formatted, "conv_id", "text") == [(1, "[INST]Hi![/INST][ANSWER]Hello.</s>")]
+
+
 def test_a_workspace_removes_its_tables_but_not_its_result(spark):
     with Workspace(spark) as workspace:
         table = workspace.table(spark.range(3))
