@@ -49,24 +49,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates. One without words or id always stays.
 
-    Line dedup takes from a near copy just what it shares with the original, and the scraps resemble nothing. So a
-    document that has lost lines is compared both as it is now and as it stands in ``documents``.
+    Line dedup takes from a near copy just what it shares with the original, and the scraps resemble nothing. So the
+    documents are compared both as they stand in ``documents`` and as they are now, one after the other to save disk.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     with Workspace(spark) as workspace:
         uncut = workspace.table(_uncut_texts(docs, read_corpus_table(spark, sf_dir)))
-        grouped = find_near_duplicates(docs.select(*uncut.columns).union(uncut))
-        copies = workspace.result(grouped.where(~F.col("kept")).select("doc_id").distinct())
-    return docs.join(beside_texts(copies), "doc_id", "left_anti")
+        copies = workspace.result(find_near_duplicates(uncut).where(~F.col("kept")).select("doc_id").distinct())
+    kept = find_near_duplicates(docs).where("kept").select(*DOCUMENT_COLUMNS)
+    return kept.join(beside_texts(copies), "doc_id", "left_anti")
 
 
 def _uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of each original of which the document with its id has some lines, but not all."""
+    """The ``doc_id`` and ``text`` of each original that has all the lines of the document with its id."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
     left = docs.where(F.col("text").rlike(r"\S")).groupBy("doc_id").agg(F.min(lines).alias("left"))
-    is_cut = (F.size("left") < F.size("lines")) & (F.size(F.array_except("left", "lines")) == 0)
-    compared = originals.select("doc_id", "text", lines.alias("lines")).join(beside_texts(left), "doc_id")
-    return compared.where(is_cut).select("doc_id", "text")
+    compared = originals.select("doc_id", "text").join(beside_texts(left), "doc_id")
+    return compared.where(F.size(F.array_except("left", lines)) == 0).select("doc_id", "text")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
