@@ -4,12 +4,15 @@ With tokens in one global order, two sets that overlap in ``o`` tokens have thei
 first ``size - o + k`` of each (the prefix and positional filters of PPJoin; Xiao and others, 2008). Long lines share a
 rare token by chance, so ``k`` grows with the size. Each token also flips one of 64 bits, and two sets differ in at
 least as many tokens as bits. None of the filters can lose a pair.
+
+The list of a token that seems common is split by the size of the lines, and for short lines also by a second token.
+Its entries are held back until the parts have been counted, since only then is it known that one task can take them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,14 @@ from lowtide.llm.words import Words, mix, owners_of, ranges, run_starts
 
 # Tokens are counted in this many hashed cells. Shared cells can only make the order less apt, never wrong.
 RARITY_CELLS = 1 << 22
-# A token in more lines than this has no posting list. The lines that have it in their prefix form one star.
+# No task screens a longer posting list than this. A token seems common if the count of its cell is higher.
 MAX_POSTINGS = 65_536
 # Lines with more partners than this under one token, and one more for every eight tokens, form a star and not pairs.
 MAX_PARTNERS = 8
 
 CANDIDATE_FIELDS = "star long, line long, needed int"
+# What an entry has beside its ``line`` when it is held back.
+HELD_FIELDS = "token int, bits long, size int, place int, longest_partner long"
 
 _ENTRY = np.dtype(
     [("line", "i8"), ("bits", "u8"), ("token", "i4"), ("size", "i4"), ("place", "i4"), ("is_common", "?")]
@@ -33,10 +38,19 @@ _ENTRY = np.dtype(
 _LEVELS_PER_DOUBLING = 6
 _TOKENS_PER_EXTRA_MATCH = 32
 _PAIRS_AT_ONCE = 1 << 17
+# A line is posted under pairs of tokens only if it can lack at most so many, which bounds its number of entries.
+_PAIRED_SLACK = 8
 
 
 def rarity_levels(counts: np.ndarray) -> np.ndarray:
-    """Counts on a logarithmic scale of one byte. Only a count of one or none is level 0."""
+    """The counts of many cells on a logarithmic scale of one byte. Only a count of one or none is level 0.
+
+    In a vast corpus, rare tokens fill all cells alike. That floor is taken off, or it would hide every difference.
+    """
+    return _level(counts - max(int(counts.min()) - 2, 0))
+
+
+def _level(counts: np.ndarray | int) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING, 255).astype(np.uint8)
 
 
@@ -90,18 +104,22 @@ def prefix_entries(
     digests, distinct = np.unique(lines.digests(), return_index=True)
     bits = np.bitwise_xor.reduceat(np.uint64(1) << (lines.tokens >> 58), lines.starts)[distinct]
     sizes = lines.sizes[distinct]
-    least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
+    least_overlap = _least_overlap(sizes, threshold)
     lengths = np.minimum(sizes - least_overlap + _matches_needed(sizes), sizes)
 
     owners, places = owners_of(lengths), ranges(0, lengths)
-    tokens = lines.tokens[lines.starts[distinct][owners] + places]
-    level = levels[cells_of(tokens)]
-    owners, places, tokens, level = [column[level > 0] for column in (owners, places, tokens, level)]
-    is_common = level > rarity_levels(np.array(max_postings))
+    starts = lines.starts[distinct]
+    posts = _Posts(owners, places, lines.tokens[starts[owners] + places])
+    level, common_level = levels[cells_of(posts.keys)], _level(max_postings)
+    rare, common = posts.take((level > 0) & (level <= common_level)), posts.take(level > common_level)
+    split = _by_size_band(_by_second_token(common, lines.tokens, starts, sizes, threshold), sizes, threshold)
+
+    owners, places, keys = _Posts.joined(rare, split)
+    is_common = np.arange(len(keys)) >= len(rare.keys)
     return tasks.pack_records(
-        np.where(is_common, digests[owners], tokens) % np.uint64(n_buckets),
+        np.where(is_common, digests[owners], keys) % np.uint64(n_buckets),
         _ENTRY,
-        token=tokens >> 24,
+        token=keys >> 24,
         line=digests[owners],
         bits=bits[owners],
         size=sizes[owners],
@@ -110,17 +128,75 @@ def prefix_entries(
     )
 
 
+class _Posts(NamedTuple):
+    """Line ``owners[i]`` is in list ``keys[i]``. A line that it first meets there lacks ``places[i]`` of its tokens."""
+
+    owners: np.ndarray
+    places: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def joined(cls, *parts: Self) -> Self:
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def take(self, chosen: np.ndarray) -> Self:
+        return self._make(column[chosen] for column in self)
+
+
+def _by_second_token(
+    posts: _Posts, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> _Posts:
+    """Let a short line meet its partners under their first two common tokens, the second in a prefix longer by one.
+
+    The single token stays for two lines of which neither is short, and for those that one common token can satisfy.
+    """
+    share, whole = threshold.numerator, threshold.denominator
+    short = min(_TOKENS_PER_EXTRA_MATCH - 1, _PAIRED_SLACK * share // max(whole - share, 1))
+    size = sizes[posts.owners]
+    least_overlap = _least_overlap(size, threshold)
+    last_place = np.minimum(size - least_overlap + 1, size - 1)
+    n_seconds = np.where(least_overlap <= short, last_place - posts.places, 0).clip(0)
+    firsts, places = posts.take(owners_of(n_seconds)), ranges(posts.places + 1, n_seconds)
+    paired = _Posts(firsts.owners, places - 1, mix(firsts.keys) + tokens[starts[firsts.owners] + places])
+    return _Posts.joined(paired, posts.take((size > short) | (least_overlap == 1)))
+
+
+def _by_size_band(posts: _Posts, sizes: np.ndarray, threshold: Fraction) -> _Posts:
+    """Let two lines meet in the band of the shorter one. The bands of sizes end at the powers of two."""
+    size = sizes[posts.owners]
+    longest = np.minimum(size, _longest_partner(size, posts.places, threshold))
+    lowest, highest = np.frexp(_least_overlap(size, threshold))[1], np.frexp(longest)[1]
+    n_bands = (highest - lowest + 1).clip(0)
+    banded = posts.take(owners_of(n_bands))
+    return banded._replace(keys=mix(banded.keys + ranges(lowest, n_bands).astype(np.uint64)))
+
+
 def screen_postings(packed: pa.Table, threshold: Fraction, max_partners: int) -> tasks.Columns:
-    """Candidates from the posting lists of one bucket: a ``line`` belongs to a ``star`` if told so ``needed`` times.
+    """The candidates from the rare tokens of one bucket, and without a ``star`` the entries that are held back."""
+    entries = tasks.unpack_records(packed, _ENTRY)
+    common = np.unique(entries[entries["is_common"]].view(f"V{_ENTRY.itemsize}")).view(_ENTRY)
+    held = {name: common[name].astype(np.int64) for name in ("line", "token", "bits", "size", "place")}
+    held["longest_partner"] = _longest_partner(held["size"], held["place"], threshold)
+    candidates = _screen({name: entries[name][~entries["is_common"]] for name in _ENTRY.names}, threshold, max_partners)
+    rows = pa.concat_tables([pa.table(candidates), pa.table(held)], promote_options="default")
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def screen_held(held: pa.Table, threshold: Fraction, max_partners: int) -> tasks.Columns:
+    """The candidates from whole lists of entries that were held back."""
+    return _screen({name: held[name].to_numpy() for name in held.column_names}, threshold, max_partners)
+
+
+def _screen(entries: Mapping[str, np.ndarray], threshold: Fraction, max_partners: int) -> tasks.Columns:
+    """Candidates from whole posting lists: a ``line`` belongs to a ``star`` if told so ``needed`` times.
 
     A star is named after its line of least digest. Rows grow in proportion to the entries, however alike the lines.
     """
-    entries = tasks.unpack_records(packed, _ENTRY)
     token, size = entries["token"].astype(np.int64), entries["size"].astype(np.int64)
-    line, bits, place, is_common = (entries[name].copy() for name in ("line", "bits", "place", "is_common"))
+    line, bits, place = entries["line"], entries["bits"].view(np.uint64), entries["place"]
     key = token << 32 | size
     order = np.lexsort((line, key))
-    order = order[run_starts(key[order], line[order], place[order]) & ~is_common[order]]
+    order = order[run_starts(key[order], line[order], place[order])]
     listed = _Postings(key[order], size[order], place[order], bits[order])
 
     limits, partners = max_partners + listed.sizes // 8, np.zeros(len(order), np.int64)
@@ -135,9 +211,9 @@ def screen_postings(packed: pa.Table, threshold: Fraction, max_partners: int) ->
     list_starts = np.flatnonzero(run_starts(token[busy]))
     names = np.minimum.reduceat(line[busy], list_starts).repeat(np.diff(list_starts, append=len(busy)))
     return {
-        "star": np.concatenate([line[pairs].min(axis=0), names, token[is_common]]),
-        "line": np.concatenate([line[pairs].max(axis=0), line[busy], line[is_common]]),
-        "needed": np.pad(_matches_needed(size[pairs[0]]), (0, len(busy) + is_common.sum()), constant_values=1),
+        "star": np.concatenate([line[pairs].min(axis=0), names]),
+        "line": np.concatenate([line[pairs].max(axis=0), line[busy]]),
+        "needed": np.pad(_matches_needed(size[pairs[0]]), (0, len(busy)), constant_values=1),
     }
 
 
@@ -154,9 +230,8 @@ class _Postings:
         """The pairs of entries of one token that pass all filters, the shorter line above the longer, in portions."""
         share, whole = threshold.numerator, threshold.denominator
         extra = _matches_needed(self.sizes) - 1
-        by_length = self.sizes * whole // share
-        by_position = (self.sizes - self.places + extra) * (whole + share) // share - self.sizes
-        ends = np.searchsorted(self.keys, self.keys - self.sizes + np.minimum(by_length, by_position), "right")
+        longest = _longest_partner(self.sizes, self.places, threshold)
+        ends = np.searchsorted(self.keys, self.keys - self.sizes + longest, "right")
         entries = np.arange(len(self.keys))
         counts = np.maximum(ends - entries - 1, 0)
         for part in tasks.even_slices(counts, _PAIRS_AT_ONCE):
@@ -169,5 +244,17 @@ class _Postings:
             yield np.stack([shorter[in_reach], longer[in_reach]])
 
 
+def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many tokens a line shares with any similar one, which is also the size of the shortest."""
+    return -(-sizes * threshold.numerator // threshold.denominator)
+
+
+def _longest_partner(sizes: np.ndarray, places: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The size of the longest line that the length and positional filters let an entry meet."""
+    share, whole = threshold.numerator, threshold.denominator
+    by_position = (sizes - places + _matches_needed(sizes) - 1) * (whole + share) // share - sizes
+    return np.minimum(sizes * whole // share, by_position)
+
+
 def _matches_needed(sizes: np.ndarray) -> np.ndarray:
     return 1 + sizes // _TOKENS_PER_EXTRA_MATCH

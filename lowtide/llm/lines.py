@@ -1,7 +1,8 @@
 """Removing lines that resemble an earlier line anywhere in the corpus, by an exact set-similarity join.
 
 1. One pass counts the tokens and digests every line. Of lines with equal sets, all but the first go at once.
-2. A second pass posts each line under its rarest tokens, and ``line_prefixes`` filters the posting lists.
+2. A second pass posts each line under its rarest tokens, and ``line_prefixes`` filters the posting lists. Those of
+   common tokens are split and counted first.
 3. The candidates, now few, fetch their texts and are verified on their words, in the bounded tiles of ``stars``.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lowtide.llm import line_prefixes, tasks
 from lowtide.llm.expressions import bind
-from lowtide.llm.line_prefixes import RARITY_CELLS, LineSets
+from lowtide.llm.line_prefixes import CANDIDATE_FIELDS, HELD_FIELDS, RARITY_CELLS, LineSets
 from lowtide.llm.stars import Stars, as_fraction, deal, similarity_test
 from lowtide.llm.tables import (
     DOCUMENT_KEY,
@@ -62,7 +63,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         firsts = workspace.table(lines.groupBy(*_SET_KEY).agg(*facts))
         repeats = join_groups(lines.drop("size"), firsts.where("n_rows > 1"), _SET_KEY).where(member > F.col("member"))
 
-        candidates = workspace.table(_candidates(texts, levels, exact_threshold, total(lines, "size")))
+        candidates = workspace.table(_candidates(texts, levels, exact_threshold, total(lines, "size"), workspace))
         seats = deal(workspace.table(candidates.join(firsts, "line").select("star", "member", "size")), workspace)
         stars = Stars(seats, workspace.table(_line_texts(texts, seats)))
         verify = partial(_later_matches, threshold=exact_threshold)
@@ -107,7 +108,9 @@ def _count_tokens(texts: DataFrame, workspace: Workspace) -> tuple[DataFrame, np
     return found.where("stripe is null").drop("stripe", "counts"), levels.ravel()
 
 
-def _candidates(texts: DataFrame, levels: np.ndarray, threshold: Fraction, n_tokens: int) -> DataFrame:
+def _candidates(
+    texts: DataFrame, levels: np.ndarray, threshold: Fraction, n_tokens: int, workspace: Workspace
+) -> DataFrame:
     """Rows of ``star`` and ``line``, such that any two similar lines are together in some star."""
     shared_levels = texts.sparkSession.sparkContext.broadcast(levels)
     n_buckets = max(1, math.ceil(n_tokens * (1.05 - threshold) / ENTRIES_PER_BUCKET))
@@ -118,11 +121,34 @@ def _candidates(texts: DataFrame, levels: np.ndarray, threshold: Fraction, n_tok
 
     entries = tasks.map_texts(texts.select("text"), post, tasks.PACKED_RECORDS)
     screen = partial(line_prefixes.screen_postings, threshold=threshold, max_partners=line_prefixes.MAX_PARTNERS)
-    told = tasks.map_groups(entries, "bucket", screen, line_prefixes.CANDIDATE_FIELDS)
+    screened = workspace.table(tasks.map_groups(entries, "bucket", screen, f"{CANDIDATE_FIELDS}, {HELD_FIELDS}"))
+    told = screened.where("star is not null").select("star", "line", "needed")
+    held = screened.where("star is null").drop("star", "needed")
+    if n_held := held.count():
+        told = told.unionByName(_held_candidates(held, n_held, threshold, workspace))
     passed = told.groupBy("star", "line").agg((F.count("*") >= F.min("needed")).alias("passes")).where("passes")
     return passed.select("star", F.explode(F.array("star", "line")).alias("line")).distinct()
 
 
+def _held_candidates(held: DataFrame, n_held: int, threshold: Fraction, workspace: Workspace) -> DataFrame:
+    """Count the distinct lines of each list that was held back, and screen it like any other if a task can take it.
+
+    A longer list is a crowd of lines that are alike in their rarest tokens. It becomes one star, of those entries that
+    by length and position can meet the shortest line that can be the shorter of a pair.
+    """
+    shortest = F.min(F.when(F.col("longest_partner") >= F.col("size"), F.col("size")))
+    facts = F.count("*").alias("n_rows"), F.min("line").alias("star"), shortest.alias("shortest")
+    lists = workspace.table(held.groupBy("token").agg(*facts))
+    listed = join_groups(held, lists.where("n_rows > 1"), ["token"]).where("longest_partner >= shortest")
+    is_crowd = F.col("n_rows") > line_prefixes.MAX_POSTINGS
+
+    bucket = F.pmod("token", F.lit(math.ceil(n_held / ENTRIES_PER_BUCKET))).alias("bucket")
+    fitting = listed.where(~is_crowd).select(bucket, "line", "token", "bits", "size", "place")
+    screen = partial(line_prefixes.screen_held, threshold=threshold, max_partners=line_prefixes.MAX_PARTNERS)
+    crowds = listed.where(is_crowd).select("star", "line", F.lit(1).alias("needed"))
+    return tasks.map_groups(fitting, "bucket", screen, CANDIDATE_FIELDS).unionByName(crowds)
+
+
 def _line_texts(texts: DataFrame, seats: DataFrame) -> DataFrame:
     wanted = seats.select("member.*").groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("numbers"))
     split = texts.join(beside_texts(wanted), DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))

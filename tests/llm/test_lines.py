@@ -11,6 +11,7 @@ import pytest
 
 from lowtide.llm import line_prefixes
 from lowtide.llm.lines import remove_similar_lines
+from lowtide.llm.stars import deal
 from tests.llm.corpus import documents, edited, in_id_order, prose
 
 
@@ -65,13 +66,16 @@ def test_a_removed_line_still_counts_as_an_earlier_one(spark):
     assert in_id_order(result, "text") == ["a b c\nother", "", "other words here"]
 
 
-def screened(lines, threshold, max_partners=8, max_postings=65_536):
+def screened(lines, threshold, max_partners=8, max_postings=65_536, other_counts=0):
     """The stars that the filters leave, and the number of rows that it took to say so."""
     texts = pa.array(lines)
     sets = line_prefixes.LineSets.of(texts)
-    counts = np.bincount(line_prefixes.cells_of(sets.tokens), minlength=line_prefixes.RARITY_CELLS)
+    counts = np.bincount(line_prefixes.cells_of(sets.tokens), minlength=line_prefixes.RARITY_CELLS) + other_counts
     entries = line_prefixes.prefix_entries(texts, line_prefixes.rarity_levels(counts), threshold, 1, max_postings)
-    told = Counter(zip(*line_prefixes.screen_postings(pa.table(entries), threshold, max_partners).values()))
+    first = pa.table(line_prefixes.screen_postings(pa.table(entries), threshold, max_partners))
+    second = pa.table(line_prefixes.screen_held(first.filter(first["star"].is_null()), threshold, max_partners))
+    rows = first.select(second.column_names).drop_null().to_pylist() + second.to_pylist()
+    told = Counter(tuple(row.values()) for row in rows)
     stars = defaultdict(set)
     for (star, line, needed), times in told.items():
         if times >= needed:
@@ -81,7 +85,11 @@ def screened(lines, threshold, max_partners=8, max_postings=65_536):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 10), Fraction(1, 2), Fraction(4, 5), Fraction(19, 20)], ids=str)
-@pytest.mark.parametrize("limits", [(10_000, 65_536), (0, 40)], ids=["pairs", "stars"])
+@pytest.mark.parametrize(
+    "limits",
+    [(10_000, 65_536), (0, 40), (10_000, 10), (10_000, 1, 10**6)],
+    ids=["pairs", "stars", "split lists", "full counters"],
+)
 def test_the_filters_lose_no_pair(threshold, limits):
     lines = hard_lines(threshold.denominator)
     sets, (seats, _) = list(map(tokens, lines)), screened(lines, threshold, *limits)
@@ -100,3 +108,35 @@ def test_a_crowd_of_variants_does_not_give_rows_for_all_its_pairs():
     lines = [" ".join([*(f"w{place}" for place in range(30)), f"own{number}"]) for number in range(2000)]
     seats, n_rows = screened(lines, Fraction(4, 5))
     assert all(stars for _, stars in seats.values()) and n_rows < 10 * len(lines)
+
+
+@pytest.mark.parametrize("max_postings", [65_536, 1], ids=["usual lists", "every list split"])
+def test_the_filters_still_work_when_a_vast_corpus_has_filled_every_counter(max_postings):
+    chance = random.Random(6)
+    lines = [" ".join(prose(chance, chance.randint(5, 150), 20_000)) for _ in range(2000)]
+    seats, _ = screened(lines, Fraction(4, 5), max_postings=max_postings, other_counts=10**6)
+    assert sum(bool(stars) for _, stars in seats.values()) < 40
+
+
+def test_a_long_line_of_common_tokens_has_entries_in_proportion_to_its_size():
+    levels = np.full(line_prefixes.RARITY_CELLS, 255, np.uint8)
+    text = pa.array([" ".join(f"w{number}" for number in range(5000))])
+    entries = line_prefixes.prefix_entries(text, levels, Fraction(4, 5), 1, 100)
+    assert len(line_prefixes.screen_postings(pa.table(entries), Fraction(4, 5), 8)["line"]) < 2500
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+def test_lines_that_only_share_common_tokens_are_not_verified(spark, monkeypatch):
+    chance, verified = random.Random(7), []
+
+    def counting_deal(members, workspace):
+        verified.append(members.select("member").distinct().count())
+        return deal(members, workspace)
+
+    monkeypatch.setattr("lowtide.llm.lines.deal", counting_deal)
+    texts = [f"posted by user{number} on monday" for number in range(400)]
+    texts += [" ".join(f"w{word}" for word in chance.sample(range(60), 7)) for _ in range(800)]
+    texts += [f"all rights to this page are reserved by the owner{number}" for number in range(100)]
+    result = in_id_order(remove_similar_lines(documents(spark, texts)), "text", "n_lines", "removed_lines")
+    assert result == by_all_pairs(texts, Fraction(4, 5))
+    assert 100 <= verified[0] < 130
