@@ -3,6 +3,7 @@
 Ids are kept as bytes, four for each id with the lowest first, which is how training loaders map them.
 """
 
+import json
 import os
 from functools import lru_cache
 
@@ -19,7 +20,38 @@ CACHED_WORD_BYTES = 64
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
-_TRIAL_TEXT = "One word,  another's\tand\n\nthe 3rd: naïve Œuvre"
+
+# Steps of a tokenizer's definition that never look across white space, and those that cut at it and drop it.
+_WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_WORDWISE_SPLITTERS = {"ByteLevel", "Digits", "Punctuation"}
+_SPACE_SPLITTERS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
+_KEEP_ALL_BUT_SPACES = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+
+def goes_by_word(definition: dict) -> bool:
+    """Whether the ids of a text are those of its words in a row. Any step that is not known to be so means no."""
+    normalizers = _steps(definition.get("normalizer"), "normalizers")
+    splitters = _steps(definition.get("pre_tokenizer"), "pretokenizers")
+    return (
+        bool(splitters)
+        and (splitters[0]["type"] in _SPACE_SPLITTERS or splitters[0] == _KEEP_ALL_BUT_SPACES)
+        and all(step["type"] in _WORDWISE_SPLITTERS for step in splitters[1:])
+        and all(step["type"] in _WORDWISE_NORMALIZERS or step == _SQUEEZE_SPACES for step in normalizers)
+        and all(added["content"].split() == [added["content"]] for added in definition.get("added_tokens", []))
+        and not definition["model"].get("dropout")
+    )
+
+
+def _steps(step: dict | None, parts: str) -> list[dict]:
+    if step is None:
+        return []
+    return [inner for part in step[parts] for inner in _steps(part, parts)] if step["type"] == "Sequence" else [step]
 
 
 class Encoder:
@@ -32,8 +64,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._separator, whole, *by_word = self._encode_each([_SEPARATOR, _TRIAL_TEXT, *_TRIAL_TEXT.split()])
-        self._goes_by_word = whole == b"".join(by_word) and len(self._separator) == TOKEN_ID.itemsize
+        [self._separator] = self._encode_each([_SEPARATOR])
+        self._goes_by_word = goes_by_word(json.loads(definition)) and len(self._separator) == TOKEN_ID.itemsize
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, without special tokens around it. A null text has none."""
