@@ -1,9 +1,17 @@
 """A suffix automaton over the words of several passages (Blumer and others, 1985)."""
 
+import io
 import pickle
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from typing import Self
+from typing import NoReturn, Self
+
+
+class _PlainData(pickle.Unpickler):
+    """Loads only containers, strings and numbers, so that bytes from a shared folder cannot name code to run."""
+
+    def find_class(self, module: str, name: str) -> NoReturn:
+        raise pickle.UnpicklingError(f"A stored automaton holds only plain data, not {module}.{name}.")
 
 
 class SuffixAutomaton:
@@ -49,11 +57,13 @@ class SuffixAutomaton:
         return spans
 
     def to_bytes(self) -> bytes:
-        return zlib.compress(pickle.dumps(self), 1)
+        return zlib.compress(pickle.dumps((self._moves, self._lengths, self._links, self._earliest)), 1)
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Self:
-        return pickle.loads(zlib.decompress(stored))
+        automaton, tables = cls([]), _PlainData(io.BytesIO(zlib.decompress(stored))).load()
+        automaton._moves, automaton._lengths, automaton._links, automaton._earliest = tables
+        return automaton
 
     def _extend(self, last: int, word: str, doc_id: int) -> int:
         moves, links = self._moves, self._links

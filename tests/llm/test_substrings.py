@@ -1,6 +1,8 @@
 """Removing repeated passages against a table of all windows."""
 
+import pickle
 import random
+import zlib
 
 import pytest
 from hypothesis import given, settings
@@ -70,3 +72,9 @@ def test_matching_statistics_equal_a_plain_search(passages, probe, before):
     expected = [max(end - start for start in range(end + 1) if probe[start:end] in earlier) for end in ends]
     automaton = SuffixAutomaton.from_bytes(SuffixAutomaton(passages).to_bytes())
     assert list(automaton.matching_statistics(probe, before)) == expected
+
+
+def test_a_stored_automaton_cannot_name_code():
+    # Made up for the test: stored bytes that refer to a function.
+    with pytest.raises(pickle.UnpicklingError, match="plain data"):
+        SuffixAutomaton.from_bytes(zlib.compress(pickle.dumps(print)))
