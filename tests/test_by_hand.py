@@ -392,6 +392,11 @@ CASES = {
             ("UNTRADED", False, False, False, True),
         ],
     ),
+    "monthly_best_signal": Case(
+        TWO_ENTRIES | {"runs": runs_on(1, day(-3), day(-2), day(-2), day(0), day(11))},
+        "period_no first_run last_run n_runs n_new_best best_date best_ticker best_price best_drawdown",
+        [(1, day(-3), day(0), 3, 2, day(-2), "BEST", 20.0, -0.5), (2, day(11), day(11), 1, 0, None, None, None, None)],
+    ),
     "ticker_corrections": Case(
         {
             "raw_bars": on_days("AB.C", {-1: 1}) + on_days("AB-C", {0: 1}),

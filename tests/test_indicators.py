@@ -11,7 +11,7 @@ from lowtide.functions.windows import rolling_apply, rolling_max
 from lowtide.operators import bars, indicators, screening
 from lowtide.operators.smoothing import Mean, with_exponential_means
 from lowtide.plans.indicators.series import sector_relative_returns, weekly_closes
-from lowtide.settings import DEFAULT_DAY
+from lowtide.settings import DEFAULT_DAY, RULES
 from tests.comparing import assert_rows, rows_of
 from tests.tables import delivery, frame, history
 
@@ -100,7 +100,7 @@ def test_continuing_from_a_tail_equals_a_fresh_computation(spark):
     known_bars = (0, 1, 14, 19, 20, 150, 200)
     fresh = indicators.screen_indicators(histories(spark, **{str(count): random_walk(200) for count in known_bars}))
     is_known = F.col("bar_no") <= F.col("ticker").cast("int")
-    tails = bars.with_recency(fresh.where(is_known), indicators.TAIL_BARS)
+    tails = bars.with_recency(fresh.where(is_known), RULES.tail_bars)
     continued = indicators.continue_screen_indicators(tails, fresh.where(~is_known))
     assert_rows(rows_of(continued), rows_of(fresh.where(~is_known), *indicators.SCREEN_COLUMNS))
 
