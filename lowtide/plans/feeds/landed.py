@@ -88,6 +88,6 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bars(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Give each ticker's latest bars and the length of its history, as a freshness check after a fetch."""
-    latest = with_history(Inputs(spark, data_dir).bars()).where(among_last(count))
+    latest = with_history(Inputs(spark, data_dir).series(bars.VALUES)).where(among_last(count))
     recency = (F.col("n_bars") - F.col("bar_no") + 1).cast("int")
     return latest.select(*bars.KEY, *bars.VALUES, recency.alias("recency"), "n_bars")

@@ -75,4 +75,4 @@ def weekly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    return indicators.with_history(Inputs(spark, data_dir).bars(values))
+    return indicators.with_history(Inputs(spark, data_dir).series(values))

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.operators import bars, indicators, lists, screening, sessions, strategy, valuation
 from lowtide.operators.ledger import require_current
+from lowtide.operators.sizing import in_bounded_tasks
 from lowtide.session import checkpointed
 from lowtide.settings import MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.state_json import is_corrupt, parse_state
@@ -17,6 +19,7 @@ from lowtide.sources.tables import Source, locate, read_table
 
 class Inputs:
     """Lazy views of one folder. Prices outside ``since`` and ``through`` are cut at the scan, before any window.
+    Only the counts of rows that size the tasks of windows are taken at once.
 
     Bars and signals are worked out from ``raw_bars``, or else read from the ``price_store`` that one of the merging
     jobs keeps. Such a store is refused while it lacks a file that has landed.
@@ -62,12 +65,24 @@ class Inputs:
         closes = self.bars(bars.CLOSE)
         return closes if ticker is None else closes.where(F.col("ticker") == ticker)
 
+    def by_ticker(self, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Bars partitioned for windows over each ticker, in as many tasks as the number of prices calls for.
+
+        ``only`` has the tickers to keep. They are partitioned alike, so that the windows share the join's shuffle.
+        """
+        if only is not None:
+            rows = rows.join(self.by_ticker(only.select("ticker").distinct()), "ticker", "left_semi")
+        return in_bounded_tasks(rows, ["ticker"], self._n_prices)
+
+    def series(self, values: Sequence[str]) -> DataFrame:
+        return self.by_ticker(self.bars(values))
+
     def of_listed_tickers(self, rows: DataFrame) -> DataFrame:
         """The rows of only those tickers that some portfolio lists."""
         return rows.join(self.table("universe").select("ticker").distinct(), "ticker", "left_semi")
 
     def indicators(self) -> DataFrame:
-        return indicators.screen_indicators(self.closes(), self.rules)
+        return indicators.screen_indicators(self.series(bars.CLOSE), self.rules)
 
     def listed_indicators(self) -> DataFrame:
         return indicators.screen_indicators(self.of_listed_tickers(self.closes()), self.rules)
@@ -130,6 +145,11 @@ class Inputs:
             return strategy.apply_runs(summaries, opening, funding)
         return strategy.apply_listing_runs(checkpointed(summaries), opening, funding)
 
+    @cached_property
+    def _n_prices(self) -> int:
+        """An upper bound on the bars. Deliveries are counted without being cleaned."""
+        return (self.deliveries() if self._store is None else self.closes()).count()
+
     def _current_store(self, location: str) -> Store:
         store = Store(self._spark, location)
         if "bars" not in store or "ledger" not in store:

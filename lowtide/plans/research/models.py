@@ -54,7 +54,7 @@ def rebound_model(
         "recent_return": clipped(simple_return(close, earlier(close, OUTCOME_BARS)), -0.4, 0.4),
     }
     outcome = {"rebounded": later(close, OUTCOME_BARS) > close, "judged_on": later("trade_date", OUTCOME_BARS)}
-    profiled = indicators.dip_profile(Inputs(spark, data_dir).bars(REQUIRED_VALUES)).withColumns(features | outcome)
+    profiled = indicators.dip_profile(Inputs(spark, data_dir).series(REQUIRED_VALUES)).withColumns(features | outcome)
     signals = checkpointed(profiled.where(in_dip(*OFFICIAL)).select(*KEY, *features, *outcome))
 
     chance = learning.fit_probability(signals.where(F.col("judged_on") <= train_through), list(features), "rebounded")
@@ -77,7 +77,7 @@ def true_range_forecast(
     before ``train_through``. Its features are clipped, so it cannot speak for a close that has more than halved, which
     keeps the baseline. Publishes the mean squared errors of model and baseline as ``evaluation``.
     """
-    history = indicators.with_history(Inputs(spark, data_dir).bars(("high_price", "low_price", "close_price")))
+    history = indicators.with_history(Inputs(spark, data_dir).series(("high_price", "low_price", "close_price")))
     considered = _with_range_features(history).where(is_screenable() & (F.col("close_price") > 0))
     bars = checkpointed(considered.select(*KEY, "baseline", "actual", "judged_on", "has_collapsed", *_RANGE_FEATURES))
 

@@ -27,7 +27,7 @@ def approx_indicator_quantiles(
         return F.struct(F.lit(name).alias("indicator"), F.count(name).alias("n_values"), estimates.alias("estimates"))
 
     measured = (
-        indicators.with_history(Inputs(spark, data_dir).bars(("close_price", "volume")))
+        indicators.with_history(Inputs(spark, data_dir).series(("close_price", "volume")))
         .transform(indicators.with_drawdown)
         .transform(indicators.with_relative_volume)
         .transform(indicators.with_wilder_rsi)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.dates import month_start
 from lowtide.functions.formulas import at_most, change_from, in_dip, wilder_rsi
 from lowtide.functions.windows import earlier, later, rolling_max
+from lowtide.operators.bars import CLOSE
 from lowtide.operators.indicators import forward_return, gain, loss, with_history
 from lowtide.operators.smoothing import Mean, wilder_alpha, with_exponential_means
 from lowtide.plans.inputs import Inputs
@@ -63,7 +64,7 @@ def window_sweep(
     highs = {f"high_{window}": rolling_max("close_price", window) for window in high_windows}
     moves = [("gain", gain()), ("loss", loss())]
     means = {f"{name}_{window}": Mean(move, wilder_alpha(window)) for window in rsi_windows for name, move in moves}
-    history = with_history(Inputs(spark, data_dir).closes()).withColumns({"outcome": forward_return(), **highs})
+    history = with_history(Inputs(spark, data_dir).series(CLOSE)).withColumns({"outcome": forward_return(), **highs})
 
     pair, is_signal = ["high_window", "rsi_window"], F.col("meets_drawdown") & F.col("meets_rsi")
     counts = {"n_screened": F.count("*"), "n_signals": F.count_if(is_signal)}

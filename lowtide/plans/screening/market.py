@@ -51,7 +51,7 @@ def signal_context(spark: SparkSession, data_dir: str, default_fund: str = SECTO
     """Put each official signal beside its volume, volatility and sector, to tell a lone dip from a sector-wide one."""
     inputs = Inputs(spark, data_dir)
     entries = sectors.tracked_entries(inputs.table("tracked_tickers"), default_fund)
-    dips = indicators.dip_profile(inputs.bars(REQUIRED_VALUES)).where(in_dip(*OFFICIAL))
+    dips = indicators.dip_profile(inputs.series(REQUIRED_VALUES)).where(in_dip(*OFFICIAL))
     signals = checkpointed(
         dips.join(entries, "ticker", "left")
         .select(*KEY, "drawdown", F.col("rvol").alias("rvol_20"), "depth_in_atr", "sector_ticker")

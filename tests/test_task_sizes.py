@@ -1,9 +1,11 @@
 """Chains of windows must get more tasks as their input grows, however few shuffle partitions the session has."""
 
+import time
 from datetime import datetime
 
 import pytest
 
+from lowtide.catalog import jobs
 from lowtide.operators import sizing
 from lowtide.operators.hindsight import screen_versions
 from lowtide.operators.indicators import SCREEN_COLUMNS, continue_screen_indicators
@@ -55,3 +57,28 @@ def test_continued_indicators_get_tasks_by_their_rows(spark):
     tails, closes = empty_table(spark, SCREEN_COLUMNS), frame(spark, "raw_bars", PRICES)
     continued = continue_screen_indicators(tails, closes, n_rows=len(PRICES))
     assert continued.rdd.getNumPartitions() >= len(PRICES) / ROWS_PER_TASK
+
+
+SIZED_JOBS = [
+    "walk_forward_limits",
+]
+
+
+class TestJobs:
+    @pytest.fixture(scope="class")
+    def widest_stages(self, spark, data_dir, side_by_side):
+        def most_tasks(name):
+            group, tracker = f"task sizes of {name}", spark.sparkContext.statusTracker()
+            spark.sparkContext.setJobGroup(group, group)
+            jobs()[name](spark, data_dir).collect()
+            # The tracker hears of a job a moment after it has run.
+            time.sleep(1)
+            ran = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+            stages = filter(None, (tracker.getStageInfo(stage_id) for job in ran for stage_id in job.stageIds))
+            return max(stage.numTasks for stage in stages)
+
+        return side_by_side(most_tasks)
+
+    @pytest.mark.parametrize("name", SIZED_JOBS)
+    def test_the_tasks_follow_the_number_of_prices(self, widest_stages, name):
+        assert widest_stages[name].result() >= len(PRICES) / ROWS_PER_TASK
