@@ -61,6 +61,7 @@ def test_continued_indicators_get_tasks_by_their_rows(spark):
 
 SIZED_JOBS = [
     "walk_forward_limits",
+    "restated_signals",
 ]
 
 
