@@ -77,6 +77,9 @@ class Inputs:
     def series(self, values: Sequence[str]) -> DataFrame:
         return self.by_ticker(self.bars(values))
 
+    def listed_closes(self) -> DataFrame:
+        return self.by_ticker(self.closes(), only=self.table("universe"))
+
     def of_listed_tickers(self, rows: DataFrame) -> DataFrame:
         """The rows of only those tickers that some portfolio lists."""
         return rows.join(self.table("universe").select("ticker").distinct(), "ticker", "left_semi")
@@ -85,7 +88,7 @@ class Inputs:
         return indicators.screen_indicators(self.series(bars.CLOSE), self.rules)
 
     def listed_indicators(self) -> DataFrame:
-        return indicators.screen_indicators(self.of_listed_tickers(self.closes()), self.rules)
+        return indicators.screen_indicators(self.listed_closes(), self.rules)
 
     def signals(self) -> DataFrame:
         stored = self._stored_indicators()

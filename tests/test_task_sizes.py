@@ -62,6 +62,7 @@ def test_continued_indicators_get_tasks_by_their_rows(spark):
 SIZED_JOBS = [
     "walk_forward_limits",
     "restated_signals",
+    "dip_report",
 ]
 
 
