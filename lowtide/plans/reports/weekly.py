@@ -168,7 +168,7 @@ def _friday_facts(inputs: Inputs, day: date | None) -> DataFrame:
 def _reported_bars(inputs: Inputs) -> DataFrame:
     """From one pass over the prices, the only bars that matter: official signals, and the last of each week."""
     ends_week = ~week_end("trade_date").eqNullSafe(week_end(later("trade_date")))
-    changes = with_recent_change(inputs.of_listed_tickers(inputs.closes()))
+    changes = with_recent_change(inputs.listed_closes())
     screened = screen_indicators(changes.withColumn("ends_week", ends_week), inputs.rules)
     kept = screened.where(F.col("ends_week") | is_official(inputs.rules))
     return checkpointed(kept.select(*KEY, "close_price", "bar_no", "drawdown", "rsi", "change_pct", "ends_week"))

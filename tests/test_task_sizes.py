@@ -63,6 +63,7 @@ SIZED_JOBS = [
     "walk_forward_limits",
     "restated_signals",
     "dip_report",
+    "weekly_report_narrative",
 ]
 
 
