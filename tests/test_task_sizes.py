@@ -64,6 +64,7 @@ SIZED_JOBS = [
     "restated_signals",
     "dip_report",
     "weekly_report_narrative",
+    "weekly_summary",
 ]
 
 
