@@ -65,6 +65,7 @@ SIZED_JOBS = [
     "dip_report",
     "weekly_report_narrative",
     "weekly_summary",
+    "approx_signal_reach",
 ]
 
 
