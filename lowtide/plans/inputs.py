@@ -145,7 +145,7 @@ class Inputs:
         seen = lists.rows_of_runs(signals, self.listings(), runs)
         summaries = strategy.summarise_runs(runs, seen, listed=listed)
         if listed is None:
-            return strategy.apply_runs(summaries, opening, funding)
+            return strategy.apply_runs(summaries, opening, funding, n_runs=runs.count())
         return strategy.apply_listing_runs(checkpointed(summaries), opening, funding)
 
     @cached_property

@@ -41,6 +41,6 @@ def _traded(inputs: Inputs, funding: float) -> tuple[DataFrame, DataFrame]:
     """All briefings, and the lots that acting on them buys."""
     replayed = inputs.replayed_runs(inputs.listed_official_signals(), funding=funding)
     briefings = checkpointed(replayed.select(*RUN, "cash", "is_new_best", "best"))
-    chosen = briefings.where("is_new_best").select("best.ticker").distinct()
-    chances = checkpointed(trading.buying_chances(briefings, inputs.closes().join(chosen, "ticker", "left_semi")))
+    chosen = briefings.where("is_new_best").select("best.ticker")
+    chances = checkpointed(trading.buying_chances(briefings, inputs.by_ticker(inputs.closes(), only=chosen)))
     return briefings, checkpointed(trading.bought_lots(chances))

@@ -66,6 +66,7 @@ SIZED_JOBS = [
     "weekly_report_narrative",
     "weekly_summary",
     "approx_signal_reach",
+    "backtest_returns",
 ]
 
 
