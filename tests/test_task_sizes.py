@@ -67,6 +67,7 @@ SIZED_JOBS = [
     "weekly_summary",
     "approx_signal_reach",
     "backtest_returns",
+    "best_signal_of_day",
 ]
 
 
