@@ -68,6 +68,7 @@ SIZED_JOBS = [
     "approx_signal_reach",
     "backtest_returns",
     "best_signal_of_day",
+    "briefing_messages",
 ]
 
 
