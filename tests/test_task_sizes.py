@@ -69,6 +69,7 @@ SIZED_JOBS = [
     "backtest_returns",
     "best_signal_of_day",
     "briefing_messages",
+    "custom_limit_signals",
 ]
 
 
