@@ -70,6 +70,7 @@ SIZED_JOBS = [
     "best_signal_of_day",
     "briefing_messages",
     "custom_limit_signals",
+    "daily_briefing",
 ]
 
 
