@@ -71,6 +71,7 @@ SIZED_JOBS = [
     "briefing_messages",
     "custom_limit_signals",
     "daily_briefing",
+    "first_signal_outcomes",
 ]
 
 
