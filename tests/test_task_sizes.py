@@ -72,6 +72,7 @@ SIZED_JOBS = [
     "custom_limit_signals",
     "daily_briefing",
     "first_signal_outcomes",
+    "monthly_best_outcomes",
 ]
 
 
