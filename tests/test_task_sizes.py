@@ -73,6 +73,7 @@ SIZED_JOBS = [
     "daily_briefing",
     "first_signal_outcomes",
     "monthly_best_outcomes",
+    "monthly_best_signal",
 ]
 
 
