@@ -74,6 +74,7 @@ SIZED_JOBS = [
     "first_signal_outcomes",
     "monthly_best_outcomes",
     "monthly_best_signal",
+    "weekly_signal_log",
 ]
 
 
