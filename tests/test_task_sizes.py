@@ -75,6 +75,7 @@ SIZED_JOBS = [
     "monthly_best_outcomes",
     "monthly_best_signal",
     "weekly_signal_log",
+    "run_signals",
 ]
 
 
