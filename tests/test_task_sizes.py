@@ -76,6 +76,7 @@ SIZED_JOBS = [
     "monthly_best_signal",
     "weekly_signal_log",
     "run_signals",
+    "save_strategy_state",
 ]
 
 
