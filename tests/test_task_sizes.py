@@ -77,6 +77,7 @@ SIZED_JOBS = [
     "weekly_signal_log",
     "run_signals",
     "save_strategy_state",
+    "strategy_backtest",
 ]
 
 
