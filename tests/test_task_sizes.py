@@ -78,24 +78,26 @@ SIZED_JOBS = [
     "run_signals",
     "save_strategy_state",
     "strategy_backtest",
+    "dip_recovery",
 ]
 
 
-class TestJobs:
-    @pytest.fixture(scope="class")
-    def widest_stages(self, spark, data_dir, side_by_side):
-        def most_tasks(name):
-            group, tracker = f"task sizes of {name}", spark.sparkContext.statusTracker()
-            spark.sparkContext.setJobGroup(group, group)
-            jobs()[name](spark, data_dir).collect()
-            # The tracker hears of a job a moment after it has run.
-            time.sleep(1)
-            ran = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
-            stages = filter(None, (tracker.getStageInfo(stage_id) for job in ran for stage_id in job.stageIds))
-            return max(stage.numTasks for stage in stages)
-
-        return side_by_side(most_tasks)
+@pytest.fixture(scope="class")
+def widest_stages(spark, data_dir, side_by_side):
+    def most_tasks(name):
+        group, tracker = f"task sizes of {name}", spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(group, group)
+        jobs()[name](spark, data_dir).collect()
+        # The tracker hears of a job a moment after it has run.
+        time.sleep(1)
+        ran = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+        stages = filter(None, (tracker.getStageInfo(stage_id) for job in ran for stage_id in job.stageIds))
+        return max(stage.numTasks for stage in stages)
+
+    return side_by_side(most_tasks)
 
+
+class TestJobs:
     @pytest.mark.parametrize("name", SIZED_JOBS)
     def test_the_tasks_follow_the_number_of_prices(self, widest_stages, name):
         assert widest_stages[name].result() >= len(PRICES) / ROWS_PER_TASK
