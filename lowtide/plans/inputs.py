@@ -16,6 +16,9 @@ from lowtide.sources.state_json import is_corrupt, parse_state
 from lowtide.sources.store import Store
 from lowtide.sources.tables import Source, locate, read_table
 
+# Bounds the broadcast of the tickers to keep, at a few megabytes.
+MAX_BROADCAST_TICKERS = 100_000
+
 
 class Inputs:
     """Lazy views of one folder. Prices outside ``since`` and ``through`` are cut at the scan, before any window.
@@ -68,11 +71,17 @@ class Inputs:
     def by_ticker(self, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Bars partitioned for windows over each ticker, in as many tasks as the number of prices calls for.
 
-        ``only`` has the tickers to keep. They are partitioned alike, so that the windows share the join's shuffle.
+        ``only`` has the tickers to keep. Spark moves a semi join that it expects to broadcast ahead of the reduction of
+        repeats. If it then has to shuffle after all, every delivery of a much refetched ticker goes to one task. So the
+        tickers are counted: few are broadcast for certain, and more meet the finished bars in an inner join, whose
+        shuffle the windows share.
         """
-        if only is not None:
-            rows = rows.join(self.by_ticker(only.select("ticker").distinct()), "ticker", "left_semi")
-        return in_bounded_tasks(rows, ["ticker"], self._n_prices)
+        if only is None:
+            return in_bounded_tasks(rows, ["ticker"], self._n_prices)
+        tickers = only.select("ticker").distinct()
+        if tickers.count() <= MAX_BROADCAST_TICKERS:
+            return self.by_ticker(rows.join(F.broadcast(tickers), "ticker", "left_semi"))
+        return self.by_ticker(rows).join(self.by_ticker(tickers).hint("shuffle_hash"), "ticker")
 
     def series(self, values: Sequence[str]) -> DataFrame:
         return self.by_ticker(self.bars(values))

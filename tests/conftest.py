@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lowtide.operators import ordering, similarity, skew
+from lowtide.plans import inputs
 from lowtide.session import build_session
 from lowtide.sources.store import Store
 from tests.awkward_market import awkward_tables
@@ -64,6 +65,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "ROWS_PER_SLICE", 3)
         patch.setattr(ordering, "LONGEST_LIST_PER_TASK", 6)
         patch.setattr(similarity, "BLOCK_ROWS", 4)
+        patch.setattr(inputs, "MAX_BROADCAST_TICKERS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         yield
