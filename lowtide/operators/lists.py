@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.dates import day_bit, is_weekday, month_start, week_start
 from lowtide.operators.ordering import with_list_rank
-from lowtide.operators.skew import hot_keys, join_by_portfolio, spread_join
+from lowtide.operators.skew import hot_keys, spread_join
+
+# A listed ticker's day is sorted once at most, so that several take the memory of one row in a chain of windows.
+_LISTED_DAYS_PER_ROW = 4
 
 
 def listings(universe: DataFrame) -> DataFrame:
@@ -22,10 +25,14 @@ def fetch_lists(universe: DataFrame, always_fetched: Sequence[str]) -> DataFrame
     return universe.select("portfolio_id", "ticker").union(added).distinct()
 
 
-def rows_of_periods(dated: DataFrame, listed: DataFrame, periods: DataFrame) -> DataFrame:
-    """For each portfolio and ``period`` of ``periods``, the rows of ``dated`` with that period and a listed ticker."""
-    wanted = join_by_portfolio(listed, periods)
-    return spread_join(wanted, dated, ["ticker", "period"], "portfolio_id", hot=hot_keys(listed, ["ticker"]))
+def rows_of_periods(dated: DataFrame, listed: DataFrame, periods: DataFrame, n_days: Column | None = None) -> DataFrame:
+    """For each portfolio and ``period`` of ``periods``, the rows of ``dated`` with that period and a listed ticker.
+
+    Both joins multiply their input, so ``n_days``, the number of days wanted of a period, sizes their tasks.
+    """
+    n_rows = 0 if n_days is None else _n_listed_days(listed, periods, n_days) // _LISTED_DAYS_PER_ROW
+    wanted, hot = spread_join(listed, periods, ["portfolio_id"], "ticker", n_rows=n_rows), hot_keys(listed, ["ticker"])
+    return spread_join(wanted, dated, ["ticker", "period"], "portfolio_id", hot=hot, n_rows=n_rows)
 
 
 def rows_of_runs(dated: DataFrame, listed: DataFrame, runs: DataFrame) -> DataFrame:
@@ -37,7 +44,8 @@ def rows_of_runs(dated: DataFrame, listed: DataFrame, runs: DataFrame) -> DataFr
     months = runs.groupBy("portfolio_id", month_start("run_date").alias("period")).agg(
         F.bit_or(day_bit("run_date")).alias("run_days")
     )
-    seen = rows_of_periods(dated.withColumn("period", month_start("trade_date")), listed, months)
+    by_month = dated.withColumn("period", month_start("trade_date"))
+    seen = rows_of_periods(by_month, listed, months, n_days=F.bit_count("run_days"))
     on_run_day = seen.where(F.col("run_days").bitwiseAND(day_bit("trade_date")) != 0)
     return on_run_day.drop("period", "run_days").withColumnRenamed("trade_date", "run_date")
 
@@ -70,3 +78,10 @@ def in_list_order(value: Column, *first_by: Column) -> Column:
     """
     entry = F.when(value.isNotNull(), F.struct(*first_by, "list_position", value.alias("value")))
     return F.sort_array(F.collect_list(entry))["value"]
+
+
+def _n_listed_days(listed: DataFrame, periods: DataFrame, n_days: Column) -> int:
+    """How many pairs of a listed ticker and a wanted day all portfolios have together."""
+    lengths = listed.groupBy("portfolio_id").agg(F.count("*").alias("n_listed"))
+    days = periods.groupBy("portfolio_id").agg(F.sum(n_days).alias("n_days"))
+    return lengths.join(days, "portfolio_id").agg(F.sum(F.col("n_listed") * F.col("n_days"))).first()[0] or 0

@@ -23,3 +23,13 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataF
         return rows.repartition(*keys)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(n_cores * math.ceil(n_rows / (n_cores * ROWS_PER_TASK)), *keys)
+
+
+def join_in_bounded_tasks(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, n_rows: int) -> DataFrame:
+    """Join in tasks that are sized by ``n_rows``, where the shuffled bytes understate the work.
+
+    Work that fits one wave of tasks is left to adaptive execution, which can then still broadcast a side.
+    """
+    if n_rows > ROWS_PER_TASK * left.sparkSession.sparkContext.defaultParallelism:
+        left, right = in_bounded_tasks(left, on, n_rows), in_bounded_tasks(right, on, n_rows)
+    return left.join(right, list(on), how)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lowtide.operators.sizing import join_in_bounded_tasks
+
 ROWS_PER_SLICE = 5_000
 MAX_SLICES = 10_000
 # Bounds the broadcast. A key beyond these holds under a ten-thousandth of the rows and is joined unsliced.
@@ -29,6 +31,7 @@ def spread_join(
     spread_by: str,
     how: str = "inner",
     hot: DataFrame | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Join ``many``, which may have any number of rows per key, with ``few``, which has a bounded number.
 
@@ -36,17 +39,18 @@ def spread_join(
     copied to each slice. The salt depends on the data alone, so a retried task deals the same way. Pass ``hot``
     when the hot keys are cheaper to find in a table from which ``many`` derives. Keys are counted here and only
     here, in tables of any size; where none is hot, every key has one slice, which is a plain join.
+    ``n_rows`` sizes the tasks of a join that gives, or holds, much more than it shuffles.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side.")
     if hot is None:
         hot = hot_keys(many, on)
     if not (counted := hot.toArrow()).num_rows:
-        return many.join(few, list(on), how)
+        return join_in_bounded_tasks(many, few, on, how, n_rows)
     hot = many.sparkSession.createDataFrame(counted, hot.schema)
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     copied = _with_slices(few, hot).withColumn("slice_no", every_slice).drop("slices")
-    return _dealt(many, hot, spread_by).join(copied, [*on, "slice_no"], how).drop("slice_no")
+    return join_in_bounded_tasks(_dealt(many, hot, spread_by), copied, [*on, "slice_no"], how, n_rows).drop("slice_no")
 
 
 def join_by_ticker(members: DataFrame, per_ticker: DataFrame, how: str = "inner") -> DataFrame:
