@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.operators.lists import in_list_order
-from lowtide.operators.sizing import in_bounded_tasks
+from lowtide.operators.sizing import in_bounded_tasks, join_in_bounded_tasks
 from lowtide.settings import MONTHLY_FUNDING
 from lowtide.sources.state_json import SIGNAL_FIELDS, is_corrupt
 
@@ -70,7 +70,8 @@ def with_funding(
     in_order = Window.partitionBy("portfolio_id").orderBy(*key[1:])
     month = F.month("run_date")
     month_before = F.coalesce(F.month(F.lag("run_date").over(in_order)), "last_funded_month")
-    opened = runs.join(opening.select("portfolio_id", *STATE), "portfolio_id")
+    # Spark drops a repartitioning that matches the join's shuffle, so the join has to be sized as well.
+    opened = join_in_bounded_tasks(runs, opening.select("portfolio_id", *STATE), ["portfolio_id"], "inner", n_runs)
     return (
         in_bounded_tasks(opened, ["portfolio_id"], n_runs)
         .withColumn("was_funded", month != month_before)

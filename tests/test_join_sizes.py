@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from lowtide.operators import lists, sizing
+from lowtide.operators import lists, sizing, strategy
 from lowtide.settings import DEFAULT_DAY
 from tests.tables import frame, history, listing, runs_on
 
@@ -53,3 +53,16 @@ def test_rows_of_runs_get_tasks_by_lists_and_days(closes, listed, runs, owners,
     seen = lists.rows_of_runs(closes, listed, runs.union(runs)).select("portfolio_id", "run_date", "ticker")
     assert sorted(seen.collect()) == [(owner, day, ticker) for owner in owners for day in WEEK for ticker in TICKERS]
     assert seen.rdd.getNumPartitions() == n_tasks
+
+
+def test_a_replay_keeps_its_tasks_when_they_equal_the_shuffle_partitions(spark, runs, owners, n_tasks):
+    state = {"cash": F.lit(5.0), "last_funded_month": F.lit(0), "best": F.lit(None)}
+    opening = runs.select("portfolio_id").distinct().withColumns(state).hint("merge")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    try:
+        funded = strategy.with_funding(runs, opening, 1000, n_runs=runs.count()).select(*strategy.RUN, "cash")
+        assert sorted(funded.collect()) == [(owner, day, 1005) for owner in owners for day in WEEK]
+        assert funded.rdd.getNumPartitions() == n_tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
