@@ -61,7 +61,7 @@ def week_to_date_log(signals: DataFrame, listed: DataFrame, runs: DataFrame, tod
         F.collect_set("run_date").alias("run_dates")
     )
     logged = signals.where(is_weekday("trade_date")).withColumn("period", period_of("trade_date"))
-    seen = rows_of_periods(logged, listed, periods)
+    seen = rows_of_periods(logged, listed, periods, n_days=F.lit(1 if today_only else 5))
     return (
         with_list_rank(seen, listed, ["trade_date", "list_position"], "entry_no", within=["period"])
         .withColumn("run_date", F.explode("run_dates"))

@@ -66,3 +66,11 @@ def test_a_replay_keeps_its_tasks_when_they_equal_the_shuffle_partitions(spark,
         assert funded.rdd.getNumPartitions() == n_tasks
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_both_joins_of_the_weekly_log_get_tasks_by_lists_and_weeks(closes, listed, runs, owners, n_tasks, capsys):
+    log = lists.week_to_date_log(closes, listed, runs)
+    log.explain()
+    sized = re.findall(rf"hashpartitioning\((\w+)#.*, {n_tasks}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert set(sized) == {"portfolio_id", "ticker"}
+    assert log.count() == len(owners) * len(TICKERS) * (1 + 2 + 3 + 4 + 5)
