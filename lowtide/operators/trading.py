@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.windows import later
 from lowtide.operators.indicators import with_drawdown, with_history
+from lowtide.operators.sizing import in_bounded_tasks
 from lowtide.operators.skew import hot_keys, spread_join
 from lowtide.operators.strategy import RUN
 
 _LOT = "struct<run_date: date, cash: double, sold_on: date, sale_price: double, shares: double>"
 
 
-def buying_chances(briefings: DataFrame, closes: DataFrame) -> DataFrame:
+def buying_chances(briefings: DataFrame, closes: DataFrame, n_rows: int = 0) -> DataFrame:
     """Each run with a new best signal at a price above 0, and what would become of a lot bought then.
 
     ``marks`` has the latest close at each run from that one until the sale. The sale, ``sold_on`` a run date at the
-    ``sale_price``, needs a bar of that very day which reaches the high that the signal fell from.
+    ``sale_price``, needs a bar of that very day which reaches the high that the signal fell from. ``n_rows``,
+    the size of both inputs, sizes the tasks in which their arrays meet.
     """
     n_days = F.coalesce(F.datediff(later("trade_date"), "trade_date"), F.lit(1))
     by_day = F.flatten(F.collect_list(F.array_repeat(F.struct("trade_date", "close_price", "rolling_high"), "n_days")))
@@ -44,7 +46,7 @@ def buying_chances(briefings: DataFrame, closes: DataFrame) -> DataFrame:
     run_dates = briefings.groupBy("portfolio_id").agg(F.collect_list("run_date").alias("run_dates"))
     dated = chances.join(run_dates, "portfolio_id")
     return (
-        spread_join(dated, series, ["ticker"], "portfolio_id", hot=hot_keys(chances, ["ticker"]))
+        spread_join(dated, series, ["ticker"], "portfolio_id", hot=hot_keys(chances, ["ticker"]), n_rows=n_rows)
         .withColumn("sold_on", F.array_min(F.filter("run_dates", sells)))
         .select(
             *chances.columns,
@@ -83,7 +85,7 @@ def trades_of(lots: DataFrame) -> DataFrame:
 
 
 def accounts(briefings: DataFrame, lots: DataFrame) -> DataFrame:
-    """The account after the trades of each run."""
+    """The account after the trades of each run. ``briefings`` is counted first, to size the tasks."""
     is_sale = F.col("side") == "sell"
     traded = trades_of(lots).groupBy(*RUN)
     traded = traded.agg(
@@ -99,9 +101,9 @@ def accounts(briefings: DataFrame, lots: DataFrame) -> DataFrame:
     since_purchase = Window.partitionBy("portfolio_id", "n_purchases").orderBy("run_date")
     spent = F.max(F.when(has_bought, F.col("cash"))).over(since_purchase)
     realised = F.sum(F.when(has_bought, 0.0).otherwise(F.col("proceeds"))).over(since_purchase)
+    booked = briefings.join(traded, list(RUN), "left").join(held, list(RUN), "left")
     return (
-        briefings.join(traded, list(RUN), "left")
-        .join(held, list(RUN), "left")
+        in_bounded_tasks(booked, ["portfolio_id"], briefings.count())
         .fillna(0, ["n_sold", "proceeds", "n_open", "open_value"])
         .withColumn("n_purchases", F.count_if(has_bought).over(Window.partitionBy("portfolio_id").orderBy("run_date")))
         .withColumn("free_cash", F.col("cash") - F.coalesce(spent, F.lit(0.0)) + realised)

@@ -77,7 +77,7 @@ class Inputs:
         shuffle the windows share.
         """
         if only is None:
-            return in_bounded_tasks(rows, ["ticker"], self._n_prices)
+            return in_bounded_tasks(rows, ["ticker"], self.n_prices)
         tickers = only.select("ticker").distinct()
         if tickers.count() <= MAX_BROADCAST_TICKERS:
             return self.by_ticker(rows.join(F.broadcast(tickers), "ticker", "left_semi"))
@@ -158,7 +158,7 @@ class Inputs:
         return strategy.apply_listing_runs(checkpointed(summaries), opening, funding)
 
     @cached_property
-    def _n_prices(self) -> int:
+    def n_prices(self) -> int:
         """An upper bound on the bars. Deliveries are counted without being cleaned."""
         return (self.deliveries() if self._store is None else self.closes()).count()
 

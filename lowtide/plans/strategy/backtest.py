@@ -42,5 +42,6 @@ def _traded(inputs: Inputs, funding: float) -> tuple[DataFrame, DataFrame]:
     replayed = inputs.replayed_runs(inputs.listed_official_signals(), funding=funding)
     briefings = checkpointed(replayed.select(*RUN, "cash", "is_new_best", "best"))
     chosen = briefings.where("is_new_best").select("best.ticker")
-    chances = checkpointed(trading.buying_chances(briefings, inputs.by_ticker(inputs.closes(), only=chosen)))
+    closes = inputs.by_ticker(inputs.closes(), only=chosen)
+    chances = checkpointed(trading.buying_chances(briefings, closes, inputs.n_prices + briefings.count()))
     return briefings, checkpointed(trading.bought_lots(chances))

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from lowtide.operators import lists, sizing, strategy
+from lowtide.operators import lists, sizing, strategy, trading
 from lowtide.settings import DEFAULT_DAY
 from tests.tables import frame, history, listing, runs_on
 
@@ -74,3 +74,13 @@ def test_both_joins_of_the_weekly_log_get_tasks_by_lists_and_weeks(closes, liste
     sized = re.findall(rf"hashpartitioning\((\w+)#.*, {n_tasks}\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert set(sized) == {"portfolio_id", "ticker"}
     assert log.count() == len(owners) * len(TICKERS) * (1 + 2 + 3 + 4 + 5)
+
+
+def test_chances_and_accounts_get_tasks_by_their_rows(closes, runs, owners, n_tasks):
+    best = F.struct(F.lit("A").alias("ticker"), F.lit(10.0).alias("price"))
+    news = {"cash": F.lit(100.0), "is_new_best": F.col("run_date") == WEEK[0], "best": best}
+    briefings = runs.withColumns(news).localCheckpoint()
+    chances = trading.buying_chances(briefings, closes, briefings.count()).localCheckpoint()
+    accounts = trading.accounts(briefings, trading.bought_lots(chances)).select("free_cash", "open_value")
+    assert accounts.collect() == [(0, 100)] * len(owners) * len(WEEK)
+    assert min(chances.rdd.getNumPartitions(), accounts.rdd.getNumPartitions()) >= n_tasks
