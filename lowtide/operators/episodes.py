@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions.formulas import in_dip
-from lowtide.functions.windows import by_ticker, earlier
+from lowtide.functions.windows import by_ticker
 from lowtide.operators.indicators import among_last
 from lowtide.settings import OFFICIAL, Limits
 
@@ -31,21 +31,23 @@ def recoveries(indicators: DataFrame, limits: Limits = OFFICIAL) -> DataFrame:
     """For each start of a dip, the first later bar that regains the high, and the lowest close until then.
 
     A ticker's closes, which the calendar bounds, are searched as one array. That spares a join of every dip with
-    every later bar.
+    every later bar. The starts are picked from an array too, since a window would sort all bars of a task once more.
     """
-    marked = indicators.withColumn("in_dip", in_dip(*limits))
-    marked = marked.withColumn("starts_dip", F.col("in_dip") & ~F.coalesce(earlier("in_dip"), F.lit(False)))
+
+    def starts_dip(bar: Column, index: Column) -> Column:
+        return ~F.get("in_dips", index - 1)["bar_no"].eqNullSafe(bar["bar_no"] - 1)
+
     start = F.struct("bar_no", F.col("trade_date").alias("start_date"), F.col("rolling_high").alias("target_price"))
-    series = marked.groupBy("ticker").agg(
+    series = indicators.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("trade_date", "close_price"))).alias("bars"),
-        F.collect_list(F.when(F.col("starts_dip"), start)).alias("starts"),
+        F.sort_array(F.collect_list(F.when(in_dip(*limits), start))).alias("in_dips"),
     )
 
     bar_no, steps, length = F.col("bar_no"), F.col("bars_to_recover"), F.size("closes")
     regained = F.transform(F.slice("closes", bar_no + 1, length), lambda close: close >= F.col("target_price"))
     return (
         series.withColumns({"dates": F.col("bars.trade_date"), "closes": F.col("bars.close_price")})
-        .select("ticker", "dates", "closes", F.inline("starts"))
+        .select("ticker", "dates", "closes", F.inline(F.filter("in_dips", starts_dip)))
         .withColumn("bars_to_recover", F.nullif(F.array_position(regained, True), F.lit(0)))
         .select(
             "ticker",
