@@ -18,6 +18,8 @@ from lowtide.session import checkpointed
 KEY = ("ticker", "trade_date")
 VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 CLOSE = ("close_price",)
+# A century of bars. A ticker with more deliveries than this consists mostly of repeats.
+LONGEST_HISTORY = 25_000
 
 _TIE_ORDER = ("close_price", "high_price", "low_price", "volume", "open_price")
 
@@ -58,6 +60,17 @@ def clean(deliveries: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     return newest(valid_rows(deliveries), values)
 
 
+def thinned(deliveries: DataFrame) -> DataFrame:
+    """Deliveries that amount to the same bars, but can be partitioned by ticker without overfilling a task.
+
+    The much refetched tickers are counted at once and reduced to their bars. All other rows pass unsorted.
+    """
+    named = deliveries.where(F.isnotnull("ticker"))
+    refetched = [row.ticker for row in hot_keys(named, ["ticker"], LONGEST_HISTORY).collect()]
+    is_refetched = F.col("ticker").isin(refetched)
+    return clean(named.where(is_refetched)).unionByName(named.where(~is_refetched))
+
+
 def latest_closes(deliveries: DataFrame) -> DataFrame:
     """The ``trade_date`` and close of each ticker's latest bar. Only one row per ticker and task is shuffled."""
     bar = F.struct("trade_date", *precedence(CLOSE))

@@ -8,11 +8,16 @@ therefore given their tasks by a count of rows.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 250_000
 
 
+def fits_one_wave(spark: SparkSession, n_rows: int) -> bool:
+    """Whether one task for each core is enough for ``n_rows``."""
+    return n_rows <= ROWS_PER_TASK * spark.sparkContext.defaultParallelism
+
+
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Partition by ``keys`` so that a task's share of ``n_rows`` is at most ``ROWS_PER_TASK`` on average.
 
@@ -30,6 +35,6 @@ def join_in_bounded_tasks(left: DataFrame, right: DataFrame, on: Sequence[str],
 
     Work that fits one wave of tasks is left to adaptive execution, which can then still broadcast a side.
     """
-    if n_rows > ROWS_PER_TASK * left.sparkSession.sparkContext.defaultParallelism:
+    if not fits_one_wave(left.sparkSession, n_rows):
         left, right = in_bounded_tasks(left, on, n_rows), in_bounded_tasks(right, on, n_rows)
     return left.join(right, list(on), how)

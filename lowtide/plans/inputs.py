@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lowtide.operators import bars, indicators, lists, screening, sessions, strategy, valuation
 from lowtide.operators.ledger import require_current
-from lowtide.operators.sizing import in_bounded_tasks
+from lowtide.operators.sizing import fits_one_wave, in_bounded_tasks
 from lowtide.session import checkpointed
 from lowtide.settings import MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.state_json import is_corrupt, parse_state
@@ -69,11 +69,11 @@ class Inputs:
         return closes if ticker is None else closes.where(F.col("ticker") == ticker)
 
     def by_ticker(self, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """Bars partitioned for windows over each ticker, in as many tasks as the number of prices calls for.
+        """Bars or thinned deliveries, partitioned by ticker in as many tasks as the number of prices calls for.
 
         ``only`` has the tickers to keep. Spark moves a semi join that it expects to broadcast ahead of the reduction of
         repeats. If it then has to shuffle after all, every delivery of a much refetched ticker goes to one task. So the
-        tickers are counted: few are broadcast for certain, and more meet the finished bars in an inner join, whose
+        tickers are counted: few are broadcast for certain, and more meet the partitioned rows in an inner join, whose
         shuffle the windows share.
         """
         if only is None:
@@ -83,11 +83,18 @@ class Inputs:
             return self.by_ticker(rows.join(F.broadcast(tickers), "ticker", "left_semi"))
         return self.by_ticker(rows).join(self.by_ticker(tickers).hint("shuffle_hash"), "ticker")
 
-    def series(self, values: Sequence[str]) -> DataFrame:
-        return self.by_ticker(self.bars(values))
+    def series(self, values: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        """The bars of all tickers, or ``only`` of some, partitioned as in ``by_ticker``.
+
+        Reducing repeats takes a sort on both sides of its shuffle, in tasks that Spark fills by compressed bytes. Many
+        deliveries are therefore reduced in the tasks of the windows instead, whose shuffle and first sort they share.
+        """
+        if self._store is not None or fits_one_wave(self._spark, self.n_prices):
+            return self.by_ticker(self.bars(values), only)
+        return bars.clean(self.by_ticker(self._thinned_deliveries, only), values).drop("fetched_at")
 
     def listed_closes(self) -> DataFrame:
-        return self.by_ticker(self.closes(), only=self.table("universe"))
+        return self.series(bars.CLOSE, only=self.table("universe"))
 
     def of_listed_tickers(self, rows: DataFrame) -> DataFrame:
         """The rows of only those tickers that some portfolio lists."""
@@ -162,6 +169,10 @@ class Inputs:
         """An upper bound on the bars. Deliveries are counted without being cleaned."""
         return (self.deliveries() if self._store is None else self.closes()).count()
 
+    @cached_property
+    def _thinned_deliveries(self) -> DataFrame:
+        return bars.thinned(self.deliveries())
+
     def _current_store(self, location: str) -> Store:
         store = Store(self._spark, location)
         if "bars" not in store or "ledger" not in store:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lowtide.operators import trading
+from lowtide.operators.bars import CLOSE
 from lowtide.operators.returns import account_returns
 from lowtide.operators.strategy import RUN
 from lowtide.plans.inputs import Inputs
@@ -42,6 +43,6 @@ def _traded(inputs: Inputs, funding: float) -> tuple[DataFrame, DataFrame]:
     replayed = inputs.replayed_runs(inputs.listed_official_signals(), funding=funding)
     briefings = checkpointed(replayed.select(*RUN, "cash", "is_new_best", "best"))
     chosen = briefings.where("is_new_best").select("best.ticker")
-    closes = inputs.by_ticker(inputs.closes(), only=chosen)
+    closes = inputs.series(CLOSE, only=chosen)
     chances = checkpointed(trading.buying_chances(briefings, closes, inputs.n_prices + briefings.count()))
     return briefings, checkpointed(trading.bought_lots(chances))
