@@ -77,7 +77,7 @@ def test_only_a_much_refetched_ticker_is_thinned(spark, tables, monkeypatch):
     assert sorted(kept.collect()) == [("CALM", 0), ("CALM", 1), ("HOT", 8)]
 
 
-@pytest.mark.parametrize("name", ["run_signals"])
+@pytest.mark.parametrize("name", ["run_signals", "custom_limit_signals"])
 def test_deliveries_are_first_sorted_in_counted_tasks(spark, data_dir, plans_of, name):
     plans = plans_of(Inputs, "listed_closes")
     assert_as_defined(jobs()[name](spark, data_dir), data_dir, name)
