@@ -25,27 +25,29 @@ def fetch_lists(universe: DataFrame, always_fetched: Sequence[str]) -> DataFrame
     return universe.select("portfolio_id", "ticker").union(added).distinct()
 
 
-def rows_of_periods(dated: DataFrame, listed: DataFrame, periods: DataFrame, n_days: Column | None = None) -> DataFrame:
+def rows_of_periods(dated: DataFrame, listed: DataFrame, periods: DataFrame, n_rows: int = 0) -> DataFrame:
     """For each portfolio and ``period`` of ``periods``, the rows of ``dated`` with that period and a listed ticker.
 
-    Both joins multiply their input, so ``n_days``, the number of days wanted of a period, sizes their tasks.
+    Both joins multiply their input, so ``n_rows``, which follows the days wanted of all lists, sizes their tasks.
     """
-    n_rows = 0 if n_days is None else _n_listed_days(listed, periods, n_days) // _LISTED_DAYS_PER_ROW
     wanted, hot = spread_join(listed, periods, ["portfolio_id"], "ticker", n_rows=n_rows), hot_keys(listed, ["ticker"])
     return spread_join(wanted, dated, ["ticker", "period"], "portfolio_id", hot=hot, n_rows=n_rows)
 
 
-def rows_of_runs(dated: DataFrame, listed: DataFrame, runs: DataFrame) -> DataFrame:
+def n_rows_of_runs(listed: DataFrame, runs: DataFrame) -> int:
+    """The count that sizes the tasks which make ``rows_of_runs``, or sort them."""
+    return _n_rows_of_periods(listed, _run_months(runs), F.bit_count("run_days"))
+
+
+def rows_of_runs(dated: DataFrame, listed: DataFrame, runs: DataFrame, n_rows: int | None = None) -> DataFrame:
     """For each run, the rows of its portfolio's tickers, such as their signals, dated on its ``run_date``.
 
     Runs may repeat. A month's run dates travel as one bit mask, so a list is paired with its portfolio's months
-    rather than with twenty times as many days.
+    rather than with twenty times as many days. Pass ``n_rows`` if ``n_rows_of_runs`` is already known.
     """
-    months = runs.groupBy("portfolio_id", month_start("run_date").alias("period")).agg(
-        F.bit_or(day_bit("run_date")).alias("run_days")
-    )
+    n_rows = n_rows_of_runs(listed, runs) if n_rows is None else n_rows
     by_month = dated.withColumn("period", month_start("trade_date"))
-    seen = rows_of_periods(by_month, listed, months, n_days=F.bit_count("run_days"))
+    seen = rows_of_periods(by_month, listed, _run_months(runs), n_rows)
     on_run_day = seen.where(F.col("run_days").bitwiseAND(day_bit("trade_date")) != 0)
     return on_run_day.drop("period", "run_days").withColumnRenamed("trade_date", "run_date")
 
@@ -61,7 +63,7 @@ def week_to_date_log(signals: DataFrame, listed: DataFrame, runs: DataFrame, tod
         F.collect_set("run_date").alias("run_dates")
     )
     logged = signals.where(is_weekday("trade_date")).withColumn("period", period_of("trade_date"))
-    seen = rows_of_periods(logged, listed, periods, n_days=F.lit(1 if today_only else 5))
+    seen = rows_of_periods(logged, listed, periods, _n_rows_of_periods(listed, periods, F.lit(1 if today_only else 5)))
     return (
         with_list_rank(seen, listed, ["trade_date", "list_position"], "entry_no", within=["period"])
         .withColumn("run_date", F.explode("run_dates"))
@@ -80,8 +82,14 @@ def in_list_order(value: Column, *first_by: Column) -> Column:
     return F.sort_array(F.collect_list(entry))["value"]
 
 
-def _n_listed_days(listed: DataFrame, periods: DataFrame, n_days: Column) -> int:
-    """How many pairs of a listed ticker and a wanted day all portfolios have together."""
+def _run_months(runs: DataFrame) -> DataFrame:
+    by_month = runs.groupBy("portfolio_id", month_start("run_date").alias("period"))
+    return by_month.agg(F.bit_or(day_bit("run_date")).alias("run_days"))
+
+
+def _n_rows_of_periods(listed: DataFrame, periods: DataFrame, n_days: Column) -> int:
+    """All portfolios' pairs of a listed ticker and a wanted day, as the number of rows that take the same memory."""
     lengths = listed.groupBy("portfolio_id").agg(F.count("*").alias("n_listed"))
     days = periods.groupBy("portfolio_id").agg(F.sum(n_days).alias("n_days"))
-    return lengths.join(days, "portfolio_id").agg(F.sum(F.col("n_listed") * F.col("n_days"))).first()[0] or 0
+    n_pairs = lengths.join(days, "portfolio_id").agg(F.sum(F.col("n_listed") * F.col("n_days"))).first()[0] or 0
+    return n_pairs // _LISTED_DAYS_PER_ROW

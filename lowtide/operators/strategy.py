@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.operators.lists import in_list_order
-from lowtide.operators.sizing import in_bounded_tasks, join_in_bounded_tasks
+from lowtide.operators.sizing import fits_one_wave, in_bounded_tasks, join_in_bounded_tasks
 from lowtide.settings import MONTHLY_FUNDING
 from lowtide.sources.state_json import SIGNAL_FIELDS, is_corrupt
 
@@ -33,13 +33,19 @@ def summarise_runs(
     best_by: Measure = "price",
     listed: Column | None = None,
     key: Sequence[str] = RUN,
+    n_rows: int = 0,
 ) -> DataFrame:
     """One row per distinct run, even without signals, with what it saw.
 
     ``n_watchlist`` counts all its signals and ``n_signals`` the official ones. ``candidate`` is the official signal
     that is lowest in ``best_by``, ties going to the first on the list. For a report that shows every signal,
     ``listed`` is what to gather of each into the array ``signals``.
+
+    ``n_rows`` sizes the tasks of a long log. A run's signals come from the tasks of many tickers, so sorting them
+    before that shuffle would reduce little. They are sorted only after it.
     """
+    if not fits_one_wave(runs.sparkSession, n_rows):
+        runs, run_signals = in_bounded_tasks(runs, key, n_rows), in_bounded_tasks(run_signals, key, n_rows)
     is_official, fields = F.col("is_official"), SIGNAL_FIELDS[1:]
     lowest = F.min(F.when(is_official, F.struct(F.col(best_by).alias("measure"), "list_position", *fields)))
     aggregates = [F.count_if(is_official).alias("n_signals"), F.count("*").alias("n_watchlist"), lowest.alias("lowest")]

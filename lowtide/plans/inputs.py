@@ -144,6 +144,15 @@ class Inputs:
     def sound_states(self) -> DataFrame:
         return self.states().where(~is_corrupt())
 
+    def run_summaries(
+        self, signals: DataFrame, runs: DataFrame, best_by: strategy.Measure = "price", listed: Column | None = None
+    ) -> DataFrame:
+        """Each distinct run with what it saw of ``signals``, in as many tasks as the lists and runs call for."""
+        listings = self.listings()
+        n_rows = lists.n_rows_of_runs(listings, runs)
+        seen = lists.rows_of_runs(signals, listings, runs, n_rows)
+        return strategy.summarise_runs(runs, seen, best_by, listed, n_rows=max(n_rows, runs.count()))
+
     def replayed_runs(
         self,
         signals: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.formulas import in_dip
 from lowtide.operators.lists import rows_of_runs, week_to_date_log
 from lowtide.operators.skew import join_by_portfolio
-from lowtide.operators.strategy import RUN, Measure, summarise_runs
+from lowtide.operators.strategy import RUN, Measure
 from lowtide.plans.inputs import Inputs
 from lowtide.settings import OFFICIAL
 
@@ -34,8 +34,7 @@ def custom_limit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_signal_of_day(spark: SparkSession, data_dir: str, best_by: Measure = "price") -> DataFrame:
     """Count each run's signals and pick the best official one: the lowest in price, or else in rsi or drawdown."""
     inputs = Inputs(spark, data_dir)
-    runs = inputs.table("runs")
-    summaries = summarise_runs(runs, rows_of_runs(inputs.listed_signals(), inputs.listings(), runs), best_by)
+    summaries = inputs.run_summaries(inputs.listed_signals(), inputs.table("runs"), best_by)
     return summaries.select(*RUN, "n_signals", "n_watchlist", "candidate.*").drop("date")
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from lowtide.catalog import jobs
-from lowtide.operators import bars, sizing
+from lowtide.operators import bars, sizing, strategy
 from lowtide.plans import inputs
 from lowtide.plans.inputs import Inputs
 from lowtide.settings import DEFAULT_DAY
@@ -57,6 +57,10 @@ def plans_of(monkeypatch, capsys):
     return watch
 
 
+def shuffles_by_run(plan):
+    return re.findall(r"Exchange hashpartitioning\(portfolio_id#\w+, run_date#\w+, \d+\), (\w+)", plan)
+
+
 @pytest.mark.parametrize("broadcast_tickers", [1_000, 0])
 @pytest.mark.parametrize("values", [bars.CLOSE, bars.VALUES])
 def test_many_deliveries_give_the_same_bars(spark, awkward_dir, monkeypatch, values, broadcast_tickers):
@@ -83,3 +87,15 @@ def test_deliveries_are_first_sorted_in_counted_tasks(spark, data_dir, plans_of,
     assert_as_defined(jobs()[name](spark, data_dir), data_dir, name)
     above_prices = plans[0].partition("FileScan")[0]
     assert re.findall(r"Sort\b|REPARTITION_BY_NUM|ENSURE_REQUIREMENTS", above_prices) == ["Sort", "REPARTITION_BY_NUM"]
+
+
+SUMMARISING_JOBS = [
+    "best_signal_of_day",
+]
+
+
+@pytest.mark.parametrize("name", SUMMARISING_JOBS)
+def test_runs_are_summarised_in_counted_tasks(spark, data_dir, plans_of, name):
+    plans = plans_of(strategy, "summarise_runs")
+    assert_as_defined(jobs()[name](spark, data_dir), data_dir, name)
+    assert shuffles_by_run(plans[0]) == ["REPARTITION_BY_NUM"] * 2
