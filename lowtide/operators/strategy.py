@@ -121,8 +121,9 @@ def apply_listing_runs(summaries: DataFrame, opening: DataFrame, amount: float =
 
     The lists bypass the replay, which would bring those of all of a portfolio's runs into one task.
     """
-    applied = apply_runs(summaries.drop("signals"), opening, amount, n_runs=summaries.count())
-    return applied.join(summaries.select(*RUN, "signals"), list(RUN))
+    n_runs = summaries.count()
+    applied = apply_runs(summaries.drop("signals"), opening, amount, n_runs=n_runs)
+    return join_in_bounded_tasks(applied, summaries.select(*RUN, "signals"), RUN, "inner", n_runs)
 
 
 def best_columns(fields: Sequence[str] = SIGNAL_FIELDS) -> list[Column]:

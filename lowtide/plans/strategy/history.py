@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lowtide.operators import strategy
 from lowtide.operators.asof import join_one_series
-from lowtide.operators.lists import rows_of_runs
 from lowtide.operators.skew import join_by_ticker
 from lowtide.operators.strategy import RUN, best_columns
 from lowtide.plans.inputs import Inputs
@@ -45,8 +44,7 @@ def daily_briefing(
         store.overwrite("skipped_runs", strategy.runs_without_state(runs, states))
         return states.where(~is_corrupt())
 
-    seen = rows_of_runs(inputs.listed_signals(), inputs.listings(), runs)
-    summaries = strategy.summarise_runs(runs, seen, listed=F.col("ticker"))
+    summaries = inputs.run_summaries(inputs.listed_signals(), runs, listed=F.col("ticker"))
     hashed = summaries.withColumn("signals_hash", F.xxhash64("n_signals", "candidate", "signals"))
     summaries, opening = concurrently(spark, partial(checkpointed, hashed), load_states)
     if "briefings" in store:

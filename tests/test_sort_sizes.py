@@ -91,6 +91,7 @@ def test_deliveries_are_first_sorted_in_counted_tasks(spark, data_dir, plans_of,
 
 SUMMARISING_JOBS = [
     "best_signal_of_day",
+    "daily_briefing",
 ]
 
 
@@ -99,3 +100,9 @@ def test_runs_are_summarised_in_counted_tasks(spark, data_dir, plans_of, name):
     plans = plans_of(strategy, "summarise_runs")
     assert_as_defined(jobs()[name](spark, data_dir), data_dir, name)
     assert shuffles_by_run(plans[0]) == ["REPARTITION_BY_NUM"] * 2
+
+
+def test_watchlists_rejoin_their_runs_in_counted_tasks(spark, data_dir, plans_of):
+    plans = plans_of(strategy, "apply_listing_runs")
+    jobs()["daily_briefing"](spark, data_dir)
+    assert shuffles_by_run(plans[0]) == ["REPARTITION_BY_NUM"] * 2
