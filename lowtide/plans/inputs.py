@@ -167,8 +167,7 @@ class Inputs:
         """
         runs = self.runs() if runs is None else runs
         opening = self.sound_states() if opening is None else opening
-        seen = lists.rows_of_runs(signals, self.listings(), runs)
-        summaries = strategy.summarise_runs(runs, seen, listed=listed)
+        summaries = self.run_summaries(signals, runs, listed=listed)
         if listed is None:
             return strategy.apply_runs(summaries, opening, funding, n_runs=runs.count())
         return strategy.apply_listing_runs(checkpointed(summaries), opening, funding)
