@@ -20,6 +20,8 @@ VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 CLOSE = ("close_price",)
 # A century of bars. A ticker with more deliveries than this consists mostly of repeats.
 LONGEST_HISTORY = 25_000
+# Bounds the broadcast of the days on which tickers end, at a few megabytes.
+MAX_LAST_DAYS = 100_000
 
 _TIE_ORDER = ("close_price", "high_price", "low_price", "volume", "open_price")
 
@@ -71,6 +73,19 @@ def thinned(deliveries: DataFrame) -> DataFrame:
     return clean(named.where(is_refetched)).unionByName(named.where(~is_refetched))
 
 
+def near_latest(deliveries: DataFrame) -> DataFrame:
+    """All deliveries of each ticker's latest bar, and few of its earlier ones, found without sorting any.
+
+    The tickers that end earliest are cut at their own last day. Every other one ends no earlier than the last of
+    those days, and is cut there.
+    """
+    day = F.unix_date("trade_date")
+    last_days = valid_rows(deliveries).groupBy("ticker").agg(F.max(day).alias("last_day"))
+    earliest = checkpointed(last_days.orderBy("last_day", "ticker").limit(MAX_LAST_DAYS))
+    first_kept = F.coalesce("last_day", F.lit(earliest.agg(F.max("last_day")).first()[0]))
+    return deliveries.join(F.broadcast(earliest), "ticker", "left").where(day >= first_kept).drop("last_day")
+
+
 def latest_closes(deliveries: DataFrame) -> DataFrame:
     """The ``trade_date`` and close of each ticker's latest bar. Only one row per ticker and task is shuffled."""
     bar = F.struct("trade_date", *precedence(CLOSE))

@@ -62,7 +62,9 @@ class Inputs:
         return stored.select(*bars.KEY, *values)
 
     def latest_closes(self) -> DataFrame:
-        return bars.latest_closes(self.deliveries())
+        """Each task of the scan sorts what it keeps, so many deliveries are first cut to those that can matter."""
+        are_few = fits_one_wave(self._spark, self.n_prices)
+        return bars.latest_closes(self.deliveries() if are_few else bars.near_latest(self.deliveries()))
 
     def closes(self, ticker: str | None = None) -> DataFrame:
         closes = self.bars(bars.CLOSE)

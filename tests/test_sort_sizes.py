@@ -11,7 +11,7 @@ from lowtide.plans import inputs
 from lowtide.plans.inputs import Inputs
 from lowtide.settings import DEFAULT_DAY
 from tests.comparing import assert_as_defined
-from tests.tables import delivery, dip, evening, listing, open_portfolios, runs_on, write_tables
+from tests.tables import delivery, dip, evening, history, listing, open_portfolios, runs_on, write_tables
 
 ROWS_PER_TASK = 20
 WEEK = [DEFAULT_DAY - timedelta(days=days) for days in range(5)]
@@ -93,6 +93,7 @@ SUMMARISING_JOBS = [
     "best_signal_of_day",
     "daily_briefing",
     "monthly_best_signal",
+    "first_signal_outcomes",
 ]
 
 
@@ -107,3 +108,13 @@ def test_watchlists_rejoin_their_runs_in_counted_tasks(spark, data_dir, plans_of
     plans = plans_of(strategy, "apply_listing_runs")
     jobs()["daily_briefing"](spark, data_dir)
     assert shuffles_by_run(plans[0]) == ["REPARTITION_BY_NUM"] * 2
+
+
+@pytest.mark.parametrize(("last_days", "n_sorted"), [(3, 4), (2, 6), (1, 10)])
+def test_latest_closes_sort_only_the_last_days(spark, tables, monkeypatch, last_days, n_sorted):
+    monkeypatch.setattr(bars, "MAX_LAST_DAYS", last_days)
+    ends = {"ENDED": WEEK[4], "PAUSED": WEEK[2], "TRADED": WEEK[0]}
+    prices = [row for ticker, end in ends.items() for row in history(ticker, range(1, 31), end)]
+    kept = bars.near_latest(Inputs(spark, tables(raw_bars=[*prices, delivery("ENDED", DEFAULT_DAY, -1)])).deliveries())
+    assert kept.count() == n_sorted
+    assert sorted(bars.latest_closes(kept).collect()) == [(ticker, end, 30) for ticker, end in ends.items()]
