@@ -94,6 +94,7 @@ SUMMARISING_JOBS = [
     "daily_briefing",
     "monthly_best_signal",
     "first_signal_outcomes",
+    "monthly_best_outcomes",
 ]
 
 
@@ -118,3 +119,10 @@ def test_latest_closes_sort_only_the_last_days(spark, tables, monkeypatch, last_
     kept = bars.near_latest(Inputs(spark, tables(raw_bars=[*prices, delivery("ENDED", DEFAULT_DAY, -1)])).deliveries())
     assert kept.count() == n_sorted
     assert sorted(bars.latest_closes(kept).collect()) == [(ticker, end, 30) for ticker, end in ends.items()]
+
+
+def test_many_deliveries_are_cut_to_the_same_latest_closes(spark, awkward_dir, monkeypatch, plans_of):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    given, plans = Inputs(spark, awkward_dir), plans_of(Inputs, "latest_closes")
+    assert sorted(given.latest_closes().collect()) == sorted(bars.latest_closes(given.deliveries()).collect())
+    assert "last_day" in plans[0].rpartition("Sort ")[2]
