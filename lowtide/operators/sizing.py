@@ -6,11 +6,14 @@ therefore given their tasks by a count of rows.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 250_000
+# A scan holds a row once at most, so that several take the memory of one row in a chain of windows.
+_SCANNED_ROWS_PER_ROW = 4
+_LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def fits_one_wave(spark: SparkSession, n_rows: int) -> bool:
@@ -26,8 +29,7 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataF
     """
     if n_rows <= ROWS_PER_TASK:
         return rows.repartition(*keys)
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores * math.ceil(n_rows / (n_cores * ROWS_PER_TASK)), *keys)
+    return rows.repartition(_n_tasks(rows.sparkSession, n_rows), *keys)
 
 
 def join_in_bounded_tasks(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, n_rows: int) -> DataFrame:
@@ -38,3 +40,29 @@ def join_in_bounded_tasks(left: DataFrame, right: DataFrame, on: Sequence[str],
     if not fits_one_wave(left.sparkSession, n_rows):
         left, right = in_bounded_tasks(left, on, n_rows), in_bounded_tasks(right, on, n_rows)
     return left.join(right, list(on), how)
+
+
+def scan_in_bounded_tasks(rows: DataFrame, read_again: Callable[[SparkSession], DataFrame], n_rows: int) -> DataFrame:
+    """The ``rows`` of some files, scanned in as many tasks as ``n_rows`` calls for. ``read_again`` opens those files.
+
+    Spark cuts files by compressed bytes, which gives a task millions of rows. The task holds them all if it sorts them,
+    or shuffles them into many tasks. No reader option changes the cut, but it follows the session that opened the
+    files. So they are opened in a session of their own, and the caller's settings stay as they are.
+    """
+    spark = rows.sparkSession
+    n_tasks = _n_tasks(spark, n_rows // _SCANNED_ROWS_PER_ROW)
+    if n_tasks <= int(spark.conf.get(_LEAST_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism):
+        return rows
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        # Keys without Spark's prefix are those of file systems and formats, such as credentials.
+        if reader.conf.isModifiable(key) or not key.startswith("spark."):
+            reader.conf.set(key, value)
+    reader.conf.set(_LEAST_SCAN_TASKS, n_tasks)
+    # A union belongs to the session of its first part, which the optimizer drops as empty.
+    return rows.limit(0).union(read_again(reader))
+
+
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores * math.ceil(n_rows / (n_cores * ROWS_PER_TASK))

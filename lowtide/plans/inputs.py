@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.operators import bars, indicators, lists, screening, sessions, strategy, valuation
 from lowtide.operators.ledger import require_current
-from lowtide.operators.sizing import fits_one_wave, in_bounded_tasks
+from lowtide.operators.sizing import fits_one_wave, in_bounded_tasks, scan_in_bounded_tasks
 from lowtide.session import checkpointed
 from lowtide.settings import MONTHLY_FUNDING, RULES, Rules
 from lowtide.sources.state_json import is_corrupt, parse_state
@@ -22,7 +22,7 @@ MAX_BROADCAST_TICKERS = 100_000
 
 class Inputs:
     """Lazy views of one folder. Prices outside ``since`` and ``through`` are cut at the scan, before any window.
-    Only the counts of rows that size the tasks of windows are taken at once.
+    Only the counts of rows that size the tasks of scans and windows are taken at once.
 
     Bars and signals are worked out from ``raw_bars``, or else read from the ``price_store`` that one of the merging
     jobs keeps. Such a store is refused while it lacks a file that has landed.
@@ -179,9 +179,17 @@ class Inputs:
         """An upper bound on the bars. Deliveries are counted without being cleaned."""
         return (self.deliveries() if self._store is None else self.closes()).count()
 
+    @cached_property
+    def _counted_deliveries(self) -> DataFrame:
+        """The deliveries, for steps that sort or shuffle them in the tasks of the scan."""
+        return self._within_dates(self._scanned("raw_bars", self.n_prices))
+
     @cached_property
     def _thinned_deliveries(self) -> DataFrame:
-        return bars.thinned(self.deliveries())
+        return bars.thinned(self._counted_deliveries)
+
+    def _scanned(self, name: str, n_rows: int) -> DataFrame:
+        return scan_in_bounded_tasks(self.table(name), partial(read_table, data_dir=self._data_dir, name=name), n_rows)
 
     def _current_store(self, location: str) -> Store:
         store = Store(self._spark, location)
