@@ -55,7 +55,7 @@ class Inputs:
 
     def bars(self, values: Sequence[str] = bars.VALUES) -> DataFrame:
         if self._store is None:
-            return bars.clean(self.deliveries(), values).drop("fetched_at")
+            return bars.clean(self._counted_deliveries, values).drop("fetched_at")
         stored = self._within_dates(self._store.read("bars"))
         if missing := [name for name in values if name not in stored.columns]:
             raise ValueError(f"The bars at {self._store.location} lack {', '.join(missing)}.")
@@ -63,8 +63,8 @@ class Inputs:
 
     def latest_closes(self) -> DataFrame:
         """Each task of the scan sorts what it keeps, so many deliveries are first cut to those that can matter."""
-        are_few = fits_one_wave(self._spark, self.n_prices)
-        return bars.latest_closes(self.deliveries() if are_few else bars.near_latest(self.deliveries()))
+        deliveries, are_few = self._counted_deliveries, fits_one_wave(self._spark, self.n_prices)
+        return bars.latest_closes(deliveries if are_few else bars.near_latest(deliveries))
 
     def closes(self, ticker: str | None = None) -> DataFrame:
         closes = self.bars(bars.CLOSE)

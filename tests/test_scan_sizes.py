@@ -65,6 +65,13 @@ def test_prices_are_shuffled_to_their_windows_from_counted_tasks(spark, data_dir
     assert fullest_task(deliveries[0]) <= ROWS_PER_SCAN
 
 
+def test_benchmark_and_latest_closes_are_sorted_in_counted_tasks(spark, data_dir, inputs_of):
+    cleaned, cut = inputs_of(bars, "clean"), inputs_of(bars, "near_latest")
+    assert_as_defined(jobs()["monthly_best_outcomes"](spark, data_dir), data_dir, "monthly_best_outcomes")
+    assert fullest_task(cleaned[-1]) <= ROWS_PER_SCAN
+    assert fullest_task(cut[0]) <= ROWS_PER_SCAN
+
+
 def test_a_sized_scan_has_the_callers_settings_and_changes_none(spark, data_dir):
     caller, readers = spark.newSession(), []
     # A made-up key of a file system, and one of Spark's own.
