@@ -122,7 +122,7 @@ class Inputs:
         return self.listed_signals().where("is_official")
 
     def runs(self) -> DataFrame:
-        runs = self.table("runs")
+        runs = self._counted_runs
         return runs.where(F.col("run_date") <= self._through) if self._through else runs
 
     def holders(self) -> DataFrame:
@@ -188,6 +188,11 @@ class Inputs:
     def _thinned_deliveries(self) -> DataFrame:
         return bars.thinned(self._counted_deliveries)
 
+    @cached_property
+    def _counted_runs(self) -> DataFrame:
+        """A run takes only a few bytes of a file, and a long log is shuffled whole to be summarised."""
+        return self._scanned("runs", self.table("runs").count())
+
     def _scanned(self, name: str, n_rows: int) -> DataFrame:
         return scan_in_bounded_tasks(self.table(name), partial(read_table, data_dir=self._data_dir, name=name), n_rows)
 

@@ -34,7 +34,7 @@ def custom_limit_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_signal_of_day(spark: SparkSession, data_dir: str, best_by: Measure = "price") -> DataFrame:
     """Count each run's signals and pick the best official one: the lowest in price, or else in rsi or drawdown."""
     inputs = Inputs(spark, data_dir)
-    summaries = inputs.run_summaries(inputs.listed_signals(), inputs.table("runs"), best_by)
+    summaries = inputs.run_summaries(inputs.listed_signals(), inputs.runs(), best_by)
     return summaries.select(*RUN, "n_signals", "n_watchlist", "candidate.*").drop("date")
 
 

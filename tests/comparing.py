@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's or with expected rows, whatever their order."""
 
+import json
 import math
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lowtide.definitions import definition
+from lowtide.sources.state_json import BEST_KEY, CASH_KEY, MONTH_KEY, SIGNAL_FIELDS
 
 
 def defined_result(data_dir: str, name: str) -> pa.Table:
@@ -35,13 +37,44 @@ def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_as_defined(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of its SQL definition."""
-    actual, expected = _as_arrow(result), defined_result(data_dir, name)
+    if name == "save_strategy_state":
+        actual, expected = _without_checked_text(_as_arrow(result)), _defined_closing_states(data_dir)
+    else:
+        actual, expected = _as_arrow(result), defined_result(data_dir, name)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} != {wanted}"
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def _defined_closing_states(data_dir: str) -> pa.Table:
+    """Saving has no SQL of its own. A sound portfolio's state is that of its last briefing, or else the loaded one."""
+    best = ", ".join(f"best_{field}" for field in SIGNAL_FIELDS)
+    with duckdb.connect() as database:
+        for name in ("load_strategy_state", "daily_briefing"):
+            database.register(name, defined_result(data_dir, name))
+        return database.sql(f"""
+            select * from (
+                select portfolio_id, run_date as last_run_date, cash, month(run_date)::int as last_funded_month, {best}
+                from daily_briefing
+                union all
+                select portfolio_id, null, cash, last_funded_month, {best}
+                from load_strategy_state where status <> 'corrupt'
+            )
+            qualify row_number() over (partition by portfolio_id order by last_run_date desc nulls last) = 1
+        """).to_arrow_table()
+
+
+def _without_checked_text(saved: pa.Table) -> pa.Table:
+    """The layout of a saved text is open, but it must hold exactly the values of its row."""
+    for row in saved.to_pylist():
+        signal = {field: row[f"best_{field}"] for field in SIGNAL_FIELDS}
+        best = signal["date"] and signal | {"date": signal["date"].isoformat()}
+        state = {CASH_KEY: row["cash"], MONTH_KEY: row["last_funded_month"], BEST_KEY: best}
+        assert json.loads(row["state_json"]) == state
+    return saved.drop_columns("state_json")
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

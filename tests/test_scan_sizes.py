@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lowtide.catalog import jobs
-from lowtide.operators import bars, sizing
+from lowtide.operators import bars, sizing, strategy
 from lowtide.settings import DEFAULT_DAY
 from tests.comparing import assert_as_defined
 from tests.tables import Landing, dip, listing, open_portfolios, runs_on
@@ -72,6 +72,13 @@ def test_benchmark_and_latest_closes_are_sorted_in_counted_tasks(spark, data_dir
     assert fullest_task(cut[0]) <= ROWS_PER_SCAN
 
 
+@pytest.mark.parametrize("name", ["save_strategy_state", "best_signal_of_day"])
+def test_runs_are_shuffled_to_their_summaries_from_counted_tasks(spark, data_dir, inputs_of, name):
+    runs = inputs_of(strategy, "summarise_runs")
+    assert_as_defined(jobs()[name](spark, data_dir), data_dir, name)
+    assert fullest_task(runs[0]) <= ROWS_PER_SCAN
+
+
 def test_a_sized_scan_has_the_callers_settings_and_changes_none(spark, data_dir):
     caller, readers = spark.newSession(), []
     # A made-up key of a file system, and one of Spark's own.
